@@ -1,0 +1,62 @@
+"""Reading zip archives inside tasks, as streams."""
+
+from __future__ import annotations
+
+import posixpath
+import zipfile
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from entrymill.formats import JSON_INDENT
+from entrymill.manifest import MANIFEST_FILE
+from entrymill.session import task_count
+from entrymill.sources.batches import list_files
+from entrymill.storage import Location
+from entrymill.task_files import open_folder
+
+_READ_BYTES = 1024 * 1024
+
+_MEMBER = pa.schema(
+    [
+        ("archive", pa.string()),
+        ("member", pa.string()),
+        ("n_elements", pa.int64()),
+        ("manifest", pa.string()),
+    ]
+)
+
+
+def describe_archives(folder: Location) -> DataFrame:
+    """One row per `member` of each zipped JSON bundle in a folder.
+
+    Every row has the text of its archive's `manifest`, and the data member has `n_elements`, the
+    length of its array. Members are read to their end, which verifies their checksums.
+    """
+    element_start = f"\n{JSON_INDENT}".encode()
+
+    def count_elements(archive: zipfile.ZipFile, member: str) -> int:
+        n_elements, overlap = 0, b""
+        with archive.open(member) as data:
+            while chunk := data.read(_READ_BYTES):
+                n_elements += (overlap + chunk).count(element_start)
+                overlap = chunk[1 - len(element_start) :]
+        return n_elements
+
+    def describe(path: str) -> Iterator[dict]:
+        parent, name = posixpath.split(path)
+        with open_folder(parent).open_input_file(name) as file, zipfile.ZipFile(file) as archive:
+            shared = {"archive": name, "manifest": archive.read(MANIFEST_FILE).decode()}
+            for member in archive.namelist():
+                n_elements = None if member == MANIFEST_FILE else count_elements(archive, member)
+                yield shared | {"member": member, "n_elements": n_elements}
+
+    def read_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row for path in batch["path"].to_pylist() for row in describe(path)]
+            yield pa.RecordBatch.from_pylist(rows, _MEMBER)
+
+    paths = list_files(folder.spark, [folder]).select("path").coalesce(task_count(folder.spark))
+    return paths.mapInArrow(read_archives, from_arrow_schema(_MEMBER))

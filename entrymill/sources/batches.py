@@ -1,0 +1,105 @@
+"""Reading the page files of an export, whose schemas may disagree."""
+
+from __future__ import annotations
+
+import hashlib
+import posixpath
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from entrymill.operators.batches import BATCH_KEY, concat_batches, count_elements, split_batches
+from entrymill.session import task_count
+from entrymill.storage import Location, PathLike, escape_wildcards
+from entrymill.task_files import open_folder
+
+ORIGIN = "_origin"
+
+# A page file is named `<page>.<type>` or lies in a folder `page=<page>`. The folder above may be
+# named `<request_id>` or `request_id=<request_id>`.
+_PAGE_PATH = r"(?:/(?:request_id=)?(-?\d+))?/(?:page=(\d+)/[^/]+|(\d+)\.\w+)$"
+
+
+def list_files(spark: SparkSession, paths: Sequence[PathLike]) -> DataFrame:
+    """The `path` and `content` of every file at or below the paths; content is read on demand."""
+    patterns = [Location(spark, path).pattern for path in paths]
+    return spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+
+
+def page_in(path: Column) -> Column:
+    """The page number that a file's path shows, or null."""
+    digits = F.concat(*(F.regexp_extract(path, _PAGE_PATH, group) for group in (2, 3)))
+    return digits.try_cast("bigint")
+
+
+def read_parquet_batches(
+    spark: SparkSession, paths: Sequence[PathLike], with_origin: bool = False
+) -> DataFrame:
+    """Read Parquet files and folders as one table, under the schema that fits every file.
+
+    Spark's `mergeSchema` fails when a column's type differs between files. Here the tasks read the
+    footers, and each distinct schema gets one scan, however many files share it. `with_origin`
+    adds `ORIGIN`, which sorts by the page in the file's path, then by file, then by row.
+    """
+    if not paths:
+        raise ValueError("There are no batch files to read")
+    scans = [spark.read.parquet(*files) for files in _files_by_schema(spark, paths)]
+    if with_origin:
+        path = F.col("_metadata.file_path")
+        origin = F.struct(
+            page_in(path).alias("page"), F.xxhash64(path).alias("file"), "_metadata.row_index"
+        )
+        scans = [scan.withColumn(ORIGIN, origin) for scan in scans]
+    return concat_batches(scans)
+
+
+def _files_by_schema(spark: SparkSession, paths: Sequence[PathLike]) -> list[list[str]]:
+    def read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = []
+            for folder, name in map(posixpath.split, batch["path"].to_pylist()):
+                schema = pq.read_schema(name, filesystem=open_folder(folder)).remove_metadata()
+                digests.append(hashlib.sha256(schema.serialize()).hexdigest())
+            yield batch.append_column("digest", pa.array(digests, pa.string()))
+
+    listing = list_files(spark, paths).select("path").coalesce(task_count(spark))
+    footers = listing.mapInArrow(read_footers, "path string, digest string")
+    groups = defaultdict(list)
+    # One row per file: the same listing that Spark holds in order to plan any scan.
+    for path, digest in sorted(footers.collect()):
+        groups[digest].append(escape_wildcards(path))
+    return list(groups.values())
+
+
+def json_batch_files(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """A folder of UTF-8 JSON page files as rows of `request_id`, `page` and `content`.
+
+    The numbers come from the paths, as in `17/3.json` or `request_id=17/page=3/part-0.txt`. Files
+    in no run's folder get request 0. Spark does not list files of zero bytes.
+    """
+    path = F.col("path")
+    run = F.regexp_extract(path, _PAGE_PATH, 1).try_cast("bigint")
+    no_page = F.raise_error(F.concat(F.lit("This path shows no page number: "), path))
+    return list_files(spark, [folder]).select(
+        F.coalesce(run, F.lit(0)).alias("request_id"),
+        F.coalesce(page_in(path), no_page).alias("page"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+    )
+
+
+def read_json_batches(
+    spark: SparkSession, source: DataFrame | PathLike, quarantine: PathLike
+) -> DataFrame:
+    """The elements of a table or folder of JSON array files, each as a variant `document`.
+
+    A file that is not exactly one array gives no rows and is written whole to `quarantine`.
+    """
+    files = source if isinstance(source, DataFrame) else json_batch_files(spark, source)
+    unreadable = count_elements(files).where(F.col("file_entries").isNull())
+    unreadable.select(*BATCH_KEY, "content").write.parquet(str(quarantine))
+    elements = split_batches(files).where(F.col("element_no").isNotNull())
+    return elements.select(*BATCH_KEY, "element_no", "document")
