@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
-from entrymill.functions.columns import first_label, is_true, with_computed
+from entrymill.functions.columns import all_of, first_label, is_true, with_computed
 from entrymill.functions.json_text import as_text, object_keys
 from entrymill.functions.typed_input import cleaned, query_json
 from entrymill.operators.counts import AVAILABLE, under_limit
@@ -193,14 +193,17 @@ def _equality_requests(requests: DataFrame, paths: Sequence[str]) -> DataFrame:
 def _count_per_audience(
     entries: DataFrame, paths: Sequence[str], combinations: Sequence[Sequence[bool]]
 ) -> DataFrame:
-    untested = F.lit(None).cast("string")
-    values = [
-        F.array([F.col(path) if is_tested else untested for path, is_tested in zip(paths, tested)])
-        for tested in combinations or [[False] * len(paths)]
-    ]
+    def values(tested: Sequence[bool]) -> Column:
+        """The request values that an entry matches; null if it lacks a tested field."""
+        fields = [F.col(path) if is_tested else None for path, is_tested in zip(paths, tested)]
+        has_all = all_of(field.isNotNull() for field in fields if field is not None)
+        return F.when(has_all, F.array([F.lit(field).cast("string") for field in fields]))
+
+    options = [values(tested) for tested in combinations or [[False] * len(paths)]]
     return (
         entries.withColumn("audience", F.explode(_audiences(F.col("published"), members())))
-        .withColumn("values", F.explode(F.array(values)))
+        .withColumn("values", F.explode(F.array(options)))
+        .where(F.col("values").isNotNull())
         .groupBy("audience", "values")
         .agg(
             F.count("*").alias("n_entries"),
