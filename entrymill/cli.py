@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from entrymill.errors import EntrymillError
+from entrymill.plans.archive import export_archive
 from entrymill.plans.export import export_entries, replay_export
 from entrymill.plans.refresh import refresh_export
 from entrymill.plans.resumable import ResumableExport
@@ -56,7 +57,9 @@ def _parser() -> argparse.ArgumentParser:
     limit.add_argument("--max-entries", type=int, help=f"overrides {MAX_ENTRIES_SETTING}")
     limit.add_argument("--no-limit", action="store_true", help="export every match")
     export.add_argument("--num-files", type=int, help="write so many data files, in key order")
-    export.add_argument("--work", help="keep progress in this folder, so that a rerun resumes")
+    manner = export.add_mutually_exclusive_group()
+    manner.add_argument("--archive", action="store_true", help="publish one zip file, no folder")
+    manner.add_argument("--work", help="keep progress in this folder, so that a rerun resumes")
     export.set_defaults(command=_export)
 
     replay = commands.add_parser("replay", parents=[places], help="repeat a published export")
@@ -80,6 +83,8 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> Location:
     if arguments.no_limit or arguments.max_entries is not None:
         deployment = replace(deployment, max_entries=arguments.max_entries)
     job = (spark, _source(arguments), request, arguments.projects)
+    if arguments.archive:
+        return export_archive(*job, deployment)
     if arguments.work:
         return ResumableExport(*job, arguments.work, deployment).finish().location
     return export_entries(*job, deployment).location

@@ -25,12 +25,12 @@ def column(name: str) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and for no conditions."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where some condition holds."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def is_true(condition: Column) -> Column:

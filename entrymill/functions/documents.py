@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import json
 import re
-import string
 import sys
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
@@ -32,7 +31,7 @@ _KINDS = {
     str: "string",
     list: "list",
 }
-_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_compact = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":")).encode
 
 
 def _refuse_constant(name: str) -> None:
@@ -45,18 +44,43 @@ def strict_decoder() -> Callable[[str], Any]:
 
 
 def cells(document: Column) -> Column:
-    """The values of a JSON object under their dotted names; null for any other text.
+    """The non-null values of a JSON object under their dotted names; null for any other text.
 
-    Lists stay whole, empty objects give nothing and explicit nulls have the kind `null`. `text`
-    is a string unchanged and any other value as JSON.
+    Lists stay whole and empty objects give nothing. A cell has the `text_value` of a string or
+    boolean, the `number_value` of a number, or the `list_length` of a list.
     """
 
+    def cell(name: str, value: Any) -> tuple:
+        kind = _KINDS[type(value)]
+        if kind == "string":
+            return name, kind, value, None, None
+        if kind == "boolean":
+            return name, kind, "true" if value else "false", None, None
+        if kind == "list":
+            return name, kind, None, None, len(value)
+        return name, kind, None, float(value), None
+
     def walk(root: dict) -> list[tuple]:
-        return [
-            (name, _KINDS[type(value)], _cell_text(value)) for name, value in _named_values(root)
-        ]
+        return [cell(name, value) for name, value in _named_values(root) if value is not None]
+
+    described = "column_name string, kind string, text_value string, number_value double"
+    return _each(document, dict, walk, f"array<struct<{described}, list_length int>>")
+
+
+def flattened(document: Column) -> Column:
+    """A JSON object as a `row` of one level, with the `names` and `kinds` of its cells.
+
+    Explicit nulls are cells of the kind `null`. The row is null if two values get the same name,
+    and the whole result is null for text that is no object.
+    """
+
+    def walk(root: dict) -> tuple:
+        named = _named_values(root)
+        row = dict(named)
+        kinds = [_KINDS[type(value)] for value in row.values()]
+        return _compact(row) if len(row) == len(named) else None, list(row), kinds
 
-    return _each(document, dict, walk, "array<struct<name:string,kind:string,text:string>>")
+    return _each(document, dict, walk, "row string, names array<string>, kinds array<string>")
 
 
 def column_kinds(batch: Column) -> Column:
@@ -74,18 +98,19 @@ def column_kinds(batch: Column) -> Column:
     return _each(batch, list, walk, "array<struct<column_name:string,kinds:array<string>>>")
 
 
-def fields(document: Column) -> Column:
-    """Each cell's JSON pointer and lower-cased name, and whether the document repeats that name."""
+def pointers(document: Column) -> Column:
+    """Each cell's JSON pointer, and whether the document has another cell with a like name.
+
+    Names are alike if they differ at most in ASCII case and in dots standing for nesting.
+    """
 
     def walk(root: dict) -> list[tuple]:
-        pointers = ["/" + name for name, _ in _named_values(root, "/", _pointer_step)]
-        names = [name.translate(_ASCII_LOWER) for name, _ in _named_values(root)]
-        uses = Counter(names)
-        return [(pointer, name, uses[name] > 1) for pointer, name in zip(pointers, names)]
+        found = ["/" + name for name, _ in _named_values(root, "/", _pointer_step)]
+        folded = [pointer.encode().lower().replace(b"/", b".") for pointer in found]
+        uses = Counter(folded)
+        return [(pointer, uses[name] > 1) for pointer, name in zip(found, folded)]
 
-    return _each(
-        document, dict, walk, "array<struct<pointer:string,folded_name:string,clashes:boolean>>"
-    )
+    return _each(document, dict, walk, "array<struct<pointer:string,clashes:boolean>>")
 
 
 def pruned(
@@ -134,32 +159,24 @@ def pruned(
 
 
 def _named_values(
-    root: dict, separator: str = ".", spell: Callable[[str], str] = str
-) -> Iterator[tuple[str, Any]]:
-    pending = [("", root)]
+    root: dict, separator: str = ".", spell: Callable[[str], str] | None = None
+) -> list[tuple[str, Any]]:
+    named, pending = [], [("", root)]
     while pending:
         prefix, members = pending.pop()
         for key, value in members.items():
+            name = prefix + (spell(key) if spell else key)
             if type(value) is dict:
-                pending.append((prefix + spell(key) + separator, value))
+                pending.append((name + separator, value))
             else:
-                yield prefix + spell(key), value
+                named.append((name, value))
+    return named
 
 
 def _pointer_step(key: str) -> str:
     return key.replace("~", "~0").replace("/", "~1")
 
 
-def _compact(value: Any) -> str:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-
-
-def _cell_text(value: Any) -> str | None:
-    if value is None or type(value) is str:
-        return value
-    return _compact(value) if type(value) is list else repr(value).lower()
-
-
 def _each(text: Column, root_type: type, walk: Callable[[Any], Any], result: str) -> Column:
     """Apply `walk` to each text that parses to a `root_type`; null for every other text."""
     result_type = DataType.fromDDL(result)

@@ -76,8 +76,11 @@ def element_texts(text: Column, elements: Column) -> Column:
 
 def value_at(value: Column, keys: Sequence[str]) -> Column:
     """The variant under a sequence of object keys; null where the way leads through no object."""
-    steps = (f"['{key}']" if '"' in key else f'["{key}"]' for key in keys)
-    return F.try_variant_get(value, "$" + "".join(steps), "variant") if keys else value
+    return F.try_variant_get(value, _path(keys), "variant") if keys else value
+
+
+def _path(keys: Sequence[str]) -> str:
+    return "$" + "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in keys)
 
 
 def is_absent(value: Column) -> Column:
@@ -85,9 +88,9 @@ def is_absent(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+def is_object(value: Column, keys: Sequence[str] = ()) -> Column:
+    """Whether a variant, or the value under some keys in it, is a JSON object."""
+    return F.try_variant_get(value, _path(keys), "struct<>").isNotNull()
 
 
 def key_count(value: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,9 +43,9 @@ class Leaf:
         return ".".join(self.path)
 
     @property
-    def value(self) -> Column:
-        """The leaf's value, null under a null struct."""
-        return F.col(".".join(map(quoted, self.path)))
+    def sql(self) -> str:
+        """The leaf's value as a SQL expression; null under a null struct."""
+        return ".".join(map(quoted, self.path))
 
 
 def is_nested(data_type: DataType) -> bool:
@@ -63,6 +63,16 @@ def leaves(schema: StructType, parent: tuple[str, ...] = ()) -> Iterator[Leaf]:
             yield Leaf(path, field.dataType)
 
 
+def select_leaves(rows: DataFrame, named: Iterable[tuple[str, Leaf]]) -> DataFrame:
+    """The given leaves as flat columns, each under the name it is paired with."""
+    return rows.selectExpr([f"{leaf.sql} AS {quoted(name)}" for name, leaf in named])
+
+
+def flat_schema(schema: StructType) -> StructType:
+    """The schema of the flat table: one column per leaf, named by its dotted path."""
+    return StructType([StructField(leaf.name, leaf.data_type) for leaf in leaves(schema)])
+
+
 def value_paths(schema: StructType, parent: tuple[str, ...] = ()) -> Iterator[str]:
     """Dotted paths to all scalars and lists of scalars, also those inside lists."""
     for leaf in leaves(schema, parent):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass, field, fields
+from enum import StrEnum
 from typing import Any
 
 BUNDLE_PREFIX = "export_entries_"
@@ -23,6 +24,17 @@ def bundle_name(start_time: str) -> str:
     return BUNDLE_PREFIX + start_time.replace(":", "-")
 
 
+class Kind(StrEnum):
+    """How a bundle's data relates to its request."""
+
+    SEARCH = "search"  # the first matches, up to the entry limit
+    PART = "part"  # one slice, value or time span of the matches
+    WITH_CITED = "with_cited"  # the matches and the entries they cite
+    REFRESHED = "refreshed"  # an earlier bundle with changes applied
+    SNAPSHOT = "snapshot"  # the matches after the changes received up to some time
+    DATASET = "dataset"  # rows that come from no request
+
+
 def _described(default: Any, json_type: str, description: str) -> Any:
     types = [json_type, "null"] if default is None else json_type
     return field(default=default, metadata={"type": types, "description": description})
@@ -39,6 +51,7 @@ class Manifest:
     search_end_time: str = _described("", "string", "When the last entry was written, in UTC.")
     user_input: dict | None = _described(None, "object", "The request, with defaults filled in.")
     error_info: str | None = _described(None, "string", "Why the run failed, if it did.")
+    kind: str = _described(Kind.SEARCH, "string", f"What the data is: {', '.join(Kind)}.")
     max_entries: int | None = _described(None, "integer", "The entry limit in force, if any.")
     data_file: str | None = _described(None, "string", "Where the data lies in the bundle.")
     data_schema: str | None = _described(None, "string", "The data's columns, as Spark SQL DDL.")

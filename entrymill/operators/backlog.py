@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import IntegerType, StructField, StructType, VariantType
 
-from entrymill.functions.columns import all_of, first_label, is_true, with_computed
+from entrymill.functions.columns import array_literal, first_label, is_true, let, with_computed
 from entrymill.functions.json_text import as_text, object_keys
 from entrymill.functions.typed_input import cleaned, query_json
 from entrymill.operators.counts import AVAILABLE, under_limit
@@ -37,6 +37,8 @@ EQUALITY_PATHS = (
     "results.material.formula",
 )
 
+MAX_BROADCAST_QUESTIONS = 2_000_000
+
 
 def search_settings() -> Column:
     """A request's search settings with the defaults filled in."""
@@ -141,35 +143,46 @@ def count_per_request(
 ) -> DataFrame:
     """Count the matches of every request that only asks for text equality on some of `paths`.
 
-    Requests are never paired with entries. The entries are counted once per audience and per
-    combination of paths in use, and each request then adds up at most two of those counts.
+    Requests are never paired with entries. A request splits into at most two questions, one about
+    public entries and one about its user's own, and the entries are counted once per question.
     """
-    wanted = checkpointed(_equality_requests(requests, paths))
-    # There are at most 2 ** len(paths) combinations.
-    in_use = wanted.select(F.transform("values", F.isnotnull)).distinct().collect()
-    counts = _count_per_audience(entries, paths, [tested for (tested,) in in_use])
+    question = ["is_public", "member", "tested", *_value_names(paths)]
+    asked = checkpointed(_questions(requests, paths))
+    # There are at most 2 ** len(paths) combinations of tested paths.
+    in_use = dict(asked.groupBy("tested").count().collect())
+
+    answers = _answers(entries, paths, sorted(in_use))
+    if sum(in_use.values()) <= MAX_BROADCAST_QUESTIONS:
+        # Eight bytes per question keep the answers that nobody asks for out of the shuffle.
+        digests = F.broadcast(asked.select(F.xxhash64(*question).alias("digest")))
+        answers = answers.join(digests, F.xxhash64(*question) == F.col("digest"), "semi")
+    counts = answers.groupBy(question).agg(
+        F.count("*").alias("n_entries"),
+        F.count_if(F.col("member") == F.col("owner_id")).alias("n_owned"),
+        F.count_if(~is_true(F.col("published"))).alias("n_unpublished"),
+    )
 
-    owner, audience = F.col("owner"), F.col("audience")
+    owner = F.col("owner")
     share = (
-        F.when(owner == "user", F.col("n_owned"))
-        .when(owner.isin("visible", "staging") & (F.size(audience) > 0), F.col("n_unpublished"))
-        .otherwise(F.col("n_entries"))
-    )
-    audiences = _audiences(
-        owner.isin("public", "visible"), F.when(owner != "public", F.array("user_id"))
+        F.when(F.col("is_public") | (owner == "shared"), F.col("n_entries"))
+        .when(owner == "user", F.col("n_owned"))
+        .otherwise(F.col("n_unpublished"))
     )
-    parts = wanted.withColumn("audience", F.explode(audiences))
     totals = (
-        lookup(parts, counts, ["audience", "values"], spread_by="request_id")
+        lookup(asked, counts, question, spread_by="request_id")
         .groupBy("request_id")
         .agg(F.coalesce(F.sum(share), F.lit(0)).alias(AVAILABLE))
     )
     return under_limit(totals, max_entries)
 
 
-def _equality_requests(requests: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """The qualifying requests with their `values`: one per path, null where it is not tested."""
-    search = search_settings()
+def _value_names(paths: Sequence[str]) -> list[str]:
+    return [f"value_{position}" for position in range(len(paths))]
+
+
+def _questions(requests: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """What the qualifying requests ask. `tested` has a bit per path; untested values are empty."""
+    search, owner = search_settings(), F.col("owner")
     candidates = (
         requests.select(
             "request_id",
@@ -177,43 +190,43 @@ def _equality_requests(requests: DataFrame, paths: Sequence[str]) -> DataFrame:
             search["owner"].alias("owner"),
             query_json(search["query"]).alias("query"),
         )
-        .where(F.col("user_id").isNotNull() & F.col("owner").isin(*SCOPES))
+        .where(F.col("user_id").isNotNull() & owner.isin(*SCOPES))
         .distinct()
     )
     by_path = F.from_json("query", StructType([StructField(p, VariantType()) for p in paths]))
+    texts = let(by_path, lambda found: F.array([as_text(found[path]) for path in paths]))
+    values = [F.col("texts")[position] for position in range(len(paths))]
+    tested = sum(F.when(one.isNull(), 0).otherwise(1 << bit) for bit, one in enumerate(values))
     n_keys = F.size(F.array_distinct(object_keys(F.col("query"))))
-    return (
-        with_computed(candidates, "by_path", by_path)
-        .withColumn("values", F.array([as_text(F.col("by_path")[path]) for path in paths]))
-        .where(n_keys == F.size(F.array_compact("values")))
-        .select("request_id", "user_id", "owner", "values")
+    qualifying = (
+        with_computed(candidates, "texts", texts)
+        .where(n_keys == F.size(F.array_compact("texts")))
+        .withColumn("tested", tested)
     )
+    user = F.when(owner != "public", F.array("user_id")).otherwise(F.array())
+    split = _per_audience(qualifying, owner.isin("public", "visible"), user)
+    return _with_values(split, paths, values).drop("user_id", "query", "texts")
 
 
-def _count_per_audience(
-    entries: DataFrame, paths: Sequence[str], combinations: Sequence[Sequence[bool]]
-) -> DataFrame:
-    def values(tested: Sequence[bool]) -> Column:
-        """The request values that an entry matches; null if it lacks a tested field."""
-        fields = [F.col(path) if is_tested else None for path, is_tested in zip(paths, tested)]
-        has_all = all_of(field.isNotNull() for field in fields if field is not None)
-        return F.when(has_all, F.array([F.lit(field).cast("string") for field in fields]))
+def _answers(entries: DataFrame, paths: Sequence[str], combinations: list[int]) -> DataFrame:
+    """Each entry once for every question that it would match, among these combinations."""
+    split = _per_audience(entries, F.col("published"), members())
+    tested = F.explode(array_literal(combinations, IntegerType()))
+    answers = _with_values(split.withColumn("tested", tested), paths, list(map(F.col, paths)))
+    return answers.dropna(subset=_value_names(paths))
 
-    options = [values(tested) for tested in combinations or [[False] * len(paths)]]
-    return (
-        entries.withColumn("audience", F.explode(_audiences(F.col("published"), members())))
-        .withColumn("values", F.explode(F.array(options)))
-        .where(F.col("values").isNotNull())
-        .groupBy("audience", "values")
-        .agg(
-            F.count("*").alias("n_entries"),
-            F.count_if(F.array_contains("audience", F.col("owner_id"))).alias("n_owned"),
-            F.count_if(~is_true(F.col("published"))).alias("n_unpublished"),
-        )
+
+def _per_audience(rows: DataFrame, is_public: Column, users: Column) -> DataFrame:
+    """Repeat each row for the public, where that holds, and for each of the users as `member`."""
+    audiences = F.when(is_public, F.array_append(users, F.lit(None))).otherwise(users)
+    return rows.withColumn("member", F.explode(audiences)).withColumns(
+        {"is_public": F.isnull("member"), "member": F.coalesce("member", F.lit(""))}
     )
 
 
-def _audiences(is_public: Column, users: Column) -> Column:
-    """A list of audiences: `[user]` for each of the users, and `[]` for the public."""
-    public = F.when(is_public, F.array(F.array())).otherwise(F.array())
-    return F.concat(public, F.coalesce(F.transform(users, lambda one: F.array(one)), F.array()))
+def _with_values(rows: DataFrame, paths: Sequence[str], values: list[Column]) -> DataFrame:
+    masked = [
+        F.when(F.getbit("tested", F.lit(bit)) == 1, value).otherwise("")
+        for bit, value in enumerate(values)
+    ]
+    return rows.withColumns(dict(zip(_value_names(paths), masked)))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrymill.schemas import KEY
-from entrymill.session import task_count, written_rows
+from entrymill.session import cached, task_count, written_rows
 from entrymill.storage import OwnedFolder
 
 
@@ -29,9 +28,8 @@ def with_cited(entries: DataFrame, start: DataFrame, scratch: OwnedFolder) -> Da
         .select(KEY, "entry_refs")
         .repartition(task_count(spark), KEY)
         .sortWithinPartitions(KEY)
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    try:
+    with cached(links):
         found = start.select(KEY)
         for depth in count():
             level = levels / f"depth={depth}"
@@ -46,5 +44,3 @@ def with_cited(entries: DataFrame, start: DataFrame, scratch: OwnedFolder) -> Da
                 .distinct()
                 .join(reached, KEY, "anti")
             )
-    finally:
-        links.unpersist()

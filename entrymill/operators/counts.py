@@ -83,7 +83,7 @@ def count_by_value(entries: DataFrame, paths: Sequence[str]) -> DataFrame:
 def count_filled(entries: DataFrame, by: str) -> DataFrame:
     """For each value of a column, `n_entries` and the map `filled` from leaf to non-null count."""
     flat = list(leaves(entries.schema))
-    counts = F.array([F.count(leaf.value) for leaf in flat])
+    counts = F.array([F.count(leaf.sql) for leaf in flat])
     return entries.groupBy(by).agg(
         F.count("*").alias("n_entries"),
         F.map_from_arrays(F.lit([leaf.name for leaf in flat]), counts).alias("filled"),

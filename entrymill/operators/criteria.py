@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import operator
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -79,6 +79,16 @@ def document_condition(criteria: Criteria, document: Column) -> Column:
     return is_true(_combine(criteria, lambda path: _JsonField(value_at(document, path.split(".")))))
 
 
+def tested_paths(criteria: Any) -> Iterator[str]:
+    """The paths that criteria look at. Parts that are no criteria are skipped, not refused."""
+    for key, operand in criteria.items() if isinstance(criteria, Mapping) else ():
+        if key not in ("and", "or", "not"):
+            yield key
+            continue
+        for part in operand if isinstance(operand, list | tuple) else [operand]:
+            yield from tested_paths(part)
+
+
 def matching_elements(path: str, criteria: Criteria, schema: StructType) -> Column:
     """The elements of the list of structs at `path` that meet the criteria."""
     field = resolve(path, schema)
@@ -89,7 +99,6 @@ def matching_elements(path: str, criteria: Criteria, schema: StructType) -> Colu
 class TypedField:
     """What a path reaches in typed rows: one value, or a flat list of all values under lists."""
 
-    path: str
     value: Column
     item_type: DataType
     is_list: bool
@@ -103,9 +112,11 @@ class TypedField:
         literals = [_literal(value, self.item_type) for value in values]
         if not literals:
             return F.lit(False)
-        if self.is_list:
-            return F.arrays_overlap(self.value, F.array(literals))
-        return self.value.isin(literals)
+        if not self.is_list:
+            return self.value.isin(literals)
+        if len(literals) == 1:
+            return F.array_contains(self.value, literals[0])
+        return F.arrays_overlap(self.value, F.array(literals))
 
     def passes(self, comparisons: Sequence[Comparison]) -> Column:
         """Whether the field, or one and the same element, passes every comparison."""
@@ -143,7 +154,7 @@ def resolve(path: str, schema: StructType, parent: Column | None = None) -> Type
         while isinstance(reached, ArrayType):
             value = F.flatten(F.array_compact(value)) if is_list else value
             reached, is_list = reached.elementType, True
-    return TypedField(path, value, reached, is_list)
+    return TypedField(value, reached, is_list)
 
 
 @dataclass(frozen=True)

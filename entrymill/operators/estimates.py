@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from entrymill.functions.columns import column
 from entrymill.functions.nested import is_nested, leaves
 from entrymill.operators.counts import AVAILABLE, count_by_scope
-from entrymill.operators.ordering import KeyRanges
+from entrymill.operators.ordering import KeyOrder
 from entrymill.operators.paging import block_of
 from entrymill.schemas import KEY
 from entrymill.storage import checkpointed
@@ -45,15 +45,16 @@ def split_cursors(matches: DataFrame, n_ranges: int, key: str = KEY) -> DataFram
     They are the exact quantiles of a sample whose size does not grow with the collection.
     """
     fraction = min(1.0, CURSOR_SAMPLE_SIZE / max(1, matches.count()))
-    sample = sample_entries(matches.select(column(key)), fraction, key)
-    ranges = KeyRanges.sample(checkpointed(sample.hint("rebalance")), key)
+    keys = matches.select(column(key))
+    sample = checkpointed(sample_entries(keys, fraction, key).hint("rebalance"))
+    order = KeyOrder(sample, key, sample.count())
 
     def splits_through(rank: Column) -> Column:
-        return F.least(block_of(rank * n_ranges, max(1, ranges.total)), F.lit(n_ranges - 1))
+        return F.least(block_of(rank * n_ranges, max(1, order.total)), F.lit(n_ranges - 1))
 
     first, last = splits_through(F.col("rank") - 1) + 1, splits_through(F.col("rank"))
     return (
-        ranges.ranked("rank")
+        order.with_rank(sample, "rank")
         .where(first <= last)
         .select(
             F.explode(F.sequence(first, last).cast("array<int>")).alias("split_no"),
@@ -81,13 +82,14 @@ def field_cardinality(entries: DataFrame) -> DataFrame:
         if is_nested(leaf.data_type):
             continue
         # The sketch takes few types and skips empty text, so it is fed a hash of each value.
-        hashed = F.when(leaf.value.isNotNull(), F.xxhash64(leaf.value))
+        hashed = F.when(F.isnotnull(leaf.sql), F.xxhash64(leaf.sql))
+        n_values = F.count(leaf.sql)
         distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_PRECISION))
         profiles.append(
             F.struct(
                 F.lit(leaf.name).alias("column_name"),
-                F.count(leaf.value).alias("n_values"),
-                F.least(distinct, F.count(leaf.value)).alias("approx_distinct"),
+                n_values.alias("n_values"),
+                F.least(distinct, n_values).alias("approx_distinct"),
             )
         )
     return entries.agg(F.array(profiles).alias("profiles")).select(F.inline("profiles"))

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -16,10 +17,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import IntegerType, LongType, StructField
 from pyspark.sql.window import WindowSpec
 
 from entrymill.functions.columns import array_literal, column
+from entrymill.session import cached, task_count
 
 RANGE = "_range"
 
@@ -33,143 +35,165 @@ _SAMPLE_SEED = 17
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """Rows cut into consecutive ranges of a unique, non-null key.
+    """Consecutive ranges of a key: range `i` runs from after `cursors[i - 1]` to `cursors[i]`.
 
-    Range `i` holds the keys after `cursors[i - 1]` up to and including `cursors[i]`, and the last
-    range is open. Unlike the bounds of `repartitionByRange`, the cursors are fixed, so every job
-    and every retried task puts a row in the same range and nothing needs to be materialized.
-
-    The key is text, a whole number, or a struct of those.
+    Unlike the bounds of `repartitionByRange`, the cursors are fixed. Every job and every retried
+    task so puts a row in the same range, and the rows need not be materialized.
     """
 
-    rows: DataFrame
-    key: str
+    key: StructField
     cursors: Sequence[Any]
-    total: int
-
-    @classmethod
-    def sample(
-        cls, rows: DataFrame, key: str, total: int | None = None, n_ranges: int | None = None
-    ) -> KeyRanges:
-        """Cut rows into non-empty ranges of about equal size, from a bounded sample of keys.
-
-        `total` is the number of rows, if the caller has already counted them.
-        """
-        total = rows.count() if total is None else total
-        n_ranges = min(n_ranges or range_count(rows, total), MAX_RANGES)
-        if n_ranges == 1 or total == 0:
-            return cls(rows, key, [], total)
-        wanted = min(n_ranges * _SAMPLED_KEYS_PER_RANGE, _MAX_SAMPLED_KEYS)
-        sample = rows.select(column(key)).sample(min(1.0, wanted / total), _SAMPLE_SEED)
-        keys = sorted({row[0] for row in sample.collect()})
-        ends = sorted({len(keys) * part // n_ranges for part in range(n_ranges)} - {0})
-        return cls(rows, key, [keys[end - 1] for end in ends], total)
-
-    def __len__(self) -> int:
-        return len(self.cursors) + 1
 
     @cached_property
     def index(self) -> Column:
         """The number of the range that holds a row, from 0, found by binary search."""
-        cursors = array_literal(self.cursors, self.rows.schema[self.key].dataType)
-        strides = [1 << bit for bit in reversed(range(max(1, len(self.cursors).bit_length())))]
+        key, cursors = column(self.key.name), array_literal(self.cursors, self.key.dataType)
+        strides = [1 << bit for bit in reversed(range(len(self.cursors).bit_length()))]
 
         def advance(passed: Column, stride: Column) -> Column:
-            is_beyond = column(self.key) > F.get(cursors, passed + stride - 1)
-            return F.when(is_beyond, passed + stride).otherwise(passed)
+            further = passed + stride
+            return F.when(key > F.try_element_at(cursors, further), further).otherwise(passed)
 
-        return F.coalesce(F.aggregate(F.lit(strides), F.lit(0), advance), F.lit(0))
+        start = F.lit(0)
+        return F.coalesce(F.aggregate(array_literal(strides, IntegerType()), start, advance), start)
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
-        """Key order within each range of `distributed()`."""
-        return Window.partitionBy(RANGE).orderBy(column(self.key))
+        """Key order within each range of `distribute`d rows."""
+        return Window.partitionBy(RANGE).orderBy(column(self.key.name))
 
-    def distributed(self) -> DataFrame:
-        """The rows with their `RANGE` column, each range in a partition of its own."""
-        return self.rows.withColumn(RANGE, self.index).repartitionById(len(self), RANGE)
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Add the column `RANGE` and give each range a partition of its own."""
+        return rows.withColumn(RANGE, self.index).repartitionById(len(self.cursors) + 1, RANGE)
 
-    def totals_before(self, weight: Column) -> list[int]:
-        """For each range, the sum of `weight` over all earlier ranges."""
-        if not self.cursors:
-            return [0]
-        sums = dict(self.rows.groupBy(self.index.alias(RANGE)).agg(F.sum(weight)).collect())
-        return list(accumulate((sums.get(i) or 0 for i in range(len(self.cursors))), initial=0))
 
-    @cached_property
-    def rows_before(self) -> list[int]:
-        """For each range, the number of rows in all earlier ranges."""
-        return self.totals_before(F.lit(1))
-
-    def ranked(self, name: str, rows_before: Sequence[int] | None = None) -> DataFrame:
-        """The rows with their rank in key order, from 1. Pass `rows_before` if it is known."""
-        start = _per_range(self.rows_before if rows_before is None else rows_before)
-        rank = start + F.row_number().over(self.window)
-        return self.distributed().withColumn(name, rank).drop(RANGE)
-
-    def with_total_before(self, name: str, weight: Column) -> DataFrame:
-        """The rows with the sum of `weight` over all rows with a lower key."""
-        so_far = F.sum(weight).over(self.window.rowsBetween(Window.unboundedPreceding, 0))
-        before = _per_range(self.totals_before(weight)) + so_far - weight
-        return self.distributed().withColumn(name, before).drop(RANGE)
+class KeyOrder:
+    """Answers questions about the order of a unique, non-null key from that column alone.
+
+    The key is text, a whole number, or a struct of those. What is collected is bounded by the
+    number of ranges, whatever the number of rows. See also `key_order`.
+    """
+
+    def __init__(self, keys: DataFrame, key: str, total: int):
+        self._keys = keys
+        self.key = keys.schema[key]
+        self.total = total
+
+    def range_count(self, n_rows: int) -> int:
+        """How many ranges keep all cores busy and each range small enough for one task."""
+        n_tasks = task_count(self._keys.sparkSession)
+        return min(max(n_tasks, math.ceil(n_rows / ROWS_PER_RANGE)), MAX_RANGES)
+
+    def ranges(self, n_ranges: int | None = None) -> KeyRanges:
+        """Up to `n_ranges` non-empty ranges of about equal size, cut from a sample of the keys."""
+        n_ranges = min(n_ranges or self.range_count(self.total), MAX_RANGES)
+        if n_ranges == 1 or self.total == 0:
+            return KeyRanges(self.key, [])
+        wanted = min(n_ranges * _SAMPLED_KEYS_PER_RANGE, _MAX_SAMPLED_KEYS, self.total)
+        sample = self._keys.select(column(self.key.name)).sample(wanted / self.total, _SAMPLE_SEED)
+        keys = sorted({row[0] for row in sample.collect()})
+        ends = sorted({len(keys) * part // n_ranges for part in range(n_ranges)} - {0})
+        return KeyRanges(self.key, [keys[end - 1] for end in ends])
+
+    def with_rank(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's rank in key order, from 1."""
+        ranges = self.ranges()
+        return _ranked(rows, name, ranges, self._totals_before(ranges, F.count("*")))
+
+    def with_total_before(self, rows: DataFrame, name: str, weight: str) -> DataFrame:
+        """Add the sum of the column `weight` over all rows with a lower key."""
+        ranges = self.ranges()
+        earlier = F.sum(weight).over(ranges.window.rowsBetween(Window.unboundedPreceding, -1))
+        start = _per_range(self._totals_before(ranges, F.sum(weight)))
+        before = start + F.coalesce(earlier, F.lit(0))
+        return ranges.distribute(rows).withColumn(name, before).drop(RANGE)
 
     def keys_at(self, ranks: Sequence[int]) -> list[Any]:
-        """The keys at ascending ranks. Only the keys of the ranges that hold them get sorted."""
+        """The keys at ascending ranks. Only the ranges that hold them get sorted."""
         if not ranks:
             return []
-        holding = sorted({bisect_left(self.rows_before, rank) - 1 for rank in ranks})
-        keys = self.rows.select(column(self.key), self.index.alias(RANGE))
-        nearby = KeyRanges(keys.where(_among(RANGE, holding)), self.key, self.cursors, self.total)
-        found = nearby.ranked("_rank", self.rows_before).where(_among("_rank", ranks))
-        return sorted(row[0] for row in found.collect())
+        ranges = self.ranges()
+        rows_before = self._totals_before(ranges, F.count("*"))
+        holding = {bisect_left(rows_before, rank) - 1 for rank in ranks}
+        nearby = self._keys.withColumn(RANGE, ranges.index).where(_among(RANGE, sorted(holding)))
+        found = _ranked(nearby, "_rank", ranges, rows_before).where(_among("_rank", ranks))
+        return sorted(row[self.key.name] for row in found.collect())
+
+    def _totals_before(self, ranges: KeyRanges, total: Column) -> list[int]:
+        if not ranges.cursors:
+            return [0]
+        sums = dict(self._keys.groupBy(ranges.index.alias(RANGE)).agg(total).collect())
+        return list(accumulate((sums.get(i) or 0 for i in range(len(ranges.cursors))), initial=0))
+
+
+@contextmanager
+def key_order(rows: DataFrame, key: str, *weights: str) -> Iterator[KeyOrder]:
+    """The `KeyOrder` of rows, with their keys cached so that the source is scanned only once."""
+    with cached(rows.select(column(key), *weights)) as keys:
+        yield KeyOrder(keys, key, keys.count())
 
 
-def range_count(rows: DataFrame, total: int) -> int:
-    """How many ranges keep all cores busy and each range small enough for one task."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(cores, math.ceil(total / ROWS_PER_RANGE)), MAX_RANGES)
+def _ranked(rows: DataFrame, name: str, ranges: KeyRanges, rows_before: list[int]) -> DataFrame:
+    rank = _per_range(rows_before) + F.row_number().over(ranges.window)
+    return ranges.distribute(rows).withColumn(name, rank).drop(RANGE)
 
 
 def _per_range(values: Sequence[int]) -> Column:
     return F.get(array_literal(values, LongType()), F.col(RANGE))
 
 
-def _among(name: str, numbers: Sequence[int]) -> Column:
-    return F.expr(f"{name} IN ({', '.join(map(str, numbers))})")
+def _among(name: str, numbers: Sequence[int]) -> str:
+    return f"{name} IN ({', '.join(map(str, numbers))})"
+
+
+def with_group_rank(rows: DataFrame, group: Sequence[str], key: str) -> DataFrame:
+    """Add each row's `rank` by key within its group, from 1, and the group's size `group_total`.
+
+    The rows are cut into ranges of (group, key), so a huge group is spread over many of them.
+    """
+    placed = rows.withColumn("_place", F.struct(F.xxhash64(*group).alias("group"), key))
+    ranges = KeyOrder(placed, "_place", rows.count()).ranges()
+    is_split = F.xxhash64(*group).isin(sorted({group_hash for group_hash, _ in ranges.cursors}))
+    counted = running_totals(placed, group, column(key), F.lit(1), ranges.index, is_split)
+    return counted.drop("_place").withColumnRenamed("running_total", "rank")
 
 
 def running_totals(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[str],
+    order: Column,
     weight: Column,
-    block: Column | None = None,
+    block: Column,
+    may_be_split: Column | None = None,
 ) -> DataFrame:
     """Add each row's `running_total` of `weight` within its group, and the `group_total`.
 
-    A weight of 1 gives the rank within the group. The group and order columns must not be null.
-    A large group is split over many tasks by ranges from a sample, or by `block`, which must not
-    decrease along `order`.
+    `block` spreads a large group over many tasks. It must not decrease along `order`, and neither
+    it nor the group columns may be null. If `may_be_split` holds for at least the groups that have
+    several blocks, the other groups are spared the summing of blocks.
     """
-    if block is None:
-        rows = rows.withColumn("_place", F.struct(*group, *order))
-        block = KeyRanges.sample(rows, "_place").index
     rows = rows.withColumns({"_block": block, "_weight": weight})
     piece = [*group, "_block"]
-    blocks = Window.partitionBy(*group).orderBy("_block")
-    all_blocks = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier_blocks = Window.partitionBy(*group).orderBy("_block")
     offsets = (
-        rows.groupBy(piece)
+        (rows if may_be_split is None else rows.where(may_be_split))
+        .groupBy(piece)
         .agg(F.sum("_weight").alias("_sum"))
         .select(
             *piece,
-            (F.sum("_sum").over(blocks) - F.col("_sum")).alias("_offset"),
-            F.sum("_sum").over(all_blocks).alias("group_total"),
+            (F.sum("_sum").over(earlier_blocks) - F.col("_sum")).alias("_offset"),
+            F.sum("_sum").over(_whole(earlier_blocks)).alias("_total"),
         )
     )
-    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        rows.join(offsets, piece)
-        .withColumn("running_total", F.col("_offset") + F.sum("_weight").over(so_far))
-        .drop("_place", "_block", "_weight", "_offset")
-    )
+    in_piece = Window.partitionBy(piece).orderBy("_order")
+    so_far = F.sum("_weight").over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
+    totals = {
+        "running_total": F.coalesce("_offset", F.lit(0)) + so_far,
+        "group_total": F.coalesce("_total", F.sum("_weight").over(_whole(in_piece))),
+    }
+    joined = rows.withColumn("_order", order).join(offsets, piece, "left")
+    return joined.withColumns(totals).drop("_block", "_weight", "_order", "_offset", "_total")
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

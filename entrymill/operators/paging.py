@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from entrymill.errors import InvalidRequest
 from entrymill.functions.columns import column
-from entrymill.operators.ordering import RANGE, KeyRanges, range_count, running_totals
+from entrymill.operators.ordering import RANGE, KeyRanges, key_order, with_group_rank
 from entrymill.schemas import KEY
+from entrymill.session import task_count
 
 NEXT_CURSOR = "pagination_next_page_after_value"
 
@@ -24,8 +25,10 @@ NEXT_CURSOR = "pagination_next_page_after_value"
 def page_after(entries: DataFrame, cursor: Any, page_size: int, key: str = KEY) -> DataFrame:
     """The page that follows a cursor (None for the first), with `row_no` and the next cursor."""
     _require_positive(page_size=page_size)
+    # Every task offers a page of candidates, so there is one task per core rather than per file.
+    following = between(entries, cursor, None, key).coalesce(task_count(entries.sparkSession))
     # One extra row shows whether another page follows; the windows see no more than these rows.
-    candidates = between(entries, cursor, None, key).orderBy(column(key)).limit(page_size + 1)
+    candidates = following.orderBy(column(key)).limit(page_size + 1)
     in_order = Window.orderBy(column(key))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_key = F.nth_value(column(key), page_size).over(whole)
@@ -44,26 +47,29 @@ def between(entries: DataFrame, after: Any, through: Any, key: str = KEY) -> Dat
     return entries if through is None else entries.where(column(key) <= through)
 
 
-def cap_entries(
-    entries: DataFrame, max_entries: int, key: str = KEY, total: int | None = None
-) -> DataFrame:
-    """Keep the first `max_entries` entries in key order, however many that is.
+def cap_entries(entries: DataFrame, max_entries: int, key: str = KEY) -> DataFrame:
+    """Keep the first `max_entries` entries in key order, however many that is."""
+    return cap_and_count(entries, max_entries, key)[0]
+
+
+def cap_and_count(entries: DataFrame, max_entries: int, key: str = KEY) -> tuple[DataFrame, int]:
+    """The first `max_entries` entries in key order, and the number of all entries.
 
-    The last key to keep is found from the key column alone, and the entries are then only
-    filtered, never sorted or shuffled. `total` is their number, if it is already known.
+    The last key to keep is found from the key column alone. The entries themselves are then only
+    filtered, never sorted or shuffled.
     """
     _require_positive(max_entries=max_entries)
-    total = entries.count() if total is None else total
-    if total <= max_entries:
-        return entries
-    (last_key,) = KeyRanges.sample(entries, key, total).keys_at([max_entries])
-    return between(entries, None, last_key, key)
+    with key_order(entries, key) as order:
+        if order.total > max_entries:
+            entries = between(entries, None, order.keys_at([max_entries])[0], key)
+        return entries, order.total
 
 
 def assign_pages(entries: DataFrame, page_size: int, key: str = KEY) -> DataFrame:
     """Add each entry's `entry_rank`, `page` and `row_no` on that page, all counted from 1."""
     _require_positive(page_size=page_size)
-    return _with_pages(KeyRanges.sample(entries, key).ranked("entry_rank"), page_size)
+    with key_order(entries, key) as order:
+        return _with_pages(order.with_rank(entries, "entry_rank"), page_size)
 
 
 def page_count(n_entries: int, page_size: int) -> int:
@@ -76,47 +82,43 @@ class PageSpan:
     """Consecutive pages in key ranges that end at page ends, as writing one file per page needs.
 
     The ranges are found from the keys alone, so the entries themselves are shuffled only once.
+    `last_key` is the cursor after the span, and `n_available` also counts the entries beyond it.
     """
 
+    entries: DataFrame
     ranges: KeyRanges
     page_size: int
     pages_per_range: int
     first_page: int
     last_key: Any
+    n_available: int
 
     @classmethod
-    def of(cls, entries: DataFrame, page_size: int, key: str = KEY) -> PageSpan:
-        """All pages of the entries."""
-        ranges = KeyRanges.sample(entries, key)
-        return cls.cut(ranges, page_size, 0, ranges.total)
-
-    @classmethod
-    def cut(
-        cls, ranges: KeyRanges, page_size: int, skipped: int, last_rank: int, first_page: int = 1
+    def of(
+        cls,
+        entries: DataFrame,
+        page_size: int,
+        max_entries: int | None = None,
+        first_page: int = 1,
+        key: str = KEY,
     ) -> PageSpan:
-        """The pages made of the rows ranked after `skipped` up to `last_rank`."""
+        """The pages of the entries, or of their first `max_entries`, numbered from `first_page`."""
         _require_positive(page_size=page_size)
-        n_rows = last_rank - skipped
-        n_pages = page_count(n_rows, page_size)
-        pages_per_range = max(1, math.ceil(n_pages / range_count(ranges.rows, n_rows)))
-        ends = [*range(skipped, last_rank, pages_per_range * page_size), last_rank]
-        ranks = [rank for rank in ends if rank > 0]
-        key_at = dict(zip(ranks, ranges.keys_at(ranks)))
-        rows = between(ranges.rows, key_at.get(skipped), key_at.get(last_rank), ranges.key)
-        aligned = KeyRanges(rows, ranges.key, [key_at[rank] for rank in ends[1:-1]], n_rows)
-        return cls(aligned, page_size, pages_per_range, first_page, key_at.get(last_rank))
-
-    @property
-    def columns(self) -> list[str]:
-        """The names of the entries' own columns."""
-        return self.ranges.rows.columns
+        with key_order(entries, key) as order:
+            n_rows = min(order.total, max_entries or order.total)
+            n_pages = page_count(n_rows, page_size)
+            pages_per_range = max(1, math.ceil(n_pages / order.range_count(n_rows)))
+            step = pages_per_range * page_size
+            ends = order.keys_at([*range(step, n_rows, step), n_rows]) if n_rows else [None]
+        rows, ranges = between(entries, None, ends[-1], key), KeyRanges(order.key, ends[:-1])
+        return cls(rows, ranges, page_size, pages_per_range, first_page, ends[-1], order.total)
 
     def rows(self) -> DataFrame:
         """The entries in order with their `page`, and whether they `start_page` or `end_page`."""
         window, position = self.ranges.window, F.col("_position")
         pages_before = F.col(RANGE).cast("bigint") * self.pages_per_range
         is_full = position % self.page_size == self.page_size - 1
-        placed = self.ranges.distributed().withColumns(
+        placed = self.ranges.distribute(self.entries).withColumns(
             {
                 "_position": F.row_number().over(window) - 1,
                 "_is_last": F.lead(RANGE).over(window).isNull(),
@@ -127,7 +129,7 @@ class PageSpan:
             placed.withColumn("page", page)
             .sortWithinPartitions("page", position)
             .select(
-                *map(column, self.columns),
+                *map(column, self.entries.columns),
                 "page",
                 (position % self.page_size == 0).alias("start_page"),
                 (is_full | F.col("_is_last")).alias("end_page"),
@@ -138,9 +140,10 @@ class PageSpan:
 def page_stats(entries: DataFrame, page_size: int, key: str = KEY) -> DataFrame:
     """One row per page: its entries and first key, the total available and the next cursor."""
     _require_positive(page_size=page_size)
-    ranges = KeyRanges.sample(entries.select(column(key)), key)
-    ranked = ranges.ranked("entry_rank").withColumn("total", F.lit(ranges.total).cast("bigint"))
-    return _describe_pages(ranked, [], page_size, key)
+    with key_order(entries, key) as order:
+        ranked = order.with_rank(entries.select(column(key)), "entry_rank")
+    total = F.lit(order.total).cast("bigint")
+    return _describe_pages(ranked.withColumn("total", total), [], page_size, key)
 
 
 def page_stats_per_group(
@@ -149,8 +152,8 @@ def page_stats_per_group(
     """`page_stats` for every non-null value of a column at once, however uneven their sizes."""
     _require_positive(page_size=page_size)
     keys = entries.select(group, key).where(F.col(group).isNotNull())
-    ranked = running_totals(keys, [group], [key], F.lit(1)).withColumnsRenamed(
-        {"running_total": "entry_rank", "group_total": "total"}
+    ranked = with_group_rank(keys, [group], key).withColumnsRenamed(
+        {"rank": "entry_rank", "group_total": "total"}
     )
     return _describe_pages(ranked, [group], page_size, key)
 
@@ -161,8 +164,8 @@ def page_by_bytes(entries: DataFrame, size: str, page_bytes: int, key: str = KEY
     An entry belongs to the page on which it starts, so a very large one makes page numbers skip.
     """
     _require_positive(page_bytes=page_bytes)
-    weight = F.coalesce(F.col(size), F.lit(0))
-    placed = KeyRanges.sample(entries, key).with_total_before("byte_offset", weight)
+    with key_order(entries, key, size) as order:
+        placed = order.with_total_before(entries, "byte_offset", size)
     return placed.withColumn("page", block_of(F.col("byte_offset"), page_bytes) + 1)
 
 

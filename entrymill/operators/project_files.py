@@ -10,10 +10,13 @@ from entrymill.functions.json_text import as_boolean, as_long, as_text, is_absen
 from entrymill.manifest import BUNDLE_PREFIX, DATA_PREFIX, ERROR_BUNDLE, MANIFEST_FILE
 from entrymill.operators.backlog import output_settings
 from entrymill.operators.counts import AVAILABLE, EXPORTED, REACHED_LIMIT
-from entrymill.operators.ordering import running_totals
+from entrymill.operators.ordering import running_totals, with_group_rank
+from entrymill.operators.paging import block_of
 from entrymill.operators.raw import with_parsed
 from entrymill.storage import checkpointed
 
+SLOTS_PER_BLOCK = 16_384
+
 # A bundle name's three parts: base, optional counter and optional extension.
 _NAME_PARTS = r"(?s)^(.*?)(?:\(([1-9][0-9]{0,17})\))?(\.zip)?\z"
 
@@ -70,26 +73,25 @@ def assign_bundle_names(requests: DataFrame, page_log: DataFrame, files: DataFra
     number, is_request = F.col("number"), F.col("is_request")
     claims = checkpointed(_wanted_names(requests, page_log).unionByName(_taken_names(files)))
 
-    others_before = F.col("running_total") - 1
+    others_before = F.col("rank") - 1
     free_below = F.when(is_request, others_before).otherwise(number - others_before)
-    placed = checkpointed(
-        running_totals(claims, [*_RIVALS, "is_request"], ["number"], F.lit(1)).select(
-            *claims.columns, free_below.alias("free_below")
+    slots = checkpointed(
+        with_group_rank(claims, [*_RIVALS, "is_request"], "number")
+        .groupBy(*_RIVALS, free_below.alias("free_below"))
+        .agg(
+            F.max(F.when(is_request, number)).alias("request_id"),
+            F.count_if(~is_request).alias("n_taken"),
         )
     )
 
+    block = block_of(F.col("free_below"), SLOTS_PER_BLOCK)
     counter = F.col("free_below") + F.col("running_total")
-    suffix = F.when(counter > 0, F.format_string("(%d)", counter))
-    order = ["free_below", "is_request", "number"]
+    suffix = F.when(counter > 0, F.concat(F.lit("("), counter.cast("string"), F.lit(")")))
+    name = F.concat_ws("", "base_name", suffix, "extension").alias("bundle_name")
     return (
-        running_totals(placed, _RIVALS, order, (~is_request).cast("int"))
-        .where(is_request)
-        .select(
-            number.alias("request_id"),
-            "upload_id",
-            "base_name",
-            F.concat_ws("", "base_name", suffix, "extension").alias("bundle_name"),
-        )
+        running_totals(slots, _RIVALS, F.col("free_below"), F.col("n_taken"), block)
+        .where(F.col("request_id").isNotNull())
+        .select("request_id", "upload_id", "base_name", name)
     )
 
 

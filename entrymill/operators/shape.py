@@ -6,12 +6,12 @@ from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from entrymill.errors import ColumnNameCollision
 from entrymill.functions.columns import column
 from entrymill.functions.json_text import json_text
-from entrymill.functions.nested import conform, is_nested, leaves
+from entrymill.functions.nested import conform, is_nested, leaves, select_leaves
 from entrymill.functions.typed_input import path_pattern
 from entrymill.schemas import KEY
 
@@ -26,38 +26,37 @@ def select_fields(
 
     A pattern matches a whole dotted path from the root, through lists, and covers all below it;
     `*` stands for any characters, dots too. An empty list imposes nothing, a pattern that matches
-    nothing is ignored, and the top-level columns in `always` stay in any case. A struct left
-    without fields disappears; null structs, lists and elements stay null.
+    nothing is ignored, and the paths in `always` stay in any case. A struct left without fields
+    disappears; null structs, lists and elements stay null.
     """
-    wanted, barred = path_pattern(include or ["*"]), path_pattern(exclude)
+    return conform(entries, selected_schema(entries.schema, include, exclude, always))
 
-    def narrow(data_type: DataType, path: str, included: bool) -> DataType | None:
-        if barred.fullmatch(path):
-            return None
-        included = included or bool(wanted.fullmatch(path))
+
+def selected_schema(
+    schema: StructType,
+    include: Sequence[str] = (),
+    exclude: Sequence[str] = (),
+    always: Collection[str] = (KEY,),
+) -> StructType:
+    """The schema that `select_fields` gives."""
+    wanted, unwanted = path_pattern(include or ["*"]), path_pattern(exclude)
+
+    def narrow(data_type: DataType, paths: tuple[str, ...]) -> DataType | None:
+        """`paths` holds the dotted paths of the enclosing fields and, last, that of this one."""
         if isinstance(data_type, ArrayType):
-            element = narrow(data_type.elementType, path, included)
+            element = narrow(data_type.elementType, paths)
             return None if element is None else ArrayType(element, data_type.containsNull)
         if isinstance(data_type, StructType):
-            types = [narrow(part.dataType, f"{path}.{part.name}", included) for part in data_type]
-            return _with_types(data_type, types) or None
-        return data_type if included else None
-
-    types = [
-        field.dataType if field.name in always else narrow(field.dataType, field.name, False)
-        for field in entries.schema
-    ]
-    return conform(entries, _with_types(entries.schema, types))
-
-
-def _with_types(struct: StructType, types: Sequence[DataType | None]) -> StructType:
-    return StructType(
-        [
-            StructField(field.name, data_type, field.nullable, field.metadata)
-            for field, data_type in zip(struct, types)
-            if data_type is not None
-        ]
-    )
+            kept = StructType()
+            for field in data_type:
+                path = ".".join((*paths[-1:], field.name))
+                if (rest := narrow(field.dataType, (*paths, path))) is not None:
+                    kept.add(field.name, rest, field.nullable, field.metadata)
+            return kept or None
+        is_chosen = any(map(wanted.fullmatch, paths)) and not any(map(unwanted.fullmatch, paths))
+        return data_type if is_chosen or any(path in always for path in paths) else None
+
+    return narrow(schema, ()) or StructType()
 
 
 def include_fields(entries: DataFrame, patterns: Sequence[str], key: str = KEY) -> DataFrame:
@@ -82,7 +81,7 @@ def tabulate(entries: DataFrame) -> DataFrame:
         raise ColumnNameCollision(f"Several fields flatten to the same name: {repeated}")
     if all(len(leaf.path) == 1 for leaf in flat) and len(flat) == len(entries.columns):
         return entries
-    return entries.select([leaf.value.alias(leaf.name) for leaf in flat])
+    return select_leaves(entries, ((leaf.name, leaf) for leaf in flat))
 
 
 def nested_to_json(table: DataFrame) -> DataFrame:

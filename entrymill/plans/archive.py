@@ -1,0 +1,38 @@
+"""Delivering an export as a single zip file, for download."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import SparkSession
+
+from entrymill.plans.export import ExportRun
+from entrymill.request import DeploymentSettings, ExportRequest
+from entrymill.sinks.bundles import free_file_name, publish_dataset
+from entrymill.sinks.stitching import zip_folder
+from entrymill.sources.entries import Source
+from entrymill.storage import Location, PathLike, scratch_folder
+
+MAX_ROWS_IN_ONE_FILE = 100_000
+
+
+def export_archive(
+    spark: SparkSession,
+    source: Source,
+    request: ExportRequest,
+    projects: PathLike,
+    deployment: DeploymentSettings | None = None,
+) -> Location:
+    """Like `export_entries`, but publish the bundle as one zip file and return its location.
+
+    Up to `MAX_ROWS_IN_ONE_FILE` entries the archive holds the file `data.<type>` and the manifest.
+    Beyond that `data.<type>` is a folder of parts, which are written and deflated in parallel.
+    """
+    with ExportRun(spark, request, projects, deployment) as run, scratch_folder(spark) as scratch:
+        rows, n_rows = run.first(run.matches(source))
+        num_files = run.deployment.num_files or (1 if n_rows <= MAX_ROWS_IN_ONE_FILE else None)
+        plain = replace(run.output, zip_output=False)
+        bundle = publish_dataset(rows, scratch, "bundle", run.manifest, plain, n_rows, num_files)
+        with free_file_name(run.destination, run.bundle_name, ".zip") as archive:
+            zip_folder(bundle.data, bundle.manifest.to_json(), archive, scratch)
+        return archive

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from entrymill.errors import ExportFailed, InvalidRequest
 from entrymill.functions.times import utc_now
-from entrymill.manifest import ERROR_BUNDLE, Manifest, bundle_name
+from entrymill.manifest import ERROR_BUNDLE, Kind, Manifest, bundle_name
 from entrymill.operators.citations import with_cited
-from entrymill.operators.paging import cap_entries
+from entrymill.operators.paging import cap_and_count
 from entrymill.operators.scopes import scope_by_owner
-from entrymill.plans.search import chosen_fields, find_matches
+from entrymill.plans.search import chosen_fields, find_matches, scan_for
 from entrymill.request import NO_LIMIT, DeploymentSettings, ExportRequest
 from entrymill.sinks.bundles import existing_folder, new_bundle, publish_dataset, seal
 from entrymill.sources.bundles import Bundle
@@ -46,7 +46,7 @@ def replay_export(
     spark: SparkSession, source: Source, earlier: Bundle, projects: PathLike
 ) -> Bundle:
     """Run the request in a bundle's manifest again, under the limit it had, into a new bundle."""
-    if earlier.manifest.details and not earlier.manifest.details.get("replayable"):
+    if earlier.manifest.kind != Kind.SEARCH:
         raise InvalidRequest(f"The request alone does not describe the data in {earlier.name}")
     deployment = DeploymentSettings(earlier.manifest.max_entries)
     return export_entries(spark, source, earlier.request, projects, deployment)
@@ -65,7 +65,7 @@ def export_with_cited(
         visible = scope_by_owner(entries, "visible", request.user_id)
         reached = with_cited(visible, run.matches(entries), scratch)
         rows = chosen_fields(reached, request.search_settings, also=["depth"])
-        return run.publish(rows, details={"includes_cited_entries": True})
+        return run.publish(rows, kind=Kind.WITH_CITED)
 
 
 class ExportRun:
@@ -117,17 +117,15 @@ class ExportRun:
 
     def matches(self, source: Source) -> DataFrame:
         """All matches of the request with their chosen fields."""
-        entries = scan_entries(self.spark, source)
-        return find_matches(entries, self.request.user_id, self.request.search_settings)
+        search = self.request.search_settings
+        return find_matches(scan_for(self.spark, source, search), self.request.user_id, search)
 
     def first(self, matches: DataFrame) -> tuple[DataFrame, int]:
         """Count the matches; return the first ones that the limit allows, and their number."""
-        available = matches.count()
-        self.note(num_entries_available=available)
         limit = self.deployment.max_entries
-        if limit is None:
-            return matches, available
-        return cap_entries(matches, limit, total=available), min(available, limit)
+        rows, available = cap_and_count(matches, limit) if limit else (matches, matches.count())
+        self.note(num_entries_available=available)
+        return rows, min(available, limit or available)
 
     def publish_first(self, matches: DataFrame) -> Bundle:
         """Publish the matches up to the limit. Without a limit they need no separate count."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from entrymill.errors import InvalidRequest
 from entrymill.functions.times import naive_utc, time_literal
-from entrymill.manifest import DATA_PREFIX, Manifest
+from entrymill.manifest import DATA_PREFIX, Kind, Manifest
 from entrymill.plans.export import ExportRun
 from entrymill.request import NO_LIMIT, ExportRequest
 from entrymill.sinks.bundles import with_data
@@ -54,7 +54,7 @@ class IncrementalExport:
             entries = scan_entries(self._spark, source)
             until = max(since, naive_utc(cutoff) if cutoff else _just_after_newest(entries))
             span = {"since": since.isoformat(), "until": until.isoformat()}
-            run.note(details={RUN_COLUMN: run_no, **span})
+            run.note(kind=Kind.PART, details={RUN_COLUMN: run_no, **span})
             created = F.col("created_at")
             is_new = (created >= time_literal(since)) & (created < time_literal(until))
             rows = run.matches(entries.where(is_new))

@@ -42,8 +42,7 @@ def merge_parquet_batches(
     if file_type not in ("parquet", "csv"):
         raise InvalidRequest(f"Parquet batches merge into parquet or csv, not {file_type!r}")
     batches = read_parquet_batches(spark, paths, with_origin=True)
-    order = ["page", ORIGIN] if "page" in batches.columns else [ORIGIN]
-    table = tabulate(batches.orderBy(order).drop(ORIGIN))
+    table = tabulate(batches.orderBy(ORIGIN).drop(*ORIGIN))
     data = Location(spark, folder) / (DATA_PREFIX + file_type)
     write_dataset(table, data, OutputSettings(file_type, zip_output=False))
     return read_dataset(data, file_type, table.schema)
@@ -96,7 +95,8 @@ def zip_runs(files: DataFrame, requests: DataFrame, folder: PathLike) -> None:
 
 def run_of(file: Column) -> Column:
     """The `request_id` in the name or path of a merged array or an archive."""
-    return F.regexp_extract(file, r"(-?\d+)\.\w+$", 1).cast("bigint").alias("request_id")
+    name = F.substring_index(file, "/", -1)
+    return F.substring_index(name, ".", 1).cast("bigint").alias("request_id")
 
 
 def _new_folder(spark: SparkSession, path: PathLike) -> Location:

@@ -8,16 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from entrymill.functions.times import utc_now
-from entrymill.manifest import Manifest, bundle_name
-from entrymill.operators.raw import apply_schema, column_names, column_types, widen, with_cells
+from entrymill.manifest import Kind, Manifest, bundle_name
+from entrymill.operators.raw import (
+    apply_schema,
+    column_kinds,
+    flatten_documents,
+    infer_schema,
+    widen,
+)
 from entrymill.schemas import KEY
 from entrymill.session import case_sensitive, written_rows
 from entrymill.sinks.bundles import existing_folder, publish_dataset
 from entrymill.sinks.datasets import write_csv
-from entrymill.sinks.quarantine import ACCEPTED, OUTCOME, QUARANTINED, write_screened
+from entrymill.sinks.quarantine import write_screened
 from entrymill.sources.bundles import Bundle
 from entrymill.storage import OwnedFolder, PathLike, scratch_folder
 
@@ -42,10 +48,11 @@ def export_raw_entries(raw: DataFrame, destination: PathLike, quarantine: PathLi
     project = existing_folder(spark, destination)
     with scratch_folder(spark) as scratch, case_sensitive(spark):
         flattened, n_quarantined = _flatten(raw, quarantine, scratch)
-        types = column_types(flattened)
+        schema = infer_schema(flattened)
         # A Parquet file needs a column, even if no document has a field.
-        table = widen(flattened, types, keep=[] if types else [KEY])
-        manifest = Manifest(search_start_time=started, details={"num_quarantined": n_quarantined})
+        table = widen(flattened, schema, keep=[] if schema else [KEY])
+        details = {"num_quarantined": n_quarantined}
+        manifest = Manifest(search_start_time=started, kind=Kind.DATASET, details=details)
         return publish_dataset(table, project, bundle_name(started), manifest)
 
 
@@ -57,15 +64,14 @@ def write_raw_csv(raw: DataFrame, path: PathLike, quarantine: PathLike) -> int:
     spark = raw.sparkSession
     with scratch_folder(spark) as scratch, case_sensitive(spark):
         flattened, _ = _flatten(raw, quarantine, scratch)
-        types = dict.fromkeys(column_names(flattened), "STRING")
-        return write_csv(widen(flattened, types, keep=[KEY]), path)
+        texts = [StructField(name, StringType()) for name in column_kinds(flattened) if name != KEY]
+        return write_csv(widen(flattened, StructType(texts), keep=[KEY]), path)
 
 
 def _flatten(raw: DataFrame, quarantine: PathLike, scratch: OwnedFolder) -> tuple[DataFrame, int]:
-    """Store the cells of the usable documents; return them and the number of rejected ones."""
+    """Flatten the documents once; return the usable ones and the number of rejected ones."""
     is_usable = F.col("reason").isNull()
-    rows = with_cells(raw).withColumn("doc", F.when(~is_usable, F.col("doc")))
-    stored = write_screened(rows, is_usable, scratch / "cells")
-    rejected = stored.where(F.col(OUTCOME) == QUARANTINED).select(KEY, "reason", "doc")
+    stored = scratch.stage(flatten_documents(raw), "flattened")
+    rejected = stored.where(~is_usable).select(KEY, "reason", "doc")
     n_rejected = written_rows(rejected, lambda writer: writer.parquet(str(quarantine)))
-    return stored.where(F.col(OUTCOME) == ACCEPTED), n_rejected
+    return stored.where(is_usable), n_rejected

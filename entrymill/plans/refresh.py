@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from entrymill.errors import InvalidRequest
 from entrymill.functions.columns import is_true
 from entrymill.functions.times import naive_utc, time_literal
+from entrymill.manifest import Kind
 from entrymill.operators.changes import VERSION, changed_entries, diff_tables, latest_rows, upsert
 from entrymill.operators.shape import tabulate
 from entrymill.plans.export import ExportRun
@@ -47,8 +47,11 @@ def refresh_export(earlier: Bundle, changes: DataFrame) -> Bundle:
     """
     if earlier.manifest.reached_max_entries_limit:
         raise InvalidRequest(f"{earlier.name} lacks the matches beyond its limit; export anew")
+    if earlier.manifest.kind not in (Kind.SEARCH, Kind.REFRESHED):
+        raise InvalidRequest(f"The request alone does not describe the data in {earlier.name}")
     spark, request = changes.sparkSession, earlier.request
     with ExportRun(spark, request, earlier.location.parent.parent, NO_LIMIT) as run:
+        run.note(kind=Kind.REFRESHED, details={"refreshed_from": earlier.name})
         effects = change_effects(changes, request.user_id, request.search_settings)
         if run.output.output_file_type != "json":
             effects = tabulate(effects)
@@ -61,8 +64,7 @@ def refresh_export(earlier: Bundle, changes: DataFrame) -> Bundle:
             old_rows = earlier.read().withColumn("change_id", F.lit(None).cast("bigint"))
             rows = upsert(old_rows, updates)
             written = write_dataset(rows, data_folder(folder, run.output), run.output)
-            manifest = replace(run.manifest, details={"refreshed_from": earlier.name})
-            return seal(folder, with_data(manifest, rows, run.output, written))
+            return seal(folder, with_data(run.manifest, rows, run.output, written))
 
 
 def pending_differences(
@@ -94,7 +96,8 @@ def export_snapshot(
     """
     with ExportRun(spark, request, projects, deployment) as run, scratch_folder(spark) as scratch:
         as_of = as_of or changes.agg(F.max("received_at")).first()[0] or datetime.min
-        run.note(details={"changes_received_through": naive_utc(as_of).isoformat()})
+        state = {"changes_received_through": naive_utc(as_of).isoformat()}
+        run.note(kind=Kind.SNAPSHOT, details=state)
         known = changes.where(F.col("received_at") <= time_literal(as_of))
         effects = change_effects(known, request.user_id, request.search_settings)
         updates = scratch.stage(latest_rows(effects), "updates")

@@ -14,15 +14,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrymill.errors import InvalidRequest
+from entrymill.errors import EntrymillError, InvalidRequest
 from entrymill.manifest import Manifest
 from entrymill.operators.batches import concat_batches
-from entrymill.operators.ordering import KeyRanges
 from entrymill.operators.paging import PageSpan, between, page_count
 from entrymill.operators.shape import tabulate
 from entrymill.plans.export import ExportRun
 from entrymill.request import BATCH_FILE_TYPES, DeploymentSettings, ExportRequest
 from entrymill.schemas import KEY
+from entrymill.session import task_count
 from entrymill.sinks.datasets import write_batches
 from entrymill.sources.bundles import Bundle
 from entrymill.sources.datasets import read_dataset
@@ -33,6 +33,8 @@ from entrymill.storage import Location, OwnedFolder, PathLike
 MAX_WAVES = 8
 MIN_PAGES_PER_WAVE = 10_000
 
+ROWS_PER_MERGED_FILE = 1_000_000
+
 _RUN_FILE = "run.json"
 _PUBLISHED_FILE = "published.txt"
 
@@ -76,14 +78,9 @@ class ResumableExport:
         records = (json.loads((progress / name).read_text()) for name in progress.list_names())
         self.waves = [Wave(**record) for record in records]
         self.attempt = self.waves[-1].attempt + 1 if self.waves else 1
-        self._pages_inherited = self.pages_done
         with self._run:
             self._matches = self._run.matches(source)
-            rest = between(self._matches, self.waves[-1].cursor if self.waves else None, None)
-            self._ranges = KeyRanges.sample(rest, KEY)
             self._join_run()
-        limit = self._run.deployment.max_entries or math.inf
-        self._entries_due = min(self._ranges.total, limit - self.entries_done)
 
     @property
     def pages_done(self) -> int:
@@ -98,17 +95,23 @@ class ResumableExport:
     @property
     def pages_left(self) -> int:
         """The number of pages still to write."""
-        n_pages = self._pages_inherited + page_count(self._entries_due, self._page_size)
-        return n_pages - self.pages_done
+        return page_count(self._entries_due, self._page_size) - self.pages_done
+
+    @property
+    def _entries_due(self) -> int:
+        available = self._run.manifest.num_entries_available
+        return min(available, self._run.deployment.max_entries or available)
 
     def write_wave(self, n_pages: int) -> Wave:
         """Write up to `n_pages` of the next pages. They stay unfinished until `commit`."""
         n_pages = min(n_pages, self.pages_left)
         if n_pages < 1:
             raise ValueError("There is no page to write")
-        skipped = (self.pages_done - self._pages_inherited) * self._page_size
-        last_rank = min(skipped + n_pages * self._page_size, self._entries_due)
-        span = PageSpan.cut(self._ranges, self._page_size, skipped, last_rank, self.pages_done + 1)
+        n_entries = min(n_pages * self._page_size, self._entries_due - self.entries_done)
+        rest = between(self._matches, self.waves[-1].cursor if self.waves else None, None)
+        span = PageSpan.of(rest, self._page_size, n_entries, first_page=self.pages_done + 1)
+        if self.entries_done + span.n_available != self._run.manifest.num_entries_available:
+            raise EntrymillError("The collection has changed since the run began; export anew")
         folder = self._work.new_folder("wave")
         self._own_folders.append(folder)
         written = write_batches(span, folder / "pages", self._batch_type)
@@ -131,8 +134,9 @@ class ResumableExport:
             while self.pages_left:
                 self.commit(self.write_wave(wave_size))
             rows = self._read_pages() if keep_page_column else self._read_pages().drop("page")
-            details = {"waves": [asdict(wave) for wave in self.waves], "replayable": True}
-            bundle = run.publish(rows, self.entries_done, details=details)
+            n_tasks = max(task_count(run.spark), self.entries_done // ROWS_PER_MERGED_FILE)
+            details = {"waves": [asdict(wave) for wave in self.waves]}
+            bundle = run.publish(rows.coalesce(n_tasks), details=details)
         published.write_text(bundle.location.uri)
         for folder in self._own_folders:
             folder.discard()
@@ -142,7 +146,7 @@ class ResumableExport:
         """Start the run's record, or take the start time and total from the first attempt's."""
         record = self._work / _RUN_FILE
         if not record.exists():
-            self._run.note(num_entries_available=self._ranges.total)
+            self._run.note(num_entries_available=self._matches.count())
             record.write_text(self._run.manifest.to_json())
             return
         first, own = Manifest.from_json(record.read_text()), self._run.manifest

@@ -5,6 +5,7 @@ A saved search is a row with `search_id`, `user_id` and the search and output se
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass, fields
 from itertools import accumulate
@@ -14,15 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrymill.errors import ExportFailed, InvalidRequest
-from entrymill.functions.columns import any_of
+from entrymill.functions.columns import with_computed
 from entrymill.functions.times import utc_now
 from entrymill.manifest import Manifest
-from entrymill.operators.ordering import KeyRanges
+from entrymill.operators.ordering import KeyOrder
 from entrymill.plans.export import ExportRun, publish_failure
 from entrymill.plans.search import chosen_fields, search_condition
 from entrymill.request import DeploymentSettings, ExportRequest, OutputSettings, SearchSettings
 from entrymill.schemas import KEY
-from entrymill.session import collect_at_most, run_concurrently
+from entrymill.session import cached, collect_at_most, run_concurrently
 from entrymill.sinks.bundles import existing_folder
 from entrymill.sources.bundles import Bundle
 from entrymill.sources.entries import Source, scan_entries
@@ -57,9 +58,15 @@ class SavedSearches:
                 errors[row.search_id] = error
         return cls({row.search_id: row for row in rows}, conditions, errors)
 
+    def write_report(self, file: Location) -> None:
+        """List the invalid searches with their reasons in a JSON file."""
+        report = [{"search_id": one, "reason": str(self.errors[one])} for one in sorted(self.errors)]
+        file.write_text(json.dumps(report, indent=2) + "\n")
+
     def matches(self, entries: DataFrame) -> DataFrame:
         """One row per valid search and entry that it matches, from a single scan."""
-        return _matches(entries, self.conditions)
+        pairs = entries.select(F.explode(_ids_met(self.conditions)).alias("search_id"), KEY)
+        return pairs.where(F.col("search_id").isNotNull())
 
 
 def export_saved_searches(
@@ -78,12 +85,12 @@ def export_saved_searches(
     deployment = deployment or DeploymentSettings.from_session(spark)
     entries = scan_entries(spark, source)
     saved = SavedSearches.check(searches, entries.schema)
-    available = dict(saved.matches(entries).groupBy("search_id").count().collect())
-    wanted = _under_limit(entries, saved.conditions, available, deployment.max_entries)
+    available, last_keys = _count_and_cut(saved.matches(entries), deployment.max_entries)
+    cut = {one: saved.conditions[one] & (F.col(KEY) <= key) for one, key in last_keys.items()}
 
     def export(search_id: int) -> Bundle:
         settings = _request_settings(saved.rows[search_id], project)
-        details = {"search_id": search_id, "replayable": True}
+        details = {"search_id": search_id}
         try:
             if search_id in saved.errors:
                 raise saved.errors[search_id]
@@ -101,7 +108,7 @@ def export_saved_searches(
             return Bundle(spark, failure.bundle)
 
     with scratch_folder(spark) as scratch:
-        staged = scratch.stage(_tagged(entries, wanted), "entries")
+        staged = scratch.stage(_tagged(entries, saved.conditions | cut), "entries")
         ids = sorted(saved.rows)
         return dict(zip(ids, run_concurrently(spark, export, ids)))
 
@@ -119,27 +126,23 @@ def _request_settings(row: Row, project: Location) -> dict:
     }
 
 
+def _ids_met(conditions: dict[int, Column]) -> Column:
+    """A list with the id of each condition that holds, and null for each other one."""
+    ids = [F.when(holds, search_id) for search_id, holds in conditions.items()]
+    return F.array(ids).cast("array<bigint>")
+
+
 def _tagged(entries: DataFrame, conditions: dict[int, Column]) -> DataFrame:
-    """The entries that meet any condition, with a list that holds the ids of those they meet."""
-    ids = F.array([F.when(holds, search_id) for search_id, holds in conditions.items()])
-    matched = entries.where(any_of(conditions.values()))
-    return matched.withColumn(_MATCHED_BY, F.array_compact(ids.cast("array<bigint>")))
-
-
-def _matches(entries: DataFrame, conditions: dict[int, Column]) -> DataFrame:
-    return _tagged(entries, conditions).select(F.explode(_MATCHED_BY).alias("search_id"), KEY)
-
-
-def _under_limit(
-    entries: DataFrame, conditions: dict[int, Column], available: dict[int, int], limit: int | None
-) -> dict[int, Column]:
-    """The conditions, with those that match too much narrowed to their first `limit` keys."""
-    too_large = sorted(id_ for id_, count in available.items() if limit and count > limit)
-    if not too_large:
-        return conditions
-    # Ordered by search and key, a search's last entry lies `limit` rows after the previous search.
-    *rows_before, total = accumulate((available[id_] for id_ in too_large), initial=0)
-    pairs = _matches(entries, {id_: conditions[id_] for id_ in too_large})
-    ranges = KeyRanges.sample(pairs.select(F.struct("*").alias("pair")), "pair", total)
-    last_pairs = ranges.keys_at([before + limit for before in rows_before])
-    return conditions | {id_: conditions[id_] & (F.col(KEY) <= key) for id_, key in last_pairs}
+    tagged = with_computed(entries, _MATCHED_BY, _ids_met(conditions))
+    return tagged.where(F.array_max(_MATCHED_BY).isNotNull())
+
+
+def _count_and_cut(matches: DataFrame, limit: int | None) -> tuple[dict[int, int], dict[int, str]]:
+    """Each search's number of matches and, where those exceed the limit, the last key to keep."""
+    with cached(matches.select(F.struct("search_id", KEY).alias("pair"))) as pairs:
+        available = dict(sorted(pairs.groupBy("pair.search_id").count().collect()))
+        # Ordered by search and key, the last entry lies `limit` rows after the previous search.
+        *rows_before, total = accumulate(available.values(), initial=0)
+        sizes = zip(rows_before, available.values())
+        last_ranks = [before + limit for before, size in sizes if limit and size > limit]
+        return available, dict(KeyOrder(pairs, "pair", total).keys_at(last_ranks))

@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from entrymill.functions.typed_input import read_query
-from entrymill.operators.criteria import condition
+from entrymill.operators.criteria import condition, tested_paths
 from entrymill.operators.paging import cap_entries
-from entrymill.operators.scopes import in_scope
-from entrymill.operators.shape import select_fields
+from entrymill.operators.scopes import Ownership, in_scope
+from entrymill.operators.shape import select_fields, selected_schema
 from entrymill.request import DeploymentSettings, SearchSettings
 from entrymill.schemas import KEY
 from entrymill.sources.entries import Source, scan_entries
 
 
+def scan_for(spark: SparkSession, source: Source, search: SearchSettings) -> DataFrame:
+    """The entries of a source with at least the fields that a search tests or keeps."""
+    needed = {KEY, *astuple(Ownership()), *tested_paths(read_query(search.query))}
+    patterns = search.required_include, search.required_exclude
+    return scan_entries(spark, source, lambda schema: selected_schema(schema, *patterns, needed))
+
+
 def search_condition(user_id: str, search: SearchSettings, schema: StructType) -> Column:
     """Whether an entry is in the user's scope and meets the query. Raises `InvalidQuery`."""
     return in_scope(search.owner, user_id) & condition(read_query(search.query), schema)
@@ -43,5 +51,5 @@ def search_entries(
 ) -> DataFrame:
     """The entries that an export of this search would hold: the first matches in key order."""
     limit = (deployment or DeploymentSettings.from_session(spark)).max_entries
-    matches = find_matches(scan_entries(spark, source), user_id, search)
+    matches = find_matches(scan_for(spark, source, search), user_id, search)
     return matches if limit is None else cap_entries(matches, limit)

@@ -2,36 +2,63 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from entrymill.operators.estimates import sample_entries
 from entrymill.request import FILE_TYPES, OutputSettings
 from entrymill.session import run_concurrently
 from entrymill.sinks.datasets import write_dataset
-from entrymill.storage import scratch_folder
+from entrymill.storage import Location, scratch_folder
 
 SAMPLE_SHARE = 0.1
-MIN_SAMPLE_ROWS = 5_000
-MAX_SAMPLE_ROWS = 200_000
+MIN_SAMPLE_ROWS = 2_000
+MAX_SAMPLE_ROWS = 50_000
 
 
 def estimate_export_bytes(matches: DataFrame) -> DataFrame:
-    spark = matches.sparkSession
-    total = matches.count()
+    """The expected size of the matches' data files in each format, compressed or not.
+
+    A sample of bounded size goes through the real writers. What an empty file takes, such as a
+    header or a footer, is counted once; the rest is scaled up to all matches.
+    """
+    spark, total = matches.sparkSession, matches.count()
     wanted = min(max(total * SAMPLE_SHARE, MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
     with scratch_folder(spark) as scratch:
-        sample = scratch.stage(sample_entries(matches, min(1.0, wanted / max(total, 1))), "sample")
-        n = sample.count()
+        drawn = sample_entries(matches, wanted / max(total, wanted))
+        sample = scratch.stage(drawn.hint("rebalance"), "sample")
+        n_sampled = sample.count()
+
+        def estimate(output: OutputSettings) -> int:
+            fixed = _file_bytes(sample.limit(0), 0, output, scratch)
+            growing = _file_bytes(sample, n_sampled, output, scratch) - fixed
+            return fixed + growing * total // max(n_sampled, 1)
+
+        choices = {choice: _encoding(*choice) for choice in product(FILE_TYPES, (False, True))}
+        encodings = list(dict.fromkeys(choices.values()))
+        sizes = dict(zip(encodings, run_concurrently(spark, estimate, encodings)))
+
+    rows = [
+        {
+            "output_file_type": file_type,
+            "zip_output": zip_output,
+            "num_entries": total,
+            "sampled_entries": n_sampled,
+            "estimated_bytes": sizes[encoding],
+        }
+        for (file_type, zip_output), encoding in choices.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def _encoding(file_type: str, zip_output: bool) -> OutputSettings:
+    """Parquet is compressed the same way whatever the request says, so one trial serves both."""
+    return OutputSettings(file_type, zip_output or file_type == "parquet")
 
-        def measure(output):
-            folder = scratch / f"{output.output_file_type}-{output.zip_output}"
-            write_dataset(sample, folder, output, n, num_files=1)
-            size = sum((folder / name).size() for name in folder.list_names())
-            return output.output_file_type, output.zip_output, total, n, size * total // max(n, 1)
 
-        rows = run_concurrently(spark, measure, [OutputSettings(*o) for o in product(FILE_TYPES, (False, True))])
-    return spark.createDataFrame(rows, "output_file_type string, zip_output boolean, num_entries bigint, sampled_entries bigint, estimated_bytes bigint")
+def _file_bytes(rows: DataFrame, n_rows: int, output: OutputSettings, scratch: Location) -> int:
+    folder = scratch.new_folder("trial") / "data"
+    write_dataset(rows, folder, output, n_rows, num_files=1)
+    return sum((folder / name).size() for name in folder.list_names())

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from entrymill.errors import TooManyRows
-from entrymill.functions.nested import leaves
+from entrymill.functions.nested import leaves, select_leaves
+from entrymill.manifest import Kind
 from entrymill.operators.counts import count_filled
-from entrymill.operators.ordering import KeyRanges
+from entrymill.operators.ordering import KeyRanges, key_order
 from entrymill.operators.paging import page_count
 from entrymill.plans.export import ExportRun
 from entrymill.plans.search import chosen_fields, search_condition
@@ -48,13 +49,14 @@ def export_in_slices(
     run = ExportRun(spark, request, projects, deployment)
     with run, scratch_folder(spark, inside=run.destination) as scratch:
         matches = run.matches(source)
-        total = matches.count()
-        size = run.deployment.max_entries or max(total, 1)
-        n_slices = page_count(total, size)
-        if n_slices > MAX_BUNDLES:
-            raise TooManyRows(f"{total} matches need more than {MAX_BUNDLES} slices of {size}")
-        cursors = KeyRanges.sample(matches, KEY, total).keys_at(range(size, total, size))
-        sliced = matches.withColumn(_PART, KeyRanges(matches, KEY, cursors, total).index)
+        with key_order(matches, KEY) as order:
+            total = order.total
+            size = run.deployment.max_entries or max(total, 1)
+            n_slices = page_count(total, size)
+            if n_slices > MAX_BUNDLES:
+                raise TooManyRows(f"{total} matches need more than {MAX_BUNDLES} slices of {size}")
+            cursors = order.keys_at(range(size, total, size))
+        sliced = matches.withColumn(_PART, KeyRanges(order.key, cursors).index)
         if n_slices > MAX_SLICES_WITHOUT_SHUFFLE:
             sliced = sliced.hint("rebalance", _PART)
 
@@ -70,7 +72,7 @@ def export_in_slices(
             remaining = total - index * size
             n_rows, suffix = min(size, remaining), f"_slice-{index + 1:05d}"
             details = {"slice_no": index + 1, "page_after_value": [None, *cursors][index]}
-            facts = {"num_entries_available": remaining, "details": details}
+            facts = {"kind": Kind.PART, "num_entries_available": remaining, "details": details}
             if not is_final:
                 return run.publish(_read_part(parts, index, matches), n_rows, suffix, **facts)
             with new_bundle(run.destination, run.bundle_name + suffix) as folder:
@@ -110,9 +112,9 @@ def export_by_value(
         def publish_group(group: Row) -> Bundle:
             value, part = group[_VALUE], _read_part(parts, group[_PART], rows.drop(_VALUE))
             filled = [leaf for leaf in leaves(part.schema) if group.filled[leaf.name]]
-            dense = part.select([leaf.value.alias(leaf.name) for leaf in filled])
+            dense = select_leaves(part, ((leaf.name, leaf) for leaf in filled))
             label = re.sub(r"[^A-Za-z0-9]+", "-", str(value))[:40]
-            return run.publish(dense, suffix=f"_{label}", details={field: value})
+            return run.publish(dense, suffix=f"_{label}", kind=Kind.PART, details={field: value})
 
         groups = collect_at_most(profiles, MAX_BUNDLES, f"values of {field}")
         return run_concurrently(spark, publish_group, groups)

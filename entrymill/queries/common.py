@@ -7,9 +7,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from entrymill.functions.columns import length_of
-from entrymill.functions.nested import leaves
+from entrymill.functions.columns import array_literal, length_of
+from entrymill.functions.nested import leaves, select_leaves
 from entrymill.operators.counts import AVAILABLE, EXPORTED, REACHED_LIMIT
 from entrymill.request import ExportRequest, OutputSettings, SearchSettings
 from entrymill.schemas import KEY
@@ -81,7 +82,7 @@ def request_for(
 def by_last_name(rows: DataFrame) -> DataFrame:
     """Every leaf of nested or flat rows under the last part of its path."""
     flat = leaves(rows.schema)
-    return rows.select([leaf.value.alias(leaf.name.rpartition(".")[2]) for leaf in flat])
+    return select_leaves(rows, ((leaf.name.rpartition(".")[2], leaf) for leaf in flat))
 
 
 def length(name: str) -> Column:
@@ -103,20 +104,25 @@ def manifest_counts(bundle: Bundle) -> dict[str, Column]:
     }
 
 
-def key_extents(bundles: Iterable[tuple[Bundle, dict[str, Column]]]) -> DataFrame:
-    """For each bundle, its labels and `n_rows`, `first_entry_id` and `last_entry_id` of its data."""
-    parts = []
-    for bundle, labels in bundles:
-        # The null key keeps a bundle without rows in the result.
-        keys = bundle.location.spark.sql(f"SELECT CAST(NULL AS STRING) AS {KEY}")
+def key_extents(spark: SparkSession, labels: dict[Bundle, tuple], label_schema: str) -> DataFrame:
+    """Each bundle's labels, and the `n_rows`, `first_entry_id` and `last_entry_id` of its data."""
+    # A null key for every bundle keeps those without rows in the result.
+    keys = [spark.range(len(labels), numPartitions=1).select("id", F.lit(None).alias(KEY))]
+    for number, bundle in enumerate(labels):
         if bundle.has_data:
-            keys = keys.unionAll(bundle.read([KEY]))
-        parts.append(keys.withColumns(labels))
-    keys = union(parts)
-    return keys.groupBy(keys.drop(KEY).columns).agg(
-        F.count(KEY).alias("n_rows"),
-        F.min(KEY).alias("first_entry_id"),
-        F.max(KEY).alias("last_entry_id"),
+            keys.append(bundle.read([KEY]).select(F.lit(number), KEY))
+    schema = StructType.fromDDL(label_schema)
+    described = array_literal([dict(zip(schema.names, row)) for row in labels.values()], schema)
+    return (
+        union(keys)
+        .groupBy("id")
+        .agg(
+            F.count(KEY).alias("n_rows"),
+            F.min(KEY).cast("string").alias("first_entry_id"),
+            F.max(KEY).cast("string").alias("last_entry_id"),
+        )
+        .withColumn("label", described[F.col("id")])
+        .select("label.*", "n_rows", "first_entry_id", "last_entry_id")
     )
 
 

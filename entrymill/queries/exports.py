@@ -6,11 +6,14 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from entrymill import cli
 from entrymill.errors import ExportFailed
 from entrymill.operators.counts import AVAILABLE, EXPORTED, REACHED_LIMIT
 from entrymill.operators.criteria import match_entries
+from entrymill.operators.shape import selected_schema
+from entrymill.plans.archive import export_archive
 from entrymill.plans.export import export_entries, export_with_cited, replay_export
 from entrymill.queries.common import (
     ALL_PUBLIC,
@@ -41,14 +44,16 @@ from entrymill.request import (
 )
 from entrymill.session import run_concurrently
 from entrymill.sinks import bundles
+from entrymill.sources.archives import unzip_bundle
 from entrymill.sources.bundles import Bundle
-from entrymill.sources.datasets import read_json_elements
+from entrymill.sources.datasets import read_csv_header, read_json_elements
 
 
 def export_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standard export: the results of the samples that the user can see, as Parquet."""
     source, request = table_path(sf_dir, "entries"), request_for(SAMPLE_RESULTS)
-    published = export_entries(spark, source, request, new_workspace(spark), NO_LIMIT).read()
+    bundle = export_entries(spark, source, request, new_workspace(spark), NO_LIMIT)
+    published = spark.read.parquet(bundle.data.pattern)
     return by_last_name(published).select(
         "entry_id",
         "results_version",
@@ -76,8 +81,8 @@ EXPORT_PARQUET_SQL = f"""
 def export_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All public entries as CSV with lists as JSON cells, losing no text or precision."""
     source, request = table_path(sf_dir, "entries"), request_for(ALL_PUBLIC, "csv")
-    published = export_entries(spark, source, request, new_workspace(spark), NO_LIMIT).read()
-    return by_last_name(published).select(
+    bundle = export_entries(spark, source, request, new_workspace(spark), NO_LIMIT)
+    return by_last_name(bundle.read()).select(
         "entry_id",
         "entry_type",
         "entry_name",
@@ -87,7 +92,7 @@ def export_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
         "description",
         joined("tags"),
         length("results"),
-        F.lit(len(published.columns)).alias("n_columns"),
+        F.lit(len(read_csv_header(bundle.data))).alias("n_columns"),
     )
 
 
@@ -104,7 +109,9 @@ def export_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     search = SearchSettings({}, owner="shared", required_exclude=["data.steps"])
     source, request = table_path(sf_dir, "entries"), request_for(search, "json")
     bundle = export_entries(spark, source, request, new_workspace(spark), NO_LIMIT)
-    entry = F.from_json("doc", bundle.manifest.data_schema, {"mode": "FAILFAST"})
+    shown = ["entry_name", "created_at", "results.properties.total_energy", "data.description"]
+    schema = selected_schema(StructType.fromDDL(bundle.manifest.data_schema), shown)
+    entry = F.from_json("doc", schema, {"mode": "FAILFAST"})
     documents = read_json_elements(bundle.data).withColumn("entry", entry)
     return documents.select(
         "entry.entry_id",
@@ -139,6 +146,23 @@ EXPORT_COMPRESSED_SQL = f"""
 """
 
 
+def export_zip_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The standard export as CSV in one zip file for download, unpacked and read back."""
+    source, workspace = table_path(sf_dir, "entries"), new_workspace(spark)
+    request = request_for(SAMPLE_RESULTS, "csv", zip_output=True)
+    archive = export_archive(spark, source, request, workspace, NO_LIMIT)
+    bundle = unzip_bundle(archive, workspace / "unpacked")
+    rows = by_last_name(bundle.read()).withColumns(manifest_counts(bundle))
+    return rows.select("entry_id", "formula", "status", "band_gap", length("results"), EXPORTED)
+
+
+EXPORT_ZIP_ARCHIVE_SQL = f"""
+    SELECT entry_id, formula, status, band_gap, len(results)::INT AS n_results,
+           count(*) OVER () AS num_entries_exported
+    FROM {FLAT_ENTRIES_SQL} WHERE {VISIBLE_SQL} AND entry_type = 'ELNSample'
+"""
+
+
 def export_capped(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visible entries under the default limit and under one of 2,500, with the manifests."""
     entries, workspace = table(spark, sf_dir), new_workspace(spark)
@@ -252,11 +276,11 @@ def publish_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
         bundles.publish_dataset(match_entries(entries, {"entry_type": kind}), project, "dataset")
         for kind in ("ELNSample", "Measurement", "Simulation")
     ]
-    extents = key_extents(
-        (one, {"attempt": F.lit(attempt), "bundle_name": F.lit(one.name), **manifest_counts(one)})
-        for attempt, one in enumerate(published, 1)
-    )
-    return extents.select(
+    labels = {
+        bundle: (attempt, bundle.name, bundle.manifest.num_entries_exported)
+        for attempt, bundle in enumerate(published, 1)
+    }
+    return key_extents(spark, labels, f"attempt INT, bundle_name STRING, {EXPORTED} BIGINT").select(
         "attempt", "bundle_name", "n_rows", "first_entry_id", "last_entry_id", EXPORTED
     )
 

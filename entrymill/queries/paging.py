@@ -56,7 +56,7 @@ def cap_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exactly the first three quarters of the collection, a limit far too large for a top-k."""
     entries = table(spark, sf_dir)
     total = entries.count()
-    first = paging.cap_entries(entries, max(1, total - total // 4), total=total)
+    first = paging.cap_entries(entries, max(1, total - total // 4))
     return by_last_name(first).select("entry_id", "upload_id", "entry_type", "formula")
 
 

@@ -16,6 +16,7 @@ from entrymill.queries.common import (
     USER,
     VISIBLE_SQL,
     by_last_name,
+    new_workspace,
     table,
     table_path,
 )
@@ -169,9 +170,10 @@ SEARCH_ENTRIES_SQL = f"""
 
 
 def saved_search_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every match of every saved search. Invalid searches are logged with the reason."""
+    """Every match of every saved search. Invalid searches are reported with the reason."""
     entries = table(spark, sf_dir)
     searches = SavedSearches.check(table(spark, sf_dir, "saved_searches"), entries.schema)
+    searches.write_report(new_workspace(spark) / "invalid_searches.json")
     return searches.matches(entries)
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entrymill.manifest import Manifest
 from entrymill.operators.counts import AVAILABLE, EXPORTED, REACHED_LIMIT
 from entrymill.operators.paging import page_count
 from entrymill.plans import refresh, saved_searches, split_export
@@ -31,6 +32,7 @@ from entrymill.queries.common import (
     union,
 )
 from entrymill.request import NO_LIMIT, DeploymentSettings, SearchSettings
+from entrymill.session import run_concurrently
 from entrymill.sources.bundles import Bundle
 from entrymill.storage import scratch_folder
 
@@ -42,13 +44,14 @@ def export_saved_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
         spark, table(spark, sf_dir), searches, project, DeploymentSettings()
     )
 
-    def labels(search_id: int, bundle: Bundle) -> dict[str, Column]:
-        status = F.lit("failed" if bundle.manifest.error_info else "exported")
-        return {"search_id": F.lit(search_id), "status": status, **manifest_counts(bundle)}
+    def describe(manifest: Manifest) -> tuple:
+        status = "failed" if manifest.error_info else "exported"
+        return status, manifest.num_entries_available, manifest.reached_max_entries_limit
 
-    extents = key_extents((one, labels(search_id, one)) for search_id, one in published.items())
-    return extents.select(
-        F.col("search_id").cast("bigint"),
+    labels = {one: (search_id, *describe(one.manifest)) for search_id, one in published.items()}
+    schema = f"search_id BIGINT, status STRING, {AVAILABLE} BIGINT, {REACHED_LIMIT} BOOLEAN"
+    return key_extents(spark, labels, schema).select(
+        "search_id",
         "status",
         F.col("n_rows").alias(EXPORTED),
         AVAILABLE,
@@ -64,13 +67,12 @@ def export_by_entry_type(spark: SparkSession, sf_dir: str) -> DataFrame:
         spark, table(spark, sf_dir), request_for(ALL_PUBLIC), new_workspace(spark), "entry_type"
     )
 
-    def labels(bundle: Bundle) -> dict[str, Column]:
-        return {
-            "entry_type": F.lit(bundle.manifest.details["entry_type"]).cast("string"),
-            "column_names": F.lit(",".join(sorted(bundle.read().columns))),
-        }
+    def describe(bundle: Bundle) -> tuple:
+        names = spark.read.parquet(bundle.data.pattern).columns
+        return bundle.manifest.details["entry_type"], ",".join(sorted(names))
 
-    return key_extents((bundle, labels(bundle)) for bundle in published).select(
+    labels = dict(zip(published, run_concurrently(spark, describe, published)))
+    return key_extents(spark, labels, "entry_type STRING, column_names STRING").select(
         "entry_type", "n_rows", "column_names", "first_entry_id", "last_entry_id"
     )
 
@@ -83,6 +85,9 @@ def export_in_slices(spark: SparkSession, sf_dir: str) -> DataFrame:
     slices = split_export.export_in_slices(
         spark, entries, request_for(ALL_VISIBLE), new_workspace(spark), deployment
     )
+    if not slices:
+        columns = "entry_id STRING, slice_no INT, entry_type STRING"
+        return spark.createDataFrame([], f"{columns}, {AVAILABLE} BIGINT, {REACHED_LIMIT} BOOLEAN")
     return union(
         bundle.read()
         .withColumns({"slice_no": F.lit(slice_no), **manifest_counts(bundle)})

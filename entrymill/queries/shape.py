@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -10,7 +12,8 @@ from entrymill.functions.columns import length_of
 from entrymill.functions.json_text import json_text
 from entrymill.functions.nested import value_paths
 from entrymill.operators import counts, shape
-from entrymill.queries.common import FLAT_ENTRIES_SQL, by_last_name, length, table
+from entrymill.queries.common import FLAT_ENTRIES_SQL, by_last_name, length, table, table_path
+from entrymill.sources.entries import scan_entries
 
 
 def include_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,7 +25,7 @@ def include_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
         "data.steps.inputs.substance",
         "magnetic*",
     ]
-    projected = shape.include_fields(table(spark, sf_dir), patterns)
+    projected = shape.include_fields(_scan(spark, sf_dir, include=patterns), patterns)
     return projected.select(
         "entry_id",
         _kept_paths(projected),
@@ -42,7 +45,7 @@ def exclude_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
         "data.steps.inputs.grams",
         "*_id",
     ]
-    projected = shape.exclude_fields(table(spark, sf_dir), patterns)
+    projected = shape.exclude_fields(_scan(spark, sf_dir, exclude=patterns), patterns)
     return projected.select(
         "entry_id",
         _kept_paths(projected),
@@ -54,6 +57,11 @@ def exclude_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _scan(spark: SparkSession, sf_dir: str, **patterns: list[str]) -> DataFrame:
+    narrow = partial(shape.selected_schema, **patterns)
+    return scan_entries(spark, table_path(sf_dir, "entries"), narrow)
+
+
 def _kept_paths(projected: DataFrame) -> Column:
     return F.lit(",".join(sorted(value_paths(projected.schema)))).alias("kept_paths")
 

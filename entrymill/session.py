@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,27 +19,38 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+_OVERRIDE_LOCK = threading.RLock()
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session and all its executors share one machine."""
+    return spark.sparkContext.master.startswith("local")
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step whose cost does not show in the size of its input."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    cores = spark.sparkContext.defaultParallelism
+    if on_one_machine(spark):
+        return cores
+    # A cluster that allocates executors on demand has few cores at first.
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Change session settings for the length of a block. Other threads' blocks wait for it."""
+    with _OVERRIDE_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def case_sensitive(spark: SparkSession) -> AbstractContextManager[None]:
@@ -46,6 +58,27 @@ def case_sensitive(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, {"spark.sql.caseSensitive": "true"})
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """List thousands of small page folders with one task per core instead of one per folder."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return overridden(spark, {setting: str(task_count(spark))})
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block, unless the caller already has.
+
+    Whatever a lost executor held is computed again from the source.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect all rows of a table that describes a job, or fail if there are more than `limit`."""
     collected = rows.take(limit + 1)
@@ -64,6 +97,11 @@ def written_rows(rows: DataFrame, write: Callable[[DataFrameWriter], None]) -> i
     return observation.get["rows"]
 
 
+def run_for_effect(rows: DataFrame) -> None:
+    """Compute all rows and keep none."""
+    rows.write.format("noop").mode("append").save()
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import replace
 from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from entrymill.errors import DestinationNotFound
+from entrymill.functions.nested import flat_schema
 from entrymill.functions.times import utc_now
-from entrymill.manifest import DATA_PREFIX, MANIFEST_FILE, Manifest
-from entrymill.operators.shape import tabulate
+from entrymill.manifest import DATA_PREFIX, MANIFEST_FILE, Kind, Manifest
 from entrymill.request import OutputSettings
 from entrymill.sinks.datasets import write_dataset
 from entrymill.sources.bundles import Bundle
@@ -32,7 +33,7 @@ def publish_dataset(
     A name that is taken gets the lowest free counter. The manifest's counts, end time and data
     description are filled in from the write. See `write_dataset` for `n_rows` and `num_files`.
     """
-    manifest = manifest or Manifest(search_start_time=utc_now())
+    manifest = manifest or Manifest(search_start_time=utc_now(), kind=Kind.DATASET)
     with new_bundle(existing_folder(entries.sparkSession, destination), name) as folder:
         written = write_dataset(entries, data_folder(folder, output), output, n_rows, num_files)
         return seal(folder, with_data(manifest, entries, output, written))
@@ -48,11 +49,28 @@ def existing_folder(spark: SparkSession, destination: PathLike) -> Location:
 
 def new_bundle(destination: Location, name: str) -> AbstractContextManager[OwnedFolder]:
     """Claim the first free folder of `name`, `name(1)`, ...; it is removed if the block fails."""
-    candidates = chain([name], (f"{name}({counter})" for counter in count(1)))
-    claims = ((destination / candidate).claim() for candidate in candidates)
+    claims = ((destination / candidate).claim() for candidate in _candidates(name))
     return discarded_on_error(next(folder for folder in claims if folder is not None))
 
 
+@contextmanager
+def free_file_name(destination: Location, name: str, extension: str) -> Iterator[Location]:
+    """Reserve the first free file name, with a hidden folder, while the block creates the file."""
+    for candidate in _candidates(name):
+        file = destination / (candidate + extension)
+        if reservation := (destination / f"_reserved-{file.name}").claim():
+            try:
+                if not file.exists():
+                    yield file
+                    return
+            finally:
+                reservation.discard()
+
+
+def _candidates(name: str) -> Iterator[str]:
+    return chain([name], (f"{name}({counter})" for counter in count(1)))
+
+
 def data_folder(bundle: Location, output: OutputSettings) -> Location:
     """Where a bundle keeps its data files."""
     return bundle / (DATA_PREFIX + output.output_file_type)
@@ -63,7 +81,7 @@ def with_data(
 ) -> Manifest:
     """The manifest once `n_written` rows with the columns of `entries` have been written."""
     available = max(manifest.num_entries_available, n_written)
-    stored = entries if output.output_file_type == "json" else tabulate(entries)
+    stored = entries.schema if output.output_file_type == "json" else flat_schema(entries.schema)
     return replace(
         manifest,
         num_entries_exported=n_written,
@@ -71,7 +89,7 @@ def with_data(
         reached_max_entries_limit=available > n_written,
         search_end_time=utc_now(),
         data_file=DATA_PREFIX + output.output_file_type,
-        data_schema=stored.schema.toNullable().toDDL(),
+        data_schema=stored.toNullable().toDDL(),
     )
 
 

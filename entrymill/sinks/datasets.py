@@ -20,13 +20,13 @@ from entrymill.formats import (
 )
 from entrymill.functions.columns import column
 from entrymill.functions.json_text import json_text
-from entrymill.operators.ordering import RANGE, KeyRanges
+from entrymill.operators.ordering import RANGE, KeyOrder
 from entrymill.operators.paging import PageSpan
 from entrymill.operators.shape import nested_to_json, tabulate
 from entrymill.request import OutputSettings
 from entrymill.schemas import KEY
-from entrymill.session import written_rows
-from entrymill.storage import PathLike
+from entrymill.session import task_count, written_rows
+from entrymill.storage import Location, PathLike
 
 # A result known to be at most this long is shuffled into well-sized files. A longer one is written
 # straight from the scan, one file per task.
@@ -56,8 +56,8 @@ def write_dataset(
     if output.output_file_type == "json":
         return write_json_arrays(entries, path, output.zip_output, n_rows, num_files)
     if num_files is not None:
-        ranges = KeyRanges.sample(entries, KEY, n_rows, num_files)
-        entries = ranges.distributed().drop(RANGE).sortWithinPartitions(KEY)
+        order = KeyOrder(entries, KEY, entries.count() if n_rows is None else n_rows)
+        entries = order.ranges(num_files).distribute(entries).drop(RANGE).sortWithinPartitions(KEY)
     elif n_rows is not None and n_rows <= GATHER_UP_TO_ROWS:
         entries = entries.hint("rebalance")
     if output.output_file_type == "csv":
@@ -87,29 +87,31 @@ def write_json_arrays(
     No entries give one file with an empty array. No array is ever held in memory as a whole.
     """
     spark = entries.sparkSession
-    options = _NEVER_SPLIT | _gzip(compress)
     n_rows = entries.count() if n_rows is None else n_rows
     if n_rows == 0:
-        empty = spark.range(1, numPartitions=1).select(F.lit(EMPTY_JSON_ARRAY))
-        _save(empty, path, "text", options)
-        return 0
-    if num_files is None:
-        busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_DOCUMENTS_PER_FILE)
-        num_files = max(busy_cores, math.ceil(n_rows / MAX_DOCUMENTS_PER_FILE))
-    ranges = KeyRanges.sample(entries, KEY, n_rows, num_files)
-    is_first = F.lag(KEY).over(ranges.window).isNull()
-    is_last = F.lead(KEY).over(ranges.window).isNull()
-    lines = ranges.distributed().select(_array_line(entries.columns, is_first, is_last))
-    return _save(lines, path, "text", options)
+        lines = spark.range(1, numPartitions=1).select(F.lit(EMPTY_JSON_ARRAY))
+    else:
+        n_busy = min(task_count(spark), n_rows // MIN_DOCUMENTS_PER_FILE)
+        num_files = num_files or max(n_busy, math.ceil(n_rows / MAX_DOCUMENTS_PER_FILE))
+        ranges = KeyOrder(entries, KEY, n_rows).ranges(num_files)
+        is_first = F.lag(KEY).over(ranges.window).isNull()
+        is_last = F.lead(KEY).over(ranges.window).isNull()
+        lines = ranges.distribute(entries).select(_array_line(entries.columns, is_first, is_last))
+    n_lines = _save(lines, path, "text", _NEVER_SPLIT | _gzip(compress))
+
+    folder = Location(spark, path)
+    for name in folder.list_names():
+        (folder / name).move_to(folder / name.replace(".txt", ".json"))
+    return n_lines if n_rows else 0
 
 
 def write_batches(span: PageSpan, path: PathLike, file_type: str) -> int:
     """Write one file per page into `page=<n>/`: a flat Parquet table or a nested JSON array."""
     if file_type == "json":
-        line = _array_line(span.columns, F.col("start_page"), F.col("end_page"))
+        line = _array_line(span.entries.columns, F.col("start_page"), F.col("end_page"))
         return _save(span.rows().select(line, "page"), path, "text", _NEVER_SPLIT, "page")
     if file_type == "parquet":
-        table = tabulate(span.rows().select(*map(column, span.columns), "page"))
+        table = tabulate(span.rows().select(*map(column, span.entries.columns), "page"))
         return _save(table, path, "parquet", BATCH_PARQUET | _NEVER_SPLIT, "page")
     raise InvalidRequest(f"Batches are parquet or json, not {file_type!r}")
 

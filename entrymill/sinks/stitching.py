@@ -1,4 +1,4 @@
-"""Writing text that must end up in one file, such as a JSON array or a zip member, with many tasks.
+"""Writing what must end up in one file, such as a JSON array or a zip archive, with many tasks.
 
 `write_segments` lets every task encode, and for a zip also deflate, its own stretch of each file.
 `stitch_files` then only copies those bytes into place. A very large file is thus never parsed,
@@ -8,13 +8,12 @@ sorted, compressed or held in memory by one task.
 from __future__ import annotations
 
 import sys
-import time
 import uuid
-import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -25,16 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from entrymill.formats import EMPTY_JSON_ARRAY, JSON_INDENT
-from entrymill.manifest import MANIFEST_FILE
-from entrymill.session import task_count
-from entrymill.storage import Location, OwnedFolder
+from entrymill.session import run_for_effect, task_count
+from entrymill.sinks.zipping import deflater, write_archive
+from entrymill.sources.batches import list_files
+from entrymill.storage import Location, OwnedFolder, scratch_folder
 from entrymill.task_files import finished_file, open_folder
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COPY_BYTES = 8 * 1024 * 1024
-_CRC_POLYNOMIAL = 0xEDB88320
 
 _SEGMENT = pa.schema(
     [
@@ -82,14 +81,8 @@ def write_segments(pieces: DataFrame, layout: Layout, scratch: OwnedFolder) -> D
     scratch_uri = scratch.uri
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = f"spool-{uuid.uuid4().hex}"
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        with open_folder(scratch_uri).open_output_stream(name, buffer_size=_COPY_BYTES) as spool:
-            segments = [
-                {"file": file, "spool": name, **_write_segment(stretch, layout, spool)}
-                for file, stretch in groupby(rows, itemgetter(0))
-            ]
-        yield pa.RecordBatch.from_pylist(segments, _SEGMENT)
+        yield _spool(rows, layout, scratch_uri)
 
     encoded = pieces.select("file", "position", "n_items", F.col("text").cast("binary"))
     segments = encoded.mapInArrow(write_partition, from_arrow_schema(_SEGMENT))
@@ -117,24 +110,77 @@ def stitch_files(files: DataFrame, layout: Layout, scratch: Location, folder: Lo
 
     For zip archives the rows also need a `manifest`, the text of the second member.
     """
-    scratch_uri, folder_uri = scratch.uri, folder.uri
 
-    def stitch_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_file(row: dict, out: pa.NativeFile, copy: Callable[[dict], None]) -> None:
+        parts = _with_layout(row["segments"], layout)
+        if layout.zip_member:
+            write_archive(out, {layout.zip_member: parts}, row["manifest"], copy)
+        else:
+            for part in parts:
+                copy(part)
+
+    _assemble(files, write_file, scratch, folder)
+
+
+def zip_folder(data: Location, manifest: str, archive: Location, scratch: OwnedFolder) -> None:
+    """Zip a folder of data files with a manifest. A lone file takes the name of the folder."""
+    scratch_uri, data_uri, data_name = scratch.uri, data.uri, data.name
+
+    def deflate_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def chunks(name: str) -> Iterator[tuple]:
+            with open_folder(data_uri).open_input_file(name) as file:
+                while chunk := file.read(_COPY_BYTES):
+                    yield name, 0, 1, chunk
+
+        names = (name for batch in batches for name in batch["name"].to_pylist())
+        rows = chain.from_iterable(map(chunks, names))
+        yield _spool(rows, Layout("", "", "", "", zip_member=data_name), scratch_uri)
+
+    def write_file(row: dict, out: pa.NativeFile, copy: Callable[[dict], None]) -> None:
+        parts, ending = row["segments"], _literal("", deflate=True, flush=zlib.Z_FINISH)
+        names = [data_name] if len(parts) == 1 else [f"{data_name}/{one['file']}" for one in parts]
+        write_archive(out, {name: [one, ending] for name, one in zip(names, parts)}, manifest, copy)
+
+    listing = list_files(data.spark, [data]).select(F.col("_metadata.file_name").alias("name"))
+    parts = scratch.stage(listing.mapInArrow(deflate_files, from_arrow_schema(_SEGMENT)), "parts")
+    # One small row per data file: the archive's own directory is no shorter.
+    described = parts.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("segments"))
+    _assemble(described.withColumn("file", F.lit(archive.name)), write_file, scratch, archive.parent)
+
+
+def _assemble(files: DataFrame, write_file: Callable, scratch: Location, folder: Location) -> None:
+    """Let tasks call `write_file(row, out, copy)` for each row; `copy` appends a part to `out`."""
+    spark, scratch_uri, folder_uri = files.sparkSession, scratch.uri, folder.uri
+
+    def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spools, target = open_folder(scratch_uri), open_folder(folder_uri)
         for batch in batches:
             for row in batch.to_pylist():
-                with finished_file(target, row["file"]) as out:
-                    _write_file(row, layout, spools, out)
+                with finished_file(target, row["file"], drafts_name) as out:
+                    write_file(row, out, partial(_copy, spools=spools, out=out))
             yield batch.select(["file"])
 
-    # The rows are tiny but each stands for a whole file, so Spark must not merge the partitions.
-    spread = files.repartition(task_count(files.sparkSession), F.xxhash64("file"))
-    spread.mapInArrow(stitch_partition, "file string").write.format("noop").mode("append").save()
+    with scratch_folder(spark, inside=folder) as drafts:
+        drafts_name = drafts.name
+        # The rows are tiny but each stands for a whole file, so Spark must not merge partitions.
+        spread = files.repartition(task_count(spark), F.xxhash64("file"))
+        run_for_effect(spread.mapInArrow(write_partition, "file string"))
+
+
+def _spool(rows: Iterable[tuple], layout: Layout, scratch_uri: str) -> pa.RecordBatch:
+    """Write one task's segments into one file, whose name no other attempt of the task shares."""
+    name = f"spool-{uuid.uuid4().hex}"
+    with open_folder(scratch_uri).open_output_stream(name, buffer_size=_COPY_BYTES) as spool:
+        segments = [
+            {"file": file, "spool": name, **_write_segment(stretch, layout, spool)}
+            for file, stretch in groupby(rows, itemgetter(0))
+        ]
+    return pa.RecordBatch.from_pylist(segments, _SEGMENT)
 
 
 def _write_segment(stretch: Iterable[tuple], layout: Layout, spool: pa.NativeFile) -> dict:
     segment = {"start": spool.tell(), "n_items": 0, "missing": [], "text_bytes": 0, "crc": 0}
-    deflater = _deflater() if layout.zip_member else None
+    stream = deflater() if layout.zip_member else None
     separator = layout.separator.encode()
     for _, position, n_items, text in stretch:
         segment.setdefault("position", position)
@@ -142,88 +188,37 @@ def _write_segment(stretch: Iterable[tuple], layout: Layout, spool: pa.NativeFil
             segment["missing"].append(position)
         elif n_items > 0:
             data = separator + text if segment["n_items"] else text
-            spool.write(deflater.compress(data) if deflater else data)
+            spool.write(stream.compress(data) if stream else data)
             segment["n_items"] += n_items
             segment["text_bytes"] += len(data)
             segment["crc"] = zlib.crc32(data, segment["crc"])
-    if deflater:
-        spool.write(deflater.flush(zlib.Z_SYNC_FLUSH))
+    if stream:
+        spool.write(stream.flush(zlib.Z_SYNC_FLUSH))
     return segment | {"end": spool.tell()}
 
 
-def _write_file(row: dict, layout: Layout, spools: fs.FileSystem, out: pa.NativeFile) -> None:
-    parts = _parts(row["segments"], layout)
-    if layout.zip_member is None:
-        _copy(parts, spools, out)
-        return
-
-    # zipfile cannot take data that is already deflated, so the first member is written here and
-    # zipfile adds the manifest and the directory after it.
-    member = zipfile.ZipInfo(layout.zip_member, time.gmtime()[:6])
-    member.compress_type = zipfile.ZIP_DEFLATED
-    member.external_attr = 0o644 << 16
-    member.header_offset = member.CRC = 0
-    for part in parts:
-        member.CRC = combined_crc(member.CRC, part["crc"], part["text_bytes"])
-        member.file_size += part["text_bytes"]
-        member.compress_size += part["end"] - part["start"]
-    out.write(member.FileHeader())
-    _copy(parts, spools, out)
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
-        archive.filelist.append(member)
-        archive.writestr(MANIFEST_FILE, row["manifest"])
-
-
-def _parts(segments: list[dict], layout: Layout) -> list[dict]:
-    """The segments with the layout's text around them, described and encoded alike."""
-
-    def literal(text: str, flush: int = zlib.Z_SYNC_FLUSH) -> dict:
-        data = stored = text.encode()
-        if layout.zip_member:
-            deflater = _deflater()
-            stored = deflater.compress(data) + deflater.flush(flush)
-        sizes = {"start": 0, "end": len(stored), "text_bytes": len(data)}
-        return {"stored": stored, "crc": zlib.crc32(data), **sizes}
-
-    parts = []
+def _with_layout(segments: list[dict], layout: Layout) -> list[dict]:
+    """The segments with the layout's text around and between them."""
+    deflate, parts = layout.zip_member is not None, []
     for segment in segments:
-        parts += [literal(layout.separator if parts else layout.head), segment]
-    return [*parts, literal(layout.tail if parts else layout.empty, zlib.Z_FINISH)]
+        parts += [_literal(layout.separator if parts else layout.head, deflate), segment]
+    return [*parts, _literal(layout.tail if parts else layout.empty, deflate, zlib.Z_FINISH)]
 
 
-def _copy(parts: list[dict], spools: fs.FileSystem, out: pa.NativeFile) -> None:
-    for part in parts:
-        if "stored" in part:
-            out.write(part["stored"])
-            continue
-        with spools.open_input_file(part["spool"]) as spool:
-            for offset in range(part["start"], part["end"], _COPY_BYTES):
-                out.write(spool.read_at(min(_COPY_BYTES, part["end"] - offset), offset))
+def _literal(text: str, deflate: bool, flush: int = zlib.Z_SYNC_FLUSH) -> dict:
+    """A short text described like a segment, with its `stored` bytes at hand."""
+    data = stored = text.encode()
+    if deflate:
+        stream = deflater()
+        stored = stream.compress(data) + stream.flush(flush)
+    sizes = {"start": 0, "end": len(stored), "text_bytes": len(data)}
+    return {"stored": stored, "crc": zlib.crc32(data), **sizes}
 
 
-def _deflater() -> zlib._Compress:
-    """A raw Deflate stream. Streams that end with a sync flush can be appended to each other."""
-    return zlib.compressobj(wbits=-zlib.MAX_WBITS)
-
-
-def combined_crc(first: int, second: int, second_bytes: int) -> int:
-    """The CRC-32 of two byte strings in a row, from their CRCs and the second one's length.
-
-    Appending n bytes multiplies the first CRC by x^(8n), which takes log n squarings.
-    """
-    factor = 1 << (31 - 8)
-    for bit in range(second_bytes.bit_length()):
-        if second_bytes >> bit & 1:
-            first = _crc_product(first, factor)
-        factor = _crc_product(factor, factor)
-    return first ^ second
-
-
-def _crc_product(left: int, right: int) -> int:
-    """The product of two polynomials modulo the CRC's; the highest bit stands for x^0."""
-    product = 0
-    for bit in reversed(range(32)):
-        if left >> bit & 1:
-            product ^= right
-        right = right >> 1 ^ (_CRC_POLYNOMIAL if right & 1 else 0)
-    return product
+def _copy(part: dict, spools: fs.FileSystem, out: pa.NativeFile) -> None:
+    if "stored" in part:
+        out.write(part["stored"])
+        return
+    with spools.open_input_file(part["spool"]) as spool:
+        for offset in range(part["start"], part["end"], _COPY_BYTES):
+            out.write(spool.read_at(min(_COPY_BYTES, part["end"] - offset), offset))

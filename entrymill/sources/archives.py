@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import shutil
 import zipfile
 from collections.abc import Iterable, Iterator
 
@@ -12,10 +13,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from entrymill.formats import JSON_INDENT
 from entrymill.manifest import MANIFEST_FILE
-from entrymill.session import task_count
+from entrymill.session import run_for_effect, task_count
 from entrymill.sources.batches import list_files
-from entrymill.storage import Location
-from entrymill.task_files import open_folder
+from entrymill.sources.bundles import Bundle
+from entrymill.storage import Location, committed_folder, scratch_folder
+from entrymill.task_files import finished_file, open_folder
 
 _READ_BYTES = 1024 * 1024
 
@@ -29,6 +31,32 @@ _MEMBER = pa.schema(
 )
 
 
+def unzip_bundle(archive: Location, folder: Location) -> Bundle:
+    """Unpack a zipped bundle into a new folder, with its members shared out among the tasks."""
+    spark, n_tasks = archive.spark, task_count(archive.spark)
+    parent_uri, archive_name = archive.parent.uri, archive.name
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target = open_folder(draft_uri)
+        with open_folder(parent_uri).open_input_file(archive_name) as file:
+            zipped = zipfile.ZipFile(file)
+            members = [name for name in zipped.namelist() if not name.endswith("/")]
+            if any(name.startswith("/") or ".." in name.split("/") for name in members):
+                raise ValueError(f"{archive_name} has members that lie outside its own folder")
+            for batch in batches:
+                for name in (n for task in batch["id"].to_pylist() for n in members[task::n_tasks]):
+                    if subfolder := posixpath.dirname(name):
+                        target.create_dir(subfolder)
+                    with zipped.open(name) as data, finished_file(target, name, drafts_name) as out:
+                        shutil.copyfileobj(data, out, _READ_BYTES)
+                yield batch
+
+    with committed_folder(folder) as draft, scratch_folder(spark, inside=draft) as drafts:
+        draft_uri, drafts_name = draft.uri, drafts.name
+        run_for_effect(spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(unpack, "id long"))
+    return Bundle(spark, folder)
+
+
 def describe_archives(folder: Location) -> DataFrame:
     """One row per `member` of each zipped JSON bundle in a folder.
 

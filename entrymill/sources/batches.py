@@ -6,6 +6,7 @@ import hashlib
 import posixpath
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,27 +14,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrymill.operators.batches import BATCH_KEY, concat_batches, count_elements, split_batches
-from entrymill.session import task_count
+from entrymill.session import few_listing_tasks, task_count
 from entrymill.storage import Location, PathLike, escape_wildcards
 from entrymill.task_files import open_folder
 
-ORIGIN = "_origin"
+ORIGIN = ["_page", "_file", "_row"]
 
-# A page file is named `<page>.<type>` or lies in a folder `page=<page>`. The folder above may be
-# named `<request_id>` or `request_id=<request_id>`.
-_PAGE_PATH = r"(?:/(?:request_id=)?(-?\d+))?/(?:page=(\d+)/[^/]+|(\d+)\.\w+)$"
+# The end of a page file's path: `<page>.<type>`, or any name in a folder `page=<page>`. The folder
+# above may be named `<request_id>` or `request_id=<request_id>`.
+_PAGE_PATH = r"(?:page=(\d+)/[^/]+|(\d+)\.\w+)$"
+_RUN_PATH = rf"/(?:request_id=)?(-?\d+)/{_PAGE_PATH}"
 
 
 def list_files(spark: SparkSession, paths: Sequence[PathLike]) -> DataFrame:
     """The `path` and `content` of every file at or below the paths; content is read on demand."""
     patterns = [Location(spark, path).pattern for path in paths]
-    return spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+    with few_listing_tasks(spark):
+        return spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
 
 
 def page_in(path: Column) -> Column:
     """The page number that a file's path shows, or null."""
-    digits = F.concat(*(F.regexp_extract(path, _PAGE_PATH, group) for group in (2, 3)))
-    return digits.try_cast("bigint")
+    ending = F.substring_index(path, "/", -2)
+    return F.regexp_replace(ending, f"^(?:[^/]*/)??{_PAGE_PATH}", "$1$2").try_cast("bigint")
 
 
 def read_parquet_batches(
@@ -43,18 +46,19 @@ def read_parquet_batches(
 
     Spark's `mergeSchema` fails when a column's type differs between files. Here the tasks read the
     footers, and each distinct schema gets one scan, however many files share it. `with_origin`
-    adds `ORIGIN`, which sorts by the page in the file's path, then by file, then by row.
+    adds the `ORIGIN` columns, which sort by page (a column, or else from the path), file and row.
     """
     if not paths:
         raise ValueError("There are no batch files to read")
     scans = [spark.read.parquet(*files) for files in _files_by_schema(spark, paths)]
-    if with_origin:
-        path = F.col("_metadata.file_path")
-        origin = F.struct(
-            page_in(path).alias("page"), F.xxhash64(path).alias("file"), "_metadata.row_index"
-        )
-        scans = [scan.withColumn(ORIGIN, origin) for scan in scans]
-    return concat_batches(scans)
+    return concat_batches([_with_origin(scan) if with_origin else scan for scan in scans])
+
+
+def _with_origin(scan: DataFrame) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    page = F.col("page") if "page" in scan.columns else page_in(path)
+    origin = page, F.xxhash64(path), F.col("_metadata.row_index")
+    return scan.withColumns(dict(zip(ORIGIN, origin)))
 
 
 def _files_by_schema(spark: SparkSession, paths: Sequence[PathLike]) -> list[list[str]]:
@@ -79,18 +83,31 @@ def json_batch_files(spark: SparkSession, folder: PathLike) -> DataFrame:
     """A folder of UTF-8 JSON page files as rows of `request_id`, `page` and `content`.
 
     The numbers come from the paths, as in `17/3.json` or `request_id=17/page=3/part-0.txt`. Files
-    in no run's folder get request 0. Spark does not list files of zero bytes.
+    in no run's folder get request 0. The content of a file that is not UTF-8 is null.
     """
+    listing = list_files(spark, [folder])
+    files = listing.select("path", F.expr("try_validate_utf8(string(content)) AS content"))
+    if empty := _empty_files(listing):
+        files = files.unionAll(spark.createDataFrame([(path, "") for path in empty], files.schema))
     path = F.col("path")
-    run = F.regexp_extract(path, _PAGE_PATH, 1).try_cast("bigint")
+    run = F.regexp_extract(path, _RUN_PATH, 1).try_cast("bigint")
     no_page = F.raise_error(F.concat(F.lit("This path shows no page number: "), path))
-    return list_files(spark, [folder]).select(
+    return files.select(
         F.coalesce(run, F.lit(0)).alias("request_id"),
         F.coalesce(page_in(path), no_page).alias("page"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+        "content",
     )
 
 
+def _empty_files(listing: DataFrame) -> list[str]:
+    """The files of zero bytes, which Spark lists but leaves out of every scan."""
+    listed = listing.inputFiles()
+    if len(listed) == listing.count():
+        return []
+    scanned = {urlparse(uri).path for (uri,) in listing.select("_metadata.file_path").collect()}
+    return [uri for uri in listed if urlparse(uri).path not in scanned]
+
+
 def read_json_batches(
     spark: SparkSession, source: DataFrame | PathLike, quarantine: PathLike
 ) -> DataFrame:

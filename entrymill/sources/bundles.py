@@ -13,7 +13,7 @@ from entrymill.errors import EntrymillError
 from entrymill.functions.columns import column
 from entrymill.manifest import DATA_PREFIX, MANIFEST_FILE, Manifest
 from entrymill.request import ExportRequest
-from entrymill.sources.datasets import read_dataset
+from entrymill.sources.datasets import infer_dataset, read_dataset
 from entrymill.storage import Location, PathLike
 
 
@@ -43,15 +43,20 @@ class Bundle:
 
     @property
     def has_data(self) -> bool:
-        """Whether there are data files; the bundle of a failed run has none."""
-        return any(name.startswith(DATA_PREFIX) for name in self.location.list_names())
+        """Whether there is data; the bundle of a failed run has none."""
+        return self._data_name is not None
 
     @property
     def data(self) -> Location:
-        """The folder of data files."""
-        if self.manifest.data_file is None:
-            raise EntrymillError(f"The manifest in {self.location} names no data")
-        return self.location / self.manifest.data_file
+        """The folder of data files, or the one data file."""
+        if self._data_name is None:
+            raise EntrymillError(f"There is no data in {self.location}")
+        return self.location / self._data_name
+
+    @cached_property
+    def _data_name(self) -> str | None:
+        names = self.location.list_names()
+        return next((name for name in names if name.startswith(DATA_PREFIX)), None)
 
     def read_manifest(self) -> DataFrame:
         """The manifest's counts, times, request and error as a table of one row."""
@@ -62,13 +67,16 @@ class Bundle:
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The exported rows with their original types: flat for Parquet and CSV, nested for JSON.
 
-        Naming the wanted top-level `columns` saves parsing the others.
+        Naming the wanted top-level `columns` saves parsing the others. If the manifest records no
+        schema, because another tool wrote the bundle, the types are inferred from the data.
         """
         data = self.data
         file_type = data.name.removeprefix(DATA_PREFIX)
-        schema = StructType.fromDDL(self.manifest.data_schema)
-        if columns is None:
-            return read_dataset(data, file_type, schema)
-        if file_type == "json":
-            schema = StructType([schema[name] for name in columns])
-        return read_dataset(data, file_type, schema).select([column(name) for name in columns])
+        if self.manifest.data_schema is None:
+            rows = infer_dataset(data, file_type)
+        else:
+            schema = StructType.fromDDL(self.manifest.data_schema)
+            if columns and file_type == "json":
+                schema = StructType([schema[name] for name in columns])
+            rows = read_dataset(data, file_type, schema)
+        return rows.select([column(name) for name in columns]) if columns else rows

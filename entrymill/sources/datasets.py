@@ -10,6 +10,7 @@ from entrymill.formats import CSV_DIALECT, JSON_INDENT
 from entrymill.functions.columns import column, let
 from entrymill.functions.nested import is_nested
 from entrymill.operators.ordering import running_totals
+from entrymill.session import few_listing_tasks
 from entrymill.storage import Location
 
 # Spark reads "" as null unless some other text is declared to mean null. No writer uses this one.
@@ -22,7 +23,14 @@ def read_dataset(folder: Location, file_type: str, schema: StructType) -> DataFr
         return read_csv(folder, schema)
     if file_type == "json":
         return read_json_arrays(folder, schema)
-    return folder.spark.read.schema(schema).parquet(folder.pattern)
+    with few_listing_tasks(folder.spark):
+        return folder.spark.read.schema(schema).parquet(folder.pattern)
+
+
+def infer_dataset(data: Location, file_type: str) -> DataFrame:
+    """Read Parquet, CSV or JSON array files of any origin, inferring their schema."""
+    options = {"csv": _CSV_READING | {"inferSchema": "true"}, "json": {"multiLine": "true"}}
+    return data.spark.read.load(data.pattern, file_type, **options.get(file_type, {}))
 
 
 def read_csv(folder: Location, schema: StructType) -> DataFrame:
@@ -38,16 +46,21 @@ def read_csv(folder: Location, schema: StructType) -> DataFrame:
     )
 
 
-def read_csv_cells(folder: Location) -> tuple[list[str], DataFrame]:
-    """The header of CSV files, exactly as written, and each row's `cells` as a list of text.
+def read_csv_header(folder: Location) -> list[str]:
+    """The column names that the CSV files start with, exactly as written."""
+    first_file = folder / folder.list_names()[0]
+    lines = folder.spark.read.options(**_CSV_READING).csv(first_file.pattern, header=False)
+    return list(lines.first())
+
+
+def read_csv_cells(folder: Location, n_columns: int) -> DataFrame:
+    """Each CSV row's `cells` as a list of text.
 
     Unlike named columns, this works in any session for names that differ only in case.
     """
-    first_file = folder / folder.list_names()[0]
-    header = folder.spark.read.options(**_CSV_READING).csv(first_file.pattern, header=False).first()
-    by_position = ", ".join(f"cell_{position} STRING" for position in range(len(header)))
+    by_position = ", ".join(f"cell_{position} STRING" for position in range(n_columns))
     rows = folder.spark.read.options(**_CSV_READING).csv(folder.pattern, by_position)
-    return list(header), rows.select(F.array("*").alias("cells"))
+    return rows.select(F.array("*").alias("cells"))
 
 
 def read_json_arrays(folder: Location, schema: StructType) -> DataFrame:
@@ -71,19 +84,30 @@ def read_json_elements(folder: Location) -> DataFrame:
     Unlike Spark's JSON reader, this splits a large array between tasks.
     """
     line = F.col("value")
-    lines = folder.spark.read.text(folder.pattern).where(line.startswith(JSON_INDENT))
+    with few_listing_tasks(folder.spark):
+        lines = folder.spark.read.text(folder.pattern).where(line.startswith(JSON_INDENT))
     return lines.withColumn("doc", F.btrim(line, F.lit(f"{JSON_INDENT},"))).drop("value")
 
 
 def number_json_elements(folder: Location) -> DataFrame:
     """`read_json_elements` with each element's `file` and its place in it, `element_no`, from 1."""
-    placed = read_json_elements(folder).select(
+    lines = read_json_elements(folder).select(
         "doc",
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+    )
+    # Spark never splits a file below either of these sizes, so those files are read only once.
+    settings = folder.spark._jsparkSession.sessionState().conf()
+    unsplit_size = min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
+    counted = running_totals(
+        lines,
+        group=["file"],
+        order=F.monotonically_increasing_id(),
+        weight=F.lit(1),
+        block=F.col("file_block_start"),
+        may_be_split=F.col("file_size") > unsplit_size,
     )
-    counted = running_totals(placed, ["file"], ["read_order"], F.lit(1), F.col("split_start"))
     return counted.select("file", F.col("running_total").alias("element_no"), "doc")
 
 

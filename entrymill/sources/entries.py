@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from entrymill.errors import InvalidRequest
 from entrymill.functions.json_text import STRICT_SYNTAX
+from entrymill.functions.nested import leaves
 from entrymill.storage import PathLike
 
 SOURCE_FORMATS = ("parquet", "json", "jsonl", "table")
@@ -35,12 +37,27 @@ class EntrySource:
 Source = DataFrame | EntrySource | PathLike
 
 
-def scan_entries(spark: SparkSession, source: Source) -> DataFrame:
-    """The entries of a source. A bare path means Parquet, and a DataFrame is used as it is."""
+def scan_entries(
+    spark: SparkSession, source: Source, narrow: Callable[[StructType], StructType] | None = None
+) -> DataFrame:
+    """The entries of a source. A bare path means Parquet, and a DataFrame is used as it is.
+
+    `narrow` tells which part of the schema is needed, and files are then read with only that part.
+    Spark prunes unused columns by itself, but not the unused fields of a list's elements.
+    """
     if isinstance(source, DataFrame):
         return source
     if not isinstance(source, EntrySource):
         source = EntrySource(source)
+    entries = _read(spark, source)
+    if narrow is None or source.format == "table":
+        return entries
+    needed = narrow(entries.schema)
+    cuts_into_lists = not set(leaves(needed)) <= set(leaves(entries.schema))
+    return _read(spark, replace(source, schema=needed)) if cuts_into_lists else entries
+
+
+def _read(spark: SparkSession, source: EntrySource) -> DataFrame:
     location = str(source.location)
     if source.format == "table":
         return spark.table(location)

@@ -16,6 +16,8 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from entrymill.session import on_one_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _CLAIM_MARKER = "_CLAIMED"
@@ -31,13 +33,11 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: PathLike):
         hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.spark = spark
-        self._path = file_system.makeQualified(hadoop_path)
+        self._fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(hadoop_path)
         self.uri: str = self._path.toString()
         self._is_mounted = self.uri.startswith("file:")
-        # The raw file system leaves no checksum files beside manifests.
-        self._fs = file_system.getRawFileSystem() if self._is_mounted else file_system
 
     def __str__(self) -> str:
         return self.uri
@@ -92,8 +92,11 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
+        if self.exists():
+            raise FileExistsError(self.uri)
         draft = self.parent / f".{self.name}-{uuid.uuid4().hex}"
-        stream = self._fs.create(draft._path, False)
+        without_checksums = self._fs.getRawFileSystem() if self._is_mounted else self._fs
+        stream = without_checksums.create(draft._path, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
@@ -164,7 +167,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = "file:" + tempfile.mkdtemp(prefix="entrymill-")
     if context.getCheckpointDir() is None:

@@ -27,7 +27,7 @@ from entrymill.plans.refresh import change_effects
 from entrymill.plans.search import find_matches
 from entrymill.request import DEFAULT_MAX_ENTRIES, ExportRequest, OutputSettings, SearchSettings
 from entrymill.schemas import KEY
-from entrymill.session import overridden
+from entrymill.session import overridden, task_count
 from entrymill.sinks.bundles import data_folder, with_data
 from entrymill.sinks.quarantine import OUTCOME, with_outcome
 from entrymill.storage import Location, PathLike, escape_wildcards
@@ -157,7 +157,9 @@ def _keep_current(updates: DataFrame, table: UpsertTable, interval: str | None)
     spark = updates.sparkSession
     table.create(updates.drop("deleted").schema)
     writer = updates.writeStream.outputMode("update").foreachBatch(table.apply)
-    with overridden(spark, {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB):
+    # A stream keeps the store and the number of state partitions that it is first started with.
+    store = {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB
+    with overridden(spark, store | {"spark.sql.shuffle.partitions": str(task_count(spark))}):
         return _start(writer, table.folder, interval)
 
 

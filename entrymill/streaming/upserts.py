@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrymill.operators.changes import latest_rows, upsert
+from entrymill.session import run_for_effect
 from entrymill.storage import Location, OwnedFolder, PathLike, committed_folder
 
 UPDATES_PER_SNAPSHOT = 16
@@ -38,7 +39,7 @@ class UpsertTable:
         snapshots, pending = self._live_batches()
         if batch <= max(snapshots + pending, default=-1):
             # The stream's state only advances when the batch is computed.
-            updates.write.format("noop").mode("append").save()
+            run_for_effect(updates)
         elif not snapshots:
             self._store("snapshots", batch, updates.where(~F.col("deleted")).drop("deleted"))
         else:

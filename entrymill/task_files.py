@@ -27,14 +27,12 @@ def open_folder(uri: str) -> fs.FileSystem:
 
 
 @contextmanager
-def finished_file(folder: fs.FileSystem, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file that gets its name only when complete, so a task may be retried or lost."""
-    draft = f"_draft-{uuid.uuid4().hex}"
-    stream = folder.open_output_stream(draft, compression=None)
-    try:
-        with stream:
-            yield stream
-    except BaseException:
-        folder.delete_file(draft)
-        raise
+def finished_file(folder: fs.FileSystem, name: str, drafts: str) -> Iterator[pa.NativeFile]:
+    """Write a file in the subfolder `drafts` and give it its name only when it is complete.
+
+    A task that is lost or runs twice so never leaves half a file under that name.
+    """
+    draft = f"{drafts}/{uuid.uuid4().hex}"
+    with folder.open_output_stream(draft, compression=None) as stream:
+        yield stream
     folder.move(draft, name)
