@@ -65,7 +65,7 @@ def count_scopes_per_user(entries: DataFrame, names: Ownership = Ownership()) ->
 
 
 def count_by_value(entries: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """How many entries each criterion "path equals value" would match, for all values that occur."""
+    """How many entries the criterion "path equals value" matches, for every value that occurs."""
     options = []
     for path in paths:
         field = resolve(path, entries.schema)

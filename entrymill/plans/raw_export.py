@@ -51,7 +51,7 @@ def export_raw_entries(raw: DataFrame, destination: PathLike, quarantine: PathLi
         schema = infer_schema(flattened)
         # A Parquet file needs a column, even if no document has a field.
         table = widen(flattened, schema, keep=[] if schema else [KEY])
-        details = {"num_quarantined": n_quarantined}
+        details = {"num_fields": len(schema), "num_quarantined": n_quarantined}
         manifest = Manifest(search_start_time=started, kind=Kind.DATASET, details=details)
         return publish_dataset(table, project, bundle_name(started), manifest)
 

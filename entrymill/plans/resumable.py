@@ -21,7 +21,6 @@ from entrymill.operators.paging import PageSpan, between, page_count
 from entrymill.operators.shape import tabulate
 from entrymill.plans.export import ExportRun
 from entrymill.request import BATCH_FILE_TYPES, DeploymentSettings, ExportRequest
-from entrymill.schemas import KEY
 from entrymill.session import task_count
 from entrymill.sinks.datasets import write_batches
 from entrymill.sources.bundles import Bundle

@@ -60,7 +60,7 @@ class SavedSearches:
 
     def write_report(self, file: Location) -> None:
         """List the invalid searches with their reasons in a JSON file."""
-        report = [{"search_id": one, "reason": str(self.errors[one])} for one in sorted(self.errors)]
+        report = [{"search_id": one, "reason": str(error)} for one, error in self.errors.items()]
         file.write_text(json.dumps(report, indent=2) + "\n")
 
     def matches(self, entries: DataFrame) -> DataFrame:

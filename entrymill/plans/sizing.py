@@ -21,8 +21,9 @@ MAX_SAMPLE_ROWS = 50_000
 def estimate_export_bytes(matches: DataFrame) -> DataFrame:
     """The expected size of the matches' data files in each format, compressed or not.
 
-    A sample of bounded size goes through the real writers. What an empty file takes, such as a
-    header or a footer, is counted once; the rest is scaled up to all matches.
+    A sample of bounded size goes through the real writers, once as one file and once as two. The
+    difference is what a file needs only once, such as headers and dictionaries; only the rest is
+    scaled up to all matches.
     """
     spark, total = matches.sparkSession, matches.count()
     wanted = min(max(total * SAMPLE_SHARE, MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
@@ -32,9 +33,9 @@ def estimate_export_bytes(matches: DataFrame) -> DataFrame:
         n_sampled = sample.count()
 
         def estimate(output: OutputSettings) -> int:
-            fixed = _file_bytes(sample.limit(0), 0, output, scratch)
-            growing = _file_bytes(sample, n_sampled, output, scratch) - fixed
-            return fixed + growing * total // max(n_sampled, 1)
+            whole, halved = (_bytes_written(sample, n_sampled, output, n, scratch) for n in (1, 2))
+            growing = whole - max(0, halved - whole)
+            return whole + growing * (total - n_sampled) // max(n_sampled, 1)
 
         choices = {choice: _encoding(*choice) for choice in product(FILE_TYPES, (False, True))}
         encodings = list(dict.fromkeys(choices.values()))
@@ -58,7 +59,9 @@ def _encoding(file_type: str, zip_output: bool) -> OutputSettings:
     return OutputSettings(file_type, zip_output or file_type == "parquet")
 
 
-def _file_bytes(rows: DataFrame, n_rows: int, output: OutputSettings, scratch: Location) -> int:
+def _bytes_written(
+    rows: DataFrame, n_rows: int, output: OutputSettings, num_files: int, scratch: Location
+) -> int:
     folder = scratch.new_folder("trial") / "data"
-    write_dataset(rows, folder, output, n_rows, num_files=1)
+    write_dataset(rows, folder, output, n_rows, num_files)
     return sum((folder / name).size() for name in folder.list_names())

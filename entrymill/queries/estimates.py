@@ -13,7 +13,7 @@ from entrymill.queries.common import USER, table
 
 
 def estimate_available(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """About how many samples each of the user's scopes holds, judged from a tenth of the entries."""
+    """About how many lab samples each of the user's scopes holds, from a tenth of the entries."""
     matches = match_entries(table(spark, sf_dir), {"entry_type": "ELNSample"})
     return estimates.estimate_by_scope(matches, USER, fraction=0.1)
 

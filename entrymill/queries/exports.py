@@ -289,7 +289,9 @@ PUBLISH_DATASET_SQL = """
     SELECT attempt, bundle_name, count(entry_id) AS n_rows, min(entry_id) AS first_entry_id,
            max(entry_id) AS last_entry_id, count(entry_id) AS num_entries_exported
     FROM (VALUES
-        (1, 'dataset', 'ELNSample'), (2, 'dataset(1)', 'Measurement'), (3, 'dataset(2)', 'Simulation')
+        (1, 'dataset', 'ELNSample'),
+        (2, 'dataset(1)', 'Measurement'),
+        (3, 'dataset(2)', 'Simulation')
     ) attempts(attempt, bundle_name, entry_type)
     LEFT JOIN entries USING (entry_type) GROUP BY ALL
 """

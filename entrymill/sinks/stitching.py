@@ -144,8 +144,9 @@ def zip_folder(data: Location, manifest: str, archive: Location, scratch: OwnedF
     listing = list_files(data.spark, [data]).select(F.col("_metadata.file_name").alias("name"))
     parts = scratch.stage(listing.mapInArrow(deflate_files, from_arrow_schema(_SEGMENT)), "parts")
     # One small row per data file: the archive's own directory is no shorter.
-    described = parts.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("segments"))
-    _assemble(described.withColumn("file", F.lit(archive.name)), write_file, scratch, archive.parent)
+    members = F.sort_array(F.collect_list(F.struct("*"))).alias("segments")
+    described = parts.agg(members, F.lit(archive.name).alias("file"))
+    _assemble(described, write_file, scratch, archive.parent)
 
 
 def _assemble(files: DataFrame, write_file: Callable, scratch: Location, folder: Location) -> None:

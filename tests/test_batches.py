@@ -65,7 +65,8 @@ def test_no_matches_give_no_batches(entries, tmp_path):
 def test_page_files_merge_in_the_order_of_their_names(spark, tmp_path, file_type):
     (tmp_path / "pages").mkdir()
     for page in range(1, 13):
-        columns = {"entry_id": [f"{page}-z", f"{page}-a"], "v": [[1, 2], [0.5, None], [None] * 2][page % 3]}
+        drifting = [[1, 2], [0.5, None], [None, None]][page % 3]
+        columns = {"entry_id": [f"{page}-z", f"{page}-a"], "v": drifting}
         late = {"late": [[page], None]} if page == 12 else {}
         pq.write_table(pa.table(columns | late), tmp_path / "pages" / f"{page}.parquet")
     with overridden(spark, MANY_SMALL_TASKS):
@@ -89,15 +90,17 @@ def test_a_long_run_becomes_one_array_and_a_broken_run_none(spark, files, tmp_pa
     arrays = {path.name: read_file(path) for path in (tmp_path / "merged").iterdir()}
     assert arrays == {"1.json": LONG_ARRAY, "2.json": [], "-4.json": ["a", None, []]}
     assert type(arrays["1.json"][0]["x"]) is float
-    assert sorted(tuple(row.values()) for row in read_files(tmp_path / "failed")) == [(3, 2), (3, 7)]
-    assert {row.element_no: json.loads(row.doc) for row in numbered} == dict(enumerate(LONG_ARRAY, 1))
+    failed = sorted((row["request_id"], row["page"]) for row in read_files(tmp_path / "failed"))
+    assert failed == [(3, 2), (3, 7)]
+    read_back = {row.element_no: json.loads(row.doc) for row in numbered}
+    assert read_back == dict(enumerate(LONG_ARRAY, 1))
     with pytest.raises(FileExistsError):
         merge.merge_json_batches(files, tmp_path / "merged", tmp_path / "failed again")
 
 
 def test_an_archive_deflated_by_many_tasks_is_one_valid_zip(spark, files, tmp_path):
-    settings = {1: None, 2: (None, True), 3: None, -4: ("json", False)}
-    rows = [{"request_id": run, "user_id": "u3", "output_settings": settings[run]} for run in settings]
+    outputs = {1: None, 2: (None, True), 3: None, -4: ("json", False)}
+    rows = [{"request_id": run, "output_settings": output} for run, output in outputs.items()]
     with overridden(spark, MANY_SMALL_TASKS):
         merge.zip_runs(files, frame(spark, schemas.EXPORT_REQUEST, rows * 2), tmp_path / "zips")
     assert sorted(path.name for path in (tmp_path / "zips").iterdir()) == ["1.zip", "2.zip"]

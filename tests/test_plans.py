@@ -13,8 +13,8 @@ from tests.helpers import plan_of
 
 @pytest.fixture(autouse=True)
 def unabridged_plans(spark):
-    limits = {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "99"}
-    with overridden(spark, limits):
+    limits = ["spark.sql.maxMetadataStringLength", "spark.sql.debug.maxToStringFields"]
+    with overridden(spark, dict.fromkeys(limits, "5000")):
         yield
 
 

@@ -1,6 +1,7 @@
 """Documents with no declared schema: inference, quarantine and declared types."""
 
 import json
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,18 +39,18 @@ def test_a_raw_export_infers_types_from_all_usable_documents(spark, project, tmp
         "o.p": "string",
         "_corrupt_record": "bool",
     }
-    rows = sorted(read_files(bundle.data), key=lambda row: row["id"])
-    assert [(row["T"], row["t"], row["n"], row["mix"], row["list"], row["odd"]) for row in rows] == [
+    rows = sorted(read_files(bundle.data), key=itemgetter("id"))
+    assert list(map(itemgetter("T", "t", "n", "mix", "list", "odd"), rows)) == [
         (1, 2, 1.0, "5.0", [{"VOID": None, "x": 1.0}], None),
         (None, None, 0.5, '[1,"é"]', [{"VOID": "y", "x": 2.5}, None], None),
         (None, None, None, "", [], ["1", "1", "{}"]),
     ]
-    rejected = {row["entry_id"]: (row["reason"], row["doc"]) for row in read_files(tmp_path / "bad")}
-    assert rejected == {
+    rejected = read_files(tmp_path / "bad")
+    assert {row["entry_id"]: (row["reason"], row["doc"]) for row in rejected} == {
         "cut": ("not_an_object", DOCUMENTS["cut"]),
         "clash": ("name_collision", DOCUMENTS["clash"]),
     }
-    assert bundle.manifest.details == {"num_quarantined": 2}
+    assert bundle.manifest.details == {"num_fields": 9, "num_quarantined": 2}
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 

@@ -78,7 +78,8 @@ def test_a_long_export_commits_in_waves(spark, entries, project, tmp_path, monke
 
 
 def test_resuming_refuses_another_request_or_a_changed_source(spark, entries, project, tmp_path):
-    request, places = make_request(required_include=["entry_type"]), (project.parent, tmp_path / "w")
+    request = make_request(required_include=["entry_type"])
+    places = project.parent, tmp_path / "work"
     stopped = ResumableExport(spark, entries, request, *places)
     stopped.commit(stopped.write_wave(1))
     with pytest.raises(ExportFailed):
