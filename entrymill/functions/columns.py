@@ -54,6 +54,11 @@ def array_literal(values: Sequence[Any], element_type: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(plain)), ArrayType(element_type))
 
 
+def starts_partition() -> Column:
+    """Whether a row is its partition's first. The id's low 33 bits count a partition's rows."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with an expensive value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

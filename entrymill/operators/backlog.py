@@ -131,7 +131,8 @@ def check_destinations(requests: DataFrame, uploads: DataFrame) -> DataFrame:
         ("not_found", F.col("found").isNull()),
         ("ok", in_scope("shared", F.col("user_id"))),
     ]
-    joined = lookup(requests.select(columns).distinct(), projects, ["upload_id"], "request_id")
+    asking = requests.select(columns).distinct()
+    joined = lookup(asking, projects, ["upload_id"], spread_by="request_id", keys_like=requests)
     return joined.select(*columns, first_label(outcomes, "no_access").alias("status"))
 
 

@@ -71,13 +71,9 @@ def reconcile(files: DataFrame, page_log: DataFrame) -> DataFrame:
     `status` is `missing_file`, `unreadable`, `not_logged`, `count_differs` or `ok`.
     """
     stored = count_elements(files).select(*BATCH_KEY, "file_entries", F.lit(True).alias("stored"))
-    log = page_log.select(*BATCH_KEY, F.col(EXPORTED).alias("logged_entries"))
+    log = page_log.groupBy(BATCH_KEY).agg(F.max(EXPORTED).alias("logged_entries"))
     runs = files.select("request_id").distinct()
-    logged = (
-        lookup(log, runs, ["request_id"], spread_by="page", how="semi")
-        .groupBy(BATCH_KEY)
-        .agg(F.max("logged_entries").alias("logged_entries"))
-    )
+    logged = lookup(log, runs, ["request_id"], spread_by="page", how="semi", keys_like=page_log)
     in_log, in_file = F.col("logged_entries"), F.col("file_entries")
     problems = [
         ("missing_file", F.col("stored").isNull()),

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrymill.schemas import KEY
-from entrymill.session import cached, task_count, written_rows
+from entrymill.session import cached, observed_write, task_count
 from entrymill.storage import OwnedFolder
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def with_cited(entries: DataFrame, start: DataFrame, scratch: OwnedFolder) -> DataFrame:
     """The starting entries and all they cite, directly or not, with the fewest steps as `depth`.
 
-    Only rows of `entries` are taken or followed. The search goes breadth first until nothing new
-    is found; each level is written to `scratch`, which must outlive the result.
+    Only rows of `entries` are taken or followed. The search goes breadth first until nothing more
+    is cited. The keys met at each depth are written to `scratch`, which must outlive the result.
     """
-    spark = entries.sparkSession
-    levels = scratch / "levels"
+    spark, levels = entries.sparkSession, scratch / "levels"
     level_schema = entries.select(KEY, F.lit(0).alias("depth")).schema
 
     # Partitioned and sorted once, so that a level's join moves only that level.
@@ -29,18 +28,21 @@ def with_cited(entries: DataFrame, start: DataFrame, scratch: OwnedFolder) -> Da
         .repartition(task_count(spark), KEY)
         .sortWithinPartitions(KEY)
     )
-    with cached(links):
-        found = start.select(KEY)
-        for depth in count():
-            level = levels / f"depth={depth}"
-            n_found = written_rows(found, lambda writer: writer.parquet(level.uri))
-            reached = spark.read.schema(level_schema).parquet(levels.pattern)
-            if n_found == 0:
-                return entries.join(reached, KEY)
-            found = (
-                links.join(reached.where(F.col("depth") == depth), KEY, "semi")
-                .select(F.explode("entry_refs").alias(KEY))
-                .where(F.col(KEY).isNotNull())
-                .distinct()
-                .join(reached, KEY, "anti")
-            )
+    with cached(links) as links:
+        keys, sizes = start.select(KEY), []
+        while not sizes or sizes[-1] > 0:
+            sizes.append(observed_write(keys, f"{levels}/depth={len(sizes)}")["rows"])
+            met = spark.read.schema(level_schema).parquet(levels.pattern)
+            citing = links.join(_first_met_last(met, sizes), KEY, "semi")
+            keys = citing.select(F.explode("entry_refs").alias(KEY)).dropna().distinct()
+    return entries.join(met.groupBy(KEY).agg(F.min("depth").alias("depth")), KEY)
+
+
+def _first_met_last(met: DataFrame, sizes: list[int]) -> DataFrame:
+    """The keys of the last level that are in no earlier one, given each level's size."""
+    is_last = F.col("depth") == len(sizes) - 1
+    last, earlier = met.where(is_last).select(KEY), met.where(~is_last)
+    if sizes[-1] <= MAX_BROADCAST_KEYS < sum(sizes[:-1]):
+        # The long tail of small levels then scans the earlier keys without shuffling them.
+        earlier = earlier.join(F.broadcast(last), KEY, "semi")
+    return last.join(earlier, KEY, "anti")

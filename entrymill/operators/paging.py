@@ -7,7 +7,9 @@ starts strictly after it, and it is null when nothing follows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,25 +21,37 @@ from entrymill.operators.ordering import RANGE, KeyRanges, key_order, with_group
 from entrymill.schemas import KEY
 from entrymill.session import task_count
 
+CURSOR = "page_after_value"
 NEXT_CURSOR = "pagination_next_page_after_value"
 
 
 def page_after(entries: DataFrame, cursor: Any, page_size: int, key: str = KEY) -> DataFrame:
     """The page that follows a cursor (None for the first), with `row_no` and the next cursor."""
+    return pages_after(entries, [cursor], page_size, key).drop(CURSOR)
+
+
+def pages_after(
+    entries: DataFrame, cursors: Iterable[Any], page_size: int, key: str = KEY
+) -> DataFrame:
+    """`page_after` for several cursors at once; the column `CURSOR` tells the pages apart."""
     _require_positive(page_size=page_size)
-    # Every task offers a page of candidates, so there is one task per core rather than per file.
-    following = between(entries, cursor, None, key).coalesce(task_count(entries.sparkSession))
-    # One extra row shows whether another page follows; the windows see no more than these rows.
-    candidates = following.orderBy(column(key)).limit(page_size + 1)
-    in_order = Window.orderBy(column(key))
+
+    def candidates(cursor: Any) -> DataFrame:
+        """A page and one more row, which shows whether another page follows."""
+        # Every task offers that many rows, so there is one task per core rather than per file.
+        following = between(entries, cursor, None, key).coalesce(task_count(entries.sparkSession))
+        first = following.orderBy(column(key)).limit(page_size + 1)
+        return first.withColumn(CURSOR, F.lit(cursor))
+
+    in_order = Window.partitionBy(CURSOR).orderBy(column(key))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_key = F.nth_value(column(key), page_size).over(whole)
-    return candidates.withColumns(
-        {
-            "row_no": F.row_number().over(in_order),
-            NEXT_CURSOR: F.when(F.count("*").over(whole) > page_size, last_key),
-        }
-    ).where(F.col("row_no") <= page_size)
+    placement = {
+        "row_no": F.row_number().over(in_order),
+        NEXT_CURSOR: F.when(F.count("*").over(whole) > page_size, last_key),
+    }
+    pages = reduce(DataFrame.unionAll, map(candidates, dict.fromkeys(cursors)))
+    return pages.withColumns(placement).where(F.col("row_no") <= page_size)
 
 
 def between(entries: DataFrame, after: Any, through: Any, key: str = KEY) -> DataFrame:

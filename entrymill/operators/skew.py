@@ -15,17 +15,25 @@ _SALT = "_salt"
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a table that has one row per key; `how` is left, inner, semi or anti.
 
     A sketch finds the keys that may hold more than `HOT_KEY_SHARE` of the rows, at most 200. Their
     rows are salted by the column `spread_by`, and only their table rows are copied to each salt.
+    If the rows are costly to compute, the sketch can read the similar keys of `keys_like` instead.
     """
     key = F.xxhash64(*on)
-    (hot_keys,) = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()
+    sketched = (rows if keys_like is None else keys_like).select(key.alias("key"))
+    (hot_keys,) = sketched.freqItems(["key"], HOT_KEY_SHARE).first()
     n_salts = F.when(key.isin(hot_keys), task_count(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), n_salts))
+    # Equal keys hash alike only if they have the same type.
     same_types = table.withColumns(
         {name: F.col(name).try_cast(rows.schema[name].dataType) for name in on}
     )

@@ -55,7 +55,7 @@ def merge_json_batches(files: DataFrame, folder: PathLike, failures: PathLike) -
     `request_id` and `page`.
     """
     spark, layout = files.sparkSession, json_array_layout()
-    target = _new_folder(spark, folder)
+    target = Location(spark, folder).create()
     with scratch_folder(spark) as scratch:
         segments = write_segments(_page_pieces(files, layout, ".json"), layout, scratch)
         unreadable = segments.select(run_of(F.col("file")), F.explode("missing").alias("page"))
@@ -81,7 +81,7 @@ def zip_runs(files: DataFrame, requests: DataFrame, folder: PathLike) -> None:
         .dropDuplicates(["request_id"])
     )
     wanted = lookup(files, zipped.select("request_id"), ["request_id"], "page", how="semi")
-    target = _new_folder(spark, folder)
+    target = Location(spark, folder).create()
     with scratch_folder(spark) as scratch:
         segments = write_segments(_page_pieces(wanted, layout, ".zip"), layout, scratch)
         archives = (
@@ -99,13 +99,6 @@ def run_of(file: Column) -> Column:
     return F.substring_index(name, ".", 1).cast("bigint").alias("request_id")
 
 
-def _new_folder(spark: SparkSession, path: PathLike) -> Location:
-    folder = Location(spark, path)
-    if folder.claim() is None:
-        raise FileExistsError(folder.uri)
-    return folder
-
-
 def _page_pieces(files: DataFrame, layout: Layout, extension: str) -> DataFrame:
     """Each file's elements as one piece of its run's array. Ranges split a long run by page."""
     content, elements = F.col("content"), F.col("elements")

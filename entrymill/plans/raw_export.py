@@ -20,7 +20,7 @@ from entrymill.operators.raw import (
     widen,
 )
 from entrymill.schemas import KEY
-from entrymill.session import case_sensitive, written_rows
+from entrymill.session import case_sensitive, observed_write
 from entrymill.sinks.bundles import existing_folder, publish_dataset
 from entrymill.sinks.datasets import write_csv
 from entrymill.sinks.quarantine import write_screened
@@ -73,5 +73,5 @@ def _flatten(raw: DataFrame, quarantine: PathLike, scratch: OwnedFolder) -> tupl
     is_usable = F.col("reason").isNull()
     stored = scratch.stage(flatten_documents(raw), "flattened")
     rejected = stored.where(~is_usable).select(KEY, "reason", "doc")
-    n_rejected = written_rows(rejected, lambda writer: writer.parquet(str(quarantine)))
+    n_rejected = observed_write(rejected, str(quarantine))["rows"]
     return stored.where(is_usable), n_rejected

@@ -13,8 +13,9 @@ from entrymill.functions.columns import array_literal, length_of
 from entrymill.functions.nested import leaves, select_leaves
 from entrymill.operators.counts import AVAILABLE, EXPORTED, REACHED_LIMIT
 from entrymill.request import ExportRequest, OutputSettings, SearchSettings
-from entrymill.schemas import KEY
+from entrymill.schemas import KEY, TABLES
 from entrymill.sources.bundles import Bundle
+from entrymill.sources.entries import EntrySource, scan_entries
 from entrymill.storage import Location, shared_folder
 
 USER = "u3"
@@ -60,9 +61,14 @@ def table_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir}/{name}.parquet"
 
 
+def source(sf_dir: str, name: str = "entries") -> EntrySource:
+    """A table's files with their declared schema. Parquet batches have none; theirs vary."""
+    return EntrySource(table_path(sf_dir, name), schema=TABLES.get(name))
+
+
 def table(spark: SparkSession, sf_dir: str, name: str = "entries") -> DataFrame:
     """One of the tables in the folder."""
-    return spark.read.parquet(table_path(sf_dir, name))
+    return scan_entries(spark, source(sf_dir, name))
 
 
 def new_workspace(spark: SparkSession) -> Location:

@@ -31,6 +31,7 @@ from entrymill.queries.common import (
     manifest_counts,
     new_workspace,
     request_for,
+    source,
     table,
     table_path,
     union,
@@ -51,8 +52,8 @@ from entrymill.sources.datasets import read_csv_header, read_json_elements
 
 def export_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standard export: the results of the samples that the user can see, as Parquet."""
-    source, request = table_path(sf_dir, "entries"), request_for(SAMPLE_RESULTS)
-    bundle = export_entries(spark, source, request, new_workspace(spark), NO_LIMIT)
+    request = request_for(SAMPLE_RESULTS)
+    bundle = export_entries(spark, source(sf_dir), request, new_workspace(spark), NO_LIMIT)
     published = spark.read.parquet(bundle.data.pattern)
     return by_last_name(published).select(
         "entry_id",
@@ -80,8 +81,8 @@ EXPORT_PARQUET_SQL = f"""
 
 def export_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All public entries as CSV with lists as JSON cells, losing no text or precision."""
-    source, request = table_path(sf_dir, "entries"), request_for(ALL_PUBLIC, "csv")
-    bundle = export_entries(spark, source, request, new_workspace(spark), NO_LIMIT)
+    request = request_for(ALL_PUBLIC, "csv")
+    bundle = export_entries(spark, source(sf_dir), request, new_workspace(spark), NO_LIMIT)
     return by_last_name(bundle.read()).select(
         "entry_id",
         "entry_type",
@@ -107,8 +108,8 @@ EXPORT_CSV_SQL = f"""
 def export_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The user's own and shared entries, without their recipes, as nested JSON documents."""
     search = SearchSettings({}, owner="shared", required_exclude=["data.steps"])
-    source, request = table_path(sf_dir, "entries"), request_for(search, "json")
-    bundle = export_entries(spark, source, request, new_workspace(spark), NO_LIMIT)
+    request = request_for(search, "json")
+    bundle = export_entries(spark, source(sf_dir), request, new_workspace(spark), NO_LIMIT)
     shown = ["entry_name", "created_at", "results.properties.total_energy", "data.description"]
     schema = selected_schema(StructType.fromDDL(bundle.manifest.data_schema), shown)
     entry = F.from_json("doc", schema, {"mode": "FAILFAST"})
@@ -148,9 +149,9 @@ EXPORT_COMPRESSED_SQL = f"""
 
 def export_zip_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standard export as CSV in one zip file for download, unpacked and read back."""
-    source, workspace = table_path(sf_dir, "entries"), new_workspace(spark)
+    workspace = new_workspace(spark)
     request = request_for(SAMPLE_RESULTS, "csv", zip_output=True)
-    archive = export_archive(spark, source, request, workspace, NO_LIMIT)
+    archive = export_archive(spark, source(sf_dir), request, workspace, NO_LIMIT)
     bundle = unzip_bundle(archive, workspace / "unpacked")
     rows = by_last_name(bundle.read()).withColumns(manifest_counts(bundle))
     return rows.select("entry_id", "formula", "status", "band_gap", length("results"), EXPORTED)
@@ -364,7 +365,7 @@ REIMPORT_CSV_EXPORT_SQL = """
 def export_with_references(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The user's entries with everything they cite, so that the dataset stands on its own."""
     request = request_for(SearchSettings({}, owner="user"))
-    bundle = export_with_cited(spark, table_path(sf_dir, "entries"), request, new_workspace(spark))
+    bundle = export_with_cited(spark, source(sf_dir), request, new_workspace(spark))
     return bundle.read(["entry_id", "entry_type", "owner_id", "depth"])
 
 

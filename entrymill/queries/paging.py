@@ -7,23 +7,16 @@ from pyspark.sql import functions as F
 
 from entrymill.operators import paging
 from entrymill.operators.scopes import scope_by_owner
-from entrymill.queries.common import FLAT_ENTRIES_SQL, USER, VISIBLE_SQL, by_last_name, table, union
+from entrymill.queries.common import FLAT_ENTRIES_SQL, USER, VISIBLE_SQL, by_last_name, table
 from entrymill.request import DEFAULT_PAGE_SIZE
 
 
 def page_after(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The page of public entries after each of three cursors, with the cursor to go on from."""
     matches = scope_by_owner(table(spark, sf_dir), "public", USER).select("entry_id", "entry_type")
-    return union(
-        paging.page_after(matches, cursor, DEFAULT_PAGE_SIZE).select(
-            F.lit(cursor).alias("page_after_value"),
-            "entry_id",
-            "row_no",
-            "entry_type",
-            F.col(paging.NEXT_CURSOR).alias("next_page_after_value"),
-        )
-        for cursor in ("", "M", "y")
-    )
+    pages = paging.pages_after(matches, ["", "M", "y"], DEFAULT_PAGE_SIZE)
+    next_cursor = F.col(paging.NEXT_CURSOR).alias("next_page_after_value")
+    return pages.select(paging.CURSOR, "entry_id", "row_no", "entry_type", next_cursor)
 
 
 PAGE_AFTER_SQL = """

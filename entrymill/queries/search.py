@@ -17,8 +17,8 @@ from entrymill.queries.common import (
     VISIBLE_SQL,
     by_last_name,
     new_workspace,
+    source,
     table,
-    table_path,
 )
 from entrymill.request import DEFAULT_MAX_ENTRIES, DeploymentSettings, SearchSettings
 
@@ -158,8 +158,8 @@ def search_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
         required_include=["entry_name", "results.*"],
         required_exclude=["results.properties", "*.elements"],
     )
-    source = table_path(sf_dir, "entries")
-    return by_last_name(search.search_entries(spark, source, USER, settings, DeploymentSettings()))
+    found = search.search_entries(spark, source(sf_dir), USER, settings, DeploymentSettings())
+    return by_last_name(found)
 
 
 SEARCH_ENTRIES_SQL = f"""

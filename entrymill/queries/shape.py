@@ -12,7 +12,7 @@ from entrymill.functions.columns import length_of
 from entrymill.functions.json_text import json_text
 from entrymill.functions.nested import value_paths
 from entrymill.operators import counts, shape
-from entrymill.queries.common import FLAT_ENTRIES_SQL, by_last_name, length, table, table_path
+from entrymill.queries.common import FLAT_ENTRIES_SQL, by_last_name, length, source, table
 from entrymill.sources.entries import scan_entries
 
 
@@ -59,7 +59,7 @@ def exclude_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _scan(spark: SparkSession, sf_dir: str, **patterns: list[str]) -> DataFrame:
     narrow = partial(shape.selected_schema, **patterns)
-    return scan_entries(spark, table_path(sf_dir, "entries"), narrow)
+    return scan_entries(spark, source(sf_dir), narrow)
 
 
 def _kept_paths(projected: DataFrame) -> Column:

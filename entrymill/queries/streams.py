@@ -24,17 +24,9 @@ from entrymill.sinks.quarantine import OUTCOME, QUARANTINED
 from entrymill.streaming import jobs
 from entrymill.streaming.upserts import UpsertTable
 
-_SCHEMAS = {
-    "entries": schemas.ENTRY,
-    "entry_changes": schemas.ENTRY_CHANGE,
-    "export_requests": schemas.EXPORT_REQUEST,
-    "json_batches": schemas.JSON_BATCH,
-    "page_results": schemas.PAGE_RESULT,
-}
-
 
 def _stream(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return jobs.read_stream(spark, table_path(sf_dir, name), _SCHEMAS[name])
+    return jobs.read_stream(spark, table_path(sf_dir, name), schemas.TABLES[name])
 
 
 def stream_export_entries(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -49,3 +49,27 @@ PAGE_RESULT = """
 """
 
 JSON_BATCH = "request_id BIGINT, page BIGINT, content STRING"
+
+RAW_ENTRY = f"{KEY} STRING, doc STRING"
+
+UPLOAD = "upload_id STRING, owner_id STRING, shared_with ARRAY<STRING>, published BOOLEAN"
+
+UPLOAD_FILE = "upload_id STRING, path STRING, size_bytes BIGINT, content STRING"
+
+SAVED_SEARCH = """
+    search_id BIGINT, user_id STRING, owner STRING, page_size BIGINT, query STRING,
+    required_include ARRAY<STRING>, required_exclude ARRAY<STRING>,
+    output_file_type STRING, zip_output BOOLEAN
+"""
+
+TABLES = {
+    "entries": ENTRY,
+    "entry_changes": ENTRY_CHANGE,
+    "export_requests": EXPORT_REQUEST,
+    "json_batches": JSON_BATCH,
+    "page_results": PAGE_RESULT,
+    "raw_entries": RAW_ENTRY,
+    "saved_searches": SAVED_SEARCH,
+    "upload_files": UPLOAD_FILE,
+    "uploads": UPLOAD,
+}

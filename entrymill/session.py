@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
-from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, Row, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from entrymill.errors import TooManyRows
@@ -19,7 +20,9 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-_OVERRIDE_LOCK = threading.RLock()
+# The values that open `overridden` blocks ask for, newest first, and last the session's own.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -38,19 +41,28 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block. Other threads' blocks wait for it."""
-    with _OVERRIDE_LOCK:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
+    """Change session settings for the length of a block. Blocks of several threads may overlap."""
+    with _overrides_lock:
+        for name, value in settings.items():
+            _overrides.setdefault((spark, name), [spark.conf.get(name, None)]).insert(0, value)
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
             for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+                _withdraw_override(spark, name, value)
+
+
+def _withdraw_override(spark: SparkSession, name: str, value: str) -> None:
+    remaining = _overrides[spark, name]
+    remaining.remove(value)
+    if len(remaining) == 1:
+        del _overrides[spark, name]
+    if remaining[0] is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, remaining[0])
 
 
 def case_sensitive(spark: SparkSession) -> AbstractContextManager[None]:
@@ -66,17 +78,16 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block, unless the caller already has.
+    """A copy of rows that is cached for the length of a block.
 
     Whatever a lost executor held is computed again from the source.
     """
-    if rows.storageLevel != StorageLevel.NONE:
-        yield rows
-        return
+    # Spark shares one cache among equal plans. A unique, always true filter keeps this one private.
+    private = rows.where(f"'{uuid.uuid4()}' IS NOT NULL").persist()
     try:
-        yield rows.persist()
+        yield private
     finally:
-        rows.unpersist()
+        private.unpersist()
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -87,14 +98,16 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def written_rows(rows: DataFrame, write: Callable[[DataFrameWriter], None]) -> int:
-    """Run a write and return its number of rows, without a second pass.
+def observed_write(rows: DataFrame, path: str, *metrics: Column, **options: Any) -> dict[str, Any]:
+    """Write a table and return its number of `rows` and any `metrics`, without a second pass.
 
-    The count is taken in the writing tasks, where Spark counts a retried task only once.
+    They are taken in the writing tasks, where Spark counts a retried task only once. The options
+    are those of `DataFrameWriter.save`, with Parquet as the default format.
     """
     observation = Observation()
-    write(rows.observe(observation, F.count("*").alias("rows")).write)
-    return observation.get["rows"]
+    observed = rows.observe(observation, F.count("*").alias("rows"), *metrics)
+    observed.write.format("parquet").save(path, **options)
+    return observation.get
 
 
 def run_for_effect(rows: DataFrame) -> None:

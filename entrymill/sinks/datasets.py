@@ -5,8 +5,6 @@ No writer ever replaces anything: each fails if its folder exists. Each returns
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,24 +16,20 @@ from entrymill.formats import (
     FINAL_PARQUET,
     JSON_INDENT,
 )
-from entrymill.functions.columns import column
+from entrymill.functions.columns import column, starts_partition
 from entrymill.functions.json_text import json_text
 from entrymill.operators.ordering import RANGE, KeyOrder
 from entrymill.operators.paging import PageSpan
 from entrymill.operators.shape import nested_to_json, tabulate
 from entrymill.request import OutputSettings
 from entrymill.schemas import KEY
-from entrymill.session import task_count, written_rows
+from entrymill.session import observed_write
 from entrymill.storage import Location, PathLike
 
 # A result known to be at most this long is shuffled into well-sized files. A longer one is written
 # straight from the scan, one file per task.
 GATHER_UP_TO_ROWS = 10_000_000
 
-# Most tools load a JSON array whole, so its files are kept small.
-MIN_DOCUMENTS_PER_FILE = 5_000
-MAX_DOCUMENTS_PER_FILE = 250_000
-
 # The manifest marks complete data, so Hadoop's own marker is left out.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _NEVER_SPLIT = {"maxRecordsPerFile": "0"}
@@ -53,13 +47,13 @@ def write_dataset(
     `zip_output` gzips CSV and JSON files; Parquet is always compressed inside. `n_rows` is the
     number of entries if it is known, and `num_files` asks for that many files in key order.
     """
-    if output.output_file_type == "json":
-        return write_json_arrays(entries, path, output.zip_output, n_rows, num_files)
     if num_files is not None:
         order = KeyOrder(entries, KEY, entries.count() if n_rows is None else n_rows)
         entries = order.ranges(num_files).distribute(entries).drop(RANGE).sortWithinPartitions(KEY)
     elif n_rows is not None and n_rows <= GATHER_UP_TO_ROWS:
         entries = entries.hint("rebalance")
+    if output.output_file_type == "json":
+        return write_json_arrays(entries, path, output.zip_output)
     if output.output_file_type == "csv":
         return write_csv(entries, path, output.zip_output)
     return write_parquet(entries, path)
@@ -75,34 +69,31 @@ def write_csv(entries: DataFrame, path: PathLike, compress: bool = False) -> int
     return _save(nested_to_json(tabulate(entries)), path, "csv", CSV_DIALECT | _gzip(compress))
 
 
-def write_json_arrays(
-    entries: DataFrame,
-    path: PathLike,
-    compress: bool = False,
-    n_rows: int | None = None,
-    num_files: int | None = None,
-) -> int:
-    """Write nested documents as JSON array files, in key order within and across the files.
+def write_json_arrays(entries: DataFrame, path: PathLike, compress: bool = False) -> int:
+    """Write each partition's entries as one JSON array of nested documents, in key order.
 
     No entries give one file with an empty array. No array is ever held in memory as a whole.
     """
     spark = entries.sparkSession
-    n_rows = entries.count() if n_rows is None else n_rows
-    if n_rows == 0:
-        lines = spark.range(1, numPartitions=1).select(F.lit(EMPTY_JSON_ARRAY))
-    else:
-        n_busy = min(task_count(spark), n_rows // MIN_DOCUMENTS_PER_FILE)
-        num_files = num_files or max(n_busy, math.ceil(n_rows / MAX_DOCUMENTS_PER_FILE))
-        ranges = KeyOrder(entries, KEY, n_rows).ranges(num_files)
-        is_first = F.lag(KEY).over(ranges.window).isNull()
-        is_last = F.lead(KEY).over(ranges.window).isNull()
-        lines = ranges.distribute(entries).select(_array_line(entries.columns, is_first, is_last))
-    n_lines = _save(lines, path, "text", _NEVER_SPLIT | _gzip(compress))
-
-    folder = Location(spark, path)
-    for name in folder.list_names():
-        (folder / name).move_to(folder / name.replace(".txt", ".json"))
-    return n_lines if n_rows else 0
+    options = {"format": "text", "mode": "append"} | _NEVER_SPLIT | _NO_MARKER | _gzip(compress)
+    # A task cannot look ahead for its last row, but that row comes first in reverse order.
+    lines = (
+        entries.sortWithinPartitions(F.desc(KEY))
+        .withColumn("_is_last", starts_partition())
+        .sortWithinPartitions(KEY, "_is_last")
+        .withColumn("_is_first", starts_partition())
+        .select(_array_line(entries.columns, F.col("_is_first"), F.col("_is_last")))
+    )
+    n_arrays = F.count_if(F.col("line").startswith("[")).alias("arrays")
+    folder = Location(spark, path).create()
+    written = observed_write(lines, folder.uri, n_arrays, **options)
+    # Spark writes a file for the first partition even if that has no rows.
+    if len(just_written := folder.list_names()) > written["arrays"]:
+        folder.discard_file(just_written[0])
+    if written["rows"] == 0:
+        empty = spark.range(1, numPartitions=1).select(F.lit(EMPTY_JSON_ARRAY))
+        empty.write.save(folder.uri, **options)
+    return written["rows"]
 
 
 def write_batches(span: PageSpan, path: PathLike, file_type: str) -> int:
@@ -135,9 +126,5 @@ def _save(
     options: dict[str, str],
     partition_by: str | None = None,
 ) -> int:
-    return written_rows(
-        rows,
-        lambda writer: writer.options(**options, **_NO_MARKER).save(
-            str(path), file_format, "errorifexists", partition_by
-        ),
-    )
+    settings = {"format": file_format, "partitionBy": partition_by, **options, **_NO_MARKER}
+    return observed_write(rows, str(path), **settings)["rows"]

@@ -131,9 +131,15 @@ class Location:
             return None
         return OwnedFolder(self.spark, self)
 
+    def create(self) -> OwnedFolder:
+        """Create this folder, which must not exist."""
+        if folder := self.claim():
+            return folder
+        raise FileExistsError(self.uri)
+
     def new_folder(self, prefix: str) -> OwnedFolder:
         """Create a folder with a fresh name inside this one."""
-        return OwnedFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").claim())
+        return (self / f"{prefix}-{uuid.uuid4().hex}").create()
 
 
 PathLike = str | os.PathLike | Location
@@ -146,6 +152,10 @@ class OwnedFolder(Location):
         """Remove the folder and everything in it."""
         self._fs.delete(self._path, True)
 
+    def discard_file(self, name: str) -> None:
+        """Remove one file that this process wrote into the folder."""
+        self._fs.delete((self / name)._path, False)
+
     def move_to(self, target: Location) -> None:
         """Rename the folder, which stays this process's own."""
         super().move_to(target)

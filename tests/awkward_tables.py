@@ -78,24 +78,13 @@ class _Maker:
         return {
             "entries": (schemas.ENTRY, self.entries()),
             "entry_changes": (schemas.ENTRY_CHANGE, self.repeated(self.changes())),
-            "raw_entries": ("entry_id string, doc string", self.raw_entries()),
+            "raw_entries": (schemas.RAW_ENTRY, self.raw_entries()),
             "json_batches": (schemas.JSON_BATCH, self.json_batches()),
             "page_results": (schemas.PAGE_RESULT, self.repeated(self.page_results())),
             "export_requests": (schemas.EXPORT_REQUEST, self.repeated(self.requests())),
-            "uploads": (
-                "upload_id string, owner_id string, shared_with array<string>, published boolean",
-                [(name, self.pick(USERS), self.some(USERS), None) for name in ("big", "a", "b")],
-            ),
-            "upload_files": (
-                "upload_id string, path string, size_bytes bigint, content string",
-                self.upload_files(),
-            ),
-            "saved_searches": (
-                """search_id bigint, user_id string, owner string, page_size bigint, query string,
-                required_include array<string>, required_exclude array<string>,
-                output_file_type string, zip_output boolean""",
-                self.saved_searches(),
-            ),
+            "uploads": (schemas.UPLOAD, self.uploads()),
+            "upload_files": (schemas.UPLOAD_FILE, self.upload_files()),
+            "saved_searches": (schemas.SAVED_SEARCH, self.saved_searches()),
             "parquet_batches_a": (
                 """entry_id string, page bigint, entry_type string, formula string,
                 temperature bigint, lot bigint, grid array<bigint>,
@@ -291,6 +280,9 @@ class _Maker:
 
         return [request(request_id) for request_id in range(900)]
 
+    def uploads(self):
+        return [("big", "u3", ["u4", None], None), ("a", None, None, True), ("b", "", [], False)]
+
     def upload_files(self):
         def manifest():
             request = {

@@ -16,9 +16,9 @@ def shared_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def spark(shared_dir, tmp_path_factory):
-    """A session in a time zone with daylight saving, on which no result may depend."""
+    """A session that retries tasks, in a time zone on which no result may depend."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

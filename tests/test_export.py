@@ -55,8 +55,8 @@ def test_every_value_survives_every_format(spark, entries, project, file_type, z
     assert sorted(bundle.read().collect()) == expected
     names = {row["entry_id"]: row["entry_name"] or "" for row in read_files(bundle.data)}
     assert names == {row.entry_id: row.entry_name or "" for row in expected}
-    ending = f".{file_type}.gz" if zip_output and file_type != "parquet" else f".{file_type}"
-    assert all(path.name.endswith(ending) for path in data_files(bundle.data))
+    is_gzipped = zip_output and file_type != "parquet"
+    assert {path.suffix == ".gz" for path in data_files(bundle.data)} == {is_gzipped}
     assert [path.name for path in project.iterdir()] == [bundle.name]
     inside = {path.name for path in local(bundle.location).iterdir()}
     assert inside == {f"data.{file_type}", "metadata.json"}
@@ -95,6 +95,14 @@ def test_a_session_that_splits_files_cannot_cut_a_json_array(spark, entries, tmp
     assert len(read_files(tmp_path / "data")) == written == entries.count()
 
 
+@pytest.mark.parametrize("compress", [False, True])
+def test_partitions_without_entries_leave_no_json_file(spark, tmp_path, compress):
+    keys = spark.range(12, numPartitions=4).where("id > 4").selectExpr("string(id) AS entry_id")
+    assert write_json_arrays(keys, tmp_path / "data", compress) == 7
+    arrays = [[row["entry_id"] for row in read_file(one)] for one in data_files(tmp_path / "data")]
+    assert arrays == [["5"], ["6", "7", "8"], ["10", "11", "9"]]
+
+
 def test_the_manifest_describes_the_run_and_itself(spark, entries, project):
     request = make_request("{'entry_type': 'Simulation'}", owner="public")
     bundle = export_entries(spark, entries, request, project.parent, DeploymentSettings(12))

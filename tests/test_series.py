@@ -14,9 +14,10 @@ from entrymill import (
     export_entries,
     schemas,
 )
+from entrymill.operators import citations
 from entrymill.operators.changes import apply_changes, diff_tables
 from entrymill.plans import resumable
-from entrymill.plans.export import replay_export
+from entrymill.plans.export import export_with_cited, replay_export
 from entrymill.plans.incremental import IncrementalExport
 from entrymill.plans.refresh import export_snapshot, refresh_export
 from entrymill.plans.resumable import ResumableExport
@@ -166,6 +167,23 @@ def test_slices_continue_where_the_last_one_ended(spark, entries, project, file_
     assert len(list(project.iterdir())) == len(slices)
 
 
+def test_citations_are_followed_only_through_visible_entries(spark, project, monkeypatch):
+    monkeypatch.setattr(citations, "MAX_BROADCAST_KEYS", 3)
+    rows = [
+        ("own", "u3", False, ["own", "near", "near", "hidden", "unknown", None]),
+        ("near", "u4", True, ["own", "far"]),
+        ("far", "u4", True, ["near", "farthest"]),
+        ("farthest", None, True, None),
+        ("hidden", "u4", False, ["behind"]),
+        ("behind", "u4", True, []),
+    ]
+    schema = "entry_id string, owner_id string, published boolean, entry_refs array<string>"
+    graph = frame(spark, schema, rows).withColumn("shared_with", F.lit(["u5"]))
+    bundle = export_with_cited(spark, graph, make_request(owner="user"), project.parent)
+    depths = dict(bundle.read(["entry_id", "depth"]).collect())
+    assert depths == {"own": 0, "near": 1, "far": 2, "farthest": 3}
+
+
 def test_a_part_of_an_export_cannot_be_replayed_or_refreshed(spark, entries, changes, project):
     request = make_request(required_include=["tags"])
     parts = export_by_value(spark, entries, request, project.parent, "results.method.status")
