@@ -8,6 +8,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
+from functools import cache
 from itertools import count
 
 LIMIT = 100_000
@@ -418,6 +419,11 @@ def prepare_search_inputs(load):
 
 def count_available_per_request(load):
     entries = load("entries")
+
+    @cache
+    def matches(tests):
+        return [entry for entry in entries if all(_at(entry, path) == text for path, text in tests)]
+
     paths = {"entry_type", "upload_id", "results.method.method_name", "results.material.formula"}
     for request_id, request in _requests(load).items():
         user, query = request["user_id"], _query(_at(request, "search_settings.query"))
@@ -426,7 +432,7 @@ def count_available_per_request(load):
         if None in (user, query) or scope not in ("public", "visible", "shared", "user", "staging"):
             continue
         if query.keys() <= paths and all(type(value) is str for value in query.values()):
-            n = sum(meets(entry, query) and in_scope(entry, scope, user) for entry in entries)
+            n = sum(in_scope(entry, scope, user) for entry in matches(tuple(query.items())))
             yield request_id, n, min(n, LIMIT), n > LIMIT
 
 
