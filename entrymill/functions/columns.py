@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import operator
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -25,12 +24,20 @@ def column(name: str) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and for no conditions."""
-    return reduce(operator.and_, list(conditions) or [F.lit(True)])
+    return _balanced(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where some condition holds."""
-    return reduce(operator.or_, list(conditions) or [F.lit(False)])
+    return _balanced(operator.or_, list(conditions) or [F.lit(False)])
+
+
+def _balanced(join: Callable[[Column, Column], Column], parts: list[Column]) -> Column:
+    """Join the parts as a flat tree; a chain of a thousand would overflow Spark's stack."""
+    middle = len(parts) // 2
+    if middle == 0:
+        return parts[0]
+    return join(_balanced(join, parts[:middle]), _balanced(join, parts[middle:]))
 
 
 def is_true(condition: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField
 from pyspark.sql.window import WindowSpec
 
 from entrymill.functions.columns import array_literal, column
+from entrymill.functions.nested import is_nested
 from entrymill.session import cached, task_count
 
 RANGE = "_range"
@@ -32,6 +33,9 @@ _SAMPLED_KEYS_PER_RANGE = 100
 _MAX_SAMPLED_KEYS = 1_000_000
 _SAMPLE_SEED = 17
 
+# A few plain comparisons stay in generated code; more cursors need a binary search, which does not.
+_MAX_COMPARED_CURSORS = 16
+
 
 @dataclass(frozen=True)
 class KeyRanges:
@@ -46,15 +50,18 @@ class KeyRanges:
 
     @cached_property
     def index(self) -> Column:
-        """The number of the range that holds a row, from 0, found by binary search."""
-        key, cursors = column(self.key.name), array_literal(self.cursors, self.key.dataType)
+        """The number of the range that holds a row, from 0: how many cursors lie below its key."""
+        key, start = column(self.key.name), F.lit(0)
+        if len(self.cursors) <= _MAX_COMPARED_CURSORS and not is_nested(self.key.dataType):
+            return sum((F.when(key > cursor, 1).otherwise(0) for cursor in self.cursors), start)
+
+        cursors = array_literal(self.cursors, self.key.dataType)
         strides = [1 << bit for bit in reversed(range(len(self.cursors).bit_length()))]
 
         def advance(passed: Column, stride: Column) -> Column:
             further = passed + stride
             return F.when(key > F.try_element_at(cursors, further), further).otherwise(passed)
 
-        start = F.lit(0)
         return F.coalesce(F.aggregate(array_literal(strides, IntegerType()), start, advance), start)
 
     @cached_property

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrymill.errors import ExportFailed, InvalidRequest
-from entrymill.functions.columns import with_computed
+from entrymill.functions.columns import any_of
 from entrymill.functions.times import utc_now
 from entrymill.manifest import Manifest
 from entrymill.operators.ordering import KeyOrder
@@ -86,7 +86,7 @@ def export_saved_searches(
     entries = scan_entries(spark, source)
     saved = SavedSearches.check(searches, entries.schema)
     available, last_keys = _count_and_cut(saved.matches(entries), deployment.max_entries)
-    cut = {one: saved.conditions[one] & (F.col(KEY) <= key) for one, key in last_keys.items()}
+    cut = {one: (F.col(KEY) <= key) & saved.conditions[one] for one, key in last_keys.items()}
 
     def export(search_id: int) -> Bundle:
         settings = _request_settings(saved.rows[search_id], project)
@@ -133,8 +133,7 @@ def _ids_met(conditions: dict[int, Column]) -> Column:
 
 
 def _tagged(entries: DataFrame, conditions: dict[int, Column]) -> DataFrame:
-    tagged = with_computed(entries, _MATCHED_BY, _ids_met(conditions))
-    return tagged.where(F.array_max(_MATCHED_BY).isNotNull())
+    return entries.where(any_of(conditions.values())).withColumn(_MATCHED_BY, _ids_met(conditions))
 
 
 def _count_and_cut(matches: DataFrame, limit: int | None) -> tuple[dict[int, int], dict[int, str]]:
