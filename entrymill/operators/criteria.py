@@ -16,6 +16,7 @@ tests stay plain comparisons, which Spark can push down to the files.
 from __future__ import annotations
 
 import operator
+import re
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -57,6 +58,9 @@ Comparison = tuple[Callable[[Column, Column], Column], Any]
 _BOUNDS = {"gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte": operator.le}
 _SETS = {"any", "all", "none"}
 
+# JSON can spell one half of a surrogate pair, but no stored text can hold it.
+_HALF_CHARACTER = re.compile(r"[\ud800-\udfff]")
+
 
 def match_entries(entries: DataFrame, criteria: Criteria | Column) -> DataFrame:
     """Keep the entries that meet a criteria object or any boolean column."""
@@ -67,7 +71,10 @@ def match_entries(entries: DataFrame, criteria: Criteria | Column) -> DataFrame:
 
 def condition(criteria: Criteria, schema: StructType) -> Column:
     """The criteria as a condition on rows of a schema. It may be null where it does not hold."""
-    return _combine(criteria, lambda path: resolve(path, schema))
+    try:
+        return _combine(criteria, lambda path: resolve(path, schema))
+    except RecursionError:
+        raise InvalidQuery("The query is nested too deeply") from None
 
 
 def document_condition(criteria: Criteria, document: Column) -> Column:
@@ -205,6 +212,8 @@ def _test(field: TypedField | _JsonField, test: Any) -> Column:
     if not test:
         raise InvalidQuery("the test is empty")
     if test.keys() <= _BOUNDS.keys():
+        if any(isinstance(bound, bool) for bound in test.values()):
+            raise InvalidQuery("a range runs over numbers, text or times")
         return field.passes([(_BOUNDS[name], bound) for name, bound in test.items()])
     if test.keys() <= _SETS:
         return all_of(_set_test(field, name, _list_of(values)) for name, values in test.items())
@@ -226,7 +235,9 @@ def _list_of(operand: Any) -> Sequence[Any]:
 def _literal(value: Any, data_type: DataType) -> Column:
     is_number = type(value) in (int, float) and abs(value) <= sys.float_info.max
     match data_type, value:
-        case (StringType(), str()) | (BooleanType(), bool()):
+        case StringType(), str() if not _HALF_CHARACTER.search(value):
+            return F.lit(value)
+        case BooleanType(), bool():
             return F.lit(value)
         case FloatType(), _ if is_number:
             return F.lit(float(value)).cast(data_type)

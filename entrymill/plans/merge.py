@@ -26,8 +26,8 @@ from entrymill.sinks.stitching import (
     stitch_files,
     write_segments,
 )
-from entrymill.sources.batches import ORIGIN, read_parquet_batches
 from entrymill.sources.datasets import read_dataset
+from entrymill.sources.parquet_batches import ORIGIN, read_parquet_batches
 from entrymill.storage import Location, PathLike, scratch_folder
 
 

@@ -51,6 +51,7 @@ class SavedSearches:
         conditions, errors = {}, {}
         for row in rows:
             try:
+                OutputSettings(**_settings(row, OutputSettings))
                 search = SearchSettings(**_settings(row, SearchSettings))
                 conditions[row.search_id] = search_condition(row.user_id, search, schema)
             except InvalidRequest as error:
@@ -88,31 +89,34 @@ def export_saved_searches(
     available, last_keys = _count_and_cut(saved.matches(entries), deployment.max_entries)
     cut = {one: (F.col(KEY) <= key) & saved.conditions[one] for one, key in last_keys.items()}
 
-    def export(search_id: int) -> Bundle:
-        settings = _request_settings(saved.rows[search_id], project)
-        details = {"search_id": search_id}
-        try:
-            if search_id in saved.errors:
-                raise saved.errors[search_id]
-            request = ExportRequest.from_dict(settings)
-            with ExportRun(spark, request, project.parent, deployment) as run:
-                n_matches = available.get(search_id, 0)
-                run.note(num_entries_available=n_matches, details=details)
-                own = staged.where(F.array_contains(_MATCHED_BY, search_id)).drop(_MATCHED_BY)
-                n_rows = min(n_matches, deployment.max_entries or n_matches)
-                return run.publish(chosen_fields(own, request.search_settings), n_rows)
-        except InvalidRequest as error:
-            manifest = Manifest(search_start_time=utc_now(), user_input=settings, details=details)
-            return publish_failure(project, manifest, error)
-        except ExportFailed as failure:
-            return Bundle(spark, failure.bundle)
-
     with scratch_folder(spark) as scratch:
         staged = scratch.stage(_tagged(entries, saved.conditions | cut), "entries")
+
+        def export(search_id: int) -> Bundle:
+            settings = _request_settings(saved.rows[search_id], project)
+            details = {"search_id": search_id}
+            if search_id in saved.errors:
+                known = Manifest(search_start_time=utc_now(), user_input=settings, details=details)
+                return publish_failure(project, known, saved.errors[search_id])
+            run = ExportRun(spark, ExportRequest.from_dict(settings), project.parent, deployment)
+            run.note(num_entries_available=available.get(search_id, 0), details=details)
+            return _publish(run, staged.where(F.array_contains(_MATCHED_BY, search_id)))
+
         ids = sorted(saved.rows)
         return dict(zip(ids, run_concurrently(spark, export, ids)))
 
 
+def _publish(run: ExportRun, entries: DataFrame) -> Bundle:
+    """Publish one search's entries, or return its error bundle so that the others go on."""
+    n_matches = run.manifest.num_entries_available
+    try:
+        with run:
+            rows = chosen_fields(entries.drop(_MATCHED_BY), run.request.search_settings)
+            return run.publish(rows, min(n_matches, run.deployment.max_entries or n_matches))
+    except ExportFailed as failure:
+        return Bundle(run.spark, failure.bundle)
+
+
 def _settings(row: Row, model: type) -> dict:
     return {field.name: row[field.name] for field in fields(model)}
 

@@ -26,7 +26,7 @@ from entrymill.queries.common import (
 )
 from entrymill.request import DEFAULT_PAGE_SIZE
 from entrymill.sinks.datasets import write_batches
-from entrymill.sources import batches as batch_files
+from entrymill.sources import json_batches
 from entrymill.sources.archives import describe_archives
 from entrymill.sources.datasets import number_json_elements, read_csv, read_dataset
 
@@ -81,7 +81,7 @@ def write_json_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     array_type = f"ARRAY<STRUCT<{shown.schema.toDDL()}>>"
     documents = F.from_json("content", array_type, {"mode": "FAILFAST"})
     return (
-        batch_files.json_batch_files(spark, folder)
+        json_batches.json_batch_files(spark, folder)
         .select("page", F.posexplode(documents).alias("position", "entry"))
         .select(
             "entry.entry_id",
@@ -162,7 +162,7 @@ def read_json_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents in all readable JSON batch files; the other files are quarantined."""
     files, quarantine = table(spark, sf_dir, "json_batches"), new_workspace(spark) / "quarantine"
     document = F.col("document")
-    return batch_files.read_json_batches(spark, files, quarantine).select(
+    return json_batches.read_json_batches(spark, files, quarantine).select(
         "request_id",
         "page",
         "element_no",

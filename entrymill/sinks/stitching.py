@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from entrymill.formats import EMPTY_JSON_ARRAY, JSON_INDENT
 from entrymill.session import run_for_effect, task_count
 from entrymill.sinks.zipping import deflater, write_archive
-from entrymill.sources.batches import list_files
+from entrymill.sources.listing import list_files
 from entrymill.storage import Location, OwnedFolder, scratch_folder
 from entrymill.task_files import finished_file, open_folder
 
@@ -63,6 +63,11 @@ class Layout:
     empty: str
     zip_member: str | None = None
 
+    @property
+    def is_zipped(self) -> bool:
+        """Whether the text is deflated into an archive."""
+        return self.zip_member is not None
+
 
 def json_array_layout(zip_member: str | None = None) -> Layout:
     """The layout of a JSON array with one element per line."""
@@ -82,7 +87,7 @@ def write_segments(pieces: DataFrame, layout: Layout, scratch: OwnedFolder) -> D
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        yield _spool(rows, layout, scratch_uri)
+        yield _spool(rows, scratch_uri, layout.separator.encode(), layout.is_zipped)
 
     encoded = pieces.select("file", "position", "n_items", F.col("text").cast("binary"))
     segments = encoded.mapInArrow(write_partition, from_arrow_schema(_SEGMENT))
@@ -113,7 +118,7 @@ def stitch_files(files: DataFrame, layout: Layout, scratch: Location, folder: Lo
 
     def write_file(row: dict, out: pa.NativeFile, copy: Callable[[dict], None]) -> None:
         parts = _with_layout(row["segments"], layout)
-        if layout.zip_member:
+        if layout.is_zipped:
             write_archive(out, {layout.zip_member: parts}, row["manifest"], copy)
         else:
             for part in parts:
@@ -134,7 +139,7 @@ def zip_folder(data: Location, manifest: str, archive: Location, scratch: OwnedF
 
         names = (name for batch in batches for name in batch["name"].to_pylist())
         rows = chain.from_iterable(map(chunks, names))
-        yield _spool(rows, Layout("", "", "", "", zip_member=data_name), scratch_uri)
+        yield _spool(rows, scratch_uri, separator=b"", deflate=True)
 
     def write_file(row: dict, out: pa.NativeFile, copy: Callable[[dict], None]) -> None:
         parts, ending = row["segments"], _literal("", deflate=True, flush=zlib.Z_FINISH)
@@ -168,21 +173,22 @@ def _assemble(files: DataFrame, write_file: Callable, scratch: Location, folder:
         run_for_effect(spread.mapInArrow(write_partition, "file string"))
 
 
-def _spool(rows: Iterable[tuple], layout: Layout, scratch_uri: str) -> pa.RecordBatch:
+def _spool(rows: Iterable[tuple], folder: str, separator: bytes, deflate: bool) -> pa.RecordBatch:
     """Write one task's segments into one file, whose name no other attempt of the task shares."""
     name = f"spool-{uuid.uuid4().hex}"
-    with open_folder(scratch_uri).open_output_stream(name, buffer_size=_COPY_BYTES) as spool:
+    with open_folder(folder).open_output_stream(name, buffer_size=_COPY_BYTES) as spool:
         segments = [
-            {"file": file, "spool": name, **_write_segment(stretch, layout, spool)}
+            {"file": file, "spool": name, **_write_segment(stretch, spool, separator, deflate)}
             for file, stretch in groupby(rows, itemgetter(0))
         ]
     return pa.RecordBatch.from_pylist(segments, _SEGMENT)
 
 
-def _write_segment(stretch: Iterable[tuple], layout: Layout, spool: pa.NativeFile) -> dict:
+def _write_segment(
+    stretch: Iterable[tuple], spool: pa.NativeFile, separator: bytes, deflate: bool
+) -> dict:
     segment = {"start": spool.tell(), "n_items": 0, "missing": [], "text_bytes": 0, "crc": 0}
-    stream = deflater() if layout.zip_member else None
-    separator = layout.separator.encode()
+    stream = deflater() if deflate else None
     for _, position, n_items, text in stretch:
         segment.setdefault("position", position)
         if text is None:
@@ -200,7 +206,7 @@ def _write_segment(stretch: Iterable[tuple], layout: Layout, spool: pa.NativeFil
 
 def _with_layout(segments: list[dict], layout: Layout) -> list[dict]:
     """The segments with the layout's text around and between them."""
-    deflate, parts = layout.zip_member is not None, []
+    deflate, parts = layout.is_zipped, []
     for segment in segments:
         parts += [_literal(layout.separator if parts else layout.head, deflate), segment]
     return [*parts, _literal(layout.tail if parts else layout.empty, deflate, zlib.Z_FINISH)]

@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from entrymill.formats import JSON_INDENT
 from entrymill.manifest import MANIFEST_FILE
 from entrymill.session import run_for_effect, task_count
-from entrymill.sources.batches import list_files
 from entrymill.sources.bundles import Bundle
+from entrymill.sources.listing import list_files
 from entrymill.storage import Location, committed_folder, scratch_folder
 from entrymill.task_files import finished_file, open_folder
 

@@ -3,6 +3,7 @@
 import json
 import zipfile
 import zlib
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,11 +17,12 @@ from entrymill.plans import merge
 from entrymill.session import overridden
 from entrymill.sinks.datasets import write_batches
 from entrymill.sinks.zipping import combined_crc
-from entrymill.sources.batches import json_batch_files, read_json_batches
+from entrymill.sources import parquet_batches
 from entrymill.sources.datasets import number_json_elements
+from entrymill.sources.json_batches import json_batch_files, read_json_batches
 from entrymill.storage import Location
 from entrymill.task_files import finished_file, open_folder
-from tests.helpers import data_files, frame, read_file, read_files, values
+from tests.helpers import data_files, dicts, frame, plan_of, read_file, read_files, values
 
 MANY_SMALL_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -66,16 +68,45 @@ def test_page_files_merge_in_the_order_of_their_names(spark, tmp_path, file_type
     (tmp_path / "pages").mkdir()
     for page in range(1, 13):
         drifting = [[1, 2], [0.5, None], [None, None]][page % 3]
-        columns = {"entry_id": [f"{page}-z", f"{page}-a"], "v": drifting}
+        columns = {"entry_id": [f"{page}-z", f"{page}-a"], "v": drifting, "never": [None, None]}
         late = {"late": [[page], None]} if page == 12 else {}
         pq.write_table(pa.table(columns | late), tmp_path / "pages" / f"{page}.parquet")
     with overridden(spark, MANY_SMALL_TASKS):
         merged = merge.merge_parquet_batches(spark, [tmp_path / "pages"], tmp_path, file_type)
-    assert merged.dtypes == [("entry_id", "string"), ("v", "double"), ("late", "array<bigint>")]
+    assert merged.dtypes[1:] == [("v", "double"), ("never", "string"), ("late", "array<bigint>")]
     in_files = [row["entry_id"] for row in read_files(tmp_path / f"data.{file_type}")]
     assert in_files == [f"{page}-{end}" for page in range(1, 13) for end in "za"]
 
 
+def test_pages_that_all_differ_are_read_without_a_scan_for_each(spark, tmp_path, monkeypatch):
+    drifting = {
+        "number": [2**53 + 1, 0.5, None],
+        "anything": [7, 5.0, True, "é", [1, None], {"a": None, "b": "x"}, None],
+        "readings": [[{"v": 1}], [None, {"unit": "K", "v": 0.5}], [], [{"unit": [1]}], None],
+        "moment": [datetime(2024, 3, 10, 2, 30, 0, 1), None],
+    }
+    for page in range(1, 21):
+        row = {name: options[page % len(options)] for name, options in drifting.items()}
+        rows = [{"entry_id": f"{page}-z", f"only.{page}": page, **row}, {"entry_id": f"{page}-a"}]
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{page}.parquet")
+
+    def read():
+        table = parquet_batches.read_parquet_batches(spark, [tmp_path], with_origin=True)
+        return table.orderBy(parquet_batches.ORIGIN).drop(*parquet_batches.ORIGIN)
+
+    converted = read()
+    assert plan_of(converted).count("FileScan") == 1
+    monkeypatch.setattr(parquet_batches, "MAX_NATIVE_SCANS", 20)
+    assert dicts(converted) == dicts(read())
+
+
+def test_a_batch_file_without_content_is_an_error_not_a_gap(spark, tmp_path):
+    pq.write_table(pa.table({"entry_id": ["a"]}), tmp_path / "1.parquet")
+    (tmp_path / "2.parquet").touch()
+    with pytest.raises(ValueError, match="2.parquet"):
+        parquet_batches.read_parquet_batches(spark, [tmp_path])
+
+
 def test_merging_needs_files_and_a_tabular_format(spark, tmp_path):
     with pytest.raises(ValueError, match="no batch files"):
         merge.merge_parquet_batches(spark, [], tmp_path)

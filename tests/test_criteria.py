@@ -73,7 +73,9 @@ def test_any_query_agrees_with_brute_force_and_its_negation_takes_the_rest(entri
         {"entry_type": {"like": "E"}},
         {"entry_type": {"any": "ELNSample"}},
         {"entry_type": {"any": ["a"], "gt": "a"}},
+        {"entry_type": "\ud800"},
         {"published": 1},
+        {"published": {"gt": False}},
         {"results_version": True},
         {"results_version": "1"},
         {"results_version": 10**400},
