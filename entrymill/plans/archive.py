@@ -14,6 +14,7 @@ from entrymill.sources.entries import Source
 from entrymill.storage import Location, PathLike, scratch_folder
 
 MAX_ROWS_IN_ONE_FILE = 100_000
+MAX_ROWS_IN_ONE_ARCHIVE = 10_000_000
 
 
 def export_archive(
@@ -27,9 +28,13 @@ def export_archive(
 
     Up to `MAX_ROWS_IN_ONE_FILE` entries the archive holds the file `data.<type>` and the manifest.
     Beyond that `data.<type>` is a folder of parts, which are written and deflated in parallel.
+    One task has to assemble an archive, so beyond `MAX_ROWS_IN_ONE_ARCHIVE` entries the export is
+    published as an ordinary folder bundle instead.
     """
     with ExportRun(spark, request, projects, deployment) as run, scratch_folder(spark) as scratch:
         rows, n_rows = run.first(run.matches(source))
+        if n_rows > MAX_ROWS_IN_ONE_ARCHIVE:
+            return run.publish(rows, n_rows).location
         num_files = run.deployment.num_files or (1 if n_rows <= MAX_ROWS_IN_ONE_FILE else None)
         plain = replace(run.output, zip_output=False)
         bundle = publish_dataset(rows, scratch, "bundle", run.manifest, plain, n_rows, num_files)

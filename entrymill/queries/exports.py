@@ -151,8 +151,11 @@ def export_zip_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standard export as CSV in one zip file for download, unpacked and read back."""
     workspace = new_workspace(spark)
     request = request_for(SAMPLE_RESULTS, "csv", zip_output=True)
-    archive = export_archive(spark, source(sf_dir), request, workspace, NO_LIMIT)
-    bundle = unzip_bundle(archive, workspace / "unpacked")
+    delivered = export_archive(spark, source(sf_dir), request, workspace, NO_LIMIT)
+    if delivered.is_folder():
+        bundle = Bundle(spark, delivered)
+    else:
+        bundle = unzip_bundle(delivered, workspace / "unpacked")
     rows = by_last_name(bundle.read()).withColumns(manifest_counts(bundle))
     return rows.select("entry_id", "formula", "status", "band_gap", length("results"), EXPORTED)
 

@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -40,6 +41,7 @@ ORIGIN = ["_page", "_file", "_row"]
 MAX_NATIVE_SCANS = 16
 MAX_COLUMN_VARIANTS = 100_000
 
+_HANDFUL = 4
 _KEEP_NULL_TYPE = "spark.sql.parquet.reader.respectUnknownTypeAnnotation.enabled"
 
 
@@ -54,9 +56,9 @@ def read_parquet_batches(
     if not paths:
         raise ValueError("There are no batch files to read")
     listing = list_files(spark, paths)
+    if empty := empty_files(listing):
+        raise ValueError(f"These batch files have no content: {empty}")
     layouts = _files_by_layout(listing)
-    if sum(map(len, layouts)) < len(listing.inputFiles()):
-        raise ValueError(f"These batch files have no content: {empty_files(listing)}")
     if len(layouts) <= MAX_NATIVE_SCANS:
         table = concat_batches([_scan(spark, files) for files in layouts])
     else:
@@ -79,6 +81,10 @@ def _with_origin(rows: DataFrame, path: Column, row: Column) -> DataFrame:
 
 
 def _files_by_layout(listing: DataFrame) -> list[list[str]]:
+    """The files in groups that share a schema. A handful are not worth a job to compare them."""
+    if len(files := listing.inputFiles()) <= _HANDFUL:
+        return [[escape_wildcards(unquote(uri))] for uri in sorted(files)]
+
     def digest_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, file in _opened(batches):
             digest = hashlib.sha256(file.schema_arrow.remove_metadata().serialize()).hexdigest()

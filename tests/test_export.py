@@ -242,6 +242,13 @@ def test_a_large_archive_holds_a_folder_of_parts(spark, entries, project):
     assert sorted(unpacked.read().collect()) == public_rows(entries, "csv")
 
 
+def test_an_export_too_large_for_one_archive_becomes_a_folder(spark, entries, project, monkeypatch):
+    monkeypatch.setattr(archive, "MAX_ROWS_IN_ONE_ARCHIVE", 100)
+    request = make_request("{}", "csv", True, owner="public")
+    location = archive.export_archive(spark, entries, request, project.parent)
+    assert sorted(Bundle(spark, location).read().collect()) == public_rows(entries, "csv")
+
+
 def test_an_archive_name_is_tested_with_its_extension(spark, project):
     (project / "x.zip").touch()
     (project / "x(1)").mkdir()
