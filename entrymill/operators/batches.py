@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from entrymill.functions import documents
 from entrymill.functions.columns import first_label, length_of, with_computed
-from entrymill.functions.json_text import element_texts, parse_array
+from entrymill.functions.json_text import as_text, element_texts, parse_array, value_at
 from entrymill.functions.nested import common_type, conform
 from entrymill.operators.counts import EXPORTED
 from entrymill.operators.raw import merged_kind
 from entrymill.operators.skew import lookup
+from entrymill.schemas import KEY
 from entrymill.storage import checkpointed
 
 BATCH_KEY = ["request_id", "page"]
@@ -86,6 +87,30 @@ def reconcile(files: DataFrame, page_log: DataFrame) -> DataFrame:
     )
 
 
+def repeated_entries(files: DataFrame) -> DataFrame:
+    """The entries that a run fetched more than once, and that its merged data would repeat.
+
+    This happens when the collection changes between two pages. `copies_differ` tells whether the
+    entry itself changed; key order and white space do not count.
+    """
+    document = F.col("document")
+    copies = split_batches(files).select(
+        *BATCH_KEY,
+        as_text(value_at(document, [KEY])).alias(KEY),
+        F.xxhash64(F.to_json(document)).alias("digest"),
+    )
+    return (
+        copies.groupBy("request_id", KEY)
+        .agg(
+            F.count(KEY).alias("n_copies"),
+            F.min("page").alias("first_page"),
+            F.max("page").alias("last_page"),
+            (F.min("digest") != F.max("digest")).alias("copies_differ"),
+        )
+        .where(F.col("n_copies") > 1)
+    )
+
+
 def schema_drift(files: DataFrame) -> DataFrame:
     """Per run, the columns whose kind varies or that its first readable page lacks.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrymill.functions.columns import first_label
+from entrymill.functions.columns import first_label, is_true
 from entrymill.functions.json_text import as_boolean, as_long, as_text, is_absent, value_at
 from entrymill.manifest import BUNDLE_PREFIX, DATA_PREFIX, ERROR_BUNDLE, MANIFEST_FILE
 from entrymill.operators.backlog import output_settings
@@ -13,6 +13,7 @@ from entrymill.operators.counts import AVAILABLE, EXPORTED, REACHED_LIMIT
 from entrymill.operators.ordering import running_totals, with_group_rank
 from entrymill.operators.paging import block_of
 from entrymill.operators.raw import with_parsed
+from entrymill.operators.runs import run_progress
 from entrymill.storage import checkpointed
 
 SLOTS_PER_BLOCK = 16_384
@@ -95,6 +96,32 @@ def assign_bundle_names(requests: DataFrame, page_log: DataFrame, files: DataFra
     )
 
 
+def leftover_batches(
+    batches: DataFrame, requests: DataFrame, page_log: DataFrame, files: DataFrame
+) -> DataFrame:
+    """The space that each run's batch files still take, and whether they can be cleared away.
+
+    They can if the run's `state` is `finished` and its project holds a bundle of the run's name.
+    The state is null for a run without log records. This only reports; it removes nothing.
+    """
+    sizes = batches.groupBy("request_id").agg(
+        F.count("*").alias("n_files"),
+        F.coalesce(F.sum(F.octet_length("content")), F.lit(0)).alias("n_bytes"),
+    )
+    # Runs share a name only if they start in the same microsecond, or if they never started.
+    started = _wanted_names(requests, page_log).where(F.col("base_name") != ERROR_BUNDLE)
+    published = started.join(_taken_names(files).select(_RIVALS).distinct(), _RIVALS, "semi")
+    delivered = published.select(F.col("number").alias("request_id"), F.lit(True).alias("found"))
+    has_bundle = is_true(F.col("found"))
+    return (
+        sizes.join(run_progress(page_log).select("request_id", "state"), "request_id", "left")
+        .join(delivered, "request_id", "left")
+        .withColumn("has_bundle", has_bundle)
+        .withColumn("can_be_cleared", has_bundle & is_true(F.col("state") == "finished"))
+        .drop("found")
+    )
+
+
 def _wanted_names(requests: DataFrame, page_log: DataFrame) -> DataFrame:
     """The name each request asks for; `number` is its id."""
     starts = (

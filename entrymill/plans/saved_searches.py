@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrymill.errors import ExportFailed, InvalidRequest
-from entrymill.functions.columns import any_of
+from entrymill.functions.columns import any_of, column, is_true
 from entrymill.functions.times import utc_now
 from entrymill.manifest import Manifest
+from entrymill.operators.changes import changed_entries, latest_rows
 from entrymill.operators.ordering import KeyOrder
 from entrymill.plans.export import ExportRun, publish_failure
 from entrymill.plans.search import chosen_fields, search_condition
@@ -27,7 +28,7 @@ from entrymill.session import cached, collect_at_most, run_concurrently
 from entrymill.sinks.bundles import existing_folder
 from entrymill.sources.bundles import Bundle
 from entrymill.sources.entries import Source, scan_entries
-from entrymill.storage import Location, PathLike, scratch_folder
+from entrymill.storage import Location, PathLike, checkpointed, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +70,31 @@ class SavedSearches:
         pairs = entries.select(F.explode(_ids_met(self.conditions)).alias("search_id"), KEY)
         return pairs.where(F.col("search_id").isNotNull())
 
+    def pending_changes(self, entries: DataFrame, changes: DataFrame) -> DataFrame:
+        """For each search that a change feed affects: the entries it gains, loses or sees changed.
+
+        Only the entries that have a change are evaluated, before and after it, for all searches at
+        once. A change to any field counts, also to one that the search does not export.
+        """
+        last = checkpointed(latest_rows(changed_entries(changes)))
+        state = F.struct(_ids_met(self.conditions).alias("ids"), *map(column, entries.columns))
+        before = entries.join(last, KEY, "semi").select(KEY, state.alias("before"))
+        after = last.where(~F.col("deleted")).select(KEY, state.alias("after"))
+        old_ids, new_ids = (F.coalesce(f"{side}.ids", F.array()) for side in ("before", "after"))
+        search_id = F.col("search_id")
+        matched, matches = (is_true(F.array_contains(ids, search_id)) for ids in (old_ids, new_ids))
+        return (
+            before.join(after, KEY, "full")
+            .where(~F.col("before").eqNullSafe(F.col("after")))
+            .withColumn("search_id", F.explode(F.array_compact(F.array_union(old_ids, new_ids))))
+            .groupBy(search_id)
+            .agg(
+                F.count_if(~matched).alias("n_added"),
+                F.count_if(~matches).alias("n_removed"),
+                F.count_if(matched & matches).alias("n_changed"),
+            )
+        )
+
 
 def export_saved_searches(
     spark: SparkSession,

@@ -212,6 +212,11 @@ def reconcile_json_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return batches.reconcile(files, page_log)
 
 
+def find_repeated_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The entries that a run fetched more than once, with their pages and whether they differ."""
+    return batches.repeated_entries(table(spark, sf_dir, "json_batches"))
+
+
 def batch_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per run, the columns that come late or change their type, and the type that merges them."""
     return batches.schema_drift(table(spark, sf_dir, "json_batches")).select(

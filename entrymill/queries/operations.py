@@ -134,6 +134,12 @@ FIND_RESUME_POINTS_SQL = f"""
 """
 
 
+def find_leftover_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The batch files that each run left behind, and whether it is safe to clear them away."""
+    names = ("json_batches", "export_requests", "page_results", "upload_files")
+    return project_files.leftover_batches(*(table(spark, sf_dir, name) for name in names))
+
+
 def manifest_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All published folder bundles, with what their manifests say and whether they are complete."""
     return project_files.manifest_catalog(table(spark, sf_dir, "upload_files"))

@@ -177,6 +177,13 @@ def saved_search_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return searches.matches(entries)
 
 
+def find_stale_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved searches whose export the change feed has put out of date, and by how much."""
+    entries = table(spark, sf_dir)
+    searches = SavedSearches.check(table(spark, sf_dir, "saved_searches"), entries.schema)
+    return searches.pending_changes(entries, table(spark, sf_dir, "entry_changes"))
+
+
 def export_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each of the user's scopes would export under a small, the default and an exact limit."""
     limits = F.create_map(

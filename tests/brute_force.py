@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from functools import cache
 from itertools import count
+from operator import itemgetter
 
 LIMIT = 100_000
 KINDS = {bool: "boolean", int: "long", float: "double", str: "string", list: "list"}
@@ -163,6 +164,25 @@ def export_saved_searches(load):
         yield search_id, status, len(kept), n_matches, n_matches > LIMIT, *extent
 
 
+def find_stale_searches(load):
+    before = {entry["entry_id"]: entry for entry in load("entries")}
+    after = dict(before)
+    for change in sorted(load("entry_changes"), key=itemgetter("changed_at", "change_id")):
+        key = change["entry_id"]
+        after.pop(key, None)
+        if change["entry"] and not change["deleted"]:
+            after[key] = change["entry"] | {"entry_id": key}
+
+    def load_after(name):
+        return list(after.values()) if name == "entries" else load(name)
+
+    for (search_id, old), (_, new) in zip(_saved_matches(load), _saved_matches(load_after)):
+        old, new = set(old or []), set(new or [])
+        counts = len(new - old), len(old - new), sum(before[key] != after[key] for key in old & new)
+        if any(counts):
+            yield search_id, *counts
+
+
 def _keeping(value, paths, prefix=""):
     if isinstance(value, list):
         return [_keeping(element, paths, prefix) for element in value]
@@ -384,6 +404,42 @@ def reconcile_json_batches(load):
             yield run, page, logged, stored, next(filter(checks.get, checks), "ok")
 
 
+def find_repeated_entries(load):
+    copies = defaultdict(list)
+    for run, pages in _runs(load).items():
+        for page, elements in pages.items():
+            for element in elements or []:
+                copies[run, _only(_at(element, "entry_id"), str)].append((page, element))
+    for (run, key), found in copies.items():
+        pages, elements = zip(*found)
+        if key is not None and len(found) > 1:
+            differ = any(element != elements[0] for element in elements)
+            yield run, key, len(found), min(pages), max(pages), differ
+
+
+def find_leftover_batches(load):
+    requests, log, sizes = _requests(load), defaultdict(dict), defaultdict(list)
+    for row in load("page_results"):
+        log[row["request_id"]][row["page"]] = row
+    for row in load("json_batches"):
+        sizes[row["request_id"]].append(len((row["content"] or "").encode()))
+    names = {
+        (row["upload_id"], re.sub(r"\([1-9]\d*\)(\.zip)?$", r"\1", row["path"].split("/")[0]))
+        for row in load("upload_files")
+    }
+    for run, found in sizes.items():
+        pages, request, state = log[run], requests.get(run), None
+        if pages:
+            exported = sum(row["num_entries_exported"] for row in pages.values())
+            ended = pages[max(pages)]["pagination_next_page_after_value"] is None
+            state = "finished" if ended or exported >= LIMIT else "running"
+            state = "gap" if len(pages) < max(pages) else state
+        ending = "" if _at(request, "output_settings.zip_output") is False else ".zip"
+        start = pages[1]["search_start_time"].replace(":", "-") if 1 in pages else "never"
+        has_bundle = (_at(request, "upload_id"), f"export_entries_{start}{ending}") in names
+        yield run, len(found), sum(found), state, has_bundle, has_bundle and state == "finished"
+
+
 def batch_schema_drift(load):
     for run, pages in _runs(load).items():
         kinds, seen_on = defaultdict(set), defaultdict(set)
