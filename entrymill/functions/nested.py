@@ -65,7 +65,12 @@ def leaves(schema: StructType, parent: tuple[str, ...] = ()) -> Iterator[Leaf]:
 
 def select_leaves(rows: DataFrame, named: Iterable[tuple[str, Leaf]]) -> DataFrame:
     """The given leaves as flat columns, each under the name it is paired with."""
-    return rows.selectExpr([f"{leaf.sql} AS {quoted(name)}" for name, leaf in named])
+    named = list(named)
+    expressions = [f"{leaf.sql} AS {quoted(name)}" for name, leaf in named]
+    # SQL text needs one call into the JVM instead of many, but Spark expands `${name}` in it.
+    if any("${" in expression for expression in expressions):
+        return rows.select([F.col(leaf.sql).alias(name) for name, leaf in named])
+    return rows.selectExpr(expressions)
 
 
 def flat_schema(schema: StructType) -> StructType:

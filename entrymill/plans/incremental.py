@@ -28,7 +28,7 @@ class IncrementalExport:
 
     A run writes its files and its manifest, which holds its cut-off, into a hidden folder and then
     renames that to `run_no=<n>`. Data and cut-off so appear together: a stopped run leaves neither
-    and can simply be repeated. No entry limit applies.
+    and can simply be repeated. Runs must not overlap. No entry limit applies.
     """
 
     def __init__(self, spark: SparkSession, request: ExportRequest, projects: PathLike, name: str):

@@ -1,7 +1,7 @@
 """Loading and exporting documents that have no declared schema.
 
 Each job parses a document once, and sets aside what it cannot use instead of failing on it.
-Columns such as `T` and `t` stay apart; to read them with Spark, set `spark.sql.caseSensitive`.
+Columns such as `T` and `t` stay apart; read such a table inside `session.exact_names`.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from entrymill.operators.raw import (
     widen,
 )
 from entrymill.schemas import KEY
-from entrymill.session import case_sensitive, observed_write
+from entrymill.session import exact_names, observed_write
 from entrymill.sinks.bundles import existing_folder, publish_dataset
 from entrymill.sinks.datasets import write_csv
 from entrymill.sinks.quarantine import write_screened
@@ -46,7 +46,7 @@ def export_raw_entries(raw: DataFrame, destination: PathLike, quarantine: PathLi
     """
     spark, started = raw.sparkSession, utc_now()
     project = existing_folder(spark, destination)
-    with scratch_folder(spark) as scratch, case_sensitive(spark):
+    with scratch_folder(spark) as scratch, exact_names(spark):
         flattened, n_quarantined = _flatten(raw, quarantine, scratch)
         schema = infer_schema(flattened)
         # A Parquet file needs a column, even if no document has a field.
@@ -62,7 +62,7 @@ def write_raw_csv(raw: DataFrame, path: PathLike, quarantine: PathLike) -> int:
     The first column is the table's key. Rejected documents go to the table `quarantine`.
     """
     spark = raw.sparkSession
-    with scratch_folder(spark) as scratch, case_sensitive(spark):
+    with scratch_folder(spark) as scratch, exact_names(spark):
         flattened, _ = _flatten(raw, quarantine, scratch)
         texts = [StructField(name, StringType()) for name in column_kinds(flattened) if name != KEY]
         return write_csv(widen(flattened, StructType(texts), keep=[KEY]), path)

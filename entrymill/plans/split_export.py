@@ -49,14 +49,9 @@ def export_in_slices(
     run = ExportRun(spark, request, projects, deployment)
     with run, scratch_folder(spark, inside=run.destination) as scratch:
         matches = run.matches(source)
-        with key_order(matches, KEY) as order:
-            total = order.total
-            size = run.deployment.max_entries or max(total, 1)
-            n_slices = page_count(total, size)
-            if n_slices > MAX_BUNDLES:
-                raise TooManyRows(f"{total} matches need more than {MAX_BUNDLES} slices of {size}")
-            cursors = order.keys_at(range(size, total, size))
-        sliced = matches.withColumn(_PART, KeyRanges(order.key, cursors).index)
+        ranges, total, size = _cut_into_slices(matches, run.deployment.max_entries)
+        n_slices = page_count(total, size)
+        sliced = matches.withColumn(_PART, ranges.index)
         if n_slices > MAX_SLICES_WITHOUT_SHUFFLE:
             sliced = sliced.hint("rebalance", _PART)
 
@@ -71,7 +66,7 @@ def export_in_slices(
         def publish_slice(index: int) -> Bundle:
             remaining = total - index * size
             n_rows, suffix = min(size, remaining), f"_slice-{index + 1:05d}"
-            details = {"slice_no": index + 1, "page_after_value": [None, *cursors][index]}
+            details = {"slice_no": index + 1, "page_after_value": [None, *ranges.cursors][index]}
             facts = {"kind": Kind.PART, "num_entries_available": remaining, "details": details}
             if not is_final:
                 return run.publish(_read_part(parts, index, matches), n_rows, suffix, **facts)
@@ -83,6 +78,15 @@ def export_in_slices(
         return run_concurrently(spark, publish_slice, range(n_slices))
 
 
+def _cut_into_slices(matches: DataFrame, limit: int | None) -> tuple[KeyRanges, int, int]:
+    """One key range per slice, the number of matches and the size of a full slice."""
+    with key_order(matches, KEY) as order:
+        total, size = order.total, limit or max(order.total, 1)
+        if page_count(total, size) > MAX_BUNDLES:
+            raise TooManyRows(f"{total} matches need more than {MAX_BUNDLES} slices of {size}")
+        return KeyRanges(order.key, order.keys_at(range(size, total, size))), total, size
+
+
 def export_by_value(
     spark: SparkSession,
     source: Source,

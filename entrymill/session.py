@@ -65,9 +65,13 @@ def _withdraw_override(spark: SparkSession, name: str, value: str) -> None:
         spark.conf.set(name, remaining[0])
 
 
-def case_sensitive(spark: SparkSession) -> AbstractContextManager[None]:
-    """Tell columns such as `T` and `t` apart for the length of a block."""
-    return overridden(spark, {"spark.sql.caseSensitive": "true"})
+def exact_names(spark: SparkSession) -> AbstractContextManager[None]:
+    """Take column names literally for the length of a block, as names from data require.
+
+    `T` and `t` are then two columns, and `${name}` is not replaced by a setting or variable.
+    """
+    settings = {"spark.sql.caseSensitive": "true", "spark.sql.variable.substitute": "false"}
+    return overridden(spark, settings)
 
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:

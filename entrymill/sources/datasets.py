@@ -10,8 +10,11 @@ from entrymill.formats import CSV_DIALECT, JSON_INDENT
 from entrymill.functions.columns import column, let
 from entrymill.functions.nested import is_nested
 from entrymill.operators.ordering import running_totals
-from entrymill.session import few_listing_tasks
-from entrymill.storage import Location
+from entrymill.operators.paging import block_of
+from entrymill.session import few_listing_tasks, task_count
+from entrymill.storage import Location, checkpointed
+
+LINES_PER_BLOCK = 4096
 
 # Spark reads "" as null unless some other text is declared to mean null. No writer uses this one.
 _CSV_READING = CSV_DIALECT | {"multiLine": "true", "nullValue": "null-5d0c8a7e-never-written"}
@@ -91,23 +94,17 @@ def read_json_elements(folder: Location) -> DataFrame:
 
 def number_json_elements(folder: Location) -> DataFrame:
     """`read_json_elements` with each element's `file` and its place in it, `element_no`, from 1."""
-    lines = read_json_elements(folder).select(
+    read_order = F.col("read_order")
+    placed = read_json_elements(folder).select(
         "doc",
         F.col("_metadata.file_path").alias("file"),
-        "_metadata.file_size",
         "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("read_order"),
     )
-    # Spark never splits a file below either of these sizes, so those files are read only once.
-    settings = folder.spark._jsparkSession.sessionState().conf()
-    unsplit_size = min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
-    counted = running_totals(
-        lines,
-        group=["file"],
-        order=F.monotonically_increasing_id(),
-        weight=F.lit(1),
-        block=F.col("file_block_start"),
-        may_be_split=F.col("file_size") > unsplit_size,
-    )
+    # Two scans need not split a file alike, so the lines' positions are taken from a single one.
+    lines = checkpointed(placed.coalesce(task_count(folder.spark)))
+    block = F.struct("file_block_start", block_of(read_order, LINES_PER_BLOCK))
+    counted = running_totals(lines, ["file"], read_order, F.lit(1), block)
     return counted.select("file", F.col("running_total").alias("element_no"), "doc")
 
 

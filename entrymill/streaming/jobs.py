@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from entrymill.errors import InvalidRequest
 from entrymill.formats import FINAL_PARQUET
 from entrymill.functions.json_text import as_text, value_at
 from entrymill.functions.times import utc_now
@@ -64,6 +65,8 @@ class EntryExport:
     """Appends each arriving entry that matches a request to `data.parquet`. No limit applies."""
 
     def __init__(self, entries: DataFrame, request: ExportRequest, path: PathLike):
+        if request.output_settings.output_file_type != "parquet":
+            raise InvalidRequest("A streaming export is always written as parquet")
         self._folder = Location(entries.sparkSession, path)
         self._data = data_folder(self._folder, _PARQUET)
         self._rows = tabulate(find_matches(entries, request.user_id, request.search_settings))

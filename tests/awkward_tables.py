@@ -225,7 +225,10 @@ class _Maker:
         deep = {"rate": [{}]}
         for _ in range(60):
             deep = {"in": deep}
-        documents = [{}, deep, *(self.document() for _ in range(300))]
+        names = ["", "*", "`", "row", "_metadata", "a\r\nb", " c ", "${env:HOME}", "\\", "Entry_Id"]
+        strange = {name: [{name: 1}] if index % 2 else index for index, name in enumerate(names)}
+        documents = [{}, deep, strange, {"entry_id": {"of": [strange]}}]
+        documents += [self.document() for _ in range(300)]
         texts = [*NOT_OBJECTS, '{"data": {"count": 1E2}}', *map(self.json_text, documents)]
         return list(zip(self.ids, [*texts, json.dumps({"big": "薄" * 200_000})]))
 

@@ -129,6 +129,16 @@ def test_a_long_run_becomes_one_array_and_a_broken_run_none(spark, files, tmp_pa
         merge.merge_json_batches(files, tmp_path / "merged", tmp_path / "failed again")
 
 
+def test_elements_are_numbered_however_a_large_file_is_split(spark, tmp_path):
+    sizes = {"large": 20_000, **{f"small{number}": 300 for number in range(20)}}
+    for name, size in sizes.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps(list(range(1, size + 1)), indent=1))
+    with overridden(spark, {"spark.sql.files.openCostInBytes": "4000"}):
+        numbered = number_json_elements(Location(spark, tmp_path)).collect()
+    assert len(numbered) == sum(sizes.values())
+    assert all(row.element_no == int(row.doc) for row in numbered)
+
+
 def test_an_archive_deflated_by_many_tasks_is_one_valid_zip(spark, files, tmp_path):
     outputs = {1: None, 2: (None, True), 3: None, -4: ("json", False)}
     rows = [{"request_id": run, "output_settings": output} for run, output in outputs.items()]

@@ -54,6 +54,13 @@ def test_a_raw_export_infers_types_from_all_usable_documents(spark, project, tmp
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
+def test_keys_that_look_like_variables_stay_as_they_are(spark, project, tmp_path):
+    document = {"${env:HOME}": [{"${env:HOME}": 1}]}
+    documents = raw_entries(spark, {"a": json.dumps(document)})
+    bundle = raw_export.export_raw_entries(documents, project, tmp_path / "bad")
+    assert read_files(bundle.data) == [document]
+
+
 def test_raw_csv_has_one_header_in_every_file(spark, tmp_path):
     documents = raw_entries(spark, DOCUMENTS).repartition(3)
     assert raw_export.write_raw_csv(documents, tmp_path / "csv", tmp_path / "bad") == 3

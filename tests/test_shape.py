@@ -1,13 +1,14 @@
 """Field selection, flattening and the merging of schemas."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from entrymill.errors import ColumnNameCollision
 from entrymill.functions.nested import common_type, value_paths
 from entrymill.operators.batches import concat_batches
 from entrymill.operators.shape import nested_to_json, select_fields, tabulate
-from entrymill.session import case_sensitive
+from entrymill.session import exact_names
 from tests.helpers import dicts, frame
 
 NESTED = """
@@ -51,10 +52,15 @@ def test_flattening_refuses_names_that_cannot_be_told_apart(spark):
     cased = frame(spark, "a struct<T bigint, t bigint>", [((1, 2),)])
     with pytest.raises(ColumnNameCollision):
         tabulate(cased)
-    with case_sensitive(spark):
+    with exact_names(spark):
         assert dicts(tabulate(cased)) == [{"a.T": 1, "a.t": 2}]
 
 
+def test_flattening_keeps_names_that_look_like_variables(spark):
+    nested = spark.range(1).select(F.struct(F.col("id").alias("${env:HOME}")).alias("a"))
+    assert dicts(tabulate(nested)) == [{"a.${env:HOME}": 0}]
+
+
 def test_nested_values_become_json_and_null_stays_null(spark):
     schema = "`a.list` array<bigint>, text string, pair struct<a bigint>, lookup map<string,bigint>"
     rows = [([1, None], '"', (None,), {"k": None}), ([], None, None, None)]

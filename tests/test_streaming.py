@@ -104,6 +104,19 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, arrivals):
     assert_same_rows(table.read().drop(*VERSION), tabulate(find_matches(state, "u3", search)))
 
 
+def test_a_running_job_takes_files_in_portions(spark, awkward_dir, tmp_path):
+    path, table = awkward_dir / "page_results.parquet", UpsertTable(spark, tmp_path, "request_id")
+    page_log = jobs.read_stream(spark, path, schemas.PAGE_RESULT, max_files=1)
+    job = jobs.track_run_progress(page_log, table, interval="1 second")
+    try:
+        job.processAllAvailable()
+        assert job.isActive
+    finally:
+        job.stop()
+    assert sorted(path.name for path in (tmp_path / "updates").iterdir()) == ["1", "2"]
+    assert_same_rows(table.read(), runs.run_progress(spark.read.parquet(str(path))))
+
+
 def test_snapshots_replace_the_updates_they_cover(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "UPDATES_PER_SNAPSHOT", 2)
     table, expected = UpsertTable(spark, tmp_path, "id"), {}
