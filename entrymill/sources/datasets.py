@@ -16,8 +16,13 @@ from entrymill.storage import Location, checkpointed
 
 LINES_PER_BLOCK = 4096
 
-# Spark reads "" as null unless some other text is declared to mean null. No writer uses this one.
-_CSV_READING = CSV_DIALECT | {"multiLine": "true", "nullValue": "null-5d0c8a7e-never-written"}
+_CSV_READING = CSV_DIALECT | {
+    "multiLine": "true",
+    # "" is read as null unless some other text is declared to mean null. No writer uses this one.
+    "nullValue": "null-5d0c8a7e-never-written",
+    # The default is NUL, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def read_dataset(folder: Location, file_type: str, schema: StructType) -> DataFrame:
