@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrymill.schemas import KEY
-from entrymill.session import cached, observed_write, task_count
+from entrymill.session import cached, few_listing_tasks, observed_write, task_count
 from entrymill.storage import OwnedFolder
 
 MAX_BROADCAST_KEYS = 1_000_000
@@ -28,7 +28,7 @@ def with_cited(entries: DataFrame, start: DataFrame, scratch: OwnedFolder) -> Da
         .repartition(task_count(spark), KEY)
         .sortWithinPartitions(KEY)
     )
-    with cached(links) as links:
+    with cached(links) as links, few_listing_tasks(spark):
         keys, sizes = start.select(KEY), []
         while not sizes or sizes[-1] > 0:
             sizes.append(observed_write(keys, f"{levels}/depth={len(sizes)}")["rows"])

@@ -41,8 +41,8 @@ _MAX_COMPARED_CURSORS = 16
 class KeyRanges:
     """Consecutive ranges of a key: range `i` runs from after `cursors[i - 1]` to `cursors[i]`.
 
-    Unlike the bounds of `repartitionByRange`, the cursors are fixed. Every job and every retried
-    task so puts a row in the same range, and the rows need not be materialized.
+    Unlike the bounds of `repartitionByRange`, the cursors are fixed, so every job and every retried
+    task puts a row in the same range and the rows need not be materialized.
     """
 
     key: StructField

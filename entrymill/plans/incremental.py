@@ -27,7 +27,7 @@ class IncrementalExport:
     """The Parquet dataset `<projects>/<upload_id>/<name>/data.parquet`, with a folder per run.
 
     A run writes its files and its manifest, which holds its cut-off, into a hidden folder and then
-    renames that to `run_no=<n>`. Data and cut-off so appear together: a stopped run leaves neither
+    renames that to `run_no=<n>`. Data and cut-off appear together, so a stopped run leaves neither
     and can simply be repeated. Runs must not overlap. No entry limit applies.
     """
 

@@ -75,7 +75,7 @@ def exact_names(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """List thousands of small page folders with one task per core instead of one per folder."""
+    """List thousands of small folders with one task per core instead of one per folder."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     return overridden(spark, {setting: str(task_count(spark))})
 

@@ -36,19 +36,23 @@ def unzip_bundle(archive: Location, folder: Location) -> Bundle:
     spark, n_tasks = archive.spark, task_count(archive.spark)
     parent_uri, archive_name = archive.parent.uri, archive.name
 
-    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(zipped: zipfile.ZipFile, name: str) -> None:
         target = open_folder(draft_uri)
+        if subfolder := posixpath.dirname(name):
+            target.create_dir(subfolder)
+        with zipped.open(name) as data, finished_file(target, name, drafts_name) as out:
+            shutil.copyfileobj(data, out, _READ_BYTES)
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open_folder(parent_uri).open_input_file(archive_name) as file:
             zipped = zipfile.ZipFile(file)
             members = [name for name in zipped.namelist() if not name.endswith("/")]
             if any(name.startswith("/") or ".." in name.split("/") for name in members):
                 raise ValueError(f"{archive_name} has members that lie outside its own folder")
             for batch in batches:
-                for name in (n for task in batch["id"].to_pylist() for n in members[task::n_tasks]):
-                    if subfolder := posixpath.dirname(name):
-                        target.create_dir(subfolder)
-                    with zipped.open(name) as data, finished_file(target, name, drafts_name) as out:
-                        shutil.copyfileobj(data, out, _READ_BYTES)
+                for task in batch["id"].to_pylist():
+                    for name in members[task::n_tasks]:
+                        extract(zipped, name)
                 yield batch
 
     with committed_folder(folder) as draft, scratch_folder(spark, inside=draft) as drafts:

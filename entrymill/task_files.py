@@ -30,7 +30,7 @@ def open_folder(uri: str) -> fs.FileSystem:
 def finished_file(folder: fs.FileSystem, name: str, drafts: str) -> Iterator[pa.NativeFile]:
     """Write a file in the subfolder `drafts` and give it its name only when it is complete.
 
-    A task that is lost or runs twice so never leaves half a file under that name.
+    That way a task that is lost or runs twice never leaves half a file under that name.
     """
     draft = f"{drafts}/{uuid.uuid4().hex}"
     with folder.open_output_stream(draft, compression=None) as stream:
