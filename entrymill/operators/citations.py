@@ -6,43 +6,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrymill.schemas import KEY
-from entrymill.session import cached, few_listing_tasks, observed_write, task_count
+from entrymill.session import cached, observed_write, task_count
 from entrymill.storage import OwnedFolder
 
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Beyond so many levels, each one reaches twice as far as the one before, for as long as the
+# shortcuts that this takes stay below their bound. A long chain then needs few jobs.
+PLAIN_LEVELS = 12
+MAX_SHORTCUTS = 20_000_000
+
 
 def with_cited(entries: DataFrame, start: DataFrame, scratch: OwnedFolder) -> DataFrame:
     """The starting entries and all they cite, directly or not, with the fewest steps as `depth`.
 
     Only rows of `entries` are taken or followed. The search goes breadth first until nothing more
-    is cited. The keys met at each depth are written to `scratch`, which must outlive the result.
+    is cited. Each level is written to `scratch`, which must outlive the result.
     """
-    spark, levels = entries.sparkSession, scratch / "levels"
-    level_schema = entries.select(KEY, F.lit(0).alias("depth")).schema
-
+    citations = entries.select(KEY, F.explode("entry_refs").alias("cited"), F.lit(1).alias("steps"))
     # Partitioned and sorted once, so that a level's join moves only that level.
-    links = (
-        entries.where(F.size("entry_refs") > 0)
-        .select(KEY, "entry_refs")
-        .repartition(task_count(spark), KEY)
-        .sortWithinPartitions(KEY)
-    )
-    with cached(links) as links, few_listing_tasks(spark):
-        keys, sizes = start.select(KEY), []
-        while not sizes or sizes[-1] > 0:
-            sizes.append(observed_write(keys, f"{levels}/depth={len(sizes)}")["rows"])
-            met = spark.read.schema(level_schema).parquet(levels.pattern)
-            citing = links.join(_first_met_last(met, sizes), KEY, "semi")
-            keys = citing.select(F.explode("entry_refs").alias(KEY)).dropna().distinct()
+    arranged = citations.dropna().repartition(task_count(entries.sparkSession), KEY)
+    with cached(arranged.sortWithinPartitions(KEY)) as links:
+        met = _walk(links, start.select(KEY, F.lit(0).alias("depth")), scratch)
     return entries.join(met.groupBy(KEY).agg(F.min("depth").alias("depth")), KEY)
 
 
-def _first_met_last(met: DataFrame, sizes: list[int]) -> DataFrame:
-    """The keys of the last level that are in no earlier one, given each level's size."""
-    is_last = F.col("depth") == len(sizes) - 1
-    last, earlier = met.where(is_last).select(KEY), met.where(~is_last)
+def _walk(links: DataFrame, found: DataFrame, scratch: OwnedFolder) -> DataFrame:
+    """All keys that can be reached, each with its `depth` on every `level` that met it.
+
+    `links` holds every pair of keys at most `reach` steps apart. All depths up to `horizon` are
+    final, and the next level starts from the keys that lie exactly there.
+    """
+    levels, schema = scratch / "levels", found.withColumn("level", F.lit(0)).schema
+    sizes, horizon, reach, may_double = [], 0, 1, True
+    while True:
+        n_open = F.count_if(F.col("depth") == horizon).alias("open")
+        written = observed_write(found, f"{levels}/level={len(sizes)}", n_open)
+        sizes.append(written["rows"])
+        met = scratch.spark.read.schema(schema).parquet(levels.pattern)
+        if written["open"] == 0:
+            return met
+        if may_double and len(sizes) >= PLAIN_LEVELS:
+            may_double = _size_doubled(links, reach) <= MAX_SHORTCUTS
+            if may_double:
+                links, reach = scratch.stage(_doubled(links, reach), f"links-{reach}"), 2 * reach
+        found = (
+            links.join(_frontier(met, sizes, horizon), KEY, "semi")
+            .groupBy(F.col("cited").alias(KEY))
+            .agg((F.min("steps") + horizon).alias("depth"))
+        )
+        horizon += reach
+
+
+def _frontier(met: DataFrame, sizes: list[int], horizon: int) -> DataFrame:
+    """The last level's keys at the horizon that no earlier level met, given each level's size."""
+    is_last = F.col("level") == len(sizes) - 1
+    last = met.where(is_last & (F.col("depth") == horizon)).select(KEY)
+    earlier = met.where(~is_last)
     if sizes[-1] <= MAX_BROADCAST_KEYS < sum(sizes[:-1]):
         # The long tail of small levels then scans the earlier keys without shuffling them.
         earlier = earlier.join(F.broadcast(last), KEY, "semi")
     return last.join(earlier, KEY, "anti")
+
+
+def _doubled(links: DataFrame, reach: int) -> DataFrame:
+    """The links with twice the reach: each of the longest ones continued by another."""
+    longest = links.where(F.col("steps") == reach).select(KEY, F.col("cited").alias("via"))
+    onward = links.select(F.col(KEY).alias("via"), "cited", F.col("steps") + reach)
+    continued = longest.join(onward, "via").drop("via")
+    return links.unionAll(continued).groupBy(KEY, "cited").agg(F.min("steps").alias("steps"))
+
+
+def _size_doubled(links: DataFrame, reach: int) -> int:
+    """The rows that `_doubled` would have to handle, found from counts without pairing any."""
+    arriving = links.where(F.col("steps") == reach).select("cited", F.lit(True).alias("arrives"))
+    ends = arriving.unionAll(links.select(KEY, F.lit(False)))
+    n_rows = (F.count_if("arrives") + 1) * F.count_if(~F.col("arrives"))
+    return ends.groupBy("cited").agg(n_rows.alias("n")).agg(F.sum("n")).first()[0] or 0
