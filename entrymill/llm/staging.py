@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrymill.operators.skew import lookup
-from entrymill.session import observed_write
+from entrymill.session import observed_write, overridden
 from entrymill.storage import checkpointed, scratch_folder
 
 BROADCAST_SETTING = "spark.entrymill.llm.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
+# Once a table is written, nothing needs the shuffles that made it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -42,7 +45,8 @@ def staging_area(spark: SparkSession) -> Iterator[Stage]:
 
         def stage(rows: DataFrame) -> Staged:
             table = folder / f"table-{next(numbers)}"
-            count = observed_write(rows, table.uri)["rows"]
+            with overridden(spark, _FREE_SHUFFLE_FILES):
+                count = observed_write(rows, table.uri)["rows"]
             return Staged(spark.read.schema(rows.schema).parquet(table.pattern), count)
 
         yield stage
