@@ -12,24 +12,109 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrymill.llm.boilerplate import drop_site_boilerplate, extract_text
+from entrymill.llm.bpe import BpeTokenizer
+from entrymill.llm.corpus import ROW_KEY, in_fold
+from entrymill.llm.decontamination import find_leaks
 from entrymill.llm.exact_dedup import find_exact_copies
-from entrymill.llm.corpus import ROW_KEY
+from entrymill.llm.language_model import score_language, train_language_model
+from entrymill.llm.licenses import scan_licenses
+from entrymill.llm.near_dedup import find_near_copies
 from entrymill.llm.sanitize import PERSONAL_DATA, sanitize
 from entrymill.llm.secret_ledger import GENERIC_RULES, SecretLedger
 from entrymill.llm.spans import Rule, as_text, of_kinds
+from entrymill.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from entrymill.storage import scratch_folder
 
+# The fifth of the documents that each model does not learn from, so that it can be evaluated there.
+LANGUAGE_TEST_FOLD = 1
+TOXICITY_TEST_FOLD = 0
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
     """One of the tables in the folder."""
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable each document is under a language model trained on four fifths of them."""
+    docs, held_out = read_table(spark, sf_dir), in_fold(LANGUAGE_TEST_FOLD)
+    model = train_language_model(docs.where(~held_out))
+    return score_language(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document states, how fully, and the strictest of their categories."""
+    names = F.array_sort(F.array_distinct("matches.license"))
+    spans = F.transform("matches", lambda match: match.withField("kind", match["license"]))
+    return scan_licenses(read_table(spark, sf_dir)).select(
+        "doc_id",
+        F.size(names).cast("bigint").alias("n_licenses"),
+        F.array_join(names, ",").alias("licenses"),
+        "category",
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("coverage"),
+        as_text(spans).alias("spans"),
+    )
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The personal data in each document, and the terms that would give it away."""
     return sanitize(read_table(spark, sf_dir)).select("doc_id", *_span_report(PERSONAL_DATA))
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, its best score, and `item:start:end` of each."""
+    leaks = find_leaks(read_table(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+    spans = F.transform("matches", lambda match: match.withField("kind", match["item_id"]))
+    return leaks.select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("bigint").alias("n_items"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+        as_text(spans).alias("spans"),
+    )
+
+
+def insults_of(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Lexicon:
+    """The insults that the folder's labels, outside the test fold, show in some documents."""
+    labels = read_table(spark, sf_dir, "labels")
+    return learn_lexicon(docs, labels.where(~in_fold(TOXICITY_TEST_FOLD)))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = read_table(spark, sf_dir)
+    return score_toxicity(docs, insults_of(spark, docs, sf_dir)).select(
+        "doc_id",
+        in_fold(TOXICITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "abusive_clauses",
+    )
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of their ids and of the text they decode to."""
+    tokenizer = BpeTokenizer(spark)
+    encoded = tokenizer.encode(read_table(spark, sf_dir)).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("bigint"),
+            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+        }
+    )
+    decoded_digest = F.sha2("text", 256).alias("decoded_sha256")
+    return tokenizer.decode(encoded).select(
+        "doc_id", "n_tokens", "ids_sha256", decoded_digest, "reused_bytes"
+    )
+
+
 def pages_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visible text of each web page without the lines that its site keeps repeating."""
     return drop_site_boilerplate(extract_text(read_table(spark, sf_dir, "pages")))
@@ -62,6 +147,47 @@ WINDOW copies AS (
 """
 
 
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of each document, where those that share 85% of their 4-word shingles are linked."""
+    docs = read_table(spark, sf_dir)
+    return find_near_copies(docs, shingle_words=4, threshold=0.85).drop(ROW_KEY)
+
+
+NEAR_COPIES_SQL = r"""
+WITH RECURSIVE
+words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS w
+    FROM documents
+),
+sets AS MATERIALIZED (
+    SELECT doc_id, list_distinct([
+        concat_ws(' ', w[i + 1], w[i + 2], w[i + 3], w[i + 4])
+        FOR i IN range(greatest(len(w) - 3, least(len(w), 1)))
+    ]) AS shingles
+    FROM words
+),
+postings AS MATERIALIZED (SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM postings a JOIN postings b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))
+),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.one = r.other
+)
+SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id,
+       count(*) AS component_size, min(other) = doc_id AS kept
+FROM reached JOIN sets USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
+
 def _span_report(base_rules: Sequence[Rule]) -> list[Column]:
     """The number of spans of each base rule, a digest of those spans, and all spans as text."""
     spans, kinds = F.col("spans"), [rule.kind for rule in base_rules]
