@@ -47,7 +47,7 @@ def built_in_lexicon() -> dict[int, float]:
 def learn_lexicon(
     docs: DataFrame, labels: DataFrame, max_labels: int = 1_000_000, max_words: int = 50_000
 ) -> dict[int, float]:
-    """Find the words whose documents are toxic far more often than chance would have it.
+    """Find the words that are in several toxic documents, and in far more than chance would have.
 
     `labels` has `doc_id` and `toxic`. Rows with a null in either are ignored, and of conflicting
     labels toxic wins. Beyond `max_labels`, a hash sample of about that many is used. Near copies
@@ -70,8 +70,9 @@ def learn_lexicon(
             return lexicon
         chance = all_toxic / (all_toxic + all_clean)
         excess = F.col("toxic") * (1 - chance) - F.col("clean") * (1 + chance)
-        suspects = counts.rows.where(excess > 0).orderBy(excess.desc(), "word").limit(max_words)
-        evidence = suspects.collect() + counts.rows.where(F.col("word").isin(*lexicon)).collect()
+        suspects = counts.rows.where((excess > 0) & (F.col("toxic") > 1))
+        evidence = suspects.orderBy(excess.desc(), "word").limit(max_words).collect()
+        evidence += counts.rows.where(F.col("word").isin(*lexicon)).collect()
 
     prior = _EXPECTED_INSULTS / max(counts.count, 50 * _EXPECTED_INSULTS)
     lexicon |= {
