@@ -27,7 +27,7 @@ _overrides_lock = threading.Lock()
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session and all its executors share one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
