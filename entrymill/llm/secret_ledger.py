@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from entrymill.functions.columns import column
 from entrymill.llm.corpus import or_empty
 from entrymill.llm.spans import Rule, find_spans, in_order
-from entrymill.llm.staging import Stage, join_staged, staging_area
+from entrymill.llm.staging import Stage, staging_area
 from entrymill.operators.skew import lookup
 from entrymill.storage import Location, PathLike, checkpointed, committed_folder
 
@@ -115,7 +115,8 @@ class SecretLedger:
         )
         if not unseen.count:
             return
-        work = join_staged(contents, unseen, ["blob", "holder"], row_bytes=96 + 8 * len(self.rules))
+        # Spark broadcasts a small increment by itself. A first scan shuffles each text once.
+        work = contents.join(unseen.rows, ["blob", "holder"])
         findings = F.concat(*map(_findings_if_due, self.rules))
         scanned = work.select("blob", "rules", findings.alias("findings"))
         with committed_folder(self.folder / f"scan-{uuid.uuid4().hex}") as draft:
