@@ -36,6 +36,7 @@ from entrymill.llm.prefixes import (
 )
 from entrymill.llm.staging import Stage, Staged, join_staged, most_frequent, staging_area
 from entrymill.llm.words import spaced_words
+from entrymill.operators.skew import lookup
 from entrymill.storage import checkpointed
 
 # Only this many shingles get a frequency. The order affects the cost of the join, not its result.
@@ -125,10 +126,12 @@ def _indexed(texts: DataFrame, shingler: Shingler, stage: Stage) -> DataFrame:
             255 * novel // np.maximum(sizes, 1),
             [xxhash.xxh3_128_digest(one.keys) for one in sets],
             [one.matches for one in sets],
+            [one.assured for one in sets],
             lists(np.concatenate(prefixes).view(np.int64), offsets_of(map(len, prefixes))),
         ]
 
-    columns = "n_shingles BIGINT, novelty BIGINT, digest BINARY, matches INT, prefix ARRAY<BIGINT>"
+    columns = """n_shingles BIGINT, novelty BIGINT, digest BINARY,
+        matches INT, assured INT, prefix ARRAY<BIGINT>"""
     node = F.shiftleft("novelty", 55) + F.monotonically_increasing_id()
     return stage(map_rows(texts, index, columns).withColumn("node", node)).rows
 
@@ -141,30 +144,34 @@ def _identical_sets(nodes: DataFrame, stage: Stage) -> Staged:
     return stage(twins.where("node > root").select("node", "root"))
 
 
-def _circles(nodes: DataFrame, block_size: int, stage: Stage) -> DataFrame:
-    """The `node`s of each `circle`, the `places` they take, and its `pivot` and `n_blocks`."""
-    entries = nodes.select(
-        "node", "n_shingles", "matches", F.posexplode("prefix").alias("rank", "shingle")
-    )
-    shared = stage(
-        entries.groupBy("shingle")
-        .agg(F.min("node").alias("circle"), F.min("matches").alias("fewest"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
+def _memberships(nodes: DataFrame, stage: Stage) -> DataFrame:
+    """Each `circle` in which a `node` may meet a similar one, and the `places` it takes there."""
+    entries = nodes.select("node", "matches", F.explode("prefix").alias("shingle"))
+    holders = entries.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("node").alias("circle"), F.min("matches").alias("fewest")
     )
-    # A pair's first common shingle has at least `fewest - 1` more shared ones behind it.
-    n_leading = F.greatest(F.size("found") - F.col("fewest") + 1, F.lit(0))
-    leading = F.slice(F.sort_array("found"), 1, n_leading)["circle"]
-    members = stage(
-        join_staged(entries, shared, ["shingle"], spread_by="node")
-        .groupBy("node", "n_shingles")
-        .agg(F.collect_list(F.struct("rank", "circle")).alias("found"), F.min("fewest").alias("fewest"))
-        .select(
-            "node",
-            (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)).alias("places"),
-            F.explode(F.array_distinct(leading)).alias("circle"),
+    shared = stage(holders.where("n > 1")).rows
+    found = (
+        lookup(entries.drop("matches"), shared, ["shingle"], "node", "inner")
+        .groupBy("node")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("n", "circle"))).alias("found"),
+            F.min("fewest").alias("fewest"),
         )
-    ).rows
+    )
+    # A pair shares at least `needed` of these, so its rarest is not among the last `needed - 1`.
+    needed = F.greatest("fewest", "assured")
+    leading = F.slice("found", 1, F.greatest(F.size("found") - needed + 1, F.lit(0)))
+    return found.join(nodes.select("node", "n_shingles", "assured"), "node").select(
+        "node",
+        (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)).alias("places"),
+        F.explode(F.array_distinct(leading["circle"])).alias("circle"),
+    )
+
+
+def _circles(nodes: DataFrame, block_size: int, stage: Stage) -> DataFrame:
+    """The memberships of circles with several nodes, with each circle's `pivot` and `n_blocks`."""
+    members = stage(_memberships(nodes, stage)).rows
     circles = members.groupBy("circle").agg(
         F.min("node").alias("pivot"),
         F.ceil(F.sum("places") / block_size).alias("n_blocks"),

@@ -8,6 +8,7 @@ filtering?", 2012). A pair must then share the smaller of its two m before it is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
@@ -26,13 +27,21 @@ LEVEL_SHIFT = 59
 _VERIFY_COST = 0.2
 _UNSEEN_RIVALS = 0.02
 
+# Every set offers one match per so many shingles of required overlap. So a large set can count on
+# many matches from any partner, and a passage that it shares with unrelated texts is too few.
+_OVERLAP_PER_MATCH = 40
+
 
 class ShingleSet(NamedTuple):
-    """Shingles from rare to frequent, the length of their prefix and the matches it guarantees."""
+    """Shingles from rare to frequent, and the length of their prefix.
+
+    The prefix offers `matches`, and that of any similar set at least `assured` ones.
+    """
 
     keys: np.ndarray
     prefix_size: int
     matches: int
+    assured: int
 
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
@@ -53,14 +62,19 @@ def shingle_sets(
 def _with_prefix(keys: np.ndarray, threshold: Fraction) -> ShingleSet:
     size = len(keys)
     if not size:
-        return ShingleSet(keys, 0, 0)
-    shortest = size + (-size * threshold.numerator // threshold.denominator) + 1
-    lengths = np.arange(shortest, min(size, 2 * shortest) + 1)
-    entries = np.cumsum(np.uint64(1) << (keys[: lengths[-1]] >> LEVEL_SHIFT))[shortest - 1 :]
+        return ShingleSet(keys, 0, 0, 0)
+    overlap = math.ceil(threshold * size)
+    fewest, spare = _fewest_matches(overlap), size - overlap
+    lengths = spare + np.arange(fewest, min(overlap, fewest + spare + 1) + 1)
+    entries = np.cumsum(np.uint64(1) << (keys[: lengths[-1]] >> LEVEL_SHIFT))[lengths[0] - 1 :]
     # Each candidate takes as many of the other documents' entries as it needs matches.
-    candidates = (entries - lengths * (1 - _UNSEEN_RIVALS)) / (lengths - shortest + 1)
-    extension = int(np.argmin(entries + candidates * (size * _VERIFY_COST)))
-    return ShingleSet(keys, shortest + extension, extension + 1)
+    candidates = (entries - lengths * (1 - _UNSEEN_RIVALS)) / (lengths - spare)
+    best = int(lengths[np.argmin(entries + candidates * (size * _VERIFY_COST))])
+    return ShingleSet(keys, best, best - spare, _fewest_matches(math.ceil(threshold * overlap)))
+
+
+def _fewest_matches(overlap: int) -> int:
+    return 1 + (overlap - 1) // _OVERLAP_PER_MATCH
 
 
 def link_sets(sets: Sequence[ShingleSet], sides: np.ndarray, threshold: Fraction) -> np.ndarray:

@@ -97,7 +97,7 @@ def test_similar_sets_share_the_matches_that_their_prefixes_promise(left_out, te
     one, other = sets_of(texts, Fraction(tenths, 10), frequent)
     if 10 * len(set(one.keys) & set(other.keys)) >= tenths * len(set(one.keys) | set(other.keys)):
         shared = set(one.keys[: one.prefix_size]) & set(other.keys[: other.prefix_size])
-        assert len(shared) >= min(one.matches, other.matches) >= 1
+        assert len(shared) >= min(one.matches, other.matches) >= max(one.assured, other.assured) > 0
 
 
 def test_a_prefix_grows_with_its_candidates_but_not_into_frequent_shingles():
@@ -106,7 +106,7 @@ def test_a_prefix_grows_with_its_candidates_but_not_into_frequent_shingles():
     def matches(n_rare):
         return sets_of([" ".join(all_words)], Fraction(4, 5), " ".join(all_words[n_rare:]))[0].matches
 
-    assert matches(n_rare=41) == 1 < matches(n_rare=200) < matches(n_rare=10)
+    assert matches(n_rare=44) == 44 - 40 < matches(n_rare=200) < matches(n_rare=10)
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
