@@ -61,12 +61,13 @@ def visible_text(html: Column) -> Column:
 def drop_site_boilerplate(
     pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 3
 ) -> DataFrame:
-    """Drop each line that more than `max_ratio` of its host's pages, and at least `min_pages`, hold.
+    """Drop each line that over `max_ratio` of its host's pages, and at least `min_pages`, hold.
 
-    `pages` has `page_id`, `url` and `text`. Each row gives `page_id`, `host`, `n_lines`, `n_dropped`
-    and the remaining `text`, in its order. Lines are compared without surrounding blanks and count
-    once per page; a ratio of exactly `max_ratio` stays. Blank lines and pages without a host are
-    left alone, a null text is one blank line, and a repeated row counts as another page.
+    `pages` has `page_id`, `url` and `text`; other columns are ignored. Each row gives `page_id`,
+    `host`, `n_lines`, `n_dropped` and the remaining `text`, in its order. Lines are compared
+    without surrounding blanks and count once per page; a ratio of exactly `max_ratio` stays. Blank
+    lines and pages without a host are left alone, a null or empty text is one blank line, and a
+    repeated row counts as another page. Ids may be null, texts of any length, and the table empty.
     """
     split = pages.select(
         "page_id",

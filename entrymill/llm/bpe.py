@@ -40,12 +40,15 @@ class BpeTokenizer:
         vocabulary = load_vocabulary(Location(spark, path).read_text())
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
 
-    def encode(self, docs: DataFrame, chunk_bytes: int = 512, min_shared: float = 0.05) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, chunk_bytes: int = 512, min_shared: float = 0.05
+    ) -> DataFrame:
         """Each document's `doc_id`, its token `ids`, and how many `reused_bytes` it had encoded.
 
-        Null and empty texts have no ids, and repeated rows get the same. Neither setting changes the
-        ids: chunks average `chunk_bytes`, and a document is encoded in one piece if less than
-        `min_shared` of it is shared, which would save less than moving the document costs.
+        Neither setting changes the ids: chunks average `chunk_bytes`, and a document is encoded in
+        one piece if less than `min_shared` of it is shared, which would save less than moving the
+        document costs. Null and empty texts have no ids, and long ones are never cut. Each row,
+        also a repeated one or one without an id, gives one row; other columns are ignored.
         """
         texts, vocabulary = texts_of(docs), self._vocabulary
         with staging_area(docs.sparkSession) as stage:
@@ -98,13 +101,17 @@ def content_chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[list[tuple[int
         yield [(xxhash.xxh3_64_intdigest(text[a:b]) >> 1, a, b) for a, b in pairwise(bounds) if b]
 
 
-def _shared_chunks(texts: DataFrame, chunk_bytes: int, min_shared: float, stage: Stage) -> DataFrame:
+def _shared_chunks(
+    texts: DataFrame, chunk_bytes: int, min_shared: float, stage: Stage
+) -> DataFrame:
     """Where each chunk that occurs again lies: its `print`, `row_key`, `start` and `end`."""
-    chunked = map_rows(
-        texts.drop("doc_id"), lambda piece: [list(content_chunks(piece["text"], chunk_bytes))], _CHUNKS
-    )
+
+    def cut(piece: pa.RecordBatch) -> list:
+        return [list(content_chunks(piece["text"], chunk_bytes))]
+
     size = F.try_element_at("chunks", F.lit(-1))["end"]
-    chunks = stage(chunked.withColumn("size", size)).rows.select(ROW_KEY, "size", F.inline("chunks"))
+    chunked = stage(map_rows(texts.drop("doc_id"), cut, _CHUNKS).withColumn("size", size)).rows
+    chunks = chunked.select(ROW_KEY, "size", F.inline("chunks"))
     repeated = stage(chunks.groupBy("print").count().where("count > 1").select("print"))
     uses = join_staged(chunks, repeated, ["print"], "semi", ROW_KEY, row_bytes=16).distinct()
     shared = F.sum(F.col("end") - F.col("start")).over(Window.partitionBy(ROW_KEY)) / F.col("size")

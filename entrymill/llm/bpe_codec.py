@@ -75,14 +75,14 @@ class Codec:
 
     def encode(self, data: bytes) -> np.ndarray:
         """The ids of some UTF-8, in which the text of a special token is that token."""
+        text = data.decode()
         if len(data) > _FAST_ENCODER_BYTES:
-            ids = self._tokenizer.encode_batch_fast([data.decode()], add_special_tokens=False)[0].ids
-            return np.array(ids, self.id_type)
-        ids = self._encoder.encode_to_numpy(data.decode(), allowed_special="all")
-        return ids.astype(self.id_type)
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(encoding.ids, self.id_type)
+        return self._encoder.encode_to_numpy(text, allowed_special="all").astype(self.id_type)
 
     def spell(self, ids: pa.ListArray) -> pa.Array:
-        """The bytes that each list of ids stands for. Null lists, null ids and unknown ids are none."""
+        """The bytes that each list of ids stands for. Nulls and unknown ids stand for none."""
         flat = ids.flatten()
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens)))
         parts = self._tokens.take(pc.if_else(known, flat, None)).fill_null(b"")

@@ -21,23 +21,25 @@ def connected_components(edges: DataFrame, stage: Stage) -> Staged:
     current = stage(edges.select("node", "root").distinct())
     while True:
         least = stage(_least_neighbours(current.rows))
-        hooked = stage(
-            join_staged(current.rows, _keyed_by_root(least), ["root"], "left", "node").select(
-                "node", F.coalesce("least", "root").alias("root"), F.isnotnull("least").alias("moved")
-            )
-        ).rows
+        hooked = stage(_large_star(current.rows, least)).rows
         if least.count == current.count and hooked.where("moved").isEmpty():
             return current
-
-        least = stage(_least_neighbours(hooked))
-        rivals = join_staged(hooked, least, ["node"], spread_by="root").where("root > least")
-        merged = rivals.select("root", "least").unionAll(least.rows).toDF("node", "root")
-        current = stage(merged.distinct())
+        current = stage(_small_star(hooked, stage(_least_neighbours(hooked))))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _keyed_by_root(least: Staged) -> Staged:
-    return Staged(least.rows.withColumnRenamed("node", "root"), least.count)
+def _large_star(edges: DataFrame, least: Staged) -> DataFrame:
+    """Move the smaller end of each edge on to its own least neighbour, and tell if it `moved`."""
+    of_root = Staged(least.rows.withColumnRenamed("node", "root"), least.count)
+    return join_staged(edges, of_root, ["root"], "left", spread_by="node").select(
+        "node", F.coalesce("least", "root").alias("root"), F.isnotnull("least").alias("moved")
+    )
+
+
+def _small_star(edges: DataFrame, least: Staged) -> DataFrame:
+    """Join each node, and all its smaller neighbours, to the least of them."""
+    rivals = join_staged(edges, least, ["node"], spread_by="root").where("root > least")
+    return rivals.select("root", "least").unionAll(least.rows).toDF("node", "root").distinct()

@@ -52,7 +52,8 @@ def keep_documents(docs: DataFrame, decisions: DataFrame, kept: Column) -> DataF
     keyed = docs.withColumn(key, row_key())
 
     def among(keys: DataFrame, how: str) -> DataFrame:
-        return join_staged(keyed, Staged(keys.select(key), rejected.count), [key], how, row_bytes=64)
+        bounded = Staged(keys.select(key), rejected.count)
+        return join_staged(keyed, bounded, [key], how, row_bytes=64)
 
     staying = among(rejected.rows, "anti")
     repeats = rejected.rows.where("one_stays")

@@ -54,9 +54,12 @@ def find_leaks(
 
     `benchmark` has an integer `item_id` and a `text`. A match has the `item_id`, the `score` from 0
     to 1, and the `start` and `end` of the best passage in code points; the highest score comes
-    first, then the smallest id. Case and punctuation are ignored. A document needs two rare seeds of
-    an item, or its only one, so texts with fewer words than a seed, such as null and empty ones,
-    match nothing. A repeated item counts once, and one without an id is reported without.
+    first, then the smallest id. Case and punctuation are ignored.
+
+    A document needs two rare seeds of an item, or its only one, so texts with fewer words than a
+    seed, such as null and empty ones, match nothing; long ones are searched whole. Each document
+    row, also a repeated one or one without an id, gives one row. A repeated item counts once, and
+    one without an id is reported without. Other columns are ignored, and either table may be empty.
     """
     texts = texts_of(docs)
     with staging_area(docs.sparkSession) as stage:

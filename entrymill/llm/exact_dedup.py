@@ -24,7 +24,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 MIN_CHUNK_CHARS = 256
 MAX_CHUNK_CHARS = 4096
 
-# A chunk ends at a sentence mark, unless the mark follows one of these: three in four ASCII letters.
+# A chunk ends at a sentence mark, unless that follows one of these three in four ASCII letters.
 _NO_CUT_AFTER = "".join(letter for letter in string.ascii_letters if ord(letter) % 4)
 _SENTENCE_MARKS = re.escape(".!?;。।")
 _CHUNK = (
@@ -51,7 +51,8 @@ def find_exact_copies(docs: DataFrame, fingerprint: Fingerprint = F.xxhash64) ->
     Returns `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` (of the text without white
     space) and `row_key`. Of each group the row with the most code points stays, then the one with
     the smallest id; null ids come last, and of repeated rows one stays. Null, empty and blank texts
-    form one group. `fingerprint` hashes a chunk to a number; a poor one costs time, not accuracy.
+    form one group, and long ones are compared whole. Other columns are ignored, and no rows give no
+    rows. `fingerprint` hashes a chunk to a number; a poor one costs time, not accuracy.
     """
     texts = texts_of(docs).select(
         "doc_id",
@@ -59,6 +60,7 @@ def find_exact_copies(docs: DataFrame, fingerprint: Fingerprint = F.xxhash64) ->
         F.length("text").alias("length"),
         without_white_space(F.col("text")).alias("text"),
     )
+    prints = F.transform(content_chunks(F.col("text")), lambda chunk: fingerprint(chunk))
     with staging_area(docs.sparkSession) as stage:
         drafts = stage(
             texts.select(
@@ -67,7 +69,7 @@ def find_exact_copies(docs: DataFrame, fingerprint: Fingerprint = F.xxhash64) ->
                 "length",
                 F.monotonically_increasing_id().alias("row_number"),
                 F.sha2("text", 256).alias("text_sha256"),
-                F.transform(content_chunks(F.col("text")), lambda c: fingerprint(c)).alias("prints"),
+                prints.alias("prints"),
             )
         ).rows
         variants = _chunk_variants(texts, drafts, fingerprint, stage)

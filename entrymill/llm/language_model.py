@@ -27,7 +27,8 @@ from entrymill.llm.maxent import (
     Optimizer,
     tokenize,
 )
-from entrymill.llm.staging import Staged, join_staged, most_frequent, retained, staging_area
+from entrymill.llm.staging import Staged, most_frequent, retained, staging_area
+from entrymill.operators.skew import lookup
 from entrymill.storage import checkpointed
 
 SMOOTHING = 0.5
@@ -61,7 +62,7 @@ def train_language_model(docs: DataFrame, steps: int = 4) -> LanguageModel:
     n_tokens, own_tokens, slot_counts = _fill_slots(vocabulary.rows)
 
     optimizer = Optimizer()
-    # With this many tasks, each turns as much text into one gradient as a task of a full scan reads.
+    # Each task then turns as much text into one gradient as a task of a full scan reads.
     n_tasks = math.ceil(max(texts.rdd.getNumPartitions(), 1) / steps)
     for step in range(steps):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
@@ -75,8 +76,10 @@ def score_language(docs: DataFrame, model: LanguageModel, head_size: int = 2**19
 
     `score` is the model's log10 probability of the text, in which all unknown words with one ending
     count as one event. `base_score` is that of a unigram model with add-half smoothing, and
-    `n_known` counts the tokens seen in training. A null or empty text has one token, its end.
-    `head_size` bounds the broadcast part of the vocabulary and does not change the result.
+    `n_known` counts the tokens seen in training. A null or empty text has one token, its end, and a
+    long one is scored whole. Each row, also a repeated one or one without an id, gives one row;
+    other columns are ignored. `head_size` bounds the broadcast part of the vocabulary and does not
+    change the result.
     """
     head = most_frequent(model.vocabulary.rows, head_size).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -118,7 +121,7 @@ def _with_tails(scored: DataFrame, model: LanguageModel) -> DataFrame:
     """Look up the tokens that the broadcast lacked, and normalise the sums of log counts."""
     tokens = scored.select("row", F.explode("tail").alias("token"))
     tails = (
-        join_staged(tokens, model.vocabulary, ["token"], spread_by="row")
+        lookup(tokens, model.vocabulary.rows, ["token"], spread_by="row", how="inner")
         .groupBy("row")
         .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("sum"))
     )
@@ -163,26 +166,35 @@ def _gradient(texts: DataFrame, n_tasks: int, parameters: tuple) -> np.ndarray:
     shared = texts.sparkSession.sparkContext.broadcast(parameters)
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, counts = Network(*shared.value), np.zeros((2, *WEIGHTS_SHAPE), np.float32)
-        for piece in pieces(batches):
-            network.add_counts(*tokenize(piece["text"]), counts)
-        for number, block in enumerate(counts.reshape(_GRADIENT_BLOCKS, -1)):
+        network, total = Network(*shared.value), _no_counts()
+        # Summing in two levels keeps single tokens from being rounded away in a large task.
+        for batch in batches:
+            counts = _no_counts()
+            for piece in pieces([batch]):
+                network.add_counts(*tokenize(piece["text"]), counts)
+            total += counts
+        for number, block in enumerate(total.reshape(_GRADIENT_BLOCKS, -1)):
             if block.any():
                 yield from _block_row(0, number, block).to_batches()
 
-    blocks = texts.mapInArrow(of_task, _GRADIENT_SCHEMA).withColumn("source", F.spark_partition_id())
+    blocks = texts.mapInArrow(of_task, _GRADIENT_SCHEMA)
+    blocks = blocks.withColumn("source", F.spark_partition_id())
     while n_tasks > 1:
         n_tasks = math.ceil(n_tasks / _GRADIENTS_PER_SUM)
         groups = blocks.withColumn("source", F.col("source") % n_tasks).groupBy("source", "block")
         blocks = groups.applyInArrow(_add_blocks, _GRADIENT_SCHEMA)
 
-    total = np.zeros((2, *WEIGHTS_SHAPE), np.float32)
+    total = _no_counts()
     for _, number, counts in blocks.collect():
         total.reshape(_GRADIENT_BLOCKS, -1)[number] += np.frombuffer(counts, np.float32)
     shared.destroy()
     return total
 
 
+def _no_counts() -> np.ndarray:
+    return np.zeros((2, *WEIGHTS_SHAPE), np.float32)
+
+
 def _add_blocks(group: pa.Table) -> pa.Table:
     total = sum(np.frombuffer(counts.as_buffer(), np.float32) for counts in group["counts"])
     return _block_row(group["source"][0].as_py(), group["block"][0].as_py(), total)

@@ -41,6 +41,7 @@ permission."""
 
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at"""
+_APACHE_NOTICE = "Licensed under the Apache License, Version 2.0"
 
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
 copy of the MPL was not distributed with this file, You can obtain one at"""
@@ -75,7 +76,7 @@ TEMPLATES = (
     Template("BSD-2-Clause", PERMISSIVE, f"All rights reserved. {_BSD}"),
     Template("BSD-3-Clause", PERMISSIVE, f"All rights reserved. {_BSD} {_BSD_THIRD_CLAUSE}"),
     Template("Apache-2.0", PERMISSIVE, _APACHE, "Apache"),
-    Template("Apache-2.0", PERMISSIVE, "Licensed under the Apache License, Version 2.0", "Apache 2"),
+    Template("Apache-2.0", PERMISSIVE, _APACHE_NOTICE, "Apache 2"),
     Template("Unlicense", PERMISSIVE, _UNLICENSE, "unencumbered"),
     Template("MPL-2.0", COPYLEFT, _MPL, "Mozilla"),
     *(

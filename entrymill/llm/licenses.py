@@ -40,7 +40,8 @@ def scan_licenses(
     that are aligned), and its `start` and `end` in code points; matches are in text order. Case,
     punctuation and line breaks are ignored. Of overlapping matches the one with the most aligned
     words stays, then the best covered, then the template listed first. Texts without a license,
-    such as null and empty ones, have no matches and a null category.
+    such as null and empty ones, have no matches and a null category; long ones are searched whole.
+    Each row, also a repeated one or one without an id, gives one row. Other columns are ignored.
     """
     scanner = _Scanner(templates, min_coverage)
     found = map_rows(texts_of(docs), scanner.scan, _MATCHES)
@@ -91,8 +92,8 @@ class _Pattern:
         pairs = max((patience_align(self.words, window[:n].tolist()) for n in sizes), key=len)
         if len(pairs) < self.needed or not self.key <= {self.words[i] for i, _ in pairs}:
             return None
-        coverage = len(pairs) / len(self.words)
-        return _Match(len(pairs), coverage, self.template, first + pairs[0][1], first + pairs[-1][1])
+        ends = first + pairs[0][1], first + pairs[-1][1]
+        return _Match(len(pairs), len(pairs) / len(self.words), self.template, *ends)
 
 
 class _Scanner:

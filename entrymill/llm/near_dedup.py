@@ -56,9 +56,12 @@ def find_near_copies(
     A document's set holds the hashes of its distinct runs of `shingle_words` words, split at white
     space and with A to Z in lower case; a shorter text is one shingle. Returns `doc_id`,
     `n_shingles`, `component_id` (the group's smallest id), `component_size`, `kept` (true for one
-    row of each group, which has that id) and `row_key`. Null, empty and blank texts have no shingles
-    and link to nothing. Repeated rows link like any copies, and null ids count as the largest.
-    `block_size` bounds the documents that a task holds at once and does not change the result.
+    row of each group, which has that id) and `row_key`.
+
+    Null, empty and blank texts have no shingles and link to nothing; long ones are compared whole.
+    Repeated rows link like any copies, and null ids count as the largest. Other columns are
+    ignored, and no rows give no rows. `block_size` bounds the documents that a task holds at once
+    and does not change the result.
     """
     ratio = Fraction(threshold).limit_denominator(10**6)
     if not 0 < ratio <= 1:
@@ -140,7 +143,8 @@ def _identical_sets(nodes: DataFrame, stage: Stage) -> Staged:
     """Each `node` whose set equals that of a smaller one, its `root`."""
     filled = nodes.where("n_shingles > 0")
     groups = filled.groupBy("digest").agg(F.min("node").alias("root"), F.count("*").alias("n"))
-    twins = join_staged(filled, stage(groups.where("n > 1")), ["digest"], "inner", "node", 64)
+    repeated = stage(groups.where("n > 1"))
+    twins = join_staged(filled, repeated, ["digest"], spread_by="node", row_bytes=64)
     return stage(twins.where("node > root").select("node", "root"))
 
 
@@ -181,7 +185,9 @@ def _circles(nodes: DataFrame, block_size: int, stage: Stage) -> DataFrame:
     return stage(join_staged(members, shared_circles, ["circle"], spread_by="node")).rows
 
 
-def _member_texts(texts: DataFrame, nodes: DataFrame, members: DataFrame, stage: Stage) -> DataFrame:
+def _member_texts(
+    texts: DataFrame, nodes: DataFrame, members: DataFrame, stage: Stage
+) -> DataFrame:
     wanted = stage(nodes.join(members.select("node").distinct(), "node").select(ROW_KEY, "node"))
     found = stage(join_staged(texts, wanted, [ROW_KEY], row_bytes=64).select("node", "text"))
     has_repeats = found.count > wanted.count
@@ -197,7 +203,7 @@ def _seats_with_pivot(members: DataFrame) -> DataFrame:
     n_blocks = F.col("n_blocks")
     blocks = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), n_blocks - 1))
     seats = members.withColumn("low", F.explode(blocks.otherwise(F.array(_block_of(n_blocks)))))
-    return seats.select("circle", "low", F.col("low").alias("high"), "node", F.col("node").alias("side"))
+    return seats.selectExpr("circle", "low", "low AS high", "node", "node AS side")
 
 
 def _seats_across_blocks(
@@ -216,8 +222,10 @@ def _seats_across_blocks(
     n_open, n_settled = F.col("n_open"), F.col("n_settled")
     own = F.when(F.col("open"), _block_of(n_open)).otherwise(n_open + _block_of(n_settled))
     n_others = F.when(F.col("open"), n_open + n_settled).otherwise(n_open)
-    seats = join_staged(judged, stage(sizes.where(n_open > 0)), ["circle"], spread_by="node").select(
-        "circle", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), n_others - 1)).alias("other")
+    seats = (
+        join_staged(judged, stage(sizes.where(n_open > 0)), ["circle"], spread_by="node")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
     )
     side = F.when(F.col("own") == F.col("other"), F.col("node")).otherwise(F.col("own"))
     low, high = F.least("own", "other"), F.greatest("own", "other")
@@ -231,8 +239,8 @@ def _link_tiles(
 
     def seats() -> Iterator[tuple]:
         for piece in pieces(batches):
-            columns = (piece[name].to_pylist() for name in ("circle", "low", "high", "node", "side"))
-            yield from zip(*columns, shingler(piece["text"]))
+            columns = piece.select(["circle", "low", "high", "node", "side"]).to_pydict()
+            yield from zip(*columns.values(), shingler(piece["text"]))
 
     def links() -> Iterator[tuple[int, int, int]]:
         for (circle, _, _), tile in groupby(seats(), key=lambda seat: seat[:3]):
@@ -247,15 +255,16 @@ def _link_tiles(
 
 
 def _described(nodes: DataFrame, roots: Staged, stage: Stage) -> DataFrame:
-    rooted = join_staged(nodes, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = join_staged(nodes, roots, ["node"], "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     preference = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "node")
-    groups = rooted.groupBy("root").agg(F.min(preference).alias("first"), F.count("*").alias("size"))
-    first = F.coalesce("first", preference)
-    return join_staged(rooted, stage(groups.where("size > 1")), ["root"], "left", "node", 96).select(
+    groups = rooted.groupBy("root").agg(F.min(preference).alias("first"), F.count("*").alias("n"))
+    copies, first = stage(groups.where("n > 1")), F.coalesce("first", preference)
+    return join_staged(rooted, copies, ["root"], "left", spread_by="node", row_bytes=96).select(
         "doc_id",
         "n_shingles",
         first["doc_id"].alias("component_id"),
-        F.coalesce("size", F.lit(1)).alias("component_size"),
+        F.coalesce("n", F.lit(1)).alias("component_size"),
         (first["node"] == F.col("node")).alias("kept"),
         ROW_KEY,
     )

@@ -148,7 +148,7 @@ WINDOW copies AS (
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The group of each document, where those that share 85% of their 4-word shingles are linked."""
+    """Each document's group, where those that share 85% of their 4-word shingles are linked."""
     docs = read_table(spark, sf_dir)
     return find_near_copies(docs, shingle_words=4, threshold=0.85).drop(ROW_KEY)
 

@@ -38,7 +38,8 @@ def _is_card_number(value: Column) -> Column:
         product = digit.cast("int") * (i % 2 + 1)
         return F.when(product > 9, product - 9).otherwise(product)
 
-    total = F.aggregate(F.transform(F.reverse(_digits(value)), luhn_term), F.lit(0), lambda a, b: a + b)
+    terms = F.transform(F.reverse(_digits(value)), luhn_term)
+    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
     return F.size(_digits(value)).between(14, 19) & (total % 10 == 0)
 
 
@@ -92,8 +93,9 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has `kind` (a rule's, or `term`), `start`, `end` and `replacement`; spans are ordered by
     start and then by rule. Spans of different rules may overlap, but terms inside them are not
-    listed. Null and empty texts give no spans and an empty text. Repeated rows count as further
-    documents but add no support.
+    listed. Null and empty texts give no spans and an empty text, and long ones are searched whole.
+    Each row gives one row, also without an id; repeats count as further documents but add no
+    support. Other columns are ignored.
     """
     texts = texts_of(docs)
     with staging_area(docs.sparkSession) as stage:
@@ -105,7 +107,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
             .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("edits"))
         )
     marked = with_computed(attach(texts, edits, ROW_KEY, "left"), "spans", _all_spans(policy))
-    return marked.select("doc_id", "spans", rewrite(F.col("text"), F.col("spans")).alias("sanitized"))
+    sanitized = rewrite(F.col("text"), F.col("spans"))
+    return marked.select("doc_id", "spans", sanitized.alias("sanitized"))
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:

@@ -75,7 +75,7 @@ class SecretLedger:
         self.rules = tuple(rules)
 
     def entries(self) -> DataFrame:
-        """One row per blob and scan: the `blob`, the ids of the `rules` run and their `findings`."""
+        """One row per blob and scan: the `blob`, the ids of the `rules` run and `findings`."""
         scans = [(self.folder / name).pattern for name in self.folder.list_names()]
         return self.spark.read.schema(_LEDGER_SCHEMA).parquet(*scans)
 
@@ -86,7 +86,7 @@ class SecretLedger:
         and commit. Every row, also a repeated one or one with nulls, gives one result row: its
         place, its `blob` in hex and its `spans` (`kind`, `start`, `end`), ordered by start and then
         by rule. Null and empty texts are one blob without spans. Findings of rules that are not
-        this ledger object's are left out.
+        this ledger object's are left out. Long texts are scanned whole, and other columns ignored.
         """
         contents = versions.select(
             F.struct(*map(column, place)).alias("place"), or_empty("text").alias("text")

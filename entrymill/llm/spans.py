@@ -36,9 +36,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Each non-negative number of a list combined with all before it, in log n doubling steps."""
 
     def step(totals: Column, distance: Column) -> Column:
-        return F.transform(
-            totals, lambda total, i: combine(total, F.coalesce(F.get(totals, i - distance), F.lit(0)))
-        )
+        def with_earlier(total: Column, i: Column) -> Column:
+            return combine(total, F.coalesce(F.get(totals, i - distance), F.lit(0)))
+
+        return F.transform(totals, with_earlier)
 
     def scan(numbers: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))

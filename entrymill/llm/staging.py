@@ -95,7 +95,7 @@ def attach(rows: DataFrame, extras: Staged, key: str, how: str = "inner") -> Dat
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows with the highest `count`, found without sorting.
 
-    Counts are graded in steps of 2^(1/8), which gives at most 512 grades, and taken by whole grades.
+    Counts are graded in steps of 2^(1/8), at most 512 of them, and taken by whole grades.
     """
     grade = F.floor(F.log2("count") * 8)
     grades = sorted(counts.groupBy(grade).count().collect(), reverse=True)

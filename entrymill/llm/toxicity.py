@@ -58,7 +58,8 @@ def learn_lexicon(
     with staging_area(docs.sparkSession) as stage:
         sample = _sample_labels(labels, max_labels, stage)
         labelled = join_staged(texts_of(docs), sample, ["doc_id"], row_bytes=16)
-        examples = join_staged(labelled, _near_copies(labelled, stage), ["doc_id"], "anti", None, 16)
+        copies = _near_copies(labelled, stage)
+        examples = join_staged(labelled, copies, ["doc_id"], "anti", row_bytes=16)
         counts = stage(
             examples.select("text", "toxic")
             .mapInArrow(_count_words, "word BIGINT, toxic BIGINT, clean BIGINT")
@@ -88,6 +89,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame
     The score combines the weights of all clauses per `PASSAGE_WORDS` words, so doubtful matches do
     not add up to an offence in a long text. A clause of `DECISIVE_WEIGHT` or more counts in full at
     any length. Only the text matters; texts without a match, such as null and empty ones, score 0.
+    Each row, also a repeated one or one without an id, gives one row.
     """
     entries = {
         word: (tag, BUILT_IN_CONFIDENCE)
@@ -149,11 +151,12 @@ def _sample_labels(labels: DataFrame, max_labels: int, stage: Stage) -> Staged:
 
 
 def _near_copies(labelled: DataFrame, stage: Stage) -> Staged:
-    """The ids of documents that share their label and a band of two MinHashes with an earlier one."""
+    """The documents that share their label and a band of two MinHashes with an earlier one."""
     sketches = stage(map_rows(labelled.drop(ROW_KEY), _bands, "bands ARRAY<BIGINT>")).rows
     bands = sketches.select("doc_id", "toxic", F.explode("bands").alias("band"))
-    groups = bands.groupBy("toxic", "band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    members = join_staged(bands, stage(groups.where("n > 1")), ["toxic", "band"], spread_by="doc_id")
+    key = ["toxic", "band"]
+    groups = bands.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    members = join_staged(bands, stage(groups.where("n > 1")), key, spread_by="doc_id")
     return stage(members.where("doc_id > first").select("doc_id").distinct())
 
 

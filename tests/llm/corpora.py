@@ -10,7 +10,7 @@ SYLLABLES = "ba ke li mo nu ra se ti vo zu é ß".split()
 
 def words(seed, n):
     """Made-up words, nearly all different."""
-    pick = random.Random(seed)
+    pick = random.Random(str(seed))
     return ["".join(pick.choices(SYLLABLES, k=4)) for _ in range(n)]
 
 

@@ -91,9 +91,9 @@ def sets_of(texts, threshold, frequent_text="", count=1000):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sets(st.integers(0, 39), max_size=12), min_size=3, max_size=3), st.integers(5, 10))
+@given(st.tuples(*[st.sets(st.integers(0, 149), max_size=40)] * 3), st.integers(5, 10))
 def test_similar_sets_share_the_matches_that_their_prefixes_promise(left_out, tenths):
-    *texts, frequent = (" ".join(str(n) for n in range(40) if n not in gaps) for gaps in left_out)
+    *texts, frequent = (" ".join(str(n) for n in range(150) if n not in gaps) for gaps in left_out)
     one, other = sets_of(texts, Fraction(tenths, 10), frequent)
     if 10 * len(set(one.keys) & set(other.keys)) >= tenths * len(set(one.keys) | set(other.keys)):
         shared = set(one.keys[: one.prefix_size]) & set(other.keys[: other.prefix_size])
@@ -104,7 +104,8 @@ def test_a_prefix_grows_with_its_candidates_but_not_into_frequent_shingles():
     all_words = [str(n) for n in range(200)]
 
     def matches(n_rare):
-        return sets_of([" ".join(all_words)], Fraction(4, 5), " ".join(all_words[n_rare:]))[0].matches
+        (found,) = sets_of([" ".join(all_words)], Fraction(4, 5), " ".join(all_words[n_rare:]))
+        return found.matches
 
     assert matches(n_rare=44) == 44 - 40 < matches(n_rare=200) < matches(n_rare=10)
 

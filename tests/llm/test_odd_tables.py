@@ -41,7 +41,7 @@ def write_tables(folder, rows):
             f"page_id bigint, html string, url string{extra}",
             [(*row, row[0] and "//a.example", *filler) for row in rows],
         ),
-        "labels": ("doc_id bigint, toxic int, text string", [(n, n and n % 2, "x") for n, _ in rows]),
+        "labels": ("doc_id bigint, toxic int, text int", [(n, n and n % 2, 1) for n, _ in rows]),
         "benchmark": ("item_id bigint, text string, doc_id int", [(9, ITEM, 1)] * len(rows)),
     }
     for name, (schema, content) in tables.items():

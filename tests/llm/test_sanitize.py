@@ -66,11 +66,12 @@ def test_long_runs_and_many_matches_neither_overflow_nor_stall(spark):
 
 
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, any_join_plan):
+    signature = "the Quimby of Zanzibar kim@example.org"
     texts = [
-        *(f"{prose(n, 3)} the Quimby of Zanzibar kim@example.org {prose(-n, 2)}" for n in range(1, 9)),
+        *(f"{prose(n, 3)} {signature} {prose(-n, 2)}" for n in range(1, 9)),
         "Only QUIMBY, without an address.",
         *(f"the quietest {prose(n)}" for n in range(100, 300)),
-        *["Copied Wendeline lee@example.org"] * 20,
+        *["Copied Wren lee@example.org"] * 20,
         "Once Xaver max@example.org",
     ]
     docs = documents(spark, texts)
@@ -85,4 +86,4 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, any_jo
     assert rows[0].sanitized == f"{prose(1, 3)} the qui* o* [REMOVED] [EMAIL] {prose(-1, 2)}"
     assert list(map(tuple, rows[8].spans)) == [("term", 5, 11, "qui*")]
     assert [row.sanitized for row in rows[9:209]] == texts[9:209]
-    assert [row.sanitized for row in rows[-2:]] == ["Copied Wendeline [EMAIL]", "Once Xaver [EMAIL]"]
+    assert [row.sanitized for row in rows[-2:]] == ["Copied Wren [EMAIL]", "Once Xaver [EMAIL]"]

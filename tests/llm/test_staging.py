@@ -20,7 +20,8 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, shared_dir, limit, is
     with overridden(spark, settings), staging_area(spark) as stage:
         table = stage(spark.range(10).selectExpr("id", "id * 2 AS twice"))
         expected = sorted(rows.join(table.rows, "id", "left").collect())
-        for joined in join_staged(rows, table, ["id"], "left", "n"), attach(rows, table, "id", "left"):
+        joins = join_staged(rows, table, ["id"], "left", "n"), attach(rows, table, "id", "left")
+        for joined in joins:
             assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
             assert sorted(joined.collect()) == expected
     assert not list(shared_dir.glob("scratch-*"))
