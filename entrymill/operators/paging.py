@@ -24,6 +24,10 @@ from entrymill.session import task_count
 CURSOR = "page_after_value"
 NEXT_CURSOR = "pagination_next_page_after_value"
 
+# The rank of the 1000th key of a sample varies by about 3%, so the margin nearly always suffices.
+_BOUND_SAMPLE = 1000
+_BOUND_MARGIN = 1.15
+
 
 def page_after(entries: DataFrame, cursor: Any, page_size: int, key: str = KEY) -> DataFrame:
     """The page that follows a cursor (None for the first), with `row_no` and the next cursor."""
@@ -69,14 +73,29 @@ def cap_entries(entries: DataFrame, max_entries: int, key: str = KEY) -> DataFra
 def cap_and_count(entries: DataFrame, max_entries: int, key: str = KEY) -> tuple[DataFrame, int]:
     """The first `max_entries` entries in key order, and the number of all entries.
 
-    The last key to keep is found from the key column alone. The entries themselves are then only
-    filtered, never sorted or shuffled.
+    The last key to keep is found from the key column alone: a sample gives a key a little beyond
+    it, and only the keys up to that bound are read again and ranked. The entries themselves are
+    then only filtered, never sorted or shuffled.
     """
     _require_positive(max_entries=max_entries)
-    with key_order(entries, key) as order:
-        if order.total > max_entries:
-            entries = between(entries, None, order.keys_at([max_entries])[0], key)
-        return entries, order.total
+    total, wanted = entries.count(), max_entries * _BOUND_MARGIN
+    if total <= max_entries:
+        return entries, total
+    while True:
+        bound = _key_near(entries, key, wanted) if wanted < total else None
+        with key_order(between(entries, None, bound, key), key) as front:
+            if bound is None or front.total >= max_entries:
+                return between(entries, None, front.keys_at([max_entries])[0], key), total
+        wanted *= 2
+
+
+def _key_near(entries: DataFrame, key: str, rank: float) -> Any:
+    """A key of about that rank, or None if the sample holds none."""
+    n_sampled = min(math.ceil(rank), _BOUND_SAMPLE)
+    sample = entries.select(column(key)).sample(min(n_sampled / rank, 1.0), seed=0)
+    # Every task offers that many keys, so there is one task per core rather than per file.
+    first = sample.coalesce(task_count(entries.sparkSession)).orderBy(column(key)).take(n_sampled)
+    return first[-1][0] if len(first) == n_sampled else None
 
 
 def assign_pages(entries: DataFrame, page_size: int, key: str = KEY) -> DataFrame:

@@ -55,6 +55,23 @@ def test_a_limit_keeps_the_first_keys_and_cuts_only_when_more_exist(keys, limit)
     assert tuple(export_summary(keys, limit).first()) == (30, min(limit, 30), limit < 30)
 
 
+@pytest.mark.parametrize("margin", [1.15, 0.3], ids=["first bound suffices", "bound is widened"])
+def test_a_small_limit_ranks_only_the_keys_near_the_front(spark, monkeypatch, margin):
+    ranked = []
+
+    def recording(rows, key):
+        ranked.append(rows.count())
+        return ordering.key_order(rows, key)
+
+    monkeypatch.setattr(paging, "key_order", recording)
+    monkeypatch.setattr(paging, "_BOUND_MARGIN", margin)
+    rows = spark.range(200_000).selectExpr("id * 7919 % 200000 AS entry_id")
+    first, total = paging.cap_and_count(rows, 5000)
+    assert (values(first), total) == (list(range(5000)), 200_000)
+    assert max(ranked) < 7500
+    assert (len(ranked) == 1) == (margin > 1)
+
+
 def test_sizes_below_one_are_refused(keys):
     for operator in (paging.cap_entries, paging.assign_pages, paging.page_stats):
         with pytest.raises(InvalidRequest):
