@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,6 @@ from entrymill.operators.paging import block_of
 from entrymill.schemas import KEY
 from entrymill.storage import checkpointed
 
-# With so many keys, the chance that any cursor is off by 1% of the rows is below 1 in 10^8.
-CURSOR_SAMPLE_SIZE = 100_000
-
 # A percentile is off by at most one in so many positions.
 PERCENTILE_ACCURACY = 10_000
 
@@ -39,12 +37,16 @@ def estimate_by_scope(matches: DataFrame, user: str, fraction: float) -> DataFra
     return counts.select("scope", estimate.alias("estimated_available"))
 
 
-def split_cursors(matches: DataFrame, n_ranges: int, key: str = KEY) -> DataFrame:
+def split_cursors(
+    matches: DataFrame, n_ranges: int, key: str = KEY, tolerance: float = 0.01, risk: float = 1e-8
+) -> DataFrame:
     """The `n_ranges - 1` keys that cut the matches into nearly equal ranges; none for no matches.
 
-    They are the exact quantiles of a sample whose size does not grow with the collection.
+    They are the quantiles of a sample. It is just so large that, by the Dvoretzky-Kiefer-Wolfowitz
+    bound, `risk` is the chance that any cursor is off by more than `tolerance` of the rows.
     """
-    fraction = min(1.0, CURSOR_SAMPLE_SIZE / max(1, matches.count()))
+    sample_size = math.log(2 / risk) / (2 * tolerance**2)
+    fraction = min(1.0, sample_size / max(1, matches.count()))
     keys = matches.select(column(key))
     sample = checkpointed(sample_entries(keys, fraction, key).hint("rebalance"))
     order = KeyOrder(sample, key, sample.count())
