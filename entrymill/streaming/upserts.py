@@ -62,6 +62,17 @@ class UpsertTable:
         )
         return upsert(table, latest_rows(updates, self.key, [_BATCH]), self.key)
 
+    def expired(self) -> list[Location]:
+        """The folders that no reader needs any more, but that an earlier start of the stream made.
+
+        A stream removes only what it has stored since its own start. So each restart leaves up to
+        two snapshots and their updates, for whoever operates the table to remove.
+        """
+        oldest_needed = min(self._live_batches()[0][-2:], default=0)
+        kinds = self.folder / "snapshots", self.folder / "updates"
+        stored = (kind / name for kind in kinds for name in kind.list_names())
+        return [folder for folder in stored if int(folder.name) < oldest_needed]
+
     def _live_batches(self) -> tuple[list[int], list[int]]:
         """The batch numbers of all snapshots, and of the updates after the last one."""
         snapshots = sorted(map(int, (self.folder / "snapshots").list_names()))

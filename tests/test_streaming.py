@@ -129,3 +129,10 @@ def test_snapshots_replace_the_updates_they_cover(spark, tmp_path, monkeypatch):
         expected.pop(batch - 3, None)
         assert dict(table.read().collect()) == expected
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["4", "6"]
+    assert table.expired() == []
+
+    restarted = UpsertTable(spark, tmp_path, "id")
+    for batch in (8, 9):
+        restarted.apply(frame(spark, "id bigint, seen bigint, deleted boolean", []), batch)
+    left = [f"{folder.parent.name}/{folder.name}" for folder in restarted.expired()]
+    assert left == ["snapshots/4", "updates/4", "updates/5"]
