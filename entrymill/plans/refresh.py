@@ -20,7 +20,7 @@ from entrymill.schemas import KEY
 from entrymill.sinks.bundles import data_folder, new_bundle, seal, with_data
 from entrymill.sinks.datasets import write_dataset
 from entrymill.sources.bundles import Bundle
-from entrymill.sources.entries import Source
+from entrymill.sources.entries import Source, scan_entries
 from entrymill.storage import PathLike, checkpointed, scratch_folder
 
 APPLIED_CHANGES = "applied_changes.parquet"
@@ -79,10 +79,15 @@ def pending_differences(
     return diff_tables(old, updates.where(~F.col("deleted")))
 
 
+def newest_change(spark: SparkSession, feed: Source) -> datetime:
+    """When the latest change in a feed was received; the earliest possible time if it has none."""
+    return scan_entries(spark, feed).agg(F.max("received_at")).first()[0] or datetime.min
+
+
 def export_snapshot(
     spark: SparkSession,
     source: Source,
-    changes: DataFrame,
+    feed: Source,
     request: ExportRequest,
     projects: PathLike,
     deployment: DeploymentSettings | None = None,
@@ -95,10 +100,10 @@ def export_snapshot(
     limit and the data all come from that copy, so they cannot disagree.
     """
     with ExportRun(spark, request, projects, deployment) as run, scratch_folder(spark) as scratch:
-        as_of = as_of or changes.agg(F.max("received_at")).first()[0] or datetime.min
+        as_of = as_of or newest_change(spark, feed)
         state = {"changes_received_through": naive_utc(as_of).isoformat()}
         run.note(kind=Kind.SNAPSHOT, details=state)
-        known = changes.where(F.col("received_at") <= time_literal(as_of))
+        known = scan_entries(spark, feed).where(F.col("received_at") <= time_literal(as_of))
         effects = change_effects(known, request.user_id, request.search_settings)
         updates = scratch.stage(latest_rows(effects), "updates")
         return run.publish_first(scratch.stage(upsert(run.matches(source), updates), "matches"))
