@@ -11,6 +11,7 @@ import re
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable
+from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from entrymill.functions.json_text import MAX_DEPTH, NO_BRACKETS, TOO_DEEP
+
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -114,7 +117,7 @@ def pointers(document: Column) -> Column:
 
 
 def pruned(
-    document: Column, include: re.Pattern[str], exclude: re.Pattern[str], key: str
+    document: Column, include: re.Pattern[str], exclude: re.Pattern[str], key: str | None
 ) -> Column:
     """A JSON object cut down to the end values that are included and not excluded, plus `key`.
 
@@ -123,41 +126,42 @@ def pruned(
     """
     verdicts: dict[str, tuple[bool, bool]] = {}
 
-    def cut(value: Any, path: str, included: bool, pinned: bool, kept: list[str]) -> list:
-        """What remains of a value: a list that holds it, or an empty list."""
-        if path not in verdicts:
-            verdicts[path] = (bool(include.fullmatch(path)), bool(exclude.fullmatch(path)))
-        named, barred = verdicts[path]
-        if barred and not pinned:
-            return []
-        included = included or named or pinned
-        if value and type(value) is dict:
-            rest = {
-                name: remains
-                for name, member in value.items()
-                for remains in cut(member, f"{path}.{name}", included, pinned, kept)
-            }
-        elif value and type(value) is list:
-            rest = [left for item in value for left in cut(item, path, included, pinned, kept)]
-        elif included:
-            kept.append(path)
-            return [value]
-        else:
-            return []
-        return [rest] if rest else []
-
     def walk(root: dict) -> tuple:
-        kept: list[str] = []
-        rest = {
-            name: remains
-            for name, member in root.items()
-            for remains in cut(member, name, False, name == key, kept)
-        }
-        return _compact(rest), len(kept), sorted(set(kept))
+        kept, top = [], {}
+        stack = [(None, top, iter(root.items()), None, False, False)]
+        while stack:
+            own_name, rest, members, outer_path, included, pinned = stack[-1]
+            for name, value in members:
+                path = name if rest is top else outer_path + f".{name}" * (type(rest) is dict)
+                if path not in verdicts:
+                    verdicts[path] = (bool(include.fullmatch(path)), bool(exclude.fullmatch(path)))
+                stays = pinned or (rest is top and name == key)
+                wanted = stays or included or verdicts[path][0]
+                if verdicts[path][1] and not stays:
+                    continue
+                if value and type(value) in (dict, list):
+                    inner = iter(value.items()) if type(value) is dict else enumerate(value)
+                    stack.append((name, type(value)(), inner, path, wanted, stays))
+                    break
+                if wanted:
+                    kept.append(path)
+                    _put(rest, name, value)
+            else:
+                stack.pop()
+                if rest and stack:
+                    _put(stack[-1][1], own_name, rest)
+        return _compact(top), len(kept), sorted(set(kept))
 
     return _each(document, dict, walk, "struct<doc:string,n_values:int,paths:array<string>>")
 
 
+def _put(container: dict | list, name: str, value: Any) -> None:
+    if type(container) is dict:
+        container[name] = value
+    else:
+        container.append(value)
+
+
 def _named_values(
     root: dict, separator: str = ".", spell: Callable[[str], str] | None = None
 ) -> list[tuple[str, Any]]:
@@ -193,6 +197,10 @@ def _each(text: Column, root_type: type, walk: Callable[[Any], Any], result: str
 
 
 def _parse(text: str | None, decode: Callable[[str], Any]) -> Any:
+    if text and text.count("{") + text.count("[") > MAX_DEPTH:
+        depths = [0, *accumulate(1 if one in "[{" else -1 for one in re.sub(NO_BRACKETS, "", text))]
+        if depths[-1] == 0 and max(depths) > MAX_DEPTH:
+            raise ValueError(TOO_DEEP)
     try:
         value = decode(text or "")
     except (ValueError, RecursionError):

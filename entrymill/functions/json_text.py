@@ -21,6 +21,12 @@ TIME_FORMATS = {
 }
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Parsers recurse, so nesting has a limit. A deeper document stops the job rather than go missing.
+MAX_DEPTH = 2500
+TOO_DEEP = f"A document is nested more than {MAX_DEPTH} levels deep"
+ANY_DEPTH = {"maxNestingDepth": str(MAX_DEPTH + 1)}
+NO_BRACKETS = r'''"(?:[^"\\]++|\\.)*+"?|[^\[\]{}"]++'''
+
 _END_MARK = "end-of-text-7c1f0b6e"
 
 
@@ -34,11 +40,50 @@ def parse_value(text: Column) -> Column:
     return _parse_whole(text, "variant", f'"{_END_MARK}"', lambda last: last.cast("string"))
 
 
-def parse_array(text: Column) -> Column:
-    """Text that is exactly one JSON array as a list of variants, otherwise null."""
-    return _parse_whole(
-        text, "array<variant>", f'["{_END_MARK}"]', lambda last: F.get(last, 0).cast("string")
+def parse_array(text: Column, element_type: str = "variant") -> Column:
+    """Text that is exactly one JSON array as a list, otherwise null. See `unless_too_deep`."""
+    elements = _parse_whole(
+        text,
+        f"array<{element_type}>",
+        f'["{_END_MARK}"]',
+        lambda last: F.get(last, 0).cast("string"),
     )
+    return unless_too_deep(elements, text)
+
+
+def unless_too_deep(parsed: Column, text: Column) -> Column:
+    """A parser's result, or an error if it is null for text that nests beyond `MAX_DEPTH`."""
+
+    def step(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, state[1]))
+
+    is_too_deep = F.aggregate(
+        F.split(F.regexp_replace(text, NO_BRACKETS, ""), ""),
+        F.lit([0, 0]),
+        step,
+        lambda state: (state[0] == 0) & (state[1] > MAX_DEPTH),
+    )
+    is_long = F.octet_length(text) > 2 * MAX_DEPTH
+    return F.coalesce(parsed, F.when(is_long & is_too_deep, F.raise_error(TOO_DEEP)))
+
+
+def array_lines(text: Column) -> Column:
+    """One line of JSON for each element of text that is exactly one JSON array, otherwise null.
+
+    Only an array with strings among its elements, whose quotes then go missing, is parsed again.
+    """
+
+    def n_quotes(value: Column) -> Column:
+        return F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))
+
+    def completed(lines: Column) -> Column:
+        all_kept = (n_quotes(F.array_join(lines, "")) == n_quotes(text)) & ~text.contains("\\u0022")
+        spelled = F.transform(lines, lambda line: F.coalesce(line, F.lit("null")))
+        again = element_texts(text, parse_array(text))
+        return F.when(lines.isNull() | all_kept, spelled).otherwise(again)
+
+    return let(parse_array(text, "string"), completed)
 
 
 def object_keys(text: Column) -> Column:
@@ -54,7 +99,7 @@ def _parse_whole(
 ) -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit(f",{ending}]"))
     return let(
-        F.from_json(wrapped, f"array<{value_type}>", STRICT_SYNTAX),
+        F.from_json(wrapped, f"array<{value_type}>", STRICT_SYNTAX | ANY_DEPTH),
         lambda pair: F.when(mark_in(F.get(pair, 1)) == _END_MARK, F.get(pair, 0)),
     )
 
@@ -67,7 +112,7 @@ def element_texts(text: Column, elements: Column) -> Column:
     """
     return F.zip_with(
         elements,
-        F.from_json(text, "array<string>"),
+        F.from_json(text, "array<string>", ANY_DEPTH),
         lambda element, line: F.when(as_text(element).isNotNull(), F.to_json(element)).otherwise(
             F.coalesce(line, F.lit("null"))
         ),

@@ -40,8 +40,9 @@ from pyspark.sql.types import (
 )
 
 from entrymill.errors import InvalidQuery
-from entrymill.functions.columns import all_of, any_of, column, is_true
+from entrymill.functions.columns import all_of, any_of, column, is_true, let
 from entrymill.functions.json_text import (
+    MAX_DEPTH,
     as_boolean,
     as_list,
     as_long,
@@ -77,13 +78,23 @@ def condition(criteria: Criteria, schema: StructType) -> Column:
         raise InvalidQuery("The query is nested too deeply") from None
 
 
-def document_condition(criteria: Criteria, document: Column) -> Column:
+def document_condition(criteria: Criteria, document: Column, through_lists: bool = True) -> Column:
     """The criteria as a true or false condition on a variant with no declared schema.
 
-    No path is unknown here, and a value of another type just fails its test. A path may end at a
-    list but does not lead through one; the element form searches inside lists of objects.
+    No path is unknown here, and a value of another type just fails its test. Unless paths may lead
+    `through_lists`, they follow objects only, and a list at their end is opened just one level.
     """
-    return is_true(_combine(criteria, lambda path: _JsonField(value_at(document, path.split(".")))))
+
+    def field_at(path: str) -> _JsonField:
+        keys = path.split(".")
+        if not through_lists:
+            return _JsonField(F.array(value_at(document, keys)), _opened)
+        values = F.array(value_at(document, keys[:1]))
+        for key in keys[1:]:
+            values = _members(_opened_fully(values), key)
+        return _JsonField(values, _opened_fully)
+
+    return is_true(_combine(criteria, field_at))
 
 
 def tested_paths(criteria: Any) -> Iterator[str]:
@@ -166,12 +177,13 @@ def resolve(path: str, schema: StructType, parent: Column | None = None) -> Type
 
 @dataclass(frozen=True)
 class _JsonField:
-    """The counterpart of `TypedField` for a variant, whose type is only known row by row."""
+    """The counterpart of `TypedField` for the variants that a path reaches in a document."""
 
-    value: Column
+    values: Column
+    open_lists: Callable[[Column], Column]
 
     def is_present(self) -> Column:
-        return ~is_absent(self.value)
+        return F.exists(self.values, lambda value: ~is_absent(value))
 
     def has_any(self, values: Sequence[Any]) -> Column:
         return self._some(lambda item: any_of(_compare(item, operator.eq, one) for one in values))
@@ -180,12 +192,43 @@ class _JsonField:
         return self._some(lambda item: all_of(_compare(item, *test) for test in comparisons))
 
     def has_element(self, criteria: Criteria) -> Column:
+        lists = F.filter(self.values, lambda value: _is_list(value))
         return F.exists(
-            as_list(self.value), lambda item: ~is_absent(item) & document_condition(criteria, item)
+            self.open_lists(lists),
+            lambda item: ~is_absent(item) & document_condition(criteria, item),
         )
 
     def _some(self, test: Callable[[Column], Column]) -> Column:
-        return F.exists(F.coalesce(as_list(self.value), F.array(self.value)), test)
+        return F.exists(self.open_lists(self.values), test)
+
+
+def _is_list(value: Column) -> Column:
+    return as_list(value).isNotNull()
+
+
+def _members(values: Column, key: str) -> Column:
+    return F.transform(values, lambda value: value_at(value, [key]))
+
+
+def _opened(values: Column) -> Column:
+    """Variants with each list among them replaced by its elements."""
+    return F.flatten(F.transform(values, lambda one: F.coalesce(as_list(one), F.array(one))))
+
+
+def _opened_fully(values: Column) -> Column:
+    """`_opened` until no list is left. Lists within lists are rare, so that loop rarely starts."""
+
+    def state(items: Column) -> Column:
+        return F.struct(items.alias("items"), F.exists(items, lambda x: _is_list(x)).alias("open"))
+
+    def deeper(current: Column, _: Column) -> Column:
+        return F.when(current["open"], let(_opened(current["items"]), state)).otherwise(current)
+
+    def finished(start: Column) -> Column:
+        levels = F.array_repeat(F.lit(0), F.when(start["open"], MAX_DEPTH).otherwise(0))
+        return F.aggregate(levels, start, deeper)["items"]
+
+    return let(let(_opened(values), state), finished)
 
 
 def _combine(criteria: Any, field_at: Callable[[str], TypedField | _JsonField]) -> Column:

@@ -137,6 +137,21 @@ def test_documents_are_tested_without_coercion(spark):
     assert matches({"n": {"none": [9007199254740993]}}) == ["near", "text"]
     assert matches({"items": {"a": 1, "b": 2}}) == ["exact"]
     assert matches({"unknown.path": "x"}) == []
+    assert matches({"items.a": 1, "items.b": {"gt": 1}}) == ["exact", "near", "text"]
+
+
+@pytest.mark.parametrize(("through_lists", "expected"), [(True, "abcd"), (False, "a")])
+def test_paths_lead_through_lists_at_any_depth(spark, through_lists, expected):
+    documents = {
+        "a": '{"x": {"y": [0, 1]}}',
+        "b": '{"x": {"y": [[[1]]]}}',
+        "c": '{"x": [null, 1, {"y": 1}]}',
+        "d": '{"x": [[], [[{"y": [0, [1]]}]]]}',
+        "e": '{"x": [{"z": {"y": 1}}, [1]]}',
+    }
+    parsed = with_parsed(frame(spark, "entry_id string, doc string", documents.items()))
+    found = parsed.where(document_condition({"x.y": 1}, F.col("parsed"), through_lists))
+    assert values(found) == list(expected)
 
 
 def test_ownership_columns_can_have_other_names(spark):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from entrymill import OutputSettings
-from entrymill.functions.json_text import element_texts, object_keys, parse_array, parse_value
+from entrymill.functions.json_text import array_lines, object_keys, parse_value
 from entrymill.sinks.datasets import write_dataset
 from entrymill.sources.datasets import read_dataset
 from entrymill.storage import Location
@@ -20,6 +20,8 @@ WELL_FORMED = [
     '{"a": [1, -2.5e3, null], "bb": {"ccc": "x\\"\\u00e9\\n"}, "dddd": true}',
     '[{"a": "}"}, "[1]", [[], {}], 0.10, false, null]',
     '[\n  {"a": {"bb": []}},\n  ""\n]',
+    '[{"a": "x\\"y"}, [1.0, {}], null, 7]',
+    '[{"a": "\\u0022\\u0022"}, "{}"]',
 ]
 JSON_PIECES = [*'{}[],:"\\ \n\t\'.-+eE0/', "NaN", "null", "\x00", "\x0c", "\xa0", "/**/"]
 TEXT_PIECES = [*'"",,\\\r\n\t #\x00\'é😀[]', "\r\n", "\\N", "null", "﻿", " ", "x" * 120]
@@ -47,7 +49,7 @@ def strictly_parsed(text):
 def test_spark_accepts_exactly_the_texts_that_are_json(spark):
     chance, text = random.Random(1), F.col("text")
     texts = frame(spark, "text string", {(damaged(chance),) for _ in range(N_TEXTS)})
-    lines = element_texts(text, parse_array(text))
+    lines = array_lines(text)
     found = texts.select(text, parse_value(text).isNotNull(), object_keys(text), lines)
     for original, is_json, keys, elements in found.collect():
         value = strictly_parsed(original)
