@@ -65,14 +65,22 @@ def manifest_catalog(files: DataFrame) -> DataFrame:
 
 
 def assign_bundle_names(requests: DataFrame, page_log: DataFrame, files: DataFrame) -> DataFrame:
-    """Give each request the first of `name`, `name(1)`, ... that is free in its project.
+    """`free_bundle_names` for all requests, with the start times that the page log shows."""
+    return free_bundle_names(_started_runs(requests, page_log), files)
+
+
+def free_bundle_names(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """Give each run the first of `name`, `name(1)`, ... that is free in its project.
+
+    A run has a `request_id`, an `upload_id`, whether it is `zipped`, and a `search_start_time`,
+    without which it gets the name of an error bundle.
 
     Lower request ids choose first. No name is ever tried: among its rivals, the request with k
     others before it gets the counter that has k free counters below it. That counter is k plus the
     number of taken counters with at most k free ones below them, which is a running total.
     """
     number, is_request = F.col("number"), F.col("is_request")
-    claims = checkpointed(_wanted_names(requests, page_log).unionByName(_taken_names(files)))
+    claims = checkpointed(_wanted_names(runs).unionByName(_taken_names(files)))
 
     others_before = F.col("rank") - 1
     free_below = F.when(is_request, others_before).otherwise(number - others_before)
@@ -101,7 +109,8 @@ def leftover_batches(
 ) -> DataFrame:
     """The space that each run's batch files still take, and whether they can be cleared away.
 
-    They can if the run's `state` is `finished` and its project holds a bundle of the run's name.
+    They can if the run's `state` is `finished` and its project holds a finished bundle of the run's
+    name: a folder that `manifest_catalog` finds `complete`, or a zip file that is not empty.
     The state is null for a run without log records. This only reports; it removes nothing.
     """
     sizes = batches.groupBy("request_id").agg(
@@ -109,8 +118,9 @@ def leftover_batches(
         F.coalesce(F.sum(F.octet_length("content")), F.lit(0)).alias("n_bytes"),
     )
     # Runs share a name only if they start in the same microsecond, or if they never started.
-    started = _wanted_names(requests, page_log).where(F.col("base_name") != ERROR_BUNDLE)
-    published = started.join(_taken_names(files).select(_RIVALS).distinct(), _RIVALS, "semi")
+    started = _wanted_names(_started_runs(requests, page_log).dropna(subset="search_start_time"))
+    finished = _taken_names(_finished_bundles(files)).select(_RIVALS).distinct()
+    published = started.join(finished, _RIVALS, "semi")
     delivered = published.select(F.col("number").alias("request_id"), F.lit(True).alias("found"))
     has_bundle = is_true(F.col("found"))
     return (
@@ -122,22 +132,33 @@ def leftover_batches(
     )
 
 
-def _wanted_names(requests: DataFrame, page_log: DataFrame) -> DataFrame:
-    """The name each request asks for; `number` is its id."""
-    starts = (
-        page_log.where(F.col("page") == 1)
-        .groupBy("request_id")
-        .agg(F.translate(F.max("search_start_time"), ":", "-").alias("start"))
-    )
-    extension = F.when(output_settings()["zip_output"], ".zip").otherwise("")
-    base_name = F.coalesce(F.concat(F.lit(BUNDLE_PREFIX), "start"), F.lit(ERROR_BUNDLE))
+def _finished_bundles(files: DataFrame) -> DataFrame:
+    """The `upload_id` and `path` of bundles with their data. A zip is named only when whole."""
+    zips = files.where(F.col("path").rlike(r"^[^/]*\.zip\z") & (F.col("size_bytes") > 0))
+    folders = manifest_catalog(files).where(F.col("status") == "complete")
+    return zips.select("upload_id", "path").unionAll(folders.select("upload_id", "bundle_name"))
+
+
+def _started_runs(requests: DataFrame, page_log: DataFrame) -> DataFrame:
+    first_pages = page_log.where(F.col("page") == 1).groupBy("request_id")
+    starts = first_pages.agg(F.max("search_start_time").alias("search_start_time"))
     return (
         requests.where(F.col("upload_id").isNotNull())
-        .select("request_id", "upload_id", extension.alias("extension"))
+        .select("request_id", "upload_id", output_settings()["zip_output"].alias("zipped"))
         .dropDuplicates(["request_id"])
         .join(starts, "request_id", "left")
-        .withColumn("base_name", base_name)
-        .select(*_RIVALS, F.col("request_id").alias("number"), F.lit(True).alias("is_request"))
+    )
+
+
+def _wanted_names(runs: DataFrame) -> DataFrame:
+    """The name each run asks for; `number` is its id."""
+    timed = F.concat(F.lit(BUNDLE_PREFIX), F.translate("search_start_time", ":", "-"))
+    return runs.select(
+        "upload_id",
+        F.coalesce(timed, F.lit(ERROR_BUNDLE)).alias("base_name"),
+        F.when(F.col("zipped"), ".zip").otherwise("").alias("extension"),
+        F.col("request_id").alias("number"),
+        F.lit(True).alias("is_request"),
     )
 
 
