@@ -139,27 +139,28 @@ def _conformed_fields(
     parent: Column | None, source: StructType, target: StructType
 ) -> list[Column]:
     source_types = {field.name: field.dataType for field in source}
-    conformed = []
+    fields = []
     for field in target:
         if field.name in source_types:
             value = column(field.name) if parent is None else parent[field.name]
-            value = _conformed(value, source_types[field.name], field.dataType)
+            value = conformed(value, source_types[field.name], field.dataType)
         else:
             value = F.lit(None).cast(field.dataType)
-        conformed.append(value.alias(field.name))
-    return conformed
+        fields.append(value.alias(field.name))
+    return fields
 
 
-def _conformed(value: Column, source: DataType, target: DataType) -> Column:
+def conformed(value: Column, source: DataType, target: DataType) -> Column:
+    """One value of the type `source`, reshaped to the type `target` as by `conform`."""
     if source == target:
         return value
     match source, target:
         case StructType(), StructType():
             return F.when(value.isNotNull(), F.struct(_conformed_fields(value, source, target)))
         case ArrayType(elementType=before), ArrayType(elementType=after):
-            return F.transform(value, lambda element: _conformed(element, before, after))
+            return F.transform(value, lambda element: conformed(element, before, after))
         case MapType(valueType=before), MapType(valueType=after):
-            return F.transform_values(value, lambda _, item: _conformed(item, before, after))
+            return F.transform_values(value, lambda _, item: conformed(item, before, after))
         case _, StringType() if is_nested(source):
             return json_text(value)
     return value.cast(target)

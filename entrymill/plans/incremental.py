@@ -11,6 +11,7 @@ from entrymill.errors import InvalidRequest
 from entrymill.functions.times import naive_utc, time_literal
 from entrymill.manifest import DATA_PREFIX, Kind, Manifest
 from entrymill.plans.export import ExportRun
+from entrymill.plans.search import search_condition
 from entrymill.request import NO_LIMIT, ExportRequest
 from entrymill.sinks.bundles import with_data
 from entrymill.sinks.datasets import write_parquet
@@ -47,12 +48,13 @@ class IncrementalExport:
     def run(self, source: Source, cutoff: datetime | None = None) -> Manifest:
         """Append the matches created from the previous run's cut-off up to, but not at, `cutoff`.
 
-        Without a cut-off the run takes everything there is. A cut-off never moves backwards.
+        Without a cut-off the run takes all matches, and its cut-off lies just after the newest of
+        them. A cut-off never moves backwards.
         """
         with ExportRun(self._spark, self._request, self._projects, NO_LIMIT) as run:
             run_no, since = self._next_run()
             entries = scan_entries(self._spark, source)
-            until = max(since, naive_utc(cutoff) if cutoff else _just_after_newest(entries))
+            until = max(since, naive_utc(cutoff) if cutoff else self._after_newest_match(entries))
             span = {"since": since.isoformat(), "until": until.isoformat()}
             run.note(kind=Kind.PART, details={RUN_COLUMN: run_no, **span})
             created = F.col("created_at")
@@ -81,7 +83,8 @@ class IncrementalExport:
             raise InvalidRequest(f"{self.data} was started with another request")
         return previous.details[RUN_COLUMN] + 1, datetime.fromisoformat(previous.details["until"])
 
-
-def _just_after_newest(entries: DataFrame) -> datetime:
-    (newest,) = entries.agg(F.max("created_at")).first()
-    return datetime.min if newest is None else naive_utc(newest) + timedelta(microseconds=1)
+    def _after_newest_match(self, entries: DataFrame) -> datetime:
+        user, search = self._request.user_id, self._request.search_settings
+        matches = entries.where(search_condition(user, search, entries.schema))
+        (newest,) = matches.agg(F.max("created_at")).first()
+        return datetime.min if newest is None else naive_utc(newest) + timedelta(microseconds=1)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -53,9 +54,10 @@ class Wave:
 class ResumableExport:
     """One attempt at an export whose progress is kept in the folder `work`.
 
-    A wave counts as finished once its record is in `work/progress`; files without a record are
-    never read. After publishing, an attempt removes the batches it wrote itself. Those of earlier
-    attempts go when the caller, who owns `work`, removes that folder.
+    All attempts with one `work` folder form one run, and only one of them may be alive. A wave is
+    noted in `work/begun` before it is written and counts as finished once its record is in
+    `work/progress`. The run removes its unfinished waves on a restart and the others after
+    publishing. It removes only folders that it has noted, and whose names hold its own id.
     """
 
     def __init__(
@@ -71,7 +73,7 @@ class ResumableExport:
         self._work = Location(spark, work)
         self._page_size = request.search_settings.page_size
         self._batch_type = BATCH_FILE_TYPES[request.output_settings.output_file_type]
-        self._own_folders: list[OwnedFolder] = []
+        self._n_begun = len((self._work / "begun").list_names())
 
         progress = self._work / "progress"
         records = (json.loads((progress / name).read_text()) for name in progress.list_names())
@@ -80,6 +82,7 @@ class ResumableExport:
         with self._run:
             self._matches = self._run.matches(source)
             self._join_run()
+        self._discard_waves(but=self.waves)
 
     @property
     def pages_done(self) -> int:
@@ -111,8 +114,9 @@ class ResumableExport:
         span = PageSpan.of(rest, self._page_size, n_entries, first_page=self.pages_done + 1)
         if self.entries_done + span.n_available != self._run.manifest.num_entries_available:
             raise EntrymillError("The collection has changed since the run began; export anew")
-        folder = self._work.new_folder("wave")
-        self._own_folders.append(folder)
+        self._n_begun += 1
+        (self._work / "begun" / str(self._n_begun)).write_text("")
+        folder = self._wave_folder(self._n_begun).create()
         written = write_batches(span, folder / "pages", self._batch_type)
         last_page = self.pages_done + n_pages
         return Wave(self.attempt, span.first_page, last_page, written, span.last_key, folder.name)
@@ -123,29 +127,39 @@ class ResumableExport:
         record.write_text(json.dumps(asdict(wave)))
         self.waves.append(wave)
 
-    def finish(self, keep_page_column: bool = False) -> Bundle:
+    def finish(self) -> Bundle:
         """Write the remaining pages, merge all of them and publish; or find what was published."""
         published = self._work / _PUBLISHED_FILE
-        if published.exists():
-            return Bundle(self._run.spark, published.read_text())
+        if not published.exists():
+            published.write_text(self._publish().location.uri)
+        self._discard_waves(but=[])
+        return Bundle(self._run.spark, published.read_text())
+
+    def _publish(self) -> Bundle:
         with self._run as run:
             wave_size = max(MIN_PAGES_PER_WAVE, math.ceil(self.pages_left / MAX_WAVES))
             while self.pages_left:
                 self.commit(self.write_wave(wave_size))
-            rows = self._read_pages() if keep_page_column else self._read_pages().drop("page")
             n_tasks = max(task_count(run.spark), self.entries_done // ROWS_PER_MERGED_FILE)
             details = {"waves": [asdict(wave) for wave in self.waves]}
-            bundle = run.publish(rows.coalesce(n_tasks), details=details)
-        published.write_text(bundle.location.uri)
-        for folder in self._own_folders:
-            folder.discard()
-        return bundle
+            return run.publish(self._read_pages().drop("page").coalesce(n_tasks), details=details)
+
+    def _wave_folder(self, number: int) -> OwnedFolder:
+        run_id = uuid.UUID(self._run.manifest.details["run_id"])
+        return OwnedFolder(self._run.spark, self._work / f"wave-{run_id.hex}-{number}")
+
+    def _discard_waves(self, but: list[Wave]) -> None:
+        needed = {wave.folder for wave in but}
+        for folder in map(self._wave_folder, range(1, self._n_begun + 1)):
+            if folder.name not in needed:
+                folder.discard()
 
     def _join_run(self) -> None:
         """Start the run's record, or take the start time and total from the first attempt's."""
         record = self._work / _RUN_FILE
         if not record.exists():
-            self._run.note(num_entries_available=self._matches.count())
+            details = {"run_id": uuid.uuid4().hex}
+            self._run.note(num_entries_available=self._matches.count(), details=details)
             record.write_text(self._run.manifest.to_json())
             return
         first, own = Manifest.from_json(record.read_text()), self._run.manifest

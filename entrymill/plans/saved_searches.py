@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
 from itertools import accumulate
 
@@ -16,78 +17,113 @@ from pyspark.sql.types import StructType
 
 from entrymill.errors import ExportFailed, InvalidRequest
 from entrymill.functions.columns import any_of, column, is_true
+from entrymill.functions.nested import conform, conformed, value_paths
 from entrymill.functions.times import utc_now
 from entrymill.manifest import Manifest
 from entrymill.operators.changes import changed_entries, latest_rows
 from entrymill.operators.ordering import KeyOrder
+from entrymill.operators.shape import select_fields, selected_schema
 from entrymill.plans.export import ExportRun, publish_failure
-from entrymill.plans.search import chosen_fields, search_condition
+from entrymill.plans.search import search_condition
 from entrymill.request import DeploymentSettings, ExportRequest, OutputSettings, SearchSettings
 from entrymill.schemas import KEY
-from entrymill.session import cached, collect_at_most, run_concurrently
+from entrymill.session import cached, in_groups, run_concurrently
 from entrymill.sinks.bundles import existing_folder
 from entrymill.sources.bundles import Bundle
+from entrymill.sources.datasets import read_dataset
 from entrymill.sources.entries import Source, scan_entries
 from entrymill.storage import Location, PathLike, checkpointed, scratch_folder
 
 log = logging.getLogger(__name__)
 
-MAX_SAVED_SEARCHES = 1000
-
-_MATCHED_BY = "_matched_by"
+DEFAULT_SEARCHES_PER_SCAN = 1000
 
 
 @dataclass(frozen=True)
 class SavedSearches:
-    """Saved searches checked against a schema: a condition or an error for each `search_id`."""
+    """Saved searches checked against a schema.
+
+    Each `search_id` has a condition and the schema of its chosen fields, or else an error.
+    """
 
     rows: dict[int, Row]
     conditions: dict[int, Column]
+    chosen: dict[int, StructType]
     errors: dict[int, InvalidRequest]
 
     @classmethod
-    def check(cls, searches: DataFrame, schema: StructType) -> SavedSearches:
+    def in_groups(
+        cls, searches: DataFrame, schema: StructType, size: int = DEFAULT_SEARCHES_PER_SCAN
+    ) -> Iterator[SavedSearches]:
+        """A table of searches in groups that can share one plan. There is at least one group."""
+        groups = in_groups(searches.toLocalIterator(), size)
+        yield cls.check(next(groups, []), schema)
+        yield from (cls.check(rows, schema) for rows in groups)
+
+    @classmethod
+    def check(cls, rows: list[Row], schema: StructType) -> SavedSearches:
         """Turn each search into a condition, and report the invalid ones with the reason."""
-        rows = collect_at_most(searches, MAX_SAVED_SEARCHES, "saved searches")
-        conditions, errors = {}, {}
+        conditions, chosen, errors = {}, {}, {}
         for row in rows:
             try:
                 OutputSettings(**_settings(row, OutputSettings))
                 search = SearchSettings(**_settings(row, SearchSettings))
                 conditions[row.search_id] = search_condition(row.user_id, search, schema)
+                patterns = search.required_include, search.required_exclude
+                chosen[row.search_id] = selected_schema(schema, *patterns)
             except InvalidRequest as error:
                 log.warning("Saved search %s is invalid: %s", row.search_id, error)
                 errors[row.search_id] = error
-        return cls({row.search_id: row for row in rows}, conditions, errors)
-
-    def write_report(self, file: Location) -> None:
-        """List the invalid searches with their reasons in a JSON file."""
-        report = [{"search_id": one, "reason": str(error)} for one, error in self.errors.items()]
-        file.write_text(json.dumps(report, indent=2) + "\n")
+        return cls({row.search_id: row for row in rows}, conditions, chosen, errors)
 
     def matches(self, entries: DataFrame) -> DataFrame:
         """One row per valid search and entry that it matches, from a single scan."""
         pairs = entries.select(F.explode(_ids_met(self.conditions)).alias("search_id"), KEY)
         return pairs.where(F.col("search_id").isNotNull())
 
+    def stage(self, entries: DataFrame, last_keys: dict[int, str], folder: Location) -> DataFrame:
+        """Store each search's matches up to its last key, if any, in a partition of its own.
+
+        Only the fields that some search chooses are stored.
+        """
+        cut = {one: (F.col(KEY) <= key) & self.conditions[one] for one, key in last_keys.items()}
+        conditions = self.conditions | cut
+        wanted = entries.where(any_of(conditions.values()))
+        tagged = wanted.withColumn("search_id", F.explode(F.array_compact(_ids_met(conditions))))
+        paths = {path for schema in self.chosen.values() for path in value_paths(schema)}
+        rows = select_fields(tagged, exclude=["*"], always={KEY, "search_id", *paths})
+        rows.write.partitionBy("search_id").parquet(folder.uri)
+        return read_dataset(folder, "parquet", rows.schema)
+
     def pending_changes(self, entries: DataFrame, changes: DataFrame) -> DataFrame:
         """For each search that a change feed affects: the entries it gains, loses or sees changed.
 
         Only the entries that have a change are evaluated, before and after it, for all searches at
-        once. A change to any field counts, also to one that the search does not export.
+        once. An entry counts as changed only if a field that the search exports differs.
         """
         last = checkpointed(latest_rows(changed_entries(changes)))
         state = F.struct(_ids_met(self.conditions).alias("ids"), *map(column, entries.columns))
         before = entries.join(last, KEY, "semi").select(KEY, state.alias("before"))
         after = last.where(~F.col("deleted")).select(KEY, state.alias("after"))
-        old_ids, new_ids = (F.coalesce(f"{side}.ids", F.array()) for side in ("before", "after"))
+        sides = F.col("before"), F.col("after")
+
+        def differs(chosen: StructType) -> Column:
+            old, new = (conformed(side, before.schema["before"].dataType, chosen) for side in sides)
+            return ~old.eqNullSafe(new)
+
+        differences = {chosen: differs(chosen) for chosen in set(self.chosen.values())}
+        changed = _ids_met({one: differences[chosen] for one, chosen in self.chosen.items()})
+        old_ids, new_ids = (F.coalesce(side["ids"], F.array()) for side in sides)
         search_id = F.col("search_id")
-        matched, matches = (is_true(F.array_contains(ids, search_id)) for ids in (old_ids, new_ids))
+        matched, matches, is_changed = (
+            is_true(F.array_contains(ids, search_id)) for ids in (old_ids, new_ids, "changed")
+        )
         return (
             before.join(after, KEY, "full")
-            .where(~F.col("before").eqNullSafe(F.col("after")))
+            .withColumn("changed", changed)
             .withColumn("search_id", F.explode(F.array_compact(F.array_union(old_ids, new_ids))))
-            .groupBy(search_id)
+            .where((matched != matches) | is_changed)
+            .groupBy("search_id")
             .agg(
                 F.count_if(~matched).alias("n_added"),
                 F.count_if(~matches).alias("n_removed"),
@@ -96,27 +132,42 @@ class SavedSearches:
         )
 
 
+def write_report(groups: Iterable[SavedSearches], file: Location) -> None:
+    """List the invalid searches with their reasons in a JSON file."""
+    errors = (pair for group in groups for pair in group.errors.items())
+    report = [{"search_id": search_id, "reason": str(error)} for search_id, error in errors]
+    file.write_text(json.dumps(report, indent=2) + "\n")
+
+
 def export_saved_searches(
     spark: SparkSession,
     source: Source,
     searches: DataFrame,
     destination: PathLike,
     deployment: DeploymentSettings | None = None,
+    searches_per_scan: int = DEFAULT_SEARCHES_PER_SCAN,
 ) -> dict[int, Bundle]:
     """Publish one bundle per saved search in a project folder; a failed one gets an error bundle.
 
-    However many searches there are, whole entries are read only once: the counts and the last keys
-    under the limit come from narrow scans, and the bundles from one copy of the wanted entries.
+    Whole entries are read once for every `searches_per_scan`: the counts and the last keys under
+    the limit come from narrow scans, and each bundle from its own part of one staged copy.
     """
     project = existing_folder(spark, destination)
     deployment = deployment or DeploymentSettings.from_session(spark)
     entries = scan_entries(spark, source)
-    saved = SavedSearches.check(searches, entries.schema)
-    available, last_keys = _count_and_cut(saved.matches(entries), deployment.max_entries)
-    cut = {one: (F.col(KEY) <= key) & saved.conditions[one] for one, key in last_keys.items()}
+    bundles = {}
+    for group in SavedSearches.in_groups(searches, entries.schema, searches_per_scan):
+        bundles |= _export_group(entries, group, project, deployment)
+    return bundles
 
+
+def _export_group(
+    entries: DataFrame, saved: SavedSearches, project: Location, deployment: DeploymentSettings
+) -> dict[int, Bundle]:
+    spark = entries.sparkSession
+    available, last_keys = _count_and_cut(saved.matches(entries), deployment.max_entries)
     with scratch_folder(spark) as scratch:
-        staged = scratch.stage(_tagged(entries, saved.conditions | cut), "entries")
+        staged = saved.stage(entries, last_keys, scratch / "entries")
 
         def export(search_id: int) -> Bundle:
             settings = _request_settings(saved.rows[search_id], project)
@@ -126,18 +177,18 @@ def export_saved_searches(
                 return publish_failure(project, known, saved.errors[search_id])
             run = ExportRun(spark, ExportRequest.from_dict(settings), project.parent, deployment)
             run.note(num_entries_available=available.get(search_id, 0), details=details)
-            return _publish(run, staged.where(F.array_contains(_MATCHED_BY, search_id)))
+            own = staged.where(F.col("search_id") == search_id)
+            return _publish(run, conform(own, saved.chosen[search_id]))
 
         ids = sorted(saved.rows)
         return dict(zip(ids, run_concurrently(spark, export, ids)))
 
 
-def _publish(run: ExportRun, entries: DataFrame) -> Bundle:
+def _publish(run: ExportRun, rows: DataFrame) -> Bundle:
     """Publish one search's entries, or return its error bundle so that the others go on."""
     n_matches = run.manifest.num_entries_available
     try:
         with run:
-            rows = chosen_fields(entries.drop(_MATCHED_BY), run.request.search_settings)
             return run.publish(rows, min(n_matches, run.deployment.max_entries or n_matches))
     except ExportFailed as failure:
         return Bundle(run.spark, failure.bundle)
@@ -162,10 +213,6 @@ def _ids_met(conditions: dict[int, Column]) -> Column:
     return F.array(ids).cast("array<bigint>")
 
 
-def _tagged(entries: DataFrame, conditions: dict[int, Column]) -> DataFrame:
-    return entries.where(any_of(conditions.values())).withColumn(_MATCHED_BY, _ids_met(conditions))
-
-
 def _count_and_cut(matches: DataFrame, limit: int | None) -> tuple[dict[int, int], dict[int, str]]:
     """Each search's number of matches and, where those exceed the limit, the last key to keep."""
     with cached(matches.select(F.struct("search_id", KEY).alias("pair"))) as pairs:

@@ -8,24 +8,23 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from entrymill.errors import TooManyRows
 from entrymill.functions.nested import leaves, select_leaves
 from entrymill.manifest import Kind
 from entrymill.operators.counts import count_filled
 from entrymill.operators.ordering import KeyRanges, key_order
-from entrymill.operators.paging import page_count
+from entrymill.operators.paging import between, page_count
 from entrymill.plans.export import ExportRun
 from entrymill.plans.search import chosen_fields, search_condition
 from entrymill.request import NO_LIMIT, DeploymentSettings, ExportRequest
 from entrymill.schemas import KEY
-from entrymill.session import collect_at_most, run_concurrently
+from entrymill.session import in_groups, run_concurrently
 from entrymill.sinks.bundles import data_folder, new_bundle, seal, with_data
 from entrymill.sinks.datasets import write_parquet
 from entrymill.sources.bundles import Bundle
 from entrymill.sources.entries import Source, scan_entries
 from entrymill.storage import Location, PathLike, scratch_folder
 
-MAX_BUNDLES = 10_000
+DEFAULT_BUNDLES_PER_WAVE = 10_000
 
 # Every task writes a file to every slice. Beyond this many slices a shuffle is the cheaper way.
 MAX_SLICES_WITHOUT_SHUFFLE = 16
@@ -40,21 +39,37 @@ def export_in_slices(
     request: ExportRequest,
     projects: PathLike,
     deployment: DeploymentSettings | None = None,
+    bundles_per_wave: int = DEFAULT_BUNDLES_PER_WAVE,
 ) -> list[Bundle]:
     """Export all matches as consecutive bundles that each respect the entry limit.
 
     Each manifest has the slice's number and the cursor it starts after, and counts as available
-    the matches that are in no earlier slice. No matches give no bundles.
+    the matches that are in no earlier slice. No matches give no bundles. The slices are published
+    in waves, each of which reads only its own range of keys.
     """
-    run = ExportRun(spark, request, projects, deployment)
-    with run, scratch_folder(spark, inside=run.destination) as scratch:
+    with ExportRun(spark, request, projects, deployment) as run:
         matches = run.matches(source)
-        ranges, total, size = _cut_into_slices(matches, run.deployment.max_entries)
-        n_slices = page_count(total, size)
-        sliced = matches.withColumn(_PART, ranges.index)
-        if n_slices > MAX_SLICES_WITHOUT_SHUFFLE:
-            sliced = sliced.hint("rebalance", _PART)
+        with key_order(matches, KEY) as order:
+            size = run.deployment.max_entries or max(order.total, 1)
+            bundles, cursors = [], [None]
+            for wave in in_groups(range(page_count(order.total, size)), bundles_per_wave):
+                last_ranks = [min((index + 1) * size, order.total) for index in wave]
+                cursors = [cursors[-1], *order.keys_at(last_ranks)]
+                remaining = [order.total - index * size for index in wave]
+                bundles += _publish_wave(run, matches, wave[0], cursors, remaining)
+            return bundles
+
+
+def _publish_wave(
+    run: ExportRun, matches: DataFrame, n_before: int, cursors: list, remaining: list[int]
+) -> list[Bundle]:
+    """Publish the slices between consecutive cursors, given the matches `remaining` at each."""
+    ranges = KeyRanges(matches.schema[KEY], cursors[1:-1])
+    sliced = between(matches, cursors[0], cursors[-1]).withColumn(_PART, ranges.index)
+    if len(remaining) > MAX_SLICES_WITHOUT_SHUFFLE:
+        sliced = sliced.hint("rebalance", _PART)
 
+    with scratch_folder(run.spark, inside=run.destination) as scratch:
         # Parquet parts are written in their final form and only moved into their bundles.
         parts = scratch / "parts"
         is_final = run.output.output_file_type == "parquet" and not run.deployment.num_files
@@ -64,10 +79,11 @@ def export_in_slices(
             sliced.write.partitionBy(_PART).parquet(parts.uri)
 
         def publish_slice(index: int) -> Bundle:
-            remaining = total - index * size
-            n_rows, suffix = min(size, remaining), f"_slice-{index + 1:05d}"
-            details = {"slice_no": index + 1, "page_after_value": [None, *ranges.cursors][index]}
-            facts = {"kind": Kind.PART, "num_entries_available": remaining, "details": details}
+            slice_no, available = n_before + index + 1, remaining[index]
+            n_rows = min(run.deployment.max_entries or available, available)
+            suffix = f"_slice-{slice_no:05d}"
+            details = {"slice_no": slice_no, "page_after_value": cursors[index]}
+            facts = {"kind": Kind.PART, "num_entries_available": available, "details": details}
             if not is_final:
                 return run.publish(_read_part(parts, index, matches), n_rows, suffix, **facts)
             with new_bundle(run.destination, run.bundle_name + suffix) as folder:
@@ -75,16 +91,7 @@ def export_in_slices(
                 manifest = replace(run.manifest, **facts)
                 return seal(folder, with_data(manifest, matches, run.output, n_rows))
 
-        return run_concurrently(spark, publish_slice, range(n_slices))
-
-
-def _cut_into_slices(matches: DataFrame, limit: int | None) -> tuple[KeyRanges, int, int]:
-    """One key range per slice, the number of matches and the size of a full slice."""
-    with key_order(matches, KEY) as order:
-        total, size = order.total, limit or max(order.total, 1)
-        if page_count(total, size) > MAX_BUNDLES:
-            raise TooManyRows(f"{total} matches need more than {MAX_BUNDLES} slices of {size}")
-        return KeyRanges(order.key, order.keys_at(range(size, total, size))), total, size
+        return run_concurrently(run.spark, publish_slice, range(len(remaining)))
 
 
 def export_by_value(
@@ -93,6 +100,7 @@ def export_by_value(
     request: ExportRequest,
     projects: PathLike,
     field: str = "entry_type",
+    bundles_per_wave: int = DEFAULT_BUNDLES_PER_WAVE,
 ) -> list[Bundle]:
     """Export one flat table per value of a field, without the columns that it never fills.
 
@@ -120,8 +128,8 @@ def export_by_value(
             label = re.sub(r"[^A-Za-z0-9]+", "-", str(value))[:40]
             return run.publish(dense, suffix=f"_{label}", kind=Kind.PART, details={field: value})
 
-        groups = collect_at_most(profiles, MAX_BUNDLES, f"values of {field}")
-        return run_concurrently(spark, publish_group, groups)
+        waves = in_groups(profiles.toLocalIterator(), bundles_per_wave)
+        return [one for wave in waves for one in run_concurrently(spark, publish_group, wave)]
 
 
 def _read_part(parts: Location, part: int | str, like: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from entrymill.operators import counts
 from entrymill.operators.criteria import match_entries, matching_elements
 from entrymill.operators.scopes import label_scopes, scope_by_owner
 from entrymill.plans import search
-from entrymill.plans.saved_searches import SavedSearches
+from entrymill.plans.saved_searches import SavedSearches, write_report
 from entrymill.queries.common import (
     FLAT_ENTRIES_SQL,
     SCOPES_SQL,
@@ -19,6 +19,7 @@ from entrymill.queries.common import (
     new_workspace,
     source,
     table,
+    union,
 )
 from entrymill.request import DEFAULT_MAX_ENTRIES, DeploymentSettings, SearchSettings
 
@@ -172,16 +173,16 @@ SEARCH_ENTRIES_SQL = f"""
 def saved_search_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every match of every saved search. Invalid searches are reported with the reason."""
     entries = table(spark, sf_dir)
-    searches = SavedSearches.check(table(spark, sf_dir, "saved_searches"), entries.schema)
-    searches.write_report(new_workspace(spark) / "invalid_searches.json")
-    return searches.matches(entries)
+    groups = list(SavedSearches.in_groups(table(spark, sf_dir, "saved_searches"), entries.schema))
+    write_report(groups, new_workspace(spark) / "invalid_searches.json")
+    return union(group.matches(entries) for group in groups)
 
 
 def find_stale_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved searches whose export the change feed has put out of date, and by how much."""
-    entries = table(spark, sf_dir)
-    searches = SavedSearches.check(table(spark, sf_dir, "saved_searches"), entries.schema)
-    return searches.pending_changes(entries, table(spark, sf_dir, "entry_changes"))
+    entries, changes = table(spark, sf_dir), table(spark, sf_dir, "entry_changes")
+    groups = SavedSearches.in_groups(table(spark, sf_dir, "saved_searches"), entries.schema)
+    return union(group.pending_changes(entries, changes) for group in groups)
 
 
 def export_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

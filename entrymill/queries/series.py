@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from entrymill.manifest import Manifest
 from entrymill.operators.counts import AVAILABLE, EXPORTED, REACHED_LIMIT
-from entrymill.operators.paging import page_count
+from entrymill.operators.paging import assign_pages, page_count
 from entrymill.plans import refresh, saved_searches, split_export
 from entrymill.plans.export import export_entries
 from entrymill.plans.incremental import IncrementalExport
@@ -34,7 +34,6 @@ from entrymill.queries.common import (
 from entrymill.request import NO_LIMIT, DeploymentSettings, SearchSettings
 from entrymill.session import run_concurrently
 from entrymill.sources.bundles import Bundle
-from entrymill.storage import scratch_folder
 
 
 def export_saved_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,21 +109,22 @@ EXPORT_IN_SLICES_SQL = f"""
 
 def export_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a paged export halfway, with one page written but unfinished, and resume it."""
-    job = (spark, table(spark, sf_dir), request_for(ALL_PUBLIC), new_workspace(spark))
-    with scratch_folder(spark) as work:
-        stopped = ResumableExport(*job, work, NO_LIMIT)
-        if half := stopped.pages_left // 2:
-            stopped.commit(stopped.write_wave(half))
-        if stopped.pages_left:
-            stopped.write_wave(1)
-        bundle = ResumableExport(*job, work, NO_LIMIT).finish(keep_page_column=True)
+    request, workspace = request_for(ALL_PUBLIC), new_workspace(spark)
+    job = (spark, table(spark, sf_dir), request, workspace, workspace / "work", NO_LIMIT)
+    stopped = ResumableExport(*job)
+    if half := stopped.pages_left // 2:
+        stopped.commit(stopped.write_wave(half))
+    if stopped.pages_left:
+        stopped.write_wave(1)
+    bundle = ResumableExport(*job).finish()
 
     attempts = [
         F.when(F.col("page") <= wave["last_page"], wave["attempt"])
         for wave in bundle.manifest.details["waves"]
     ]
     attempt = F.coalesce(*attempts, F.lit(None).cast("int")).alias("attempt")
-    return by_last_name(bundle.read()).select("entry_id", "entry_type", "formula", "page", attempt)
+    shown = by_last_name(bundle.read()).select("entry_id", "entry_type", "formula")
+    return assign_pages(shown, ALL_PUBLIC.page_size).select(*shown.columns, "page", attempt)
 
 
 EXPORT_RESUME_AFTER_STOP_SQL = f"""

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from itertools import islice
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -102,6 +103,14 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def in_groups(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
+    """The items in lists of at most `size`, taken only as they are needed."""
+    if size < 1:
+        raise ValueError(f"A group needs room for at least one item, not {size}")
+    remaining = iter(items)
+    return iter(lambda: list(islice(remaining, size)), [])
+
+
 def observed_write(rows: DataFrame, path: str, *metrics: Column, **options: Any) -> dict[str, Any]:
     """Write a table and return its number of `rows` and any `metrics`, without a second pass.
 

@@ -1,5 +1,6 @@
 """Exports that span several bundles, attempts or runs."""
 
+import re
 import time
 from datetime import datetime
 
@@ -21,12 +22,13 @@ from entrymill.plans.export import export_with_cited, replay_export
 from entrymill.plans.incremental import IncrementalExport
 from entrymill.plans.refresh import export_snapshot, refresh_export
 from entrymill.plans.resumable import ResumableExport
-from entrymill.plans.saved_searches import export_saved_searches
+from entrymill.plans.saved_searches import SavedSearches, export_saved_searches
 from entrymill.plans.split_export import export_by_value, export_in_slices
 from entrymill.request import FILE_TYPES
+from entrymill.storage import Location
 from tests import brute_force
 from tests.expectations import loader
-from tests.helpers import data_files, frame, make_request, values
+from tests.helpers import data_files, frame, make_request, plan_of, values
 
 FIELDS = ["entry_name", "created_at", "data.results"]
 
@@ -55,16 +57,20 @@ def test_a_resumed_export_equals_an_uninterrupted_one(spark, entries, project, t
     unfinished = stopped.write_wave(1)
     data_files(work / unfinished.folder)[0].write_text("cut off, as made up for the test")
     before = file_times(work / finished.folder)
+    (work / "wave-of-someone-else").mkdir()
     assert not list(project.iterdir())
 
-    bundle = ResumableExport(*job, work, limit).finish()
+    resumed = ResumableExport(*job, work, limit)
+    assert not (work / unfinished.folder).exists()
+    assert file_times(work / finished.folder) == before
+    bundle = resumed.finish()
     whole = export_entries(*job, limit)
     assert rows_of(bundle) == rows_of(whole)
     assert bundle.manifest.num_entries_available == whole.manifest.num_entries_available
     waves = [(one["attempt"], one["num_entries"]) for one in bundle.manifest.details["waves"]]
     assert waves == [(1, 120), (2, 130)]
-    assert file_times(work / finished.folder) == before
-    assert {path.name for path in work.glob("wave-*")} == {finished.folder, unfinished.folder}
+    assert bundle.read().columns == whole.read().columns
+    assert [path.name for path in work.glob("wave-*")] == ["wave-of-someone-else"]
     assert ResumableExport(*job, work, limit).finish().name == bundle.name
 
 
@@ -112,6 +118,17 @@ def test_an_incremental_run_that_stops_can_be_repeated(spark, entries, project):
     assert before.items() <= file_times(export().data).items()
 
 
+def test_an_entry_that_does_not_match_cannot_move_the_cut_off(spark, project):
+    def entry(key, published, year):
+        return {"entry_id": key, "published": published, "created_at": datetime(year, 1, 1)}
+
+    export = IncrementalExport(spark, make_request(owner="public"), project.parent, "daily")
+    rows = [entry("old", True, 2024), entry("private", False, 2099)]
+    export.run(frame(spark, schemas.ENTRY, rows))
+    export.run(frame(spark, schemas.ENTRY, [*rows, entry("new", True, 2025)]))
+    assert values(export.read()) == ["new", "old"]
+
+
 @pytest.mark.parametrize("file_type", FILE_TYPES)
 def test_refreshing_in_any_order_equals_a_new_export(spark, entries, changes, project, file_type):
     request = make_request({"tags": {"none": ["draft"]}}, file_type, required_include=FIELDS)
@@ -157,7 +174,8 @@ def test_a_snapshot_is_consistent_though_no_two_scans_agree(spark, entries, chan
 @pytest.mark.parametrize(("file_type", "size"), [("parquet", 100), ("json", 1000), ("csv", 10**6)])
 def test_slices_continue_where_the_last_one_ended(spark, entries, project, file_type, size):
     request = make_request("{}", file_type, owner="public", required_include=["entry_type"])
-    slices = export_in_slices(spark, entries, request, project.parent, DeploymentSettings(size))
+    job = spark, entries, request, project.parent, DeploymentSettings(size)
+    slices = export_in_slices(*job, bundles_per_wave=17 if file_type == "parquet" else 1)
     keys = values(entries.where("published"))
     starts = range(0, len(keys), size)
     assert [values(bundle.read()) for bundle in slices] == [keys[at : at + size] for at in starts]
@@ -186,7 +204,7 @@ def test_citations_are_followed_only_through_visible_entries(spark, project, mon
 
 def test_a_part_of_an_export_cannot_be_replayed_or_refreshed(spark, entries, changes, project):
     request = make_request(required_include=["tags"])
-    parts = export_by_value(spark, entries, request, project.parent, "results.method.status")
+    parts = export_by_value(spark, entries, request, project.parent, "results.method.status", 2)
     found = {bundle.manifest.details["results.method.status"] for bundle in parts}
     assert found == {"failed", "finished", None}
     with pytest.raises(InvalidRequest):
@@ -198,7 +216,7 @@ def test_a_part_of_an_export_cannot_be_replayed_or_refreshed(spark, entries, cha
 @pytest.mark.parametrize("deployment", [DeploymentSettings(60), NO_LIMIT], ids=["cut", "whole"])
 def test_saved_searches_each_get_their_own_bundle(spark, entries, awkward_dir, project, deployment):
     searches = spark.read.parquet(str(awkward_dir / "saved_searches.parquet"))
-    bundles = export_saved_searches(spark, entries, searches, project, deployment)
+    bundles = export_saved_searches(spark, entries, searches, project, deployment, 6)
     matches = list(brute_force.saved_search_matches(loader(awkward_dir)))
     for search in searches.collect():
         bundle = bundles[search.search_id]
@@ -211,3 +229,34 @@ def test_saved_searches_each_get_their_own_bundle(spark, entries, awkward_dir, p
             assert bundle.data.name == f"data.{search.output_file_type}"
     alone = replay_export(spark, entries, bundles[4], project.parent)
     assert rows_of(bundles[4]) == rows_of(alone)
+
+
+def saved_searches(spark, entries, **patterns):
+    rows = [
+        (number, "u3", "public", 10, "{}", include, [], "parquet", False)
+        for number, include in enumerate(patterns.values())
+    ]
+    return SavedSearches.check(frame(spark, schemas.SAVED_SEARCH, rows).collect(), entries.schema)
+
+
+def test_each_saved_search_reads_only_its_own_staged_fields(spark, entries, tmp_path):
+    saved = saved_searches(spark, entries, names=["entry_name"], flags=["data.results.flag"])
+    staged = saved.stage(entries, {}, Location(spark, tmp_path / "staged"))
+    assert dict(staged.dtypes) == {
+        "entry_id": "string",
+        "entry_name": "string",
+        "data": "struct<results:array<struct<flag:string>>>",
+        "search_id": "bigint",
+    }
+    assert re.search(r"PartitionFilters: \[[^]]*search_id", plan_of(staged.where("search_id = 1")))
+
+
+def test_a_change_to_a_field_that_a_search_does_not_export_leaves_it_fresh(spark):
+    def state(flag, value):
+        return {"published": True, "data": {"results": [{"flag": flag, "value": value}]}}
+
+    entries = frame(spark, schemas.ENTRY, [{"entry_id": "a", **state("ok", 1.0)}])
+    change = {"change_id": 1, "entry_id": "a", "deleted": False, "entry": state("ok", 2.0)}
+    saved = saved_searches(spark, entries, flags=["*.flag"], values=["*.value"], everything=[])
+    stale = saved.pending_changes(entries, frame(spark, schemas.ENTRY_CHANGE, [change]))
+    assert sorted(map(tuple, stale.collect())) == [(1, 0, 0, 1), (2, 0, 0, 1)]
