@@ -11,22 +11,23 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from entrymill.errors import EntrymillError
-from entrymill.plans.archive import export_archive
 from entrymill.plans.export import export_entries, replay_export
+from entrymill.plans.raw_export import export_raw_request
 from entrymill.plans.refresh import refresh_export
 from entrymill.plans.resumable import ResumableExport
 from entrymill.request import MAX_ENTRIES_SETTING, DeploymentSettings, ExportRequest
 from entrymill.sources.bundles import Bundle
-from entrymill.sources.entries import SOURCE_FORMATS, EntrySource
+from entrymill.sources.entries import SOURCE_FORMATS, EntrySource, scan_entries
 from entrymill.storage import Location
 
+_SESSION = {"spark.ui.enabled": False, "spark.cleaner.referenceTracking.cleanCheckpoints": True}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print the location of its bundle and return the exit code."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    builder = SparkSession.builder.appName("entrymill").config("spark.ui.enabled", False)
-    spark = builder.getOrCreate()
+    spark = SparkSession.builder.appName("entrymill").config(map=_SESSION).getOrCreate()
     try:
         print(arguments.command(spark, arguments))
     except EntrymillError as error:
@@ -57,8 +58,17 @@ def _parser() -> argparse.ArgumentParser:
     limit.add_argument("--max-entries", type=int, help=f"overrides {MAX_ENTRIES_SETTING}")
     limit.add_argument("--no-limit", action="store_true", help="export every match")
     export.add_argument("--num-files", type=int, help="write so many data files, in key order")
+    export.add_argument(
+        "--gather",
+        action=argparse.BooleanOptionalAction,
+        help="shuffle the entries into well-sized files; by default only under a limit",
+    )
     manner = export.add_mutually_exclusive_group()
-    manner.add_argument("--archive", action="store_true", help="publish one zip file, no folder")
+    manner.add_argument(
+        "--raw",
+        metavar="QUARANTINE",
+        help="the source holds JSON texts in `doc`; unusable ones go to this new table",
+    )
     manner.add_argument("--work", help="keep progress in this folder, so that a rerun resumes")
     export.set_defaults(command=_export)
 
@@ -79,12 +89,14 @@ def _source(arguments: argparse.Namespace) -> EntrySource:
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> Location:
     request = ExportRequest.from_json(Location(spark, arguments.request).read_text())
-    deployment = replace(DeploymentSettings.from_session(spark), num_files=arguments.num_files)
+    layout = {"num_files": arguments.num_files, "gather": arguments.gather}
+    deployment = replace(DeploymentSettings.from_session(spark), **layout)
     if arguments.no_limit or arguments.max_entries is not None:
         deployment = replace(deployment, max_entries=arguments.max_entries)
     job = (spark, _source(arguments), request, arguments.projects)
-    if arguments.archive:
-        return export_archive(*job, deployment)
+    if arguments.raw:
+        raw = scan_entries(spark, _source(arguments))
+        return export_raw_request(raw, *job[2:], arguments.raw, deployment).location
     if arguments.work:
         return ResumableExport(*job, arguments.work, deployment).finish().location
     return export_entries(*job, deployment).location

@@ -24,4 +24,7 @@ CSV_DIALECT = {
 # A JSON array file has each bracket on a line of its own and one indented element per line, so
 # that it can be written and read line by line, in parallel.
 JSON_INDENT = " "
+JSON_HEAD = f"[\n{JSON_INDENT}"
+JSON_SEPARATOR = f",\n{JSON_INDENT}"
+JSON_TAIL = "\n]"
 EMPTY_JSON_ARRAY = "[]"

@@ -15,6 +15,7 @@ BUNDLE_PREFIX = "export_entries_"
 ERROR_BUNDLE = f"{BUNDLE_PREFIX}error"
 MANIFEST_FILE = "metadata.json"
 DATA_PREFIX = "data."
+JSON_DATA_FILE = f"{DATA_PREFIX}json"
 
 NOTE = "How this bundle was made: the request, what it matched and how much of that it holds."
 
@@ -28,6 +29,7 @@ class Kind(StrEnum):
     """How a bundle's data relates to its request."""
 
     SEARCH = "search"  # the first matches, up to the entry limit
+    RAW_SEARCH = "raw_search"  # the same among documents with no declared schema
     PART = "part"  # one slice, value or time span of the matches
     WITH_CITED = "with_cited"  # the matches and the entries they cite
     REFRESHED = "refreshed"  # an earlier bundle with changes applied

@@ -19,6 +19,7 @@ from entrymill.operators.scopes import scope_by_owner
 from entrymill.plans.search import chosen_fields, find_matches, scan_for
 from entrymill.request import NO_LIMIT, DeploymentSettings, ExportRequest
 from entrymill.sinks.bundles import existing_folder, new_bundle, publish_dataset, seal
+from entrymill.sinks.datasets import lay_out
 from entrymill.sources.bundles import Bundle
 from entrymill.sources.entries import Source, scan_entries
 from entrymill.storage import Location, PathLike, scratch_folder
@@ -138,13 +139,11 @@ class ExportRun:
     ) -> Bundle:
         """Publish exactly these rows. `facts` override the manifest for this bundle only."""
         bundle = publish_dataset(
-            rows,
+            lay_out(rows, self.deployment, n_rows),
             self.destination,
             self.bundle_name + suffix,
             replace(self.manifest, **facts),
             self.output,
-            n_rows,
-            self.deployment.num_files,
         )
         log.info("Published %s", bundle.location)
         return bundle

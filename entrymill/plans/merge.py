@@ -2,122 +2,105 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrymill.errors import InvalidRequest
+from entrymill.formats import JSON_SEPARATOR
 from entrymill.functions.columns import length_of, with_computed
-from entrymill.functions.json_text import element_texts, json_text, parse_array
-from entrymill.manifest import DATA_PREFIX, NOTE, Manifest
-from entrymill.operators.backlog import output_settings, search_settings
+from entrymill.functions.json_text import array_lines
+from entrymill.functions.times import utc_now
+from entrymill.manifest import DATA_PREFIX, Kind, Manifest, bundle_name
 from entrymill.operators.batches import BATCH_KEY
-from entrymill.operators.counts import EXPORTED
 from entrymill.operators.shape import tabulate
-from entrymill.operators.skew import lookup
 from entrymill.request import OutputSettings
+from entrymill.session import exact_names
+from entrymill.sinks.bundles import publish_dataset
 from entrymill.sinks.datasets import write_dataset
-from entrymill.sinks.stitching import (
-    Layout,
-    group_segments,
-    json_array_layout,
-    stitch_files,
-    write_segments,
-)
+from entrymill.sinks.stitching import group_segments, stitch_files, write_segments
+from entrymill.sources.bundles import Bundle
 from entrymill.sources.datasets import read_dataset
-from entrymill.sources.parquet_batches import ORIGIN, read_parquet_batches
-from entrymill.storage import Location, PathLike, scratch_folder
+from entrymill.sources.parquet_batches import read_parquet_batches
+from entrymill.sources.stitched import StitchedFiles
+from entrymill.storage import Location, OwnedFolder, PathLike, scratch_folder
 
 
 def merge_parquet_batches(
-    spark: SparkSession, paths: Sequence[PathLike], folder: PathLike, file_type: str = "parquet"
+    spark: SparkSession,
+    paths: Sequence[PathLike],
+    folder: PathLike,
+    file_type: str = "parquet",
+    page_column: str | None = None,
 ) -> DataFrame:
     """Merge Parquet batches into `data.parquet` or `data.csv` in a folder, and return that table.
 
-    Repeated rows are kept. Rows are ordered by page, from a `page` column or else from the files'
-    paths, and keep their order within each batch. Even one huge page is spread over many tasks.
+    Repeated rows are kept. Rows are ordered by `page_column`, or else by the numbers in the files'
+    paths, and keep their order within each batch.
     """
-    if file_type not in ("parquet", "csv"):
-        raise InvalidRequest(f"Parquet batches merge into parquet or csv, not {file_type!r}")
-    batches = read_parquet_batches(spark, paths, with_origin=True)
-    table = tabulate(batches.orderBy(ORIGIN).drop(*ORIGIN))
+    table = _merged_table(spark, paths, file_type, page_column)
     data = Location(spark, folder) / (DATA_PREFIX + file_type)
     write_dataset(table, data, OutputSettings(file_type, zip_output=False))
     return read_dataset(data, file_type, table.schema)
 
 
-def merge_json_batches(files: DataFrame, folder: PathLike, failures: PathLike) -> None:
+def publish_merged_pages(
+    spark: SparkSession,
+    paths: Sequence[PathLike],
+    destination: PathLike,
+    manifest: Manifest | None = None,
+    output: OutputSettings = OutputSettings(),
+    page_column: str | None = None,
+) -> Bundle:
+    """Like `merge_parquet_batches`, but into a new bundle with a manifest in an existing folder.
+
+    `manifest` holds what is known of the run that wrote the pages. Columns such as `T` and `t` stay
+    apart; read such a table inside `session.exact_names`.
+    """
+    manifest = manifest or Manifest(search_start_time=utc_now(), kind=Kind.DATASET)
+    name = bundle_name(manifest.search_start_time)
+    with exact_names(spark):
+        table = _merged_table(spark, paths, output.output_file_type, page_column)
+        return publish_dataset(table, destination, name, manifest, output)
+
+
+def merge_json_batches(files: DataFrame, folder: PathLike, failures: PathLike) -> StitchedFiles:
     """Write each run's elements, in page order, as one array `<request_id>.json` in a new folder.
 
     A run with an unreadable file gets no array. The Parquet table `failures` lists those files by
     `request_id` and `page`.
     """
-    spark, layout = files.sparkSession, json_array_layout()
+    spark = files.sparkSession
     target = Location(spark, folder).create()
     with scratch_folder(spark) as scratch:
-        segments = write_segments(_page_pieces(files, layout, ".json"), layout, scratch)
-        unreadable = segments.select(run_of(F.col("file")), F.explode("missing").alias("page"))
+        segments = spool_pages(files.withColumn("zipped", F.lit(False)), scratch)
+        unreadable = segments.select("request_id", F.explode("missing").alias("page"))
         unreadable.write.parquet(str(failures))
-        stitch_files(group_segments(segments), layout, scratch, target)
+        bare = {
+            "name": F.format_string("%d.json", "request_id"),
+            "zipped": F.lit(False),
+            "manifest": F.lit(None).cast("string"),
+        }
+        whole = group_segments(segments).where(F.isnull("first_missing"))
+        return stitch_files(whole.withColumns(bare), scratch, target)
 
 
-def zip_runs(files: DataFrame, requests: DataFrame, folder: PathLike) -> None:
-    """Write `<request_id>.zip`, with the merged `data.json` and a manifest, in a new folder.
+def spool_pages(files: DataFrame, scratch: OwnedFolder) -> DataFrame:
+    """`write_segments` for JSON batches that say whether they get `zipped`.
 
-    Runs are left out if a file is unreadable, or if their request is unknown or wants no zip.
+    Ranges split a long run by page.
     """
-    spark, layout = files.sparkSession, json_array_layout(zip_member=f"{DATA_PREFIX}json")
-    user_input = F.struct(
-        "upload_id",
-        "user_id",
-        search_settings().alias("search_settings"),
-        output_settings().alias("output_settings"),
-    )
-    zipped = (
-        requests.where(output_settings()["zip_output"])
-        .select("request_id", user_input.alias("user_input"))
-        .dropDuplicates(["request_id"])
-    )
-    wanted = lookup(files, zipped.select("request_id"), ["request_id"], "page", how="semi")
-    target = Location(spark, folder).create()
-    with scratch_folder(spark) as scratch:
-        segments = write_segments(_page_pieces(wanted, layout, ".zip"), layout, scratch)
-        archives = (
-            group_segments(segments)
-            .select("*", run_of(F.col("file")))
-            .join(zipped, "request_id")
-            .select("file", "segments", _manifest_text(layout.zip_member).alias("manifest"))
-        )
-        stitch_files(archives, layout, scratch, target)
-
-
-def run_of(file: Column) -> Column:
-    """The `request_id` in the name or path of a merged array or an archive."""
-    name = F.substring_index(file, "/", -1)
-    return F.substring_index(name, ".", 1).cast("bigint").alias("request_id")
-
-
-def _page_pieces(files: DataFrame, layout: Layout, extension: str) -> DataFrame:
-    """Each file's elements as one piece of its run's array. Ranges split a long run by page."""
-    content, elements = F.col("content"), F.col("elements")
     ordered = files.repartitionByRange(*BATCH_KEY).sortWithinPartitions(BATCH_KEY)
-    return with_computed(ordered, "elements", parse_array(content)).select(
-        F.concat(F.col("request_id").cast("string"), F.lit(extension)).alias("file"),
-        F.col("page").alias("position"),
-        length_of(elements).alias("n_items"),
-        F.array_join(element_texts(content, elements), layout.separator).alias("text"),
+    pieces = with_computed(ordered, "lines", array_lines(F.col("content"))).withColumns(
+        {"n_items": length_of("lines"), "text": F.array_join("lines", JSON_SEPARATOR)}
     )
+    return write_segments(pieces, scratch)
 
 
-def _manifest_text(data_file: str) -> Column:
-    """A manifest with what is known of a past run: its request and how many entries it wrote."""
-    data = F.struct(
-        F.col("n_items").alias(EXPORTED),
-        "user_input",
-        F.lit(None).cast("string").alias("error_info"),
-        F.lit(data_file).alias("data_file"),
-    )
-    schema = F.parse_json(F.lit(json.dumps(Manifest.json_schema()))).alias("schema")
-    return json_text(F.struct(F.lit(NOTE).alias("note"), data.alias("data"), schema))
+def _merged_table(
+    spark: SparkSession, paths: Sequence[PathLike], file_type: str, page_column: str | None
+) -> DataFrame:
+    if file_type not in ("parquet", "csv"):
+        raise InvalidRequest(f"Parquet batches merge into parquet or csv, not {file_type!r}")
+    return tabulate(read_parquet_batches(spark, paths, in_order=True, page_column=page_column))

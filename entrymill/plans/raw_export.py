@@ -1,29 +1,46 @@
 """Loading and exporting documents that have no declared schema.
 
-Each job parses a document once, and sets aside what it cannot use instead of failing on it.
-Columns such as `T` and `t` stay apart; read such a table inside `session.exact_names`.
+Each job sets aside what it cannot use instead of failing on it: such documents go to the table
+`quarantine` with their key and the reason. A table may have up to `max_columns`; beyond that the
+job fails. Columns such as `T` and `t` stay apart; read such a table inside `session.exact_names`.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from entrymill.functions.times import utc_now
 from entrymill.manifest import Kind, Manifest, bundle_name
+from entrymill.operators.paging import PageSpan
 from entrymill.operators.raw import (
+    DEFAULT_MAX_COLUMNS,
     apply_schema,
     column_kinds,
     flatten_documents,
     infer_schema,
     widen,
 )
+from entrymill.plans.export import ExportRun
+from entrymill.plans.merge import publish_merged_pages
+from entrymill.plans.search import search_documents
+from entrymill.request import DEFAULT_PAGE_SIZE, DeploymentSettings, ExportRequest
 from entrymill.schemas import KEY
 from entrymill.session import exact_names, observed_write
-from entrymill.sinks.bundles import existing_folder, publish_dataset
-from entrymill.sinks.datasets import write_csv
+from entrymill.sinks.bundles import (
+    data_folder,
+    existing_folder,
+    new_bundle,
+    publish_dataset,
+    seal,
+    with_data,
+)
+from entrymill.sinks.datasets import lay_out, write_csv, write_json_arrays
 from entrymill.sinks.quarantine import write_screened
+from entrymill.sinks.raw_pages import write_raw_pages
 from entrymill.sources.bundles import Bundle
 from entrymill.storage import OwnedFolder, PathLike, scratch_folder
 
@@ -38,17 +55,50 @@ def load_raw_entries(raw: DataFrame, schema: StructType, path: PathLike) -> Data
     return write_screened(typed, is_ok, path)
 
 
-def export_raw_entries(raw: DataFrame, destination: PathLike, quarantine: PathLike) -> Bundle:
+def export_raw_request(
+    raw: DataFrame,
+    request: ExportRequest,
+    projects: PathLike,
+    quarantine: PathLike,
+    deployment: DeploymentSettings | None = None,
+    max_columns: int = DEFAULT_MAX_COLUMNS,
+) -> Bundle:
+    """`export_entries` for raw documents: scope, criteria, patterns, limit, format and manifest.
+
+    JSON keeps the documents nested. Parquet and CSV get the columns of all exported documents,
+    after the table's key. A match in which two kept values would share a column is rejected in
+    every format, so that the counts do not depend on it.
+    """
+    spark, file_type = raw.sparkSession, request.output_settings.output_file_type
+    run = ExportRun(spark, request, projects, deployment)
+    with run, scratch_folder(spark) as scratch, exact_names(spark):
+        run.note(kind=Kind.RAW_SEARCH)
+        found = search_documents(raw, request.user_id, request.search_settings)
+        matches, n_quarantined = _flatten(found, quarantine, scratch, keep_doc=file_type == "json")
+        run.note(details={"num_quarantined": n_quarantined})
+        rows, n_rows = run.first(matches)
+        if file_type == "json":
+            return _publish_documents(run, rows.select(KEY, "doc"), n_rows)
+        columns = infer_schema if file_type == "parquet" else _text_columns
+        return run.publish(_keyed_table(rows, columns(rows, max_columns)), n_rows)
+
+
+def export_raw_entries(
+    raw: DataFrame,
+    destination: PathLike,
+    quarantine: PathLike,
+    max_columns: int = DEFAULT_MAX_COLUMNS,
+) -> Bundle:
     """Publish the documents as one Parquet table, with columns and types inferred from them all.
 
     Whole numbers mixed with fractions become doubles, any other mix becomes text, and lists stay
-    typed. Rejected documents go to the table `quarantine` with their key and the reason.
+    typed.
     """
     spark, started = raw.sparkSession, utc_now()
     project = existing_folder(spark, destination)
     with scratch_folder(spark) as scratch, exact_names(spark):
         flattened, n_quarantined = _flatten(raw, quarantine, scratch)
-        schema = infer_schema(flattened)
+        schema = infer_schema(flattened, max_columns)
         # A Parquet file needs a column, even if no document has a field.
         table = widen(flattened, schema, keep=[] if schema else [KEY])
         details = {"num_fields": len(schema), "num_quarantined": n_quarantined}
@@ -56,22 +106,67 @@ def export_raw_entries(raw: DataFrame, destination: PathLike, quarantine: PathLi
         return publish_dataset(table, project, bundle_name(started), manifest)
 
 
-def write_raw_csv(raw: DataFrame, path: PathLike, quarantine: PathLike) -> int:
+def export_raw_pages(
+    raw: DataFrame, destination: PathLike, quarantine: PathLike, page_size: int = DEFAULT_PAGE_SIZE
+) -> Bundle:
+    """Write the documents page by page, each with its own types, and publish the merged pages.
+
+    The table is in key order. The page files go once it is published.
+    """
+    spark, started = raw.sparkSession, utc_now()
+    project = existing_folder(spark, destination)
+    with scratch_folder(spark) as scratch:
+        flattened, n_quarantined = _flatten(raw, quarantine, scratch)
+        span = PageSpan.of(flattened.select(KEY, "row"), page_size)
+        manifest = Manifest(
+            num_entries_available=span.n_available,
+            search_start_time=started,
+            kind=Kind.DATASET,
+            details={"page_size": page_size, "num_quarantined": n_quarantined},
+        )
+        if not span.n_available:
+            return publish_dataset(flattened.select(KEY), project, bundle_name(started), manifest)
+        write_raw_pages(span, scratch / "pages")
+        return publish_merged_pages(spark, [scratch / "pages"], project, manifest)
+
+
+def write_raw_csv(
+    raw: DataFrame, path: PathLike, quarantine: PathLike, max_columns: int = DEFAULT_MAX_COLUMNS
+) -> int:
     """Write the documents as CSV under one header that covers every field; return the row count.
 
-    The first column is the table's key. Rejected documents go to the table `quarantine`.
+    The first column is the table's key.
     """
     spark = raw.sparkSession
     with scratch_folder(spark) as scratch, exact_names(spark):
         flattened, _ = _flatten(raw, quarantine, scratch)
-        texts = [StructField(name, StringType()) for name in column_kinds(flattened) if name != KEY]
-        return write_csv(widen(flattened, StructType(texts), keep=[KEY]), path)
+        return write_csv(_keyed_table(flattened, _text_columns(flattened, max_columns)), path)
 
 
-def _flatten(raw: DataFrame, quarantine: PathLike, scratch: OwnedFolder) -> tuple[DataFrame, int]:
+def _flatten(
+    raw: DataFrame, quarantine: PathLike, scratch: OwnedFolder, keep_doc: bool = False
+) -> tuple[DataFrame, int]:
     """Flatten the documents once; return the usable ones and the number of rejected ones."""
     is_usable = F.col("reason").isNull()
-    stored = scratch.stage(flatten_documents(raw), "flattened")
+    stored = scratch.stage(flatten_documents(raw, keep_doc), "flattened")
     rejected = stored.where(~is_usable).select(KEY, "reason", "doc")
     n_rejected = observed_write(rejected, str(quarantine))["rows"]
     return stored.where(is_usable), n_rejected
+
+
+def _text_columns(flattened: DataFrame, max_columns: int) -> StructType:
+    names = column_kinds(flattened, max_columns)
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _keyed_table(flattened: DataFrame, schema: StructType) -> DataFrame:
+    return widen(flattened, StructType([one for one in schema if one.name != KEY]), keep=[KEY])
+
+
+def _publish_documents(run: ExportRun, documents: DataFrame, n_rows: int) -> Bundle:
+    """Publish JSON texts as they are. No schema describes them, so the manifest records none."""
+    with new_bundle(run.destination, run.bundle_name) as folder:
+        rows, data = lay_out(documents, run.deployment, n_rows), data_folder(folder, run.output)
+        written = write_json_arrays(rows, data, run.output.zip_output, document=F.col("doc"))
+        manifest = with_data(run.manifest, documents, run.output, written)
+        return seal(folder, replace(manifest, data_schema=None))

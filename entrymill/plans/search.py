@@ -6,11 +6,16 @@ from collections.abc import Sequence
 from dataclasses import astuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from entrymill.functions.typed_input import read_query
-from entrymill.operators.criteria import condition, tested_paths
+from entrymill.functions import documents
+from entrymill.functions.columns import with_computed
+from entrymill.functions.json_text import as_boolean, as_list, as_text, json_text, value_at
+from entrymill.functions.typed_input import path_pattern, read_query
+from entrymill.operators.criteria import condition, document_condition, tested_paths
 from entrymill.operators.paging import cap_entries
+from entrymill.operators.raw import with_parsed
 from entrymill.operators.scopes import Ownership, in_scope
 from entrymill.operators.shape import select_fields, selected_schema
 from entrymill.request import DeploymentSettings, SearchSettings
@@ -53,3 +58,27 @@ def search_entries(
     limit = (deployment or DeploymentSettings.from_session(spark)).max_entries
     matches = find_matches(scan_for(spark, source, search), user_id, search)
     return matches if limit is None else cap_entries(matches, limit)
+
+
+def search_documents(raw: DataFrame, user_id: str, search: SearchSettings) -> DataFrame:
+    """`find_matches` for raw entries: each match's `doc` has its chosen fields and the table's key.
+
+    Texts that are no JSON object cannot be judged, so they are passed on as they are.
+    """
+    parsed, names = F.col("parsed"), Ownership()
+    users = as_list(value_at(parsed, [names.shared_with]))
+    ownership = {
+        names.owner: as_text(value_at(parsed, [names.owner])),
+        names.shared_with: F.transform(users, lambda user: as_text(user)),
+        names.published: as_boolean(value_at(parsed, [names.published])),
+    }
+    matches = in_scope(search.owner, user_id) & document_condition(read_query(search.query), parsed)
+    found = with_parsed(raw).withColumns(ownership).where(parsed.isNull() | matches)
+
+    include = path_pattern(search.required_include or ["*"])
+    exclude = path_pattern([*search.required_exclude, KEY])
+    cut = with_computed(found, "cut", documents.pruned(F.col("doc"), include, exclude, key=None))
+    opening = F.rtrim(json_text(F.struct(KEY)), F.lit("}"))
+    comma = F.when(F.col("cut.n_values") > 0, ",").otherwise("")
+    keyed = F.concat(opening, comma, F.substr("cut.doc", F.lit(2)))
+    return cut.select(KEY, F.coalesce(keyed, "doc").alias("doc"))

@@ -6,35 +6,31 @@ from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from entrymill.operators.estimates import sample_entries
 from entrymill.request import FILE_TYPES, OutputSettings
-from entrymill.session import run_concurrently
+from entrymill.schemas import KEY
+from entrymill.session import cached, run_concurrently
 from entrymill.sinks.datasets import write_dataset
-from entrymill.storage import Location, scratch_folder
+from entrymill.storage import scratch_folder
 
-SAMPLE_SHARE = 0.1
-MIN_SAMPLE_ROWS = 2_000
-MAX_SAMPLE_ROWS = 50_000
 
-
-def estimate_export_bytes(matches: DataFrame) -> DataFrame:
+def estimate_export_bytes(matches: DataFrame, share: float = 0.1) -> DataFrame:
     """The expected size of the matches' data files in each format, compressed or not.
 
-    A sample of bounded size goes through the real writers, once as one file and once as two. The
-    difference is what a file needs only once, such as headers and dictionaries; only the rest is
-    scaled up to all matches.
+    That `share` of the matches goes through the real writers, in the tasks that scanned it, once
+    whole and once as two halves. The difference is what each file needs only once, such as headers
+    and dictionaries; only the rest is scaled up to all matches.
     """
     spark, total = matches.sparkSession, matches.count()
-    wanted = min(max(total * SAMPLE_SHARE, MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
-    with scratch_folder(spark) as scratch:
-        drawn = sample_entries(matches, wanted / max(total, wanted))
-        sample = scratch.stage(drawn.hint("rebalance"), "sample")
-        n_sampled = sample.count()
+    with cached(sample_entries(matches, share)) as sample:
+        n_sampled, is_odd = sample.count(), F.hash(KEY) % 2 != 0
+        trials = sample, sample.where(is_odd), sample.where(~is_odd)
 
         def estimate(output: OutputSettings) -> int:
-            whole, halved = (_bytes_written(sample, n_sampled, output, n, scratch) for n in (1, 2))
-            growing = whole - max(0, halved - whole)
+            whole, *halves = (_bytes_written(rows, output) for rows in trials)
+            growing = whole - min(max(0, sum(halves) - whole), whole)
             return whole + growing * (total - n_sampled) // max(n_sampled, 1)
 
         choices = {choice: _encoding(*choice) for choice in product(FILE_TYPES, (False, True))}
@@ -59,9 +55,7 @@ def _encoding(file_type: str, zip_output: bool) -> OutputSettings:
     return OutputSettings(file_type, zip_output or file_type == "parquet")
 
 
-def _bytes_written(
-    rows: DataFrame, n_rows: int, output: OutputSettings, num_files: int, scratch: Location
-) -> int:
-    folder = scratch.new_folder("trial") / "data"
-    write_dataset(rows, folder, output, n_rows, num_files)
-    return sum((folder / name).size() for name in folder.list_names())
+def _bytes_written(rows: DataFrame, output: OutputSettings) -> int:
+    with scratch_folder(rows.sparkSession) as scratch:
+        write_dataset(rows, scratch / "data", output)
+        return (scratch / "data").total_size()

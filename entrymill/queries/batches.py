@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from entrymill import schemas
 from entrymill.functions.columns import length_of
-from entrymill.functions.json_text import as_text, key_count, value_at
+from entrymill.functions.json_text import ANY_DEPTH, as_text, key_count, value_at
+from entrymill.manifest import JSON_DATA_FILE
 from entrymill.operators import batches
 from entrymill.operators.paging import PageSpan
 from entrymill.operators.scopes import scope_by_owner
 from entrymill.operators.shape import include_fields, nested_to_json, tabulate
-from entrymill.plans import merge
+from entrymill.plans import merge, run_bundles
 from entrymill.queries.common import (
     FLAT_ENTRIES_SQL,
     USER,
@@ -27,10 +28,10 @@ from entrymill.queries.common import (
 from entrymill.request import DEFAULT_PAGE_SIZE
 from entrymill.sinks.datasets import write_batches
 from entrymill.sources import json_batches
-from entrymill.sources.archives import describe_archives
-from entrymill.sources.datasets import number_json_elements, read_csv, read_dataset
+from entrymill.sources.datasets import read_csv, read_dataset
 
 _LAYOUTS = ("parquet_batches_a", "parquet_batches_b")
+_RUN_TABLES = ("json_batches", "export_requests", "page_results")
 _MERGED_SCALARS = "entry_id page entry_type formula description temperature lot grid".split()
 
 _MERGED_BATCHES_SQL = """(
@@ -130,7 +131,8 @@ CONCAT_BATCHES_SQL = f"""
 def merge_parquet_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge batches whose columns and types disagree into one compact Parquet dataset."""
     paths = [table_path(sf_dir, name) for name in _LAYOUTS]
-    return merge.merge_parquet_batches(spark, paths, new_workspace(spark)).select(
+    merged = merge.merge_parquet_batches(spark, paths, new_workspace(spark), page_column="page")
+    return merged.select(
         *_MERGED_SCALARS,
         length("readings"),
         length_of(F.array_compact("readings.unit")).alias("n_units"),
@@ -150,7 +152,7 @@ MERGE_PARQUET_BATCHES_SQL = f"""
 def merge_batches_to_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the same batches into one CSV table, with the readings as JSON cells."""
     paths, workspace = [table_path(sf_dir, name) for name in _LAYOUTS], new_workspace(spark)
-    merged = merge.merge_parquet_batches(spark, paths, workspace, "csv")
+    merged = merge.merge_parquet_batches(spark, paths, workspace, "csv", page_column="page")
     return read_csv(workspace / "data.csv", nested_to_json(merged).schema).select(
         *_MERGED_SCALARS,
         F.json_array_length("readings").alias("n_readings"),
@@ -176,11 +178,11 @@ def read_json_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_json_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge each run's batch files into one JSON array, and list the arrays' elements."""
     files, workspace = table(spark, sf_dir, "json_batches"), new_workspace(spark)
-    merge.merge_json_batches(files, workspace / "merged", workspace / "failed_runs")
-    elements = number_json_elements(workspace / "merged")
+    merged = merge.merge_json_batches(files, workspace / "merged", workspace / "failed_runs")
     document = F.col("document")
-    return elements.withColumn("document", F.parse_json("doc")).select(
-        merge.run_of(F.col("file")),
+    parsed = merged.elements().withColumn("document", F.from_json("doc", "variant", ANY_DEPTH))
+    return parsed.select(
+        "request_id",
         "element_no",
         _text_at(document, "entry_id"),
         _text_at(document, "results", "material", "formula"),
@@ -194,18 +196,38 @@ def _text_at(document: Column, *keys: str) -> Column:
 
 def zip_run_bundles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Package each run as a zip archive of its merged data and manifest, and list the members."""
-    files, requests = table(spark, sf_dir, "json_batches"), table(spark, sf_dir, "export_requests")
-    folder = new_workspace(spark) / "archives"
-    merge.zip_runs(files, requests, folder)
+    inputs = [table(spark, sf_dir, name) for name in _RUN_TABLES]
+    archives = run_bundles.zip_runs(*inputs, new_workspace(spark) / "archives").bundles()
     manifest = F.from_json("manifest", schemas.MANIFEST)["data"]
-    return describe_archives(folder).select(
-        merge.run_of(F.col("archive")),
+    in_data = F.when(F.col("member") == JSON_DATA_FILE, F.col("n_elements"))
+    return archives.withColumn("member", F.explode("members")).select(
+        "request_id",
         "member",
-        F.coalesce("n_elements", manifest["num_entries_exported"]).alias("n_entries"),
+        in_data.otherwise(manifest["num_entries_exported"]).alias("n_entries"),
         manifest["user_input"]["user_id"].alias("user_id"),
     )
 
 
+def publish_merged_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deliver each past run's merged batches, or an error manifest, and describe every bundle."""
+    inputs = [table(spark, sf_dir, name) for name in (*_RUN_TABLES, "upload_files")]
+    projects = (new_workspace(spark) / "projects").make_folder()
+    bundles = run_bundles.publish_runs(*inputs, projects).bundles()
+    has_data = F.array_contains("members", JSON_DATA_FILE)
+    return bundles.withColumn("data", F.from_json("manifest", schemas.MANIFEST)["data"]).select(
+        "request_id",
+        "data.user_input.upload_id",
+        F.substring_index("name", "/", -1).alias("bundle_name"),
+        F.isnotnull("data.error_info").alias("has_error_info"),
+        F.when(has_data, F.col("n_elements")).alias("n_documents"),
+        "data.num_entries_exported",
+        "data.num_entries_available",
+        "data.reached_max_entries_limit",
+        "data.search_start_time",
+        "data.search_end_time",
+    )
+
+
 def reconcile_json_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The missing, broken and miscounted pages among the batch files, found from the page log."""
     files, page_log = table(spark, sf_dir, "json_batches"), table(spark, sf_dir, "page_results")

@@ -13,7 +13,6 @@ from entrymill.errors import ExportFailed
 from entrymill.operators.counts import AVAILABLE, EXPORTED, REACHED_LIMIT
 from entrymill.operators.criteria import match_entries
 from entrymill.operators.shape import selected_schema
-from entrymill.plans.archive import export_archive
 from entrymill.plans.export import export_entries, export_with_cited, replay_export
 from entrymill.queries.common import (
     ALL_PUBLIC,
@@ -45,7 +44,6 @@ from entrymill.request import (
 )
 from entrymill.session import run_concurrently
 from entrymill.sinks import bundles
-from entrymill.sources.archives import unzip_bundle
 from entrymill.sources.bundles import Bundle
 from entrymill.sources.datasets import read_csv_header, read_json_elements
 
@@ -147,26 +145,6 @@ EXPORT_COMPRESSED_SQL = f"""
 """
 
 
-def export_zip_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The standard export as CSV in one zip file for download, unpacked and read back."""
-    workspace = new_workspace(spark)
-    request = request_for(SAMPLE_RESULTS, "csv", zip_output=True)
-    delivered = export_archive(spark, source(sf_dir), request, workspace, NO_LIMIT)
-    if delivered.is_folder():
-        bundle = Bundle(spark, delivered)
-    else:
-        bundle = unzip_bundle(delivered, workspace / "unpacked")
-    rows = by_last_name(bundle.read()).withColumns(manifest_counts(bundle))
-    return rows.select("entry_id", "formula", "status", "band_gap", length("results"), EXPORTED)
-
-
-EXPORT_ZIP_ARCHIVE_SQL = f"""
-    SELECT entry_id, formula, status, band_gap, len(results)::INT AS n_results,
-           count(*) OVER () AS num_entries_exported
-    FROM {FLAT_ENTRIES_SQL} WHERE {VISIBLE_SQL} AND entry_type = 'ELNSample'
-"""
-
-
 def export_capped(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visible entries under the default limit and under one of 2,500, with the manifests."""
     entries, workspace = table(spark, sf_dir), new_workspace(spark)

@@ -112,16 +112,24 @@ class DeploymentSettings:
     """Limits chosen by whoever runs the service; a request cannot change them.
 
     `max_entries` is the most entries one export may hold, or None for no limit. `num_files` asks
-    for that many data files in key order; by default the number follows the size of the data.
+    for that many data files in key order. Otherwise `gather` says whether the entries are shuffled
+    into well-sized files or written straight from the scan, one file per task. By default they are
+    gathered exactly if there is a limit, which bounds that shuffle.
     """
 
     max_entries: int | None = DEFAULT_MAX_ENTRIES
     num_files: int | None = None
+    gather: bool | None = None
 
     def __post_init__(self) -> None:
-        for name, value in asdict(self).items():
+        for name, value in (("max_entries", self.max_entries), ("num_files", self.num_files)):
             _require(value is None or _is_positive(value), f"{name} must be at least 1 or None")
 
+    @property
+    def gathers_files(self) -> bool:
+        """Whether entries are shuffled into well-sized files."""
+        return self.max_entries is not None if self.gather is None else self.gather
+
     @classmethod
     def from_session(cls, spark: SparkSession) -> DeploymentSettings:
         """Read the entry limit from `spark.entrymill.maxEntries`: a number, or `none`."""

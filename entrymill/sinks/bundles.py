@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from itertools import chain, count
 
@@ -25,17 +25,15 @@ def publish_dataset(
     name: str,
     manifest: Manifest | None = None,
     output: OutputSettings = OutputSettings(),
-    n_rows: int | None = None,
-    num_files: int | None = None,
 ) -> Bundle:
     """Write entries and then their manifest into a new bundle in an existing folder.
 
     A name that is taken gets the lowest free counter. The manifest's counts, end time and data
-    description are filled in from the write. See `write_dataset` for `n_rows` and `num_files`.
+    description are filled in from the write.
     """
     manifest = manifest or Manifest(search_start_time=utc_now(), kind=Kind.DATASET)
     with new_bundle(existing_folder(entries.sparkSession, destination), name) as folder:
-        written = write_dataset(entries, data_folder(folder, output), output, n_rows, num_files)
+        written = write_dataset(entries, data_folder(folder, output), output)
         return seal(folder, with_data(manifest, entries, output, written))
 
 
@@ -53,20 +51,6 @@ def new_bundle(destination: Location, name: str) -> AbstractContextManager[Owned
     return discarded_on_error(next(folder for folder in claims if folder is not None))
 
 
-@contextmanager
-def free_file_name(destination: Location, name: str, extension: str) -> Iterator[Location]:
-    """Reserve the first free file name, with a hidden folder, while the block creates the file."""
-    for candidate in _candidates(name):
-        file = destination / (candidate + extension)
-        if reservation := (destination / f"_reserved-{file.name}").claim():
-            try:
-                if not file.exists():
-                    yield file
-                    return
-            finally:
-                reservation.discard()
-
-
 def _candidates(name: str) -> Iterator[str]:
     return chain([name], (f"{name}({counter})" for counter in count(1)))
 

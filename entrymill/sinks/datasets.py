@@ -14,44 +14,42 @@ from entrymill.formats import (
     CSV_DIALECT,
     EMPTY_JSON_ARRAY,
     FINAL_PARQUET,
+    JSON_HEAD,
     JSON_INDENT,
+    JSON_TAIL,
 )
 from entrymill.functions.columns import column, starts_partition
 from entrymill.functions.json_text import json_text
 from entrymill.operators.ordering import RANGE, KeyOrder
 from entrymill.operators.paging import PageSpan
 from entrymill.operators.shape import nested_to_json, tabulate
-from entrymill.request import OutputSettings
+from entrymill.request import DeploymentSettings, OutputSettings
 from entrymill.schemas import KEY
 from entrymill.session import observed_write
 from entrymill.storage import Location, PathLike
 
-# A result known to be at most this long is shuffled into well-sized files. A longer one is written
-# straight from the scan, one file per task.
-GATHER_UP_TO_ROWS = 10_000_000
-
 # The manifest marks complete data, so Hadoop's own marker is left out.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _NEVER_SPLIT = {"maxRecordsPerFile": "0"}
+_JSON_LINES = {"format": "text", "mode": "append"} | _NEVER_SPLIT | _NO_MARKER
 
 
-def write_dataset(
-    entries: DataFrame,
-    path: PathLike,
-    output: OutputSettings,
-    n_rows: int | None = None,
-    num_files: int | None = None,
-) -> int:
-    """Write entries in the requested format: flat for Parquet and CSV, nested for JSON.
+def lay_out(
+    entries: DataFrame, deployment: DeploymentSettings, n_rows: int | None = None
+) -> DataFrame:
+    """Partition entries into the files that a deployment asks for. `n_rows` may save a count."""
+    if deployment.num_files is None:
+        return entries.hint("rebalance") if deployment.gathers_files else entries
+    order = KeyOrder(entries, KEY, entries.count() if n_rows is None else n_rows)
+    ranged = order.ranges(deployment.num_files).distribute(entries)
+    return ranged.drop(RANGE).sortWithinPartitions(KEY)
+
 
-    `zip_output` gzips CSV and JSON files; Parquet is always compressed inside. `n_rows` is the
-    number of entries if it is known, and `num_files` asks for that many files in key order.
+def write_dataset(entries: DataFrame, path: PathLike, output: OutputSettings) -> int:
+    """Write a file per partition in the requested format: flat Parquet or CSV, or nested JSON.
+
+    `zip_output` gzips CSV and JSON files; Parquet is always compressed inside.
     """
-    if num_files is not None:
-        order = KeyOrder(entries, KEY, entries.count() if n_rows is None else n_rows)
-        entries = order.ranges(num_files).distribute(entries).drop(RANGE).sortWithinPartitions(KEY)
-    elif n_rows is not None and n_rows <= GATHER_UP_TO_ROWS:
-        entries = entries.hint("rebalance")
     if output.output_file_type == "json":
         return write_json_arrays(entries, path, output.zip_output)
     if output.output_file_type == "csv":
@@ -69,20 +67,23 @@ def write_csv(entries: DataFrame, path: PathLike, compress: bool = False) -> int
     return _save(nested_to_json(tabulate(entries)), path, "csv", CSV_DIALECT | _gzip(compress))
 
 
-def write_json_arrays(entries: DataFrame, path: PathLike, compress: bool = False) -> int:
+def write_json_arrays(
+    entries: DataFrame, path: PathLike, compress: bool = False, document: Column | None = None
+) -> int:
     """Write each partition's entries as one JSON array of nested documents, in key order.
 
     No entries give one file with an empty array. No array is ever held in memory as a whole.
+    `document` gives each entry as one line of JSON; by default that holds all its columns.
     """
-    spark = entries.sparkSession
-    options = {"format": "text", "mode": "append"} | _NEVER_SPLIT | _NO_MARKER | _gzip(compress)
+    spark, options = entries.sparkSession, _JSON_LINES | _gzip(compress)
+    document = _as_document(entries.columns) if document is None else document
     # A task cannot look ahead for its last row, but that row comes first in reverse order.
     lines = (
         entries.sortWithinPartitions(F.desc(KEY))
         .withColumn("_is_last", starts_partition())
         .sortWithinPartitions(KEY, "_is_last")
         .withColumn("_is_first", starts_partition())
-        .select(_array_line(entries.columns, F.col("_is_first"), F.col("_is_last")))
+        .select(_array_line(document, F.col("_is_first"), F.col("_is_last")))
     )
     n_arrays = F.count_if(F.col("line").startswith("[")).alias("arrays")
     folder = Location(spark, path).create()
@@ -93,26 +94,33 @@ def write_json_arrays(entries: DataFrame, path: PathLike, compress: bool = False
     if written["rows"] == 0:
         empty = spark.range(1, numPartitions=1).select(F.lit(EMPTY_JSON_ARRAY))
         empty.write.save(folder.uri, **options)
+    folder.change_extensions("part-*", ".txt", ".json")
     return written["rows"]
 
 
 def write_batches(span: PageSpan, path: PathLike, file_type: str) -> int:
     """Write one file per page into `page=<n>/`: a flat Parquet table or a nested JSON array."""
+    spark = span.entries.sparkSession
     if file_type == "json":
-        line = _array_line(span.entries.columns, F.col("start_page"), F.col("end_page"))
-        return _save(span.rows().select(line, "page"), path, "text", _NEVER_SPLIT, "page")
+        document, folder = _as_document(span.entries.columns), Location(spark, path).create()
+        line = _array_line(document, F.col("start_page"), F.col("end_page"))
+        lines = span.rows().select(line, "page")
+        written = observed_write(lines, folder.uri, partitionBy="page", **_JSON_LINES)
+        folder.change_extensions("page=*/part-*", ".txt", ".json")
+        return written["rows"]
     if file_type == "parquet":
         table = tabulate(span.rows().select(*map(column, span.entries.columns), "page"))
         return _save(table, path, "parquet", BATCH_PARQUET | _NEVER_SPLIT, "page")
     raise InvalidRequest(f"Batches are parquet or json, not {file_type!r}")
 
 
-def _array_line(columns: list[str], is_first: Column, is_last: Column) -> Column:
-    return F.concat(
-        F.when(is_first, f"[\n{JSON_INDENT}").otherwise(JSON_INDENT),
-        json_text(F.struct([column(name) for name in columns])),
-        F.when(is_last, "\n]").otherwise(","),
-    ).alias("line")
+def _as_document(columns: list[str]) -> Column:
+    return json_text(F.struct([column(name) for name in columns]))
+
+
+def _array_line(document: Column, is_first: Column, is_last: Column) -> Column:
+    start, end = F.when(is_first, JSON_HEAD), F.when(is_last, JSON_TAIL)
+    return F.concat(start.otherwise(JSON_INDENT), document, end.otherwise(",")).alias("line")
 
 
 def _gzip(compress: bool) -> dict[str, str]:

@@ -1,7 +1,7 @@
-"""Writing what must end up in one file, such as a JSON array or a zip archive, with many tasks.
+"""Writing JSON arrays that must each end up in one file, plain or zipped, with many tasks.
 
-`write_segments` lets every task encode, and for a zip also deflate, its own stretch of each file.
-`stitch_files` then only copies those bytes into place. A very large file is thus never parsed,
+`write_segments` lets every task encode, and for a zip also deflate, its own stretch of each array.
+`stitch_files` then only copies those bytes into place. A very large array is thus never parsed,
 sorted, compressed or held in memory by one task.
 """
 
@@ -10,10 +10,8 @@ from __future__ import annotations
 import sys
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import chain, groupby
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,22 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from entrymill.formats import EMPTY_JSON_ARRAY, JSON_INDENT
-from entrymill.session import run_for_effect, task_count
+from entrymill.formats import EMPTY_JSON_ARRAY, JSON_HEAD, JSON_SEPARATOR, JSON_TAIL
+from entrymill.manifest import JSON_DATA_FILE, MANIFEST_FILE
+from entrymill.session import task_count
 from entrymill.sinks.zipping import deflater, write_archive
-from entrymill.sources.listing import list_files
-from entrymill.storage import Location, OwnedFolder, scratch_folder
-from entrymill.task_files import finished_file, open_folder
+from entrymill.sources.stitched import PLACEMENT, StitchedFiles
+from entrymill.storage import Location, OwnedFolder, checkpointed, scratch_folder
+from entrymill.task_files import TaskFiles, finished_file
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COPY_BYTES = 8 * 1024 * 1024
+_BYTES_PER_TASK = 128 * 1024 * 1024
 
 _SEGMENT = pa.schema(
     [
-        ("file", pa.string()),
-        ("position", pa.int64()),
+        ("request_id", pa.int64()),
+        ("page", pa.int64()),
         ("n_items", pa.int64()),
         ("missing", pa.list_(pa.int64())),
         ("spool", pa.string()),
@@ -50,151 +50,107 @@ _SEGMENT = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The text before, between and after the pieces of a file, and that of a file without any.
+def write_segments(pieces: DataFrame, scratch: OwnedFolder) -> DataFrame:
+    """Store each partition's stretch of each run's array in `scratch` and describe it in one row.
 
-    With a `zip_member`, the text becomes the member of that name in a zip archive.
+    `pieces` has the columns `request_id`, `zipped`, `page`, `n_items` and `text`. It must be
+    partitioned by ranges of (run, page) and sorted by them, so a run has at most one segment per
+    partition. The pages whose text is null are listed in the segment's `missing`.
     """
-
-    head: str
-    separator: str
-    tail: str
-    empty: str
-    zip_member: str | None = None
-
-    @property
-    def is_zipped(self) -> bool:
-        """Whether the text is deflated into an archive."""
-        return self.zip_member is not None
-
-
-def json_array_layout(zip_member: str | None = None) -> Layout:
-    """The layout of a JSON array with one element per line."""
-    return Layout(
-        f"[\n{JSON_INDENT}", f",\n{JSON_INDENT}", "\n]\n", f"{EMPTY_JSON_ARRAY}\n", zip_member
-    )
-
-
-def write_segments(pieces: DataFrame, layout: Layout, scratch: OwnedFolder) -> DataFrame:
-    """Store each partition's stretch of each file in `scratch` and describe it in one row.
-
-    `pieces` has the columns `file`, `position`, `n_items` and `text`. It must be partitioned by
-    ranges of (file, position) and sorted by them, so a file has at most one segment per partition.
-    The positions of pieces whose text is null are listed in the segment's `missing`.
-    """
-    scratch_uri = scratch.uri
+    files, scratch_uri = TaskFiles.of(pieces.sparkSession), scratch.uri
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        yield _spool(rows, scratch_uri, layout.separator.encode(), layout.is_zipped)
+        yield _spool(rows, files.folder(scratch_uri))
 
-    encoded = pieces.select("file", "position", "n_items", F.col("text").cast("binary"))
+    encoded = pieces.select("request_id", "zipped", "page", "n_items", F.col("text").cast("binary"))
     segments = encoded.mapInArrow(write_partition, from_arrow_schema(_SEGMENT))
     return scratch.stage(segments, "segments")
 
 
 def group_segments(segments: DataFrame) -> DataFrame:
-    """One row per file that misses no piece, with its `n_items` and its `segments` in order."""
-    segment = F.struct("position", "spool", "start", "end", "text_bytes", "crc")
-    filled = F.collect_list(F.when(F.col("n_items") > 0, segment))
-    return (
-        segments.groupBy("file")
-        .agg(
-            F.sum("n_items").alias("n_items"),
-            F.sort_array(filled).alias("segments"),
-            F.sum(F.size("missing")).alias("n_missing"),
-        )
-        .where(F.col("n_missing") == 0)
-        .drop("n_missing")
+    """One row per run, with its `n_items`, its `segments` in order and its `first_missing` page."""
+    segment = F.struct("page", "n_items", "spool", "start", "end", "text_bytes", "crc")
+    return segments.groupBy("request_id").agg(
+        F.sum("n_items").alias("n_items"),
+        F.sort_array(F.collect_list(F.when(F.col("n_items") > 0, segment))).alias("segments"),
+        F.min(F.array_min("missing")).alias("first_missing"),
     )
 
 
-def stitch_files(files: DataFrame, layout: Layout, scratch: Location, folder: Location) -> None:
-    """Write the rows of `group_segments` as files in a folder, each under its name once complete.
+def stitch_files(runs: DataFrame, scratch: Location, folder: Location) -> StitchedFiles:
+    """Write each run's `segments` under the `name` it has below a folder, once they are complete.
 
-    For zip archives the rows also need a `manifest`, the text of the second member.
+    Without a `manifest` that is the bare array. With one it is a bundle of `data.json` and the
+    manifest: a zip archive if the run is `zipped`, or else a folder. If the segments are null, the
+    bundle holds only the manifest.
     """
-
-    def write_file(row: dict, out: pa.NativeFile, copy: Callable[[dict], None]) -> None:
-        parts = _with_layout(row["segments"], layout)
-        if layout.is_zipped:
-            write_archive(out, {layout.zip_member: parts}, row["manifest"], copy)
-        else:
-            for part in parts:
-                copy(part)
-
-    _assemble(files, write_file, scratch, folder)
-
-
-def zip_folder(data: Location, manifest: str, archive: Location, scratch: OwnedFolder) -> None:
-    """Zip a folder of data files with a manifest. A lone file takes the name of the folder."""
-    scratch_uri, data_uri, data_name = scratch.uri, data.uri, data.name
-
-    def deflate_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def chunks(name: str) -> Iterator[tuple]:
-            with open_folder(data_uri).open_input_file(name) as file:
-                while chunk := file.read(_COPY_BYTES):
-                    yield name, 0, 1, chunk
-
-        names = (name for batch in batches for name in batch["name"].to_pylist())
-        rows = chain.from_iterable(map(chunks, names))
-        yield _spool(rows, scratch_uri, separator=b"", deflate=True)
-
-    def write_file(row: dict, out: pa.NativeFile, copy: Callable[[dict], None]) -> None:
-        parts, ending = row["segments"], _literal("", deflate=True, flush=zlib.Z_FINISH)
-        names = [data_name] if len(parts) == 1 else [f"{data_name}/{one['file']}" for one in parts]
-        write_archive(out, {name: [one, ending] for name, one in zip(names, parts)}, manifest, copy)
-
-    listing = list_files(data.spark, [data]).select(F.col("_metadata.file_name").alias("name"))
-    parts = scratch.stage(listing.mapInArrow(deflate_files, from_arrow_schema(_SEGMENT)), "parts")
-    # One small row per data file: the archive's own directory is no shorter.
-    members = F.sort_array(F.collect_list(F.struct("*"))).alias("segments")
-    described = parts.agg(members, F.lit(archive.name).alias("file"))
-    _assemble(described, write_file, scratch, archive.parent)
-
-
-def _assemble(files: DataFrame, write_file: Callable, scratch: Location, folder: Location) -> None:
-    """Let tasks call `write_file(row, out, copy)` for each row; `copy` appends a part to `out`."""
-    spark, scratch_uri, folder_uri = files.sparkSession, scratch.uri, folder.uri
+    spark, scratch_uri, folder_uri = runs.sparkSession, scratch.uri, folder.uri
+    files = TaskFiles.of(spark)
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spools, target = open_folder(scratch_uri), open_folder(folder_uri)
+        places = files.folder(scratch_uri), files.folder(folder_uri), drafts_name
         for batch in batches:
-            for row in batch.to_pylist():
-                with finished_file(target, row["file"], drafts_name) as out:
-                    write_file(row, out, partial(_copy, spools=spools, out=out))
-            yield batch.select(["file"])
+            placed = [row for run in batch.to_pylist() for row in _write_run(run, *places)]
+            yield pa.RecordBatch.from_pylist(placed, PLACEMENT)
 
+    # The rows are tiny but each stands for a whole file, so Spark must not merge partitions.
+    n_tasks = max(task_count(spark), scratch.total_size() // _BYTES_PER_TASK)
+    wanted = runs.select("request_id", "name", "zipped", "segments", "manifest")
+    spread = wanted.repartition(n_tasks, F.xxhash64("request_id"))
     with scratch_folder(spark, inside=folder) as drafts:
         drafts_name = drafts.name
-        # The rows are tiny but each stands for a whole file, so Spark must not merge partitions.
-        spread = files.repartition(task_count(spark), F.xxhash64("file"))
-        run_for_effect(spread.mapInArrow(write_partition, "file string"))
+        placements = checkpointed(spread.mapInArrow(write_partition, from_arrow_schema(PLACEMENT)))
+    return StitchedFiles(folder, placements, n_tasks)
+
+
+def _write_run(run: dict, spools: fs.FileSystem, target: fs.FileSystem, drafts: str) -> list[dict]:
+    """Write one run's files; return a row for the run, and one for where each segment now lies."""
+    name, zipped, manifest = run["name"], run["zipped"], run["manifest"]
+    is_folder = manifest is not None and not zipped
+    data_file = f"{name}/{JSON_DATA_FILE}" if is_folder else name
+    placed = [{"request_id": run["request_id"], "file": name, "zipped": zipped}]
+
+    def copy(part: dict) -> None:
+        start = out.tell()
+        _copy(part, spools, out)
+        if "spool" in part:
+            placed.append(part | placed[0] | {"file": data_file, "start": start, "end": out.tell()})
+
+    parts = [] if run["segments"] is None else _as_array(run["segments"], zipped)
+    if zipped:
+        with finished_file(target, name, drafts) as out:
+            write_archive(out, {JSON_DATA_FILE: parts} if parts else {}, manifest, copy)
+    elif parts:
+        with finished_file(target, data_file, drafts) as out:
+            for part in parts:
+                copy(part)
+    if is_folder:
+        with finished_file(target, f"{name}/{MANIFEST_FILE}", drafts) as out:
+            out.write(manifest.encode())
+    return placed
 
 
-def _spool(rows: Iterable[tuple], folder: str, separator: bytes, deflate: bool) -> pa.RecordBatch:
+def _spool(rows: Iterable[tuple], folder: fs.FileSystem) -> pa.RecordBatch:
     """Write one task's segments into one file, whose name no other attempt of the task shares."""
     name = f"spool-{uuid.uuid4().hex}"
-    with open_folder(folder).open_output_stream(name, buffer_size=_COPY_BYTES) as spool:
+    with folder.open_output_stream(name, buffer_size=_COPY_BYTES) as spool:
         segments = [
-            {"file": file, "spool": name, **_write_segment(stretch, spool, separator, deflate)}
-            for file, stretch in groupby(rows, itemgetter(0))
+            {"request_id": run, "spool": name, **_write_segment(stretch, spool, zipped)}
+            for (run, zipped), stretch in groupby(rows, itemgetter(0, 1))
         ]
     return pa.RecordBatch.from_pylist(segments, _SEGMENT)
 
 
-def _write_segment(
-    stretch: Iterable[tuple], spool: pa.NativeFile, separator: bytes, deflate: bool
-) -> dict:
+def _write_segment(stretch: Iterable[tuple], spool: pa.NativeFile, deflate: bool) -> dict:
     segment = {"start": spool.tell(), "n_items": 0, "missing": [], "text_bytes": 0, "crc": 0}
     stream = deflater() if deflate else None
-    for _, position, n_items, text in stretch:
-        segment.setdefault("position", position)
+    for _, _, page, n_items, text in stretch:
+        segment.setdefault("page", page)
         if text is None:
-            segment["missing"].append(position)
+            segment["missing"].append(page)
         elif n_items > 0:
-            data = separator + text if segment["n_items"] else text
+            data = JSON_SEPARATOR.encode() + text if segment["n_items"] else text
             spool.write(stream.compress(data) if stream else data)
             segment["n_items"] += n_items
             segment["text_bytes"] += len(data)
@@ -204,12 +160,15 @@ def _write_segment(
     return segment | {"end": spool.tell()}
 
 
-def _with_layout(segments: list[dict], layout: Layout) -> list[dict]:
-    """The segments with the layout's text around and between them."""
-    deflate, parts = layout.is_zipped, []
+def _as_array(segments: list[dict], deflate: bool) -> list[dict]:
+    """The segments, each with the `items_before` it, and the brackets and commas around them."""
+    parts, n_items = [], 0
     for segment in segments:
-        parts += [_literal(layout.separator if parts else layout.head, deflate), segment]
-    return [*parts, _literal(layout.tail if parts else layout.empty, deflate, zlib.Z_FINISH)]
+        parts.append(_literal(JSON_SEPARATOR if parts else JSON_HEAD, deflate))
+        parts.append(segment | {"items_before": n_items})
+        n_items += segment["n_items"]
+    ending = JSON_TAIL if parts else EMPTY_JSON_ARRAY
+    return [*parts, _literal(ending + "\n", deflate, zlib.Z_FINISH)]
 
 
 def _literal(text: str, deflate: bool, flush: int = zlib.Z_SYNC_FLUSH) -> dict:

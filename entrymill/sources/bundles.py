@@ -53,6 +53,12 @@ class Bundle:
             raise EntrymillError(f"There is no data in {self.location}")
         return self.location / self._data_name
 
+    @property
+    def file_type(self) -> str | None:
+        """The format that the manifest records for the data, or else that the data's name shows."""
+        name = self.manifest.data_file or self._data_name
+        return name and name.removeprefix(DATA_PREFIX)
+
     @cached_property
     def _data_name(self) -> str | None:
         names = self.location.list_names()
@@ -70,8 +76,7 @@ class Bundle:
         Naming the wanted top-level `columns` saves parsing the others. If the manifest records no
         schema, because another tool wrote the bundle, the types are inferred from the data.
         """
-        data = self.data
-        file_type = data.name.removeprefix(DATA_PREFIX)
+        data, file_type = self.data, self.file_type
         if self.manifest.data_schema is None:
             rows = infer_dataset(data, file_type)
         else:

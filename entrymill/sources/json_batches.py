@@ -27,13 +27,13 @@ def read_json_batches(
 def json_batch_files(spark: SparkSession, folder: PathLike) -> DataFrame:
     """A folder of UTF-8 JSON page files as rows of `request_id`, `page` and `content`.
 
-    The numbers come from the paths, as in `17/3.json` or `request_id=17/page=3/part-0.txt`. Files
+    The numbers come from the paths, as in `17/3.json` or `request_id=17/page=3/part-0.json`. Files
     in no run's folder get request 0. The content of a file that is not UTF-8 is null.
     """
     listing = list_files(spark, [folder])
     files = listing.select("path", F.expr("try_validate_utf8(string(content)) AS content"))
-    if empty := empty_files(listing):
-        files = files.unionAll(spark.createDataFrame([(path, "") for path in empty], files.schema))
+    if (empty := empty_files(listing, listing.count())) is not None:
+        files = files.unionAll(empty.withColumn("content", F.lit("")))
     path = F.col("path")
     no_page = F.raise_error(F.concat(F.lit("This path shows no page number: "), path))
     return files.select(

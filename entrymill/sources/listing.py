@@ -7,7 +7,6 @@ may be named `<request_id>` or `request_id=<request_id>`.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +25,24 @@ def list_files(spark: SparkSession, paths: Sequence[PathLike]) -> DataFrame:
         return spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
 
 
-def empty_files(listing: DataFrame) -> list[str]:
-    """The files of zero bytes in a `list_files` result, which Spark leaves out of every scan."""
-    listed = listing.inputFiles()
-    if len(listed) == listing.count():
-        return []
-    scanned = {urlparse(uri).path for (uri,) in listing.select("_metadata.file_path").collect()}
-    return [uri for uri in listed if urlparse(uri).path not in scanned]
+def empty_files(listing: DataFrame, n_scanned: int) -> DataFrame | None:
+    """The `path` of each file of zero bytes, which Spark leaves out of every scan, or None.
+
+    `listing` is a `list_files` result with `n_scanned` rows. Its list of files stays in the JVM.
+    """
+    spark, listed = listing.sparkSession, listing._jdf.inputFiles()
+    if len(listed) == n_scanned:
+        return None
+    as_list = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(listed)
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    files = DataFrame(spark._jsparkSession.createDataset(as_list, encoder).toDF(), spark)
+
+    def spelled_alike(uri: str) -> Column:
+        return F.regexp_replace(uri, "^([^:]+):///", "$1:/").alias("path")
+
+    return files.select(spelled_alike("value")).subtract(
+        listing.select(spelled_alike("_metadata.file_path"))
+    )
 
 
 def page_in(path: Column) -> Column:

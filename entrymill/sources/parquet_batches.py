@@ -1,167 +1,203 @@
 """Reading Parquet page files whose columns and types disagree.
 
 Spark's `mergeSchema` fails when a column's type differs between files, so tasks first read the
-footers. A few distinct layouts get one native scan each. Where types were inferred page by page,
-nearly every file has its own layout; then tasks read the files with Arrow and convert them.
+footers, and the files are grouped by the types of just those columns. Each group is one scan.
+Where types were inferred page by page, nearly every file is a group of its own. Tasks then pass on
+each file's columns untouched, in one slot per name and type. Either way, every value that changes
+its type is converted by the same Spark expression.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
-import posixpath
 import sys
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import suppress
 from functools import reduce
-from typing import Any
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import NullType, StructField, StructType
+from pyspark.sql.types import NullType, StringType, StructField, StructType
 
-from entrymill.functions.nested import common_type
-from entrymill.operators.batches import concat_batches
-from entrymill.session import collect_at_most, few_listing_tasks, overridden, task_count
+from entrymill.functions.columns import array_literal, column
+from entrymill.functions.nested import common_type, conformed
+from entrymill.session import cached, collect_at_most, few_listing_tasks, overridden, task_count
 from entrymill.sources.listing import empty_files, list_files, page_in
 from entrymill.storage import PathLike, escape_wildcards
-from entrymill.task_files import open_folder
+from entrymill.task_files import TaskFiles
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ORIGIN = ["_page", "_file", "_row"]
-
-MAX_NATIVE_SCANS = 16
-MAX_COLUMN_VARIANTS = 100_000
-
+# These two choose between plans that give the same rows.
+MAX_SCANS = 16
 _HANDFUL = 4
+
+_FILE, _ROW = "_origin_file", "_origin_row"
 _KEEP_NULL_TYPE = "spark.sql.parquet.reader.respectUnknownTypeAnnotation.enabled"
 
 
 def read_parquet_batches(
-    spark: SparkSession, paths: Sequence[PathLike], with_origin: bool = False
+    spark: SparkSession,
+    paths: Sequence[PathLike],
+    in_order: bool = False,
+    page_column: str | None = None,
+    max_variants: int = 100_000,
 ) -> DataFrame:
     """Read Parquet files and folders as one table, under the schema that fits every file.
 
-    A column that no file gives a type becomes text. `with_origin` adds the `ORIGIN` columns, which
-    sort by page (a column, or else from the file's path), then by file, then by row.
+    A column that no file gives a type becomes text. `in_order` sorts the rows by page and keeps
+    their order within each file; the page is the `page_column`, or else the number in the file's
+    path. Raises `TooManyRows` beyond `max_variants` distinct pairs of column name and type.
     """
     if not paths:
         raise ValueError("There are no batch files to read")
     listing = list_files(spark, paths)
-    if empty := empty_files(listing):
-        raise ValueError(f"These batch files have no content: {empty}")
-    layouts = _files_by_layout(listing)
-    if len(layouts) <= MAX_NATIVE_SCANS:
-        table = concat_batches([_scan(spark, files) for files in layouts])
+    n_files = listing.count()
+    if (empty := empty_files(listing, n_files)) is not None:
+        raise ValueError(f"This batch file has no content: {empty.first().path}")
+
+    are_few = n_files <= _HANDFUL
+    variants, groups = _of_handful(listing) if are_few else _of_many(listing, max_variants)
+    schema = _common_schema(variants)
+    if groups is not None:
+        rows = reduce(DataFrame.unionAll, (_scan(spark, *group, schema) for group in groups))
     else:
-        table = _read_converting(listing, _common_schema(listing))
-    untyped = [field.name for field in table.schema if field.dataType == NullType()]
-    table = table.withColumns(dict.fromkeys(untyped, F.lit(None).cast("string")))
-    return table if with_origin else table.drop(*ORIGIN)
-
-
-def _scan(spark: SparkSession, files: list[str]) -> DataFrame:
-    # By default Spark takes a column that holds only nulls, and so has no type, for integers.
-    with overridden(spark, {_KEEP_NULL_TYPE: "true"}), few_listing_tasks(spark):
-        rows = spark.read.parquet(*files)
-    return _with_origin(rows, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-
-
-def _with_origin(rows: DataFrame, path: Column, row: Column) -> DataFrame:
-    page = F.col("page") if "page" in rows.columns else page_in(path)
-    return rows.withColumns(dict(zip(ORIGIN, (page, F.xxhash64(path), row))))
-
-
-def _files_by_layout(listing: DataFrame) -> list[list[str]]:
-    """The files in groups that share a schema. A handful are not worth a job to compare them."""
-    if len(files := listing.inputFiles()) <= _HANDFUL:
-        return [[escape_wildcards(unquote(uri))] for uri in sorted(files)]
+        rows = _read_into_slots(listing, variants, schema)
+        in_order = in_order and page_column is not None
+    if in_order:
+        page = page_in(F.col(_FILE)) if page_column is None else column(page_column)
+        rows = rows.orderBy(page, _FILE, _ROW)
+    return rows.drop(_FILE, _ROW)
 
-    def digest_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, file in _opened(batches):
-            digest = hashlib.sha256(file.schema_arrow.remove_metadata().serialize()).hexdigest()
-            yield pa.record_batch({"path": [path], "digest": [digest]})
 
-    paths = listing.select("path").coalesce(task_count(listing.sparkSession))
-    digests = paths.mapInArrow(digest_footers, "path string, digest string")
-    groups = defaultdict(list)
-    # One row per file: the same listing that Spark holds in order to plan any scan.
-    for path, digest in sorted(digests.collect()):
-        groups[digest].append(escape_wildcards(path))
-    return list(groups.values())
+# The columns with which some files can be read, and those files.
+_Group = tuple[list[StructField], list[str]]
 
 
-def _common_schema(listing: DataFrame) -> StructType:
-    """The schema that fits all files, merged from each distinct column name and type."""
-
-    def list_columns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, file in _opened(batches):
-            schema = from_arrow_schema(file.schema_arrow, prefer_timestamp_ntz=True).toNullable()
-            fields = [field.json() for field in schema]
-            yield pa.record_batch({"field": fields, "position": range(len(fields))})
-
-    columns = listing.select("path").mapInArrow(list_columns, "field string, position long")
-    variants = columns.groupBy("field").agg(F.min("position").alias("position"))
-    found = collect_at_most(variants.select("position", "field"), MAX_COLUMN_VARIANTS, "columns")
-    singles = (StructType([StructField.fromJson(json.loads(text))]) for _, text in sorted(found))
-    return reduce(common_type, singles)
+def _of_handful(listing: DataFrame) -> tuple[list[StructField], list[_Group]]:
+    """All variants of columns, and a group per file. A few footers are not worth a job."""
+    spark = listing.sparkSession
+    files = [escape_wildcards(unquote(uri)) for uri in sorted(listing.inputFiles())]
+    if not files:
+        raise ValueError("There are no batch files to read")
+    # By default Spark takes a column that holds only nulls, and so has no type, for integers.
+    with overridden(spark, {_KEEP_NULL_TYPE: "true"}):
+        groups = [(spark.read.parquet(file).schema.fields, [file]) for file in files]
+    found = [(field.json(), place) for fields, _ in groups for place, field in enumerate(fields)]
+    return _in_column_order(found), groups
+
+
+def _of_many(listing: DataFrame, limit: int) -> tuple[list[StructField], list[_Group] | None]:
+    """All variants of columns, and the groups of files unless there are too many to scan."""
+    spark = listing.sparkSession
+    files = TaskFiles.of(spark)
+
+    def read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, file in _opened(batches, files):
+            yield pa.record_batch({"path": [path], "fields": [_described_fields(file)]})
+
+    paths = listing.select("path").coalesce(task_count(spark))
+    with cached(paths.mapInArrow(read_footers, "path string, fields array<string>")) as footers:
+        placed = footers.select(F.posexplode("fields")).groupBy("col").min("pos")
+        variants = _in_column_order(collect_at_most(placed, limit, "columns"))
+        n_types = Counter(field.name for field in variants)
+        agreed = [field for field in variants if n_types[field.name] == 1]
+        disputed = {field.json(): field for field in variants if n_types[field.name] > 1}
+
+        own = F.sort_array(F.array_intersect("fields", array_literal(list(disputed), StringType())))
+        if footers.select(own).distinct().count() > MAX_SCANS:
+            return variants, None
+        # A scan has to be told its files.
+        groups = footers.groupBy(own).agg(F.collect_list("path")).collect()
+    return variants, [
+        (agreed + [disputed[text] for text in texts], list(map(escape_wildcards, paths)))
+        for texts, paths in groups
+    ]
+
+
+def _in_column_order(placed: Iterable[tuple[str, int]]) -> list[StructField]:
+    """Distinct fields from their JSON, by their earliest position in any file and then by name."""
+    fields = [(place, StructField.fromJson(json.loads(text))) for text, place in sorted(placed)]
+    fields.sort(key=lambda pair: (pair[0], pair[1].name))
+    return list(dict.fromkeys(field for _, field in fields))
+
+
+def _common_schema(variants: list[StructField]) -> StructType:
+    merged = common_type(StructType(variants), StructType())
+    untyped = [StructField(one.name, StringType()) for one in merged if one.dataType == NullType()]
+    return common_type(merged, StructType(untyped))
+
+
+def _converted(rows: DataFrame, stored: dict[str, StructField], schema: StructType) -> DataFrame:
+    """The schema's columns and the origin, from the columns of `rows` that hold each variant."""
+    targets = {field.name: field.dataType for field in schema}
+    values = {name: [] for name in targets}
+    for slot, field in stored.items():
+        values[field.name].append(conformed(column(slot), field.dataType, targets[field.name]))
+    merged = (
+        F.coalesce(*own, F.lit(None).cast(targets[name])).alias(name)
+        for name, own in values.items()
+    )
+    return rows.select(*merged, _FILE, _ROW)
+
+
+def _scan(
+    spark: SparkSession, fields: list[StructField], files: list[str], schema: StructType
+) -> DataFrame:
+    typed = {field.name: field for field in fields if field.dataType != NullType()}
+    with few_listing_tasks(spark):
+        rows = spark.read.schema(StructType(list(typed.values()))).parquet(*files)
+    hidden = rows.metadataColumn("_metadata")
+    origin = {_FILE: hidden["file_path"], _ROW: hidden["row_index"]}
+    return _converted(rows.withColumns(origin), typed, schema)
 
 
-def _read_converting(listing: DataFrame, schema: StructType) -> DataFrame:
-    result_schema = StructType(list(schema)).add("_file", "string").add("_row", "long")
-    target = to_arrow_schema(result_schema)
-    *data_fields, _, _ = target
+def _read_into_slots(
+    listing: DataFrame, variants: list[StructField], schema: StructType
+) -> DataFrame:
+    """All rows, in the order of the files' page numbers, for which only the paths are sorted."""
+    typed = [field for field in variants if field.dataType != NullType()]
+    slots = {f"slot_{number}": field for number, field in enumerate(typed)}
+    described = [field.json() for field in typed]
+    stored = StructType([StructField(slot, field.dataType) for slot, field in slots.items()])
+    target = to_arrow_schema(stored.add(_FILE, "string").add(_ROW, "long"))
+    files = TaskFiles.of(listing.sparkSession)
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, file in _opened(batches):
-            n_read = 0
+        for path, file in _opened(batches, files):
+            own, n_read = _described_fields(file), 0
             for rows in file.iter_batches():
-                stored, absent = dict(zip(rows.schema.names, rows.columns)), pa.nulls(len(rows))
-                data = [_converted(stored.get(one.name, absent), one.type) for one in data_fields]
+                present, absent = dict(zip(own, rows.columns)), pa.nulls(len(rows))
                 origin = [pa.repeat(path, len(rows)), pa.array(range(n_read, n_read + len(rows)))]
                 n_read += len(rows)
-                yield pa.record_batch(data + origin, schema=target)
+                columns = [present.get(text, absent) for text in described] + origin
+                yield pa.record_batch(columns, target.names).cast(target)
 
-    converted = listing.select("path").mapInArrow(read_files, result_schema)
-    return _with_origin(converted, F.col("_file"), F.col("_row"))
+    order = page_in(F.col("path")), "path"
+    paths = listing.select("path").repartitionByRange(listing.rdd.getNumPartitions(), *order)
+    rows = paths.sortWithinPartitions(*order).mapInArrow(read_files, stored)
+    return _converted(rows, slots, schema)
 
 
-def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pq.ParquetFile]]:
+def _opened(
+    batches: Iterable[pa.RecordBatch], files: TaskFiles
+) -> Iterator[tuple[str, pq.ParquetFile]]:
     for batch in batches:
         for path in batch["path"].to_pylist():
-            folder, name = posixpath.split(path)
-            with pq.ParquetFile(name, filesystem=open_folder(folder)) as file:
-                yield path, file
-
-
-def _converted(values: pa.Array, target: pa.DataType) -> pa.Array:
-    """Cast a column. Arrow cannot spell nested values as JSON, and would print 5.0 as 5."""
-    if not (pa.types.is_string(target) and pa.types.is_floating(values.type)):
-        with suppress(pa.ArrowNotImplementedError, pa.ArrowTypeError):
-            return values.cast(target, safe=False)
-    return pa.array([_spelled(value, target) for value in values.to_pylist()], target)
-
-
-def _spelled(value: Any, target: pa.DataType) -> Any:
-    if value is None or isinstance(value, str):
-        return value
-    if pa.types.is_string(target):
-        is_json = isinstance(value, list | dict | float | int)
-        return _compact(value) if is_json else str(value)
-    if pa.types.is_list(target):
-        return [_spelled(element, target.value_type) for element in value]
-    if pa.types.is_struct(target):
-        return {field.name: _spelled(value.get(field.name), field.type) for field in target}
-    return float(value) if pa.types.is_floating(target) else value
-
-
-def _compact(value: Any) -> str:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=str)
+            with files.open(path) as source:
+                yield path, pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+
+
+def _described_fields(file: pq.ParquetFile) -> list[str]:
+    """The JSON of each column as Spark sees it. Files that Spark wrote say so themselves."""
+    if recorded := (file.metadata.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata"):
+        schema = StructType.fromJson(json.loads(recorded))
+    else:
+        schema = from_arrow_schema(file.schema_arrow, prefer_timestamp_ntz=True)
+    return [field.json() for field in schema.toNullable()]

@@ -1,11 +1,12 @@
 """Folders and small files on any file system that Spark can write to.
 
-Only an `OwnedFolder`, which this process has just created, can be removed. A plain `Location`
+Only an `OwnedFolder`, which the current run has created, can be removed. A plain `Location`
 names something that belongs to someone else and has no way to delete it.
 """
 
 from __future__ import annotations
 
+import atexit
 import os
 import re
 import tempfile
@@ -78,9 +79,9 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        """Bytes of this file."""
-        return self._fs.getFileStatus(self._path).getLen()
+    def total_size(self) -> int:
+        """Bytes of this file, or of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -146,7 +147,7 @@ PathLike = str | os.PathLike | Location
 
 
 class OwnedFolder(Location):
-    """A folder that this process created and may therefore remove."""
+    """A folder that the current run created and may therefore remove."""
 
     def discard(self) -> None:
         """Remove the folder and everything in it."""
@@ -156,6 +157,13 @@ class OwnedFolder(Location):
         """Remove one file that this process wrote into the folder."""
         self._fs.delete((self / name)._path, False)
 
+    def change_extensions(self, files: str, old: str, new: str) -> None:
+        """Rename the files that this process wrote below the folder and that match a pattern."""
+        hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        for status in self._fs.globStatus(hadoop_path(f"{self.pattern}/{files}")) or ():
+            path = status.getPath()
+            self._fs.rename(path, hadoop_path(path.getParent(), path.getName().replace(old, new)))
+
     def move_to(self, target: Location) -> None:
         """Rename the folder, which stays this process's own."""
         super().move_to(target)
@@ -172,21 +180,26 @@ def shared_folder(spark: SparkSession) -> Location:
     """The folder for intermediate results, which every executor can reach.
 
     It is `spark.checkpoint.dir`. Only a session on a single machine may leave that unset, and
-    then gets a temporary folder.
+    then gets a temporary folder that goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = "file:" + tempfile.mkdtemp(prefix="entrymill-")
+        temporary = tempfile.TemporaryDirectory(prefix="entrymill-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = f"file:{temporary.name}"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return Location(spark, folder)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, for a result that is used after the job returns."""
+    """Compute rows once into the shared folder, for a result that is used after the job returns.
+
+    With `spark.cleaner.referenceTracking.cleanCheckpoints`, the files go with the last use of it.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -4,26 +4,87 @@ from __future__ import annotations
 
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Arrow's name for each S3 setting of Hadoop.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "assumed.role.arn": "role_arn",
+}
+_PASSED_ON = (
+    r"^(dfs\.|fs\.viewfs\.mounttable\.|fs\.azure\.account\.key\."
+    rf"|fs\.s3a\.(bucket\..+\.)?({'|'.join(_S3_OPTIONS)})$)"
+)
 
-def open_folder(uri: str) -> fs.FileSystem:
-    """A file system rooted at a folder, given as a URI the way Hadoop prints it."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.SubTreeFileSystem("/" + rest.lstrip("/"), fs.LocalFileSystem())
-    arrow_scheme = "s3" if scheme == "s3a" else scheme
-    file_system, path = fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(rest, safe='/:@')}")
-    return fs.SubTreeFileSystem(path, file_system)
+
+@dataclass(frozen=True)
+class TaskFiles:
+    """Opens folders in tasks with the mounts, endpoints and keys of a session's Hadoop settings."""
+
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> TaskFiles:
+        """Take the settings from a session, to be sent along with its tasks."""
+        return cls(dict(spark._jsc.hadoopConfiguration().getValByRegex(_PASSED_ON)))
+
+    def folder(self, uri: str) -> fs.FileSystem:
+        """A file system rooted at a folder, given as a URI the way Hadoop prints it."""
+        scheme, _, path = uri.partition(":")
+        authority, _, path = path[2:].partition("/") if path.startswith("//") else ("", "", path)
+        path = "/" + path.lstrip("/")
+        if scheme == "viewfs":
+            return self.folder(self._mounted(authority or "default", path))
+        if scheme == "file":
+            return fs.SubTreeFileSystem(path, fs.LocalFileSystem())
+        if scheme in ("s3", "s3a"):
+            return fs.SubTreeFileSystem(authority + path, fs.S3FileSystem(**self._s3(authority)))
+        if scheme == "hdfs":
+            host = f"hdfs://{authority}" if authority else "default"
+            store = fs.HadoopFileSystem(host, port=0, extra_conf=self.settings)
+            return fs.SubTreeFileSystem(path, store)
+        container, _, account = authority.partition("@")
+        if key := self.settings.get(f"fs.azure.account.key.{account}"):
+            store = fs.AzureFileSystem(account.partition(".")[0], account_key=key)
+            return fs.SubTreeFileSystem(container + path, store)
+        store, root = fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
+        return fs.SubTreeFileSystem(root, store)
+
+    def open(self, uri: str) -> pa.NativeFile:
+        """A file, for reading at any position."""
+        folder, _, name = uri.rpartition("/")
+        return self.folder(folder).open_input_file(name)
+
+    def _mounted(self, table: str, path: str) -> str:
+        link = path
+        while link:
+            if target := self.settings.get(f"fs.viewfs.mounttable.{table}.link.{link}"):
+                return target.rstrip("/") + path.removeprefix(link)
+            link = link.rpartition("/")[0]
+        raise FileNotFoundError(f"The mount table {table} has no link for {path}")
+
+    def _s3(self, bucket: str) -> dict[str, str]:
+        return {
+            option: self.settings[prefix + name]
+            for prefix in ("fs.s3a.", f"fs.s3a.bucket.{bucket}.")
+            for name, option in _S3_OPTIONS.items()
+            if self.settings.get(prefix + name)
+        }
 
 
 @contextmanager
@@ -35,4 +96,6 @@ def finished_file(folder: fs.FileSystem, name: str, drafts: str) -> Iterator[pa.
     draft = f"{drafts}/{uuid.uuid4().hex}"
     with folder.open_output_stream(draft, compression=None) as stream:
         yield stream
+    if parent := name.rpartition("/")[0]:
+        folder.create_dir(parent)
     folder.move(draft, name)

@@ -107,7 +107,7 @@ def _reached(value, keys):
         return [found for element in value for found in _reached(element, keys)]
     if value is None:
         return []
-    return _reached(value[keys[0]], keys[1:]) if keys else [value]
+    return _reached(_at(value, keys[0]), keys[1:]) if keys else [value]
 
 
 def meets(entry, query):
@@ -176,11 +176,33 @@ def find_stale_searches(load):
     def load_after(name):
         return list(after.values()) if name == "entries" else load(name)
 
-    for (search_id, old), (_, new) in zip(_saved_matches(load), _saved_matches(load_after)):
+    known_paths = {path for entry in (*before.values(), *after.values()) for path in _ends(entry)}
+    matches = zip(load("saved_searches"), _saved_matches(load), _saved_matches(load_after))
+    for search, (search_id, old), (_, new) in matches:
         old, new = set(old or []), set(new or [])
-        counts = len(new - old), len(old - new), sum(before[key] != after[key] for key in old & new)
-        if any(counts):
-            yield search_id, *counts
+        paths = [".".join(keys) for keys in known_paths if _is_chosen(keys, search)]
+        changed = [
+            key
+            for key in old & new
+            if before[key] != after[key]
+            and _keeping(before[key], paths) != _keeping(after[key], paths)
+        ]
+        if changed or old != new:
+            yield search_id, len(new - old), len(old - new), len(changed)
+
+
+def _ends(value, keys=()):
+    if isinstance(value, list):
+        return [end for element in value for end in _ends(element, keys)]
+    if isinstance(value, dict):
+        return [end for key, member in value.items() for end in _ends(member, (*keys, key))]
+    return [] if value is None else [keys]
+
+
+def _is_chosen(keys, search):
+    paths = [".".join(keys[: end + 1]) for end in range(len(keys))]
+    include, exclude = (map(_clean, search[f"required_{side}"]) for side in ("include", "exclude"))
+    return _covers(list(include) or ["*"], paths) and not _covers(exclude, paths)
 
 
 def _keeping(value, paths, prefix=""):
@@ -286,29 +308,70 @@ def tabulate_raw_entries(load):
                 yield key, name, KINDS[type(value)], text, number, n_elements
 
 
-def project_raw_entries(load):
-    include = ["results*", "data.results*", "*.rate"]
-    exclude = ["results.method.method_name", "data.results.flag"]
-
-    def project(value, keys, kept):
-        if isinstance(value, dict) and (value or not keys):
-            members = {key: project(member, (*keys, key), kept) for key, member in value.items()}
-            return {key: one for key, one in members.items() if one is not NOTHING} or NOTHING
-        if isinstance(value, list) and value:
-            elements = [project(element, keys, kept) for element in value]
-            return [one for one in elements if one is not NOTHING] or NOTHING
-        paths = [".".join(keys[: end + 1]) for end in range(len(keys))]
-        if keys[0] == "entry_id" or (_covers(include, paths) and not _covers(exclude, paths)):
-            kept.append(paths[-1])
-            return value
-        return NOTHING
+def _project(value, search, kept, keys=()):
+    if isinstance(value, dict) and (value or not keys):
+        members = {key: _project(one, search, kept, (*keys, key)) for key, one in value.items()}
+        return {key: one for key, one in members.items() if one is not NOTHING} or NOTHING
+    if isinstance(value, list) and value:
+        elements = [_project(element, search, kept, keys) for element in value]
+        return [one for one in elements if one is not NOTHING] or NOTHING
+    if keys[0] == "entry_id" or _is_chosen(keys, search):
+        kept.append(".".join(keys))
+        return value
+    return NOTHING
+
 
+def project_raw_entries(load):
+    search = {
+        "required_include": ["results*", "data.results*", "*.rate"],
+        "required_exclude": ["results.method.method_name", "data.results.flag"],
+    }
     for key, document in _documents(load):
         kept = []
-        projected = project(document, (), kept)
+        projected = _project(document, search, kept)
         yield key, len(kept), ",".join(sorted(set(kept))), projected if kept else {}
 
 
+def _as_text(value):
+    return value if value is None or type(value) is str else json.dumps(value, separators=",:")
+
+
+def _band_gap(row):
+    text = _as_text(row.get("results.properties.band_gap"))
+    is_number = _parse(text, int) is not None or _parse(text, float) is not None
+    return float(text) if is_number and text == text.strip() else None
+
+
+def export_raw_request(load):
+    search = {
+        "required_include": ["results*", "data.results*"],
+        "required_exclude": ["results.method.method_name"],
+    }
+    rows = []
+    for key, document in sorted(_documents(load), key=itemgetter(0)):
+        ownership = {name: document.get(name) for name in ("published", "owner_id")}
+        ownership["shared_with"] = _only(document.get("shared_with"), list)
+        if in_scope(ownership, "visible", "u3") and meets(document, {"data.results.flag": "ok"}):
+            cells = _cells(_project(document | {"entry_id": key}, search, []))
+            rows += [dict(cells)] * (len(dict(cells)) == len(cells))
+    for run_no, exported in enumerate([rows, rows, rows, rows[:100]], 1):
+        for row in exported:
+            names = ",".join(sorted(name for name, value in row.items() if value is not None))
+            shown = _as_text(row.get("results.material.formula")), _band_gap(row)
+            counts = len(exported), len(rows), len(rows) > len(exported)
+            n_results = _length(_only(row.get("data.results"), list))
+            yield run_no, row["entry_id"], names, *shown, n_results, *counts
+
+
+def publish_merged_pages(load):
+    rows = [row | {"entry_id": key} for key, row in sorted(_table_rows(load), key=itemgetter(0))]
+    n_columns = len(set().union(*rows))
+    for row_no, row in enumerate(rows, 1):
+        texts = map(_as_text, map(row.get, ["published", "data.furnace.serial"]))
+        n_cells = sum(value is not None for value in row.values())
+        yield row["entry_id"], row_no, *texts, _band_gap(row), n_cells, n_columns, len(rows)
+
+
 def column_name_collisions(load):
     def folded(keys):
         return re.sub("[A-Z]", lambda letter: letter[0].lower(), ".".join(keys))
@@ -381,6 +444,44 @@ def zip_run_bundles(load):
                 yield run, member, len(_elements(pages)), requests[run]["user_id"]
 
 
+def _page_log(load):
+    log = defaultdict(dict)
+    for row in sorted(load("page_results"), key=itemgetter("page")):
+        log[row["request_id"]][row["page"]] = row
+    return log
+
+
+def _claim_name(request, base, taken):
+    ending = "" if _at(request, "output_settings.zip_output") is False else ".zip"
+    candidates = (base + (f"({n})" if n else "") + ending for n in count())
+    name = next(name for name in candidates if (request["upload_id"], name) not in taken)
+    taken.add((request["upload_id"], name))
+    return name
+
+
+def publish_merged_runs(load):
+    requests, log = _requests(load), _page_log(load)
+    taken = {(row["upload_id"], row["path"].split("/")[0]) for row in load("upload_files")}
+    for run, files in sorted(_runs(load).items()):
+        if (upload := _at(requests.get(run), "upload_id")) is None:
+            continue
+        pages = list(log[run].values())
+        n = sum(page["num_entries_exported"] for page in pages)
+        merged = [files.get(page["page"]) for page in pages if page["num_entries_exported"] > 0]
+        if (
+            list(log[run]) == list(range(1, max(len(pages), 1) + 1))
+            and (pages[-1]["pagination_next_page_after_value"] is None or n >= LIMIT)
+            and None not in merged
+        ):
+            start, available = pages[0]["search_start_time"], pages[0]["num_entries_available"]
+            name = _claim_name(requests[run], "export_entries_" + start.replace(":", "-"), taken)
+            counts = sum(map(len, merged)), n, available, available > n >= LIMIT
+            yield run, upload, name, False, *counts, start, pages[-1]["search_end_time"]
+        else:
+            name = _claim_name(requests[run], "export_entries_error", taken)
+            yield run, upload, name, True, None, 0, 0, False, "", ""
+
+
 def stream_merge_json_batches(load):
     for run, pages in _runs(load).items():
         keys = {_only(_at(element, "entry_id"), str) for element in _elements(pages)} - {None}
@@ -418,15 +519,15 @@ def find_repeated_entries(load):
 
 
 def find_leftover_batches(load):
-    requests, log, sizes = _requests(load), defaultdict(dict), defaultdict(list)
-    for row in load("page_results"):
-        log[row["request_id"]][row["page"]] = row
+    requests, log, sizes = _requests(load), _page_log(load), defaultdict(list)
     for row in load("json_batches"):
         sizes[row["request_id"]].append(len((row["content"] or "").encode()))
-    names = {
-        (row["upload_id"], re.sub(r"\([1-9]\d*\)(\.zip)?$", r"\1", row["path"].split("/")[0]))
+    finished = [row[:2] for row in manifest_catalog(load) if row[2] == "complete"] + [
+        (row["upload_id"], row["path"])
         for row in load("upload_files")
-    }
+        if row["path"].endswith(".zip") and row["size_bytes"] > 0
+    ]
+    names = {(upload, re.sub(r"\([1-9]\d*\)(\.zip)?$", r"\1", name)) for upload, name in finished}
     for run, found in sizes.items():
         pages, request, state = log[run], requests.get(run), None
         if pages:
@@ -499,11 +600,7 @@ def assign_bundle_names(load):
     for request_id, request in _requests(load).items():
         if (upload := request["upload_id"]) is not None:
             base = "export_entries_" + starts.get(request_id, "error").replace(":", "-")
-            ending = "" if _at(request, "output_settings.zip_output") is False else ".zip"
-            candidates = (base + (f"({n})" if n else "") + ending for n in count())
-            name = next(name for name in candidates if (upload, name) not in taken)
-            taken.add((upload, name))
-            yield request_id, upload, base, name
+            yield request_id, upload, base, _claim_name(request, base, taken)
 
 
 def manifest_catalog(load):

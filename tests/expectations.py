@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -12,6 +13,12 @@ def loader(folder):
     return lambda name: pq.read_table(folder / f"{name}.parquet").to_pylist()
 
 
+def assert_promised_columns(result, name):
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    promised = dict(line.split(": ") for line in lines if ": " in line)
+    assert ", ".join(map(" ".join, result.dtypes)) == promised[name]
+
+
 def assert_matches_sql(result, sql, folder):
     with duckdb.connect() as database:
         for path in folder.glob("*.parquet"):

@@ -1,6 +1,7 @@
 """Page files, their merging, and single files written by many tasks."""
 
 import json
+import re
 import zipfile
 import zlib
 from datetime import datetime
@@ -10,18 +11,18 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from entrymill import InvalidRequest, schemas
+from entrymill.manifest import Manifest
 from entrymill.operators.paging import PageSpan
-from entrymill.plans import merge
+from entrymill.plans import merge, run_bundles
 from entrymill.session import overridden
 from entrymill.sinks.datasets import write_batches
 from entrymill.sinks.zipping import combined_crc
 from entrymill.sources import parquet_batches
-from entrymill.sources.datasets import number_json_elements
 from entrymill.sources.json_batches import json_batch_files, read_json_batches
-from entrymill.storage import Location
-from entrymill.task_files import finished_file, open_folder
+from entrymill.task_files import TaskFiles, finished_file
 from tests.helpers import data_files, dicts, frame, plan_of, read_file, read_files, values
 
 MANY_SMALL_TASKS = {
@@ -51,6 +52,7 @@ def test_each_page_is_one_file_in_key_order(spark, entries, tmp_path, file_type)
     assert len(data_files(tmp_path / "out")) == 12
     for page in range(1, 13):
         (file,) = data_files(tmp_path / "out" / f"page={page}")
+        assert file.suffix == f".{file_type}"
         assert [row["entry_id"] for row in read_file(file)] == keys[(page - 1) * 300 : page * 300]
     if file_type == "parquet":
         entry_type = pq.ParquetFile(file).metadata.row_group(0).column(2)
@@ -78,26 +80,67 @@ def test_page_files_merge_in_the_order_of_their_names(spark, tmp_path, file_type
     assert in_files == [f"{page}-{end}" for page in range(1, 13) for end in "za"]
 
 
-def test_pages_that_all_differ_are_read_without_a_scan_for_each(spark, tmp_path, monkeypatch):
+def write_drifting_pages(folder, n_pages, drifting):
+    """Pages in `n_pages` layouts: the types of the `bit` columns spell the page number."""
+    for page in range(1, n_pages + 1):
+        row = {name: options[page % len(options)] for name, options in drifting.items()}
+        bits = {f"bit.{bit}": "1" if page >> bit & 1 else 0 for bit in range(8)}
+        rows = [{"entry_id": f"{page}-z", **row, **bits}, {"entry_id": f"{page}-a"}]
+        pq.write_table(pa.Table.from_pylist(rows), folder / f"{page}.parquet")
+
+
+@pytest.mark.parametrize("n_layouts", [2, 16, 17, 200])
+def test_a_value_gets_the_same_text_however_many_layouts_there_are(spark, tmp_path, n_layouts):
+    spellings = {
+        1.5e-19: "1.5E-19",
+        12345678.0: "1.2345678E7",
+        datetime(2024, 1, 1): "2024-01-01 00:00:00",
+    }
+    write_drifting_pages(tmp_path, n_layouts, {text: [text, x] for x, text in spellings.items()})
+    table = parquet_batches.read_parquet_batches(spark, [tmp_path], in_order=True)
+    assert plan_of(table).count("FileScan") <= parquet_batches.MAX_SCANS
+    rows = dicts(table)
+    assert [row["entry_id"] for row in rows[::2]] == [f"{n + 1}-z" for n in range(n_layouts)]
+    assert all(row[text] == text for row in rows[::2] for text in spellings.values())
+
+
+def test_all_plans_convert_nested_and_untyped_columns_alike(spark, tmp_path, monkeypatch):
     drifting = {
         "number": [2**53 + 1, 0.5, None],
-        "anything": [7, 5.0, True, "é", [1, None], {"a": None, "b": "x"}, None],
+        "anything": [7, 5.0, True, "é", [1e-19, None], {"a": None, "b": "x"}, None],
         "readings": [[{"v": 1}], [None, {"unit": "K", "v": 0.5}], [], [{"unit": [1]}], None],
         "moment": [datetime(2024, 3, 10, 2, 30, 0, 1), None],
     }
-    for page in range(1, 21):
-        row = {name: options[page % len(options)] for name, options in drifting.items()}
-        rows = [{"entry_id": f"{page}-z", f"only.{page}": page, **row}, {"entry_id": f"{page}-a"}]
-        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{page}.parquet")
+    write_drifting_pages(tmp_path, 7, drifting)
 
     def read():
-        table = parquet_batches.read_parquet_batches(spark, [tmp_path], with_origin=True)
-        return table.orderBy(parquet_batches.ORIGIN).drop(*parquet_batches.ORIGIN)
+        return parquet_batches.read_parquet_batches(spark, [tmp_path], in_order=True).collect()
 
-    converted = read()
-    assert plan_of(converted).count("FileScan") == 1
-    monkeypatch.setattr(parquet_batches, "MAX_NATIVE_SCANS", 20)
-    assert dicts(converted) == dicts(read())
+    in_groups = read()
+    monkeypatch.setattr(parquet_batches, "MAX_SCANS", 1)
+    assert read() == in_groups
+    monkeypatch.setattr(parquet_batches, "_HANDFUL", 7)
+    assert read() == in_groups
+
+
+def test_files_that_only_lack_columns_share_one_scan(spark, tmp_path):
+    for page in range(30):
+        pq.write_table(pa.table({"v": [page], f"only.{page}": [1]}), tmp_path / f"{page}.parquet")
+    table = parquet_batches.read_parquet_batches(spark, [tmp_path])
+    assert re.findall("FileScan|Arrow", plan_of(table)) == ["FileScan"]
+    assert (len(table.columns), values(table, "v")) == (31, list(range(30)))
+
+
+@pytest.mark.parametrize(("page_column", "order"), [(None, "abc"), ("page", "cba")])
+def test_only_a_named_column_orders_the_merge(spark, project, tmp_path, page_column, order):
+    pq.write_table(pa.table({"entry_id": ["a", "b"], "page": [9, 8]}), tmp_path / "1.parquet")
+    pq.write_table(pa.table({"entry_id": ["c"], "page": [7], "PAGE": [0]}), tmp_path / "2.parquet")
+    known = Manifest(num_entries_available=5, search_start_time="2025-01-01T00:00:00+00:00")
+    pages = sorted(tmp_path.glob("*.parquet"))
+    bundle = merge.publish_merged_pages(spark, pages, project, known, page_column=page_column)
+    assert "".join(row["entry_id"] for row in read_files(bundle.data)) == order
+    assert bundle.name == "export_entries_2025-01-01T00-00-00+00-00"
+    assert bundle.read_manifest().first()[:3] == (3, 5, True)
 
 
 def test_a_batch_file_without_content_is_an_error_not_a_gap(spark, tmp_path):
@@ -116,8 +159,8 @@ def test_merging_needs_files_and_a_tabular_format(spark, tmp_path):
 
 def test_a_long_run_becomes_one_array_and_a_broken_run_none(spark, files, tmp_path):
     with overridden(spark, MANY_SMALL_TASKS):
-        merge.merge_json_batches(files, tmp_path / "merged", tmp_path / "failed")
-        numbered = number_json_elements(Location(spark, tmp_path / "merged" / "1.json")).collect()
+        merged = merge.merge_json_batches(files, tmp_path / "merged", tmp_path / "failed")
+    numbered = merged.elements().where("request_id = 1").collect()
     arrays = {path.name: read_file(path) for path in (tmp_path / "merged").iterdir()}
     assert arrays == {"1.json": LONG_ARRAY, "2.json": [], "-4.json": ["a", None, []]}
     assert type(arrays["1.json"][0]["x"]) is float
@@ -129,21 +172,33 @@ def test_a_long_run_becomes_one_array_and_a_broken_run_none(spark, files, tmp_pa
         merge.merge_json_batches(files, tmp_path / "merged", tmp_path / "failed again")
 
 
-def test_elements_are_numbered_however_a_large_file_is_split(spark, tmp_path):
-    sizes = {"large": 20_000, **{f"small{number}": 300 for number in range(20)}}
-    for name, size in sizes.items():
-        (tmp_path / f"{name}.json").write_text(json.dumps(list(range(1, size + 1)), indent=1))
-    with overridden(spark, {"spark.sql.files.openCostInBytes": "4000"}):
-        numbered = number_json_elements(Location(spark, tmp_path)).collect()
-    assert len(numbered) == sum(sizes.values())
-    assert all(row.element_no == int(row.doc) for row in numbered)
+def test_a_long_array_is_read_back_by_many_tasks_without_moving_it(spark, tmp_path, shared_dir):
+    pages = [(1, n, json.dumps([[f"{n * 9 + k:>30000}"] for k in range(1, 10)])) for n in range(80)]
+    before = set(data_files(shared_dir))
+    with overridden(spark, MANY_SMALL_TASKS):
+        files = frame(spark, schemas.JSON_BATCH, pages)
+        elements = merge.merge_json_batches(files, tmp_path / "merged", tmp_path / "bad").elements()
+    assert sum(path.stat().st_size for path in set(data_files(shared_dir)) - before) < 50_000
+    assert plan_of(elements).index("MapInArrow") < plan_of(elements).index("Exchange")
+    rows = elements.withColumn("task", F.spark_partition_id()).collect()
+    numbered = sorted((row.element_no, int(json.loads(row.doc)[0])) for row in rows)
+    assert numbered == [(number, number) for number in range(1, 721)]
+    assert len({row.task for row in rows}) > 1
+
+    merged = tmp_path / "merged" / "1.json"
+    merged.write_text(json.dumps(json.loads(merged.read_text()), indent=4))
+    with pytest.raises(Exception, match="has changed"):
+        elements.collect()
 
 
 def test_an_archive_deflated_by_many_tasks_is_one_valid_zip(spark, files, tmp_path):
     outputs = {1: None, 2: (None, True), 3: None, -4: ("json", False)}
     rows = [{"request_id": run, "output_settings": output} for run, output in outputs.items()]
+    requests = frame(spark, schemas.EXPORT_REQUEST, rows * 2)
+    page_log = frame(spark, schemas.PAGE_RESULT, [(1, 1, 5, 900, "start", "end", None)])
     with overridden(spark, MANY_SMALL_TASKS):
-        merge.zip_runs(files, frame(spark, schemas.EXPORT_REQUEST, rows * 2), tmp_path / "zips")
+        archives = run_bundles.zip_runs(files, requests, page_log, tmp_path / "zips").bundles()
+    assert dict(archives.select("request_id", "n_elements").collect()) == {1: len(LONG_ARRAY), 2: 0}
     assert sorted(path.name for path in (tmp_path / "zips").iterdir()) == ["1.zip", "2.zip"]
     for run, elements in {1: LONG_ARRAY, 2: []}.items():
         with zipfile.ZipFile(tmp_path / "zips" / f"{run}.zip") as archive:
@@ -153,6 +208,8 @@ def test_an_archive_deflated_by_many_tasks_is_one_valid_zip(spark, files, tmp_pa
             manifest = json.loads(archive.read("metadata.json"))
         assert list(manifest) == ["note", "data", "schema"]
         assert manifest["data"]["num_entries_exported"] == len(elements)
+        logged = [manifest["data"][name] for name in ("num_entries_available", "search_end_time")]
+        assert logged == ([900, "end"] if elements else [0, ""])
         assert manifest["data"]["user_input"]["output_settings"]["zip_output"] is True
 
 
@@ -167,7 +224,7 @@ def test_checksums_combine(first, piece, repeats):
 def test_a_half_written_file_never_gets_its_name(tmp_path):
     (tmp_path / "drafts").mkdir()
     with pytest.raises(OSError, match="lost"):
-        with finished_file(open_folder(f"file:{tmp_path}"), "1.zip", "drafts") as out:
+        with finished_file(TaskFiles().folder(f"file:{tmp_path}"), "1.zip", "drafts") as out:
             out.write(b"half")
             raise OSError("lost")
     assert not (tmp_path / "1.zip").exists()

@@ -1,8 +1,6 @@
 """The standard export: its files, its manifest, its failures and its entry points."""
 
 import json
-import re
-import zipfile
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
@@ -28,13 +26,12 @@ from entrymill import (
     search_entries,
 )
 from entrymill.operators.shape import tabulate
-from entrymill.plans import archive, sizing
+from entrymill.plans import sizing
 from entrymill.plans.export import replay_export
 from entrymill.request import FILE_TYPES
 from entrymill.session import overridden
-from entrymill.sinks.bundles import free_file_name, new_bundle
+from entrymill.sinks.bundles import new_bundle
 from entrymill.sinks.datasets import write_dataset, write_json_arrays
-from entrymill.sources.archives import unzip_bundle
 from entrymill.sources.datasets import read_csv
 from entrymill.storage import Location
 from tests.helpers import data_files, local, make_request, read_file, read_files, values
@@ -55,8 +52,8 @@ def test_every_value_survives_every_format(spark, entries, project, file_type, z
     assert sorted(bundle.read().collect()) == expected
     names = {row["entry_id"]: row["entry_name"] or "" for row in read_files(bundle.data)}
     assert names == {row.entry_id: row.entry_name or "" for row in expected}
-    is_gzipped = zip_output and file_type != "parquet"
-    assert {path.suffix == ".gz" for path in data_files(bundle.data)} == {is_gzipped}
+    ending = f".{file_type}.gz" if zip_output and file_type != "parquet" else f".{file_type}"
+    assert {path.name.endswith(ending) for path in data_files(bundle.data)} == {True}
     assert [path.name for path in project.iterdir()] == [bundle.name]
     inside = {path.name for path in local(bundle.location).iterdir()}
     assert inside == {f"data.{file_type}", "metadata.json"}
@@ -220,60 +217,26 @@ def test_loading_csv_fails_on_a_cell_that_does_not_fit(spark, tmp_path, text):
         read_csv(Location(spark, tmp_path), schema).collect()
 
 
-@pytest.mark.parametrize("file_type", FILE_TYPES)
-def test_an_archive_holds_one_data_file_and_the_manifest(spark, entries, project, file_type):
-    request = make_request("{}", file_type, True, owner="public")
-    location = archive.export_archive(spark, entries, request, project.parent)
-    assert re.fullmatch(r"export_entries_.*\+00-00\.zip", location.name)
-    assert [path.name for path in project.iterdir()] == [location.name]
-    with zipfile.ZipFile(local(location)) as zipped:
-        assert zipped.namelist() == [f"data.{file_type}", "metadata.json"]
-        assert zipped.testzip() is None
-    unpacked = unzip_bundle(location, Location(spark, project.parent / "unpacked"))
-    assert sorted(unpacked.read().collect()) == public_rows(entries, file_type)
-
-
-def test_a_large_archive_holds_a_folder_of_parts(spark, entries, project):
-    request, deployment = make_request("{}", "csv", owner="public"), DeploymentSettings(num_files=5)
-    location = archive.export_archive(spark, entries, request, project.parent, deployment)
-    with zipfile.ZipFile(local(location)) as zipped:
-        assert sum(name.startswith("data.csv/part-") for name in zipped.namelist()) == 5
-    unpacked = unzip_bundle(location, Location(spark, project.parent / "unpacked"))
-    assert sorted(unpacked.read().collect()) == public_rows(entries, "csv")
-
-
-def test_an_export_too_large_for_one_archive_becomes_a_folder(spark, entries, project, monkeypatch):
-    monkeypatch.setattr(archive, "MAX_ROWS_IN_ONE_ARCHIVE", 100)
-    request = make_request("{}", "csv", True, owner="public")
-    location = archive.export_archive(spark, entries, request, project.parent)
-    assert sorted(Bundle(spark, location).read().collect()) == public_rows(entries, "csv")
-
-
-def test_an_archive_name_is_tested_with_its_extension(spark, project):
-    (project / "x.zip").touch()
-    (project / "x(1)").mkdir()
-    with free_file_name(Location(spark, project), "x", ".zip") as first:
-        with free_file_name(Location(spark, project), "x", ".zip") as second:
-            assert (first.name, second.name) == ("x(1).zip", "x(2).zip")
-    assert sorted(path.name for path in project.iterdir()) == ["x(1)", "x.zip"]
-
-
-def test_an_archive_from_another_tool_can_be_read(spark, tmp_path):
-    with zipfile.ZipFile(tmp_path / "old.zip", "w") as zipped:
-        zipped.writestr("data.json", json.dumps([{"entry_id": "a"}, {"entry_id": "b"}], indent=4))
-        zipped.writestr("metadata.json", json.dumps({"data": {"num_entries_exported": 2}}))
-    folder = Location(spark, tmp_path)
-    assert values(unzip_bundle(folder / "old.zip", folder / "old").read()) == ["a", "b"]
-
-
-def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
-    # The hostile member is made up for the test.
-    with zipfile.ZipFile(tmp_path / "bad.zip", "w") as zipped:
-        zipped.writestr("../escaped", "text")
-    folder = Location(spark, tmp_path)
-    with pytest.raises(Exception, match="outside its own folder"):
-        unzip_bundle(folder / "bad.zip", folder / "bad")
-    assert [path.name for path in tmp_path.iterdir()] == ["bad.zip"]
+def test_a_bundle_from_another_tool_can_be_read(spark, tmp_path):
+    (tmp_path / "data.json").write_text(json.dumps([{"entry_id": key} for key in "ab"], indent=4))
+    (tmp_path / "metadata.json").write_text(json.dumps({"data": {"num_entries_exported": 2}}))
+    assert values(Bundle(spark, tmp_path).read()) == ["a", "b"]
+
+
+@pytest.mark.parametrize(
+    ("deployment", "n_files"),
+    [
+        (DeploymentSettings(), 1),
+        (DeploymentSettings(gather=False), 3),
+        (NO_LIMIT, 3),
+        (DeploymentSettings(None, gather=True), 1),
+    ],
+)
+def test_only_the_settings_decide_whether_files_are_gathered(spark, project, deployment, n_files):
+    columns = "string(id) entry_id", "'u3' owner_id", "array('') shared_with", "true published"
+    entries = spark.range(30, numPartitions=3).selectExpr(*columns)
+    bundle = export_entries(spark, entries, make_request(), project.parent, deployment)
+    assert len(data_files(bundle.data)) == n_files
 
 
 def test_size_estimates_are_near_the_real_sizes(spark, sample_dir, tmp_path):
@@ -282,7 +245,7 @@ def test_size_estimates_are_near_the_real_sizes(spark, sample_dir, tmp_path):
     assert len(estimates) == 6
     for file_type, zip_output, n_entries, n_sampled, estimate in estimates:
         folder = tmp_path / f"{file_type}-{zip_output}"
-        write_dataset(matches, folder, OutputSettings(file_type, zip_output), n_entries, 1)
+        write_dataset(matches, folder, OutputSettings(file_type, zip_output))
         real = sum(path.stat().st_size for path in data_files(folder))
         assert n_sampled < n_entries / 8
         assert estimate == pytest.approx(real, rel=0.15)

@@ -11,7 +11,12 @@ import pytest
 from entrymill import queries
 from entrymill.queries import estimates
 from tests import brute_force
-from tests.expectations import assert_matches_brute_force, assert_matches_sql, loader
+from tests.expectations import (
+    assert_matches_brute_force,
+    assert_matches_sql,
+    assert_promised_columns,
+    loader,
+)
 
 
 def _exact_jobs():
@@ -26,6 +31,7 @@ def _exact_jobs():
 @pytest.mark.parametrize(("job", "sql"), list(_exact_jobs()))
 def test_exact_result(spark, table_dir, shared_dir, job, sql):
     result = job(spark, str(table_dir))
+    assert_promised_columns(result, job.__name__)
     if sql:
         assert_matches_sql(result, sql, table_dir)
     else:
@@ -33,6 +39,12 @@ def test_exact_result(spark, table_dir, shared_dir, job, sql):
     assert not list(shared_dir.glob("scratch-*"))
 
 
+def test_estimates_have_their_promised_columns(spark, awkward_dir):
+    for name, job in inspect.getmembers(estimates, inspect.isfunction):
+        if job.__module__ == estimates.__name__:
+            assert_promised_columns(job(spark, str(awkward_dir)), name)
+
+
 def test_estimated_matches_are_close_and_repeatable(spark, table_dir):
     samples = [one for one in loader(table_dir)("entries") if one["entry_type"] == "ELNSample"]
     estimated = dict(estimates.estimate_available(spark, str(table_dir)).collect())

@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from entrymill import Bundle, DeploymentSettings, ExportFailed, cli
 from entrymill.errors import TooManyRows
+from entrymill.functions.json_text import MAX_DEPTH
 from entrymill.operators import raw
 from entrymill.plans import raw_export
-from tests.helpers import data_files, dicts, frame, read_files
+from tests.helpers import data_files, dicts, frame, make_request, read_files
 
 # The cut-off and clashing documents are made up for the test.
 DOCUMENTS = {
@@ -70,10 +72,9 @@ def test_raw_csv_has_one_header_in_every_file(spark, tmp_path):
     assert json.loads(rows["c"]["odd"]) == [1, "1", {}]
 
 
-def test_endless_columns_stop_the_export_instead_of_being_dropped(spark, monkeypatch):
-    monkeypatch.setattr(raw, "MAX_COLUMNS", 3)
+def test_endless_columns_stop_the_export_instead_of_being_dropped(spark):
     with pytest.raises(TooManyRows):
-        raw.column_kinds(raw.flatten_documents(raw_entries(spark, DOCUMENTS)))
+        raw.column_kinds(raw.flatten_documents(raw_entries(spark, DOCUMENTS)), max_columns=3)
 
 
 def test_declared_types_are_checked_inside_lists(spark):
@@ -108,8 +109,82 @@ def test_half_a_surrogate_pair_does_not_stop_a_job(spark):
     assert cells == {"half": "?", "whole": "😀"}
 
 
-def test_very_deep_documents_are_walked_to_the_end(spark):
-    depth = 900
-    documents = raw_entries(spark, {"deep": '{"a":' * depth + "1" + "}" * depth})
+def nested(spark, depth, closed=True):
+    return raw_entries(spark, {"deep": '{"a":' * depth + '"}"' + "}" * (depth - (not closed))})
+
+
+@pytest.mark.parametrize("depth", [2000, MAX_DEPTH])
+def test_very_deep_documents_are_walked_to_the_end(spark, depth):
+    documents = nested(spark, depth)
     assert raw.tabulate_cells(documents).first().column_name == ".".join("a" * depth)
     assert raw.select_document_fields(documents, ["a.a"]).first().doc == documents.first().doc
+    assert raw.with_parsed(documents).where("parsed IS NOT NULL").count() == 1
+
+
+@pytest.mark.parametrize("depth", [MAX_DEPTH + 1, 30_000])
+def test_a_document_beyond_the_depth_limit_stops_the_job_unless_it_is_cut_off(spark, depth):
+    for read in raw.tabulate_cells, lambda rows: raw.with_parsed(rows).dropna():
+        with pytest.raises(Exception, match="levels deep"):
+            read(nested(spark, depth)).count()
+        assert read(nested(spark, depth, closed=False)).count() == 0
+
+
+@pytest.fixture(scope="module")
+def lab_notes(spark):
+    good = {"runs": [{"flag": "bad"}, [{"flag": "ok", "note": "left out"}]]}
+    documents = {
+        "b": {"entry_id": 7, "published": True, "v": 1, **good},
+        "a": {"shared_with": [5, "u3"], "v": "x", "V": {}, **good},
+        "c": {"owner_id": "u3", **good},
+        "not shared": {"published": "yes", "shared_with": "u3", **good},
+        "no good run": {"published": True, "runs": [{"flag": "OK"}]},
+        "clash": {"published": True, "v": {"w": 1}, "v.w": 2, **good},
+        "no object": [1],
+    }
+    return raw_entries(spark, {key: json.dumps(value) for key, value in documents.items()})
+
+
+def notes_request(file_type, query="{'runs.flag': 'ok'}"):
+    patterns = {"required_include": ["v*", "V", "runs"], "required_exclude": ["*.note"]}
+    return make_request(query, file_type, zip_output=True, **patterns)
+
+
+@pytest.mark.parametrize("file_type", ["parquet", "csv", "json"])
+def test_a_whole_request_runs_over_raw_documents(lab_notes, project, tmp_path, file_type):
+    places = project.parent, tmp_path / "bad"
+    request = notes_request(file_type)
+    bundle = raw_export.export_raw_request(lab_notes, request, *places, DeploymentSettings(2))
+    rows = sorted(read_files(bundle.data), key=itemgetter("entry_id"))
+    runs = [{"flag": "bad"}, [{"flag": "ok"}]]
+    if file_type == "json":
+        assert rows[0] == {"entry_id": "a", "v": "x", "V": {}, "runs": runs}
+    if file_type == "csv":
+        assert json.loads(rows[0]["runs"]) == runs
+    assert [(row["entry_id"], str(row["v"])) for row in rows] == [("a", "x"), ("b", "1")]
+    assert (bundle.read_manifest().first()[:3], bundle.request) == ((2, 3, True), request)
+    rejected = {row["entry_id"]: row["reason"] for row in read_files(tmp_path / "bad")}
+    assert rejected == {"clash": "name_collision", "no object": "not_an_object"}
+
+
+def test_a_failed_raw_request_leaves_only_an_error_manifest(lab_notes, project, tmp_path):
+    request = notes_request("csv", query={"runs": {}})
+    with pytest.raises(ExportFailed):
+        raw_export.export_raw_request(lab_notes, request, project.parent, tmp_path / "bad")
+    assert [path.parent.name for path in data_files(tmp_path)] == ["export_entries_error"]
+
+
+def test_the_command_line_exports_raw_documents(spark, lab_notes, project, tmp_path):
+    lab_notes.write.parquet(f"{tmp_path}/notes")
+    (tmp_path / "request.json").write_text(json.dumps(notes_request("json").to_dict()))
+    places = ["--source", f"{tmp_path}/notes", "--projects", str(project.parent)]
+    command = ["export", f"{tmp_path}/request.json", *places, "--raw", f"{tmp_path}/bad"]
+    assert Bundle(spark, cli.run(spark, command)).manifest.num_entries_exported == 3
+
+
+def test_pages_with_their_own_types_merge_without_losing_a_value(spark, project, tmp_path):
+    cells = [[1], [2.5], [1, True], [{}], 2**62, 0.5, None, None, "x", [None], [], [{"a": 1}]]
+    documents = {f"k{number:02}": json.dumps({"v": cell}) for number, cell in enumerate(cells)}
+    table = raw_entries(spark, documents)
+    bundle = raw_export.export_raw_pages(table, project, tmp_path / "bad", page_size=2)
+    texts = [row["v"] for row in read_files(bundle.data)]
+    assert [text if text in (None, "x") else json.loads(text) for text in texts] == cells

@@ -4,6 +4,7 @@ import pytest
 
 from entrymill import export_entries, storage
 from entrymill.storage import Location, committed_folder, scratch_folder, shared_folder
+from entrymill.task_files import TaskFiles
 from tests.helpers import local, make_request, values
 
 
@@ -42,3 +43,16 @@ def test_bundles_are_published_through_any_hadoop_file_system(spark, entries, pr
     assert bundle.location.uri.startswith("viewfs://store/projects/lab/")
     assert values(bundle.read()) == ["M"]
     assert bundle.location.claim() is None
+    with TaskFiles.of(spark).open(f"{bundle.location}/metadata.json") as manifest:
+        assert b'"num_entries_exported": 1' in manifest.read()
+
+
+def test_tasks_get_a_bucket_s_own_settings_and_never_print_them():
+    # The keys are made up for the test.
+    settings = {
+        "fs.s3a.access.key": "general",
+        "fs.s3a.secret.key": "hidden",
+        "fs.s3a.bucket.lab.access.key": "particular",
+    }
+    assert TaskFiles(settings)._s3("lab") == {"access_key": "particular", "secret_key": "hidden"}
+    assert "hidden" not in repr(TaskFiles(settings))
