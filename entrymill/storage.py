@@ -13,6 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -192,7 +193,21 @@ def shared_folder(spark: SparkSession) -> Location:
         folder = f"file:{temporary.name}"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return Location(spark, folder)
+    location = Location(spark, folder)
+    if location.uri.startswith("file:") and not on_one_machine(spark):
+        _require_mounted_everywhere(spark, location.uri)
+    return location
+
+
+@lru_cache(maxsize=1)
+def _require_mounted_everywhere(spark: SparkSession, uri: str) -> None:
+    """Let a task read a new file. On separate disks, staged tables would silently be empty."""
+    with scratch_folder(spark, inside=Location(spark, uri)) as scratch:
+        (scratch / "probe").write_text("shared")
+        try:
+            spark.read.text((scratch / "probe").pattern).collect()
+        except Py4JJavaError as error:
+            raise RuntimeError(f"{uri} is not a folder that all executors share") from error
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

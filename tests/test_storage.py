@@ -24,6 +24,14 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
         shared_folder(spark)
 
 
+def test_a_mounted_folder_is_probed_once_on_a_cluster(spark, shared_dir, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
+    storage._require_mounted_everywhere.cache_clear()
+    assert local(shared_folder(spark)) == local(shared_folder(spark)) == shared_dir
+    assert storage._require_mounted_everywhere.cache_info()[:2] == (1, 1)
+    assert not list(shared_dir.glob("_scratch-*"))
+
+
 def test_nothing_that_exists_is_replaced(spark, tmp_path):
     folder = Location(spark, tmp_path)
     (folder / "taken" / "note").write_text("first")
