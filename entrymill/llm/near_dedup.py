@@ -7,21 +7,20 @@
 4. Circles are cut into blocks of bounded size. Each block is linked within itself and to the
    circle's most typical member, which settles most near copies in linear time. Only the members
    that stay open are then compared with the other blocks.
-5. Tasks report spanning trees rather than pairs, and these are merged into components.
+5. Each comparison first counts the matches of prefixes alone; only the texts that pass are moved
+   and verified. Tasks report spanning trees rather than pairs, which are merged into components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
-from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrymill.llm.batches import lists, map_rows, offsets_of, pieces, tallies
@@ -29,13 +28,16 @@ from entrymill.llm.components import connected_components
 from entrymill.llm.corpus import ROW_KEY, keep_documents, texts_of
 from entrymill.llm.prefixes import (
     LEVEL_SHIFT,
+    Prefix,
     ShingleSet,
     frequency_levels,
+    have_candidates,
     link_sets,
     shingle_sets,
 )
 from entrymill.llm.staging import Stage, Staged, join_staged, most_frequent, staging_area
-from entrymill.llm.words import spaced_words
+from entrymill.llm.tiles import SEAT, map_tiles, seats_across_blocks, seats_with_pivot
+from entrymill.llm.words import by_text, spaced_words
 from entrymill.operators.skew import lookup
 from entrymill.storage import checkpointed
 
@@ -71,20 +73,18 @@ def find_near_copies(
         shingler = _shingler(texts, shingle_words, ratio, stage)
         nodes = _indexed(texts, shingler, stage)
         twins = _identical_sets(nodes, stage)
-        members = _circles(join_staged(nodes, twins, ["node"], "anti"), block_size, stage)
-        member_texts = _member_texts(texts, nodes, members, stage)
+        suspects = stage(_suspects(join_staged(nodes, twins, ["node"], "anti"), stage)).rows
+        members = _circles(suspects, block_size, stage)
 
         def link(seats: DataFrame) -> DataFrame:
-            tile = ["circle", "low", "high"]
-            tiles = seats.join(member_texts, "node").repartition(*tile)
-            run = partial(_link_tiles, shingler=shingler, threshold=ratio)
-            schema = "circle BIGINT, node BIGINT, root BIGINT"
-            return stage(tiles.sortWithinPartitions(*tile, "node").mapInArrow(run, schema)).rows
+            passed = stage(_screened(seats, suspects, ratio)).rows
+            with_texts = passed.join(_texts_of_nodes(passed, suspects, texts, stage), "node")
+            return stage(_verified(with_texts, shingler, ratio)).rows
 
-        links = link(_seats_with_pivot(members))
+        links = link(seats_with_pivot(members))
         crowded = members.where("n_blocks > 1")
         if not crowded.isEmpty():
-            links = links.unionAll(link(_seats_across_blocks(crowded, links, block_size, stage)))
+            links = links.unionAll(link(seats_across_blocks(crowded, links, block_size, stage)))
         roots = connected_components(links.drop("circle").unionAll(twins.rows), stage)
         return checkpointed(_described(nodes, roots, stage))
 
@@ -136,7 +136,8 @@ def _indexed(texts: DataFrame, shingler: Shingler, stage: Stage) -> DataFrame:
     columns = """n_shingles BIGINT, novelty BIGINT, digest BINARY,
         matches INT, assured INT, prefix ARRAY<BIGINT>"""
     node = F.shiftleft("novelty", 55) + F.monotonically_increasing_id()
-    return stage(map_rows(texts, index, columns).withColumn("node", node)).rows
+    derived = {"node": node, "length": F.size("prefix"), "last": F.array_max("prefix")}
+    return stage(map_rows(texts, index, columns).withColumns(derived)).rows
 
 
 def _identical_sets(nodes: DataFrame, stage: Stage) -> Staged:
@@ -148,34 +149,36 @@ def _identical_sets(nodes: DataFrame, stage: Stage) -> Staged:
     return stage(twins.where("node > root").select("node", "root"))
 
 
-def _memberships(nodes: DataFrame, stage: Stage) -> DataFrame:
-    """Each `circle` in which a `node` may meet a similar one, and the `places` it takes there."""
-    entries = nodes.select("node", "matches", F.explode("prefix").alias("shingle"))
-    holders = entries.groupBy("shingle").agg(
+def _suspects(nodes: DataFrame, stage: Stage) -> DataFrame:
+    """The nodes that may meet a similar one, in which `circles`, and their shared prefix `keys`."""
+    entries = nodes.select("node", "matches", F.explode("prefix").alias("key"))
+    holders = entries.groupBy("key").agg(
         F.count("*").alias("n"), F.min("node").alias("circle"), F.min("matches").alias("fewest")
     )
     shared = stage(holders.where("n > 1")).rows
     found = (
-        lookup(entries.drop("matches"), shared, ["shingle"], "node", "inner")
+        lookup(entries.drop("matches"), shared, ["key"], "node", "inner")
         .groupBy("node")
         .agg(
-            F.sort_array(F.collect_list(F.struct("n", "circle"))).alias("found"),
+            F.sort_array(F.collect_list(F.struct("n", "circle", "key"))).alias("found"),
             F.min("fewest").alias("fewest"),
         )
     )
     # A pair shares at least `needed` of these, so its rarest is not among the last `needed - 1`.
     needed = F.greatest("fewest", "assured")
-    leading = F.slice("found", 1, F.greatest(F.size("found") - needed + 1, F.lit(0)))
-    return found.join(nodes.select("node", "n_shingles", "assured"), "node").select(
-        "node",
-        (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)).alias("places"),
-        F.explode(F.array_distinct(leading["circle"])).alias("circle"),
+    leading = F.slice("found", 1, F.size("found") - needed + 1)
+    return (
+        found.join(nodes.select("node", ROW_KEY, "n_shingles", "length", "last", "assured"), "node")
+        .where(F.size("found") >= needed)
+        .withColumns({"circles": F.array_distinct(leading["circle"]), "keys": F.col("found.key")})
+        .drop("found", "fewest", "assured")
     )
 
 
-def _circles(nodes: DataFrame, block_size: int, stage: Stage) -> DataFrame:
-    """The memberships of circles with several nodes, with each circle's `pivot` and `n_blocks`."""
-    members = stage(_memberships(nodes, stage)).rows
+def _circles(suspects: DataFrame, block_size: int, stage: Stage) -> DataFrame:
+    """The `node`s of each `circle`, the `places` they take, and its `pivot` and `n_blocks`."""
+    places = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+    members = suspects.select("node", places.alias("places"), F.explode("circles").alias("circle"))
     circles = members.groupBy("circle").agg(
         F.min("node").alias("pivot"),
         F.ceil(F.sum("places") / block_size).alias("n_blocks"),
@@ -185,73 +188,40 @@ def _circles(nodes: DataFrame, block_size: int, stage: Stage) -> DataFrame:
     return stage(join_staged(members, shared_circles, ["circle"], spread_by="node")).rows
 
 
-def _member_texts(
-    texts: DataFrame, nodes: DataFrame, members: DataFrame, stage: Stage
+def _texts_of_nodes(
+    seats: DataFrame, suspects: DataFrame, texts: DataFrame, stage: Stage
 ) -> DataFrame:
-    wanted = stage(nodes.join(members.select("node").distinct(), "node").select(ROW_KEY, "node"))
-    found = stage(join_staged(texts, wanted, [ROW_KEY], row_bytes=64).select("node", "text"))
-    has_repeats = found.count > wanted.count
-    return stage(found.rows.dropDuplicates(["node"])).rows if has_repeats else found.rows
+    wanted = stage(suspects.join(seats.select("node").distinct(), "node").select(ROW_KEY, "node"))
+    readable = texts if wanted.count else texts.limit(0)
+    found = stage(join_staged(readable, wanted, [ROW_KEY], row_bytes=64).select("node", "text"))
+    return found.rows.dropDuplicates(["node"]) if found.count > wanted.count else found.rows
 
 
-def _block_of(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), n_blocks)
+def _screened(seats: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
+    """The seats whose prefix has enough matches with one on another side of their tile."""
 
+    def prefixes(piece: pa.RecordBatch) -> Iterator[Prefix]:
+        numbers = piece.select(["n_shingles", "length", "last"]).to_pydict().values()
+        keys = by_text(piece["keys"].values.to_numpy(), piece["keys"].offsets.to_numpy())
+        return map(Prefix, *numbers, keys)
 
-def _seats_with_pivot(members: DataFrame) -> DataFrame:
-    """One tile per block, with the pivot in each. Every member is its own `side`."""
-    n_blocks = F.col("n_blocks")
-    blocks = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), n_blocks - 1))
-    seats = members.withColumn("low", F.explode(blocks.otherwise(F.array(_block_of(n_blocks)))))
-    return seats.selectExpr("circle", "low", "low AS high", "node", "node AS side")
+    def passing(own_seats: np.ndarray, own: Sequence[Prefix]) -> np.ndarray:
+        return own_seats[have_candidates(own, own_seats[:, -1], threshold)]
 
+    described = seats.join(suspects.select("node", "n_shingles", "length", "last", "keys"), "node")
+    return map_tiles(described, "keys", prefixes, passing, SEAT)
 
-def _seats_across_blocks(
-    members: DataFrame, links: DataFrame, block_size: int, stage: Stage
-) -> DataFrame:
-    """Tiles that pair each block of members not yet linked to the pivot with every other block."""
-    is_open = F.coalesce("root", "node") != F.col("pivot")
-    judged = stage(members.join(links, ["circle", "node"], "left").withColumn("open", is_open)).rows
 
-    def blocks_for(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, F.col("places")).otherwise(0)) / block_size)
+def _verified(seats: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
+    """Each `node` of a tile with the smallest that it reaches there, its `root`."""
 
-    sizes = judged.groupBy("circle").agg(
-        blocks_for(F.col("open")).alias("n_open"), blocks_for(~F.col("open")).alias("n_settled")
-    )
-    n_open, n_settled = F.col("n_open"), F.col("n_settled")
-    own = F.when(F.col("open"), _block_of(n_open)).otherwise(n_open + _block_of(n_settled))
-    n_others = F.when(F.col("open"), n_open + n_settled).otherwise(n_open)
-    seats = (
-        join_staged(judged, stage(sizes.where(n_open > 0)), ["circle"], spread_by="node")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
-    )
-    side = F.when(F.col("own") == F.col("other"), F.col("node")).otherwise(F.col("own"))
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    return seats.select("circle", low.alias("low"), high.alias("high"), "node", side.alias("side"))
-
-
-def _link_tiles(
-    batches: Iterator[pa.RecordBatch], shingler: Shingler, threshold: Fraction
-) -> Iterator[pa.RecordBatch]:
-    """Join each member of a tile to the smallest that it reaches; rows come sorted by tile."""
-
-    def seats() -> Iterator[tuple]:
-        for piece in pieces(batches):
-            columns = piece.select(["circle", "low", "high", "node", "side"]).to_pydict()
-            yield from zip(*columns.values(), shingler(piece["text"]))
-
-    def links() -> Iterator[tuple[int, int, int]]:
-        for (circle, _, _), tile in groupby(seats(), key=lambda seat: seat[:3]):
-            *_, nodes, sides, sets = zip(*tile)
-            for node, root in zip(nodes, link_sets(sets, np.array(sides), threshold)):
-                if node != nodes[root]:
-                    yield circle, node, nodes[root]
-
-    for _, numbered in groupby(enumerate(links()), key=lambda pair: pair[0] // 2**16):
-        columns = np.array([link for _, link in numbered], np.int64).T
-        yield pa.record_batch(list(columns), ["circle", "node", "root"])
+    def links(own_seats: np.ndarray, sets: Sequence[ShingleSet]) -> np.ndarray:
+        circles, _, _, nodes, sides = own_seats.T
+        roots = nodes[link_sets(sets, sides, threshold)]
+        return np.stack([circles, nodes, roots], axis=1)[nodes != roots]
+
+    columns = "circle", "node", "root"
+    return map_tiles(seats, "text", lambda piece: shingler(piece["text"]), links, columns)
 
 
 def _described(nodes: DataFrame, roots: Staged, stage: Stage) -> DataFrame:

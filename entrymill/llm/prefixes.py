@@ -3,7 +3,8 @@
 With all sets in one order, two that reach the Jaccard similarity t share at least m elements among
 the first n - ceil(t n) + m of each. A larger m means more index entries but fewer candidates, so
 each set picks the m with the lowest estimated cost (Wang, Li and Feng, "Can we beat the prefix
-filtering?", 2012). A pair must then share the smaller of its two m before it is verified.
+filtering?", 2012). A pair is verified only if it has the m of the prefix that ends first, and the
+further matches that the size of the other set demands.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ import pyarrow as pa
 from entrymill.llm.batches import distinct, offsets_of
 from entrymill.llm.words import by_text, spaced_words
 
-LEVEL_SHIFT = 59
+# Five bits of level above the hash leave the sign free, so keys sort alike as signed numbers.
+LEVEL_SHIFT = 58
 
 # The cost of verifying one shingle, in index entries, and the number of other documents expected
 # to hold a shingle that was not seen to repeat.
@@ -44,6 +46,18 @@ class ShingleSet(NamedTuple):
     assured: int
 
 
+class Prefix(NamedTuple):
+    """What the filter needs of a set: its `size`, and the `length` and `last` key of its prefix.
+
+    Of the prefix's `keys`, those that no other prefix holds may be left out.
+    """
+
+    size: int
+    length: int
+    last: int
+    keys: np.ndarray
+
+
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
     """The log2 of each count in the top bits of a key, and last the level of all other shingles."""
     levels = np.minimum(np.log2(np.append(counts, 1)), 31).astype(np.uint64)
@@ -77,48 +91,84 @@ def _fewest_matches(overlap: int) -> int:
     return 1 + (overlap - 1) // _OVERLAP_PER_MATCH
 
 
+def have_candidates(
+    prefixes: Sequence[Prefix], sides: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """Whether each prefix passes the filter with some prefix on another of the `sides`."""
+    prefix_filter, found = _PrefixFilter(prefixes, threshold), np.zeros(len(prefixes), bool)
+    for x in range(len(prefixes)):
+        if not found[x]:
+            candidates = prefix_filter.candidates(x, sides != sides[x])
+            found[candidates], found[x] = True, len(candidates) > 0
+    return found
+
+
 def link_sets(sets: Sequence[ShingleSet], sides: np.ndarray, threshold: Fraction) -> np.ndarray:
     """For each set, the first one that it reaches by links between sets on different `sides`.
 
     The search only ever tests sets that it has not reached yet, so a group of near copies costs
     about one test per member.
     """
-    sizes = np.array([len(one.keys) for one in sets])
-    matches = np.array([one.matches for one in sets])
-    codes, different = pd.factorize(np.concatenate([one.keys for one in sets]))
-    members = list(by_text(codes, offsets_of(sizes)))
-    prefixes = [member[: one.prefix_size] for member, one in zip(members, sets)]
-    all_prefixes, prefix_starts = np.concatenate(prefixes), offsets_of(map(len, prefixes))[:-1]
-    marked = np.zeros(len(different), bool)
-
-    def overlaps(own: np.ndarray, others: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        marked[own] = True
-        counts = np.add.reduceat(marked[others], starts, dtype=np.int64)
-        marked[own] = False
-        return counts
-
-    def similar(shared: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return shared * threshold.denominator >= (total - shared) * threshold.numerator
-
-    def partners(x: int, rivals: np.ndarray) -> np.ndarray:
-        rivals = rivals & similar(np.minimum(sizes, sizes[x]), sizes + sizes[x])
-        if rivals.any():
-            shared = overlaps(prefixes[x], all_prefixes, prefix_starts)
-            rivals &= shared >= np.minimum(matches, matches[x])
-        candidates = np.flatnonzero(rivals)
-        if not len(candidates):
-            return candidates
-        others = np.concatenate([members[y] for y in candidates.tolist()])
-        shared = overlaps(members[x], others, np.cumsum(sizes[candidates]) - sizes[candidates])
-        return candidates[similar(shared, sizes[candidates] + sizes[x])]
-
+    prefixes = [Prefix(len(keys), n, int(keys[n - 1]), keys[:n]) for keys, n, _, _ in sets]
+    prefix_filter, whole = _PrefixFilter(prefixes, threshold), _Overlaps([s.keys for s in sets])
     roots = np.full(len(sets), -1)
     for root in range(len(sets)):
-        if roots[root] < 0:
-            roots[root], frontier = root, [root]
-            while frontier:
-                x = frontier.pop()
-                reached = partners(x, (roots < 0) & (sides != sides[x]))
+        frontier = [root] if roots[root] < 0 else []
+        roots[frontier] = root
+        while frontier:
+            x = frontier.pop()
+            others = prefix_filter.candidates(x, (roots < 0) & (sides != sides[x]))
+            if len(others):
+                totals = whole.sizes[others] + whole.sizes[x]
+                reached = others[_similar(whole.with_some(x, others), totals, threshold)]
                 roots[reached] = root
                 frontier += reached.tolist()
     return roots
+
+
+def _similar(overlaps: np.ndarray, total_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return overlaps * threshold.denominator >= (total_sizes - overlaps) * threshold.numerator
+
+
+class _Overlaps:
+    """Counts the keys that one of some non-empty sets shares with the others."""
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        offsets = offsets_of(map(len, sets))
+        self.sizes = np.diff(offsets)
+        self._codes, different = pd.factorize(np.concatenate(sets))
+        self._members = list(by_text(self._codes, offsets))
+        self._marked = np.zeros(len(different), bool)
+
+    def with_all(self, x: int) -> np.ndarray:
+        return self._count(x, self._codes, self.sizes)
+
+    def with_some(self, x: int, others: np.ndarray) -> np.ndarray:
+        codes = np.concatenate([self._members[y] for y in others.tolist()])
+        return self._count(x, codes, self.sizes[others])
+
+    def _count(self, x: int, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        self._marked[self._members[x]] = True
+        counts = np.add.reduceat(self._marked[codes], np.cumsum(sizes) - sizes, dtype=np.int64)
+        self._marked[self._members[x]] = False
+        return counts
+
+
+class _PrefixFilter:
+    def __init__(self, prefixes: Sequence[Prefix], threshold: Fraction):
+        sizes, lengths, lasts, keys = zip(*prefixes)
+        self._sizes, self._lasts = np.array(sizes), np.array(lasts)
+        self._beyond = self._sizes - lengths
+        self._matches, self._threshold = _Overlaps(keys), threshold
+
+    def candidates(self, x: int, rivals: np.ndarray) -> np.ndarray:
+        """The rivals that may be similar to set x, by their sizes and their matches.
+
+        Up to the end of the prefix that ends first, the matches are all that a pair shares.
+        """
+        totals = self._sizes + self._sizes[x]
+        rivals = rivals & _similar(np.minimum(self._sizes, self._sizes[x]), totals, self._threshold)
+        if rivals.any():
+            unseen = np.where(self._lasts < self._lasts[x], self._beyond, self._beyond[x])
+            rivals &= _similar(self._matches.with_all(x) + unseen, totals, self._threshold)
+        return np.flatnonzero(rivals)

@@ -70,14 +70,14 @@ def test_the_threshold_itself_links_also_without_any_frequencies(spark, monkeypa
 
 
 def test_a_large_group_of_near_copies_is_not_compared_across_blocks(spark, monkeypatch):
-    seats, across_blocks = [], near_dedup._seats_across_blocks
+    seats, across_blocks = [], near_dedup.seats_across_blocks
 
     def counting(*arguments):
         rows = across_blocks(*arguments)
         seats.append(rows.count())
         return rows
 
-    monkeypatch.setattr(near_dedup, "_seats_across_blocks", counting)
+    monkeypatch.setattr(near_dedup, "seats_across_blocks", counting)
     texts = [edited(prose("hot", 200), seed, 1) for seed in range(1500)]
     rows = find_near_copies(documents(spark, texts), block_size=16).collect()
     assert {(row.component_id, row.component_size) for row in rows} == {(0, 1500)}
