@@ -51,13 +51,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     An empty text has no tokens.
     """
-    tokenizer = BpeTokenizer(spark)
-    decoded = tokenizer.decode(tokenizer.encode(docs).withColumn("token_ids", F.col("ids")))
-    return decoded.select(
+    encoded = BpeTokenizer(spark).encode(docs, round_trip=True)
+    return encoded.select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        "token_ids",
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.col("ids").alias("token_ids"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

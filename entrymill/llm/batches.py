@@ -67,16 +67,27 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def tallies(arrays: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct values and their counts, once for about every `TALLY_SIZE` values that pass."""
+    """Values and their partial counts, each of which covers about `TALLY_SIZE` values that pass."""
     held, size = [], 0
     for values in arrays:
         held.append(values)
         size += len(values)
         if size >= TALLY_SIZE:
-            yield np.unique(np.concatenate(held), return_counts=True)
-            held, size = [], 0
+            yield from _drained(held)
+            size = 0
     if size:
-        yield np.unique(np.concatenate(held), return_counts=True)
+        yield from _drained(held)
+
+
+def _drained(held: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Empty a list of arrays into counts, with a single large copy alive."""
+    ordered = np.concatenate(held)
+    held.clear()
+    ordered.sort()
+    for start in range(0, len(ordered), PIECE_SIZE):
+        part = ordered[start : start + PIECE_SIZE]
+        starts = run_starts(part)
+        yield part[starts], np.diff(starts, append=len(part))
 
 
 def offsets_of(sizes: Iterable[int]) -> np.ndarray:

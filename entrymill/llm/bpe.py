@@ -8,7 +8,7 @@ their documents, where the joins are repaired. The ids always equal those of the
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -41,11 +41,18 @@ class BpeTokenizer:
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     def encode(
-        self, docs: DataFrame, chunk_bytes: int = 512, min_shared: float = 0.05
+        self,
+        docs: DataFrame,
+        round_trip: bool = False,
+        chunk_bytes: int = 512,
+        min_shared: float = 0.05,
     ) -> DataFrame:
         """Each document's `doc_id`, its token `ids`, and how many `reused_bytes` it had encoded.
 
-        Neither setting changes the ids: chunks average `chunk_bytes`, and a document is encoded in
+        `round_trip` adds the text that the ids are `decoded` to, as by `decode` but in the same
+        task, which spares each core a second Python process.
+
+        No other setting changes the ids: chunks average `chunk_bytes`, and a document is encoded in
         one piece if less than `min_shared` of it is shared, which would save less than moving the
         document costs. Null and empty texts have no ids, and long ones are never cut. Each row,
         also a repeated one or one without an id, gives one row; other columns are ignored.
@@ -61,12 +68,15 @@ class BpeTokenizer:
             known = F.sort_array(F.collect_list(F.struct("start", "end", "ids")))
             placed = lookup(uses, stage(encoded).rows, ["print"], ROW_KEY, "inner")
             reusable = retained(placed.groupBy(ROW_KEY).agg(known.alias("known")))
-        return map_rows(
-            attach(texts, reusable, ROW_KEY, "left").drop(ROW_KEY),
-            lambda piece: _encode_texts(Codec(*vocabulary.value), piece),
-            "ids ARRAY<INT>, reused_bytes BIGINT",
-            consumed=("text", "known"),
-        )
+
+        def encode_texts(piece: pa.RecordBatch) -> list:
+            codec = Codec(*vocabulary.value)
+            ids, reused = _encode_texts(codec, piece)
+            return [ids, reused, codec.decode(ids)] if round_trip else [ids, reused]
+
+        columns = "ids ARRAY<INT>, reused_bytes BIGINT" + (", decoded STRING" if round_trip else "")
+        with_known = attach(texts, reusable, ROW_KEY, "left").drop(ROW_KEY)
+        return map_rows(with_known, encode_texts, columns, consumed=("text", "known"))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """The rows with the `text` of their `ids` in place of these, and of any earlier `text`.
@@ -76,11 +86,10 @@ class BpeTokenizer:
         """
         vocabulary = self._vocabulary
 
-        def spelled(piece: pa.RecordBatch) -> list:
-            texts = Codec(*vocabulary.value).spell(piece["ids"]).to_pylist()
-            return [[data.decode(errors="replace") for data in texts]]
+        def decoded(piece: pa.RecordBatch) -> list:
+            return [Codec(*vocabulary.value).decode(piece["ids"])]
 
-        return map_rows(rows.drop("text"), spelled, "text STRING", consumed=("ids",))
+        return map_rows(rows.drop("text"), decoded, "text STRING", consumed=("ids",))
 
 
 def content_chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -142,14 +151,14 @@ def _encode_chunks(codec: Codec, piece: pa.RecordBatch) -> list:
     return [[codec.encode(data).tobytes() for data in piece["text"].to_pylist()]]
 
 
-def _encode_texts(codec: Codec, piece: pa.RecordBatch) -> list:
+def _encode_texts(codec: Codec, piece: pa.RecordBatch) -> tuple[pa.ListArray, Sequence[int]]:
     texts = piece["text"].cast(pa.large_binary()).to_pylist()
     encoded = [
         _encode_around(codec, data, known) if known else (codec.encode(data), 0)
         for data, known in zip(texts, piece["known"].to_pylist())
     ]
     ids, reused = zip(*encoded)
-    return [lists(np.concatenate(ids, dtype=np.int32), offsets_of(map(len, ids))), reused]
+    return lists(np.concatenate(ids, dtype=np.int32), offsets_of(map(len, ids))), reused
 
 
 def _encode_around(codec: Codec, data: bytes, known: list[dict]) -> tuple[np.ndarray, int]:

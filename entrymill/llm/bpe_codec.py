@@ -81,6 +81,10 @@ class Codec:
             return np.array(encoding.ids, self.id_type)
         return self._encoder.encode_to_numpy(text, allowed_special="all").astype(self.id_type)
 
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids, with U+FFFD for bytes that are no UTF-8."""
+        return [data.decode(errors="replace") for data in self.spell(ids).to_pylist()]
+
     def spell(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for. Nulls and unknown ids stand for none."""
         flat = ids.flatten()

@@ -102,16 +102,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text they decode to."""
-    tokenizer = BpeTokenizer(spark)
-    encoded = tokenizer.encode(read_table(spark, sf_dir)).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("bigint"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-        }
-    )
-    decoded_digest = F.sha2("text", 256).alias("decoded_sha256")
-    return tokenizer.decode(encoded).select(
-        "doc_id", "n_tokens", "ids_sha256", decoded_digest, "reused_bytes"
+    encoded = BpeTokenizer(spark).encode(read_table(spark, sf_dir), round_trip=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "reused_bytes",
     )
 
 
