@@ -87,9 +87,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame
     """Each document's `doc_id`, `row_key`, `score` from 0 to 1 and number of `abusive_clauses`.
 
     The score combines the weights of all clauses per `PASSAGE_WORDS` words, so doubtful matches do
-    not add up to an offence in a long text. A clause of `DECISIVE_WEIGHT` or more counts in full at
-    any length. Only the text matters; texts without a match, such as null and empty ones, score 0.
-    Each row, also a repeated one or one without an id, gives one row.
+    not add up to an offence in a long text. A passage that reaches `DECISIVE_WEIGHT` counts in
+    full, so padding hides nothing. Only the text matters; texts without a match, such as null and
+    empty ones, score 0. Each row, also a repeated one or one without an id, gives one row.
     """
     entries = {
         word: (tag, BUILT_IN_CONFIDENCE)
@@ -106,12 +106,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame
 
     def score(piece: pa.RecordBatch) -> list:
         words = plain_words(piece["text"])
-        owners, weights = _matched_clauses(words, machine, *shared.value)
-        worst = np.zeros(len(piece))
-        np.maximum.at(worst, owners, weights * (weights >= DECISIVE_WEIGHT))
-        evidence = np.bincount(owners, -np.log1p(-np.minimum(weights, 0.999)), len(piece))
-        together = -np.expm1(-evidence / np.maximum(words.counts / PASSAGE_WORDS, 1))
-        return [np.maximum(worst, together), np.bincount(owners[weights >= 0.5], None, len(piece))]
+        starts, weights = _matched_clauses(words, machine, *shared.value)
+        n_abusive = np.bincount(words.text_of(starts[weights >= 0.5]), minlength=len(piece))
+        return [_text_scores(words, starts, weights), n_abusive]
 
     return map_rows(texts_of(docs), score, "score DOUBLE, abusive_clauses BIGINT")
 
@@ -129,7 +126,7 @@ def _word_ids(words: Words) -> np.ndarray:
 def _matched_clauses(
     words: Words, machine: Machine, known: pd.Index, tags: np.ndarray, confidences: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the weight of each clause with an insult or a violent verb; no other matches."""
+    """The first word and the weight of each clause with an insult or a violent verb."""
     entries = known.get_indexer(_word_ids(words))
     tagged = tags[entries]
     stops = np.flatnonzero(np.frombuffer(words.data.translate(_ENDS_CLAUSE), bool))
@@ -140,7 +137,19 @@ def _matched_clauses(
         machine.best_path(tagged[a:b].tolist(), confidences[entries[a:b]].tolist(), OFFENCES)
         for a, b in zip(bounds[clauses], bounds[clauses + 1])
     ]
-    return words.text_of(bounds[clauses]), np.array(weights)
+    return bounds[clauses], np.array(weights)
+
+
+def _text_scores(words: Words, starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Combine clause weights as independent chances, which add up as -log(1 - weight)."""
+    owners, evidence = words.text_of(starts), -np.log1p(-np.minimum(weights, 0.999))
+    n_passages = np.maximum(words.counts / PASSAGE_WORDS, 1)
+    scores = 1 - np.exp(-np.bincount(owners, evidence, len(n_passages)) / n_passages)
+
+    ends = np.searchsorted(starts, np.minimum(starts + PASSAGE_WORDS, words.offsets[owners + 1]))
+    passages = 1 - np.exp([-evidence[first:end].sum() for first, end in enumerate(ends)])
+    np.maximum.at(scores, owners, passages * (passages >= DECISIVE_WEIGHT))
+    return scores
 
 
 def _sample_labels(labels: DataFrame, max_labels: int, stage: Stage) -> Staged:
