@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from entrymill.functions.columns import column
 from entrymill.llm.batches import lists, map_rows, offsets_of
 from entrymill.llm.bpe_codec import Codec, load_vocabulary
 from entrymill.llm.corpus import ROW_KEY, texts_of
@@ -89,7 +90,11 @@ class BpeTokenizer:
         def decoded(piece: pa.RecordBatch) -> list:
             return [Codec(*vocabulary.value).decode(piece["ids"])]
 
-        return map_rows(rows.drop("text"), decoded, "text STRING", consumed=("ids",))
+        # Spark would take a dot in the name of a column that passes through Python for a path.
+        names = rows.drop("ids", "text").columns
+        carried = (column(name).alias(f"carried_{place}") for place, name in enumerate(names))
+        texts = map_rows(rows.select(*carried, "ids"), decoded, "text STRING", consumed=("ids",))
+        return texts.toDF(*names, "text")
 
 
 def content_chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[list[tuple[int, int, int]]]:

@@ -87,7 +87,7 @@ def test_shared_passages_are_reused_and_the_round_trip_is_exact(spark, any_join_
 def test_odd_ids_decode_as_in_the_library(spark, library):
     half_character = library.encode("😀").ids[:1]
     lists = [half_character + [50256, 262], [262, 10**6, 262], []]
-    rows = frame(spark, "n int, ids array<int>", enumerate([*lists, None, [None, -1, 262]]))
+    rows = frame(spark, "`a.b` int, ids array<int>", enumerate([*lists, None, [None, -1, 262]]))
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists] + ["", " the"]
     assert [row.text for row in in_id_order(BpeTokenizer(spark).decode(rows))] == expected
 
