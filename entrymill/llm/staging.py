@@ -17,8 +17,12 @@ from entrymill.storage import checkpointed, scratch_folder
 BROADCAST_SETTING = "spark.entrymill.llm.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-# Once a table is written, nothing needs the shuffles that made it.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STAGING = {
+    # Once a table is written, nothing needs the shuffles that made it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python works in far smaller pieces, so larger batches only cost memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ def staging_area(spark: SparkSession) -> Iterator[Stage]:
 
         def stage(rows: DataFrame) -> Staged:
             table = folder / f"table-{next(numbers)}"
-            with overridden(spark, _FREE_SHUFFLE_FILES):
+            with overridden(spark, _WHILE_STAGING):
                 count = observed_write(rows, table.uri)["rows"]
             return Staged(spark.read.schema(rows.schema).parquet(table.pattern), count)
 
