@@ -28,6 +28,9 @@ NEXT_CURSOR = "pagination_next_page_after_value"
 _BOUND_SAMPLE = 1000
 _BOUND_MARGIN = 1.15
 
+# A larger page has the same rows, but is cut and numbered by many tasks.
+MAX_PAGE_IN_ONE_TASK = 100_000
+
 
 def page_after(entries: DataFrame, cursor: Any, page_size: int, key: str = KEY) -> DataFrame:
     """The page that follows a cursor (None for the first), with `row_no` and the next cursor."""
@@ -39,6 +42,10 @@ def pages_after(
 ) -> DataFrame:
     """`page_after` for several cursors at once; the column `CURSOR` tells the pages apart."""
     _require_positive(page_size=page_size)
+    cursors = list(dict.fromkeys(cursors))
+    if page_size > MAX_PAGE_IN_ONE_TASK:
+        spread = (_spread_page(entries, cursor, page_size, key) for cursor in cursors)
+        return reduce(DataFrame.unionAll, spread)
 
     def candidates(cursor: Any) -> DataFrame:
         """A page and one more row, which shows whether another page follows."""
@@ -54,10 +61,20 @@ def pages_after(
         "row_no": F.row_number().over(in_order),
         NEXT_CURSOR: F.when(F.count("*").over(whole) > page_size, last_key),
     }
-    pages = reduce(DataFrame.unionAll, map(candidates, dict.fromkeys(cursors)))
+    pages = reduce(DataFrame.unionAll, map(candidates, cursors))
     return pages.withColumns(placement).where(F.col("row_no") <= page_size)
 
 
+def _spread_page(entries: DataFrame, cursor: Any, page_size: int, key: str) -> DataFrame:
+    """One page as a range of keys, which no task holds whole."""
+    page, n_following = cap_and_count(between(entries, cursor, None, key), page_size, key)
+    with key_order(page, key) as order:
+        last_key = order.keys_at([page_size])[0] if n_following > page_size else None
+        numbered = order.with_rank(page.withColumn(CURSOR, F.lit(cursor)), "row_no")
+    next_cursor = F.lit(last_key).cast(order.key.dataType)
+    return numbered.withColumns({"row_no": F.col("row_no").cast("int"), NEXT_CURSOR: next_cursor})
+
+
 def between(entries: DataFrame, after: Any, through: Any, key: str = KEY) -> DataFrame:
     """The entries with a key above `after` and at most `through`; None leaves an end open."""
     if after is not None:

@@ -49,6 +49,18 @@ def test_following_cursors_gives_the_same_pages_as_numbering_them(keys, page_siz
     assert sorted(map(tuple, numbered.collect())) == followed
 
 
+def test_a_page_too_large_for_one_task_has_the_same_rows(spark, keys, monkeypatch):
+    cursors = [None, KEYS[17], KEYS[25], KEYS[-1]]
+    gathered = paging.pages_after(keys, cursors, 12)
+    monkeypatch.setattr(paging, "MAX_PAGE_IN_ONE_TASK", 11)
+    spread = paging.pages_after(keys, cursors, 12)
+    assert spread.dtypes == gathered.dtypes
+    assert sorted(spread.collect(), key=repr) == sorted(gathered.collect(), key=repr)
+    large = paging.page_after(spark.range(30_000).toDF("entry_id"), 99, 20_000)
+    assert large.count() == 20_000
+    assert largest_partition(large) < 10_000
+
+
 @pytest.mark.parametrize("limit", [1, 12, 29, 30, 31])
 def test_a_limit_keeps_the_first_keys_and_cuts_only_when_more_exist(keys, limit):
     assert values(paging.cap_entries(keys, limit)) == KEYS[:limit]
