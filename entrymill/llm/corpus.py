@@ -53,7 +53,7 @@ def keep_documents(docs: DataFrame, decisions: DataFrame, kept: Column) -> DataF
 
     def among(keys: DataFrame, how: str) -> DataFrame:
         bounded = Staged(keys.select(key), rejected.count)
-        return join_staged(keyed, bounded, [key], how, row_bytes=64)
+        return join_staged(keyed, bounded, [key], how, row_bytes=64, rereadable=True)
 
     staying = among(rejected.rows, "anti")
     repeats = rejected.rows.where("one_stays")

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entrymill.llm.key_filter import filter_words, sift
 from entrymill.operators.skew import lookup
 from entrymill.session import observed_write, overridden
 from entrymill.storage import checkpointed, scratch_folder
@@ -32,10 +33,14 @@ class Staged:
     rows: DataFrame
     count: int
 
+    @property
+    def broadcast_bytes(self) -> int:
+        """How much the session allows to be sent to every executor."""
+        return int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
     def fits_broadcast(self, row_bytes: int) -> bool:
         """Whether the rows, each of at most this size, may be sent to every executor."""
-        setting = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.count * row_bytes <= int(setting)
+        return self.count * row_bytes <= self.broadcast_bytes
 
 
 Stage = Callable[[DataFrame], Staged]
@@ -69,26 +74,42 @@ def join_staged(
     how: str = "inner",
     spread_by: str | None = None,
     row_bytes: int = 32,
+    rereadable: bool = False,
 ) -> DataFrame:
     """Join rows to a table whose rows take at most `row_bytes`; `how` is inner, left, semi or anti.
 
     A small table is broadcast and a large one shuffled. If many rows may share a key, name a column
     that tells them apart as `spread_by`; the shuffle then salts the hot keys with it.
+
+    While a Bloom filter of a large table's keys can be broadcast, the rows that it rules out are
+    not shuffled. Left and anti joins must read the rows twice for that, so they do it only for
+    `rereadable` ones, which cost less to read than to move.
     """
     if table.fits_broadcast(row_bytes):
         return rows.join(F.broadcast(table.rows), list(on), how)
-    if spread_by is None:
-        return rows.join(table.rows, list(on), how)
-    return lookup(rows, table.rows, on, spread_by, how)
+
+    def shuffled(part: DataFrame) -> DataFrame:
+        if spread_by is None:
+            return part.join(table.rows, list(on), how)
+        return lookup(part, table.rows, on, spread_by, how)
+
+    keeps_unmatched = how in ("left", "anti")
+    n_words = filter_words(table.count, table.broadcast_bytes)
+    if n_words is None or (keeps_unmatched and not rereadable):
+        return shuffled(rows)
+    candidates, unmatched = sift(rows, table.rows, on, n_words)
+    joined = shuffled(candidates)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if keeps_unmatched else joined
 
 
 def attach(rows: DataFrame, extras: Staged, key: str, how: str = "inner") -> DataFrame:
     """Join wide rows to extras of any width that few of them have; `how` is inner or left.
 
-    If the keys of the extras can be broadcast, rows without a partner stay out of the shuffle.
+    If the keys of the extras or a filter of them can be broadcast, rows without a partner stay out
+    of the shuffle.
     """
     if not extras.fits_broadcast(row_bytes=64):
-        return rows.join(extras.rows, key, how)
+        return join_staged(rows, extras, [key], how, row_bytes=64, rereadable=True)
     keys = F.broadcast(extras.rows.select(key))
     matched = rows.join(keys, key, "semi").join(extras.rows, key)
     if how == "inner":

@@ -8,7 +8,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from entrymill.llm import queries
+from entrymill.llm import key_filter, queries, staging
+from entrymill.session import overridden
 from tests.expectations import assert_matches_sql, loader
 from tests.llm import test_sanitize, test_secret_ledger
 from tests.llm.corpora import sha256
@@ -25,6 +26,11 @@ def leaked(sample_dir, texts):
     return {number for number, text in texts.items() if any(item in text for item in items)}
 
 
+@pytest.fixture(scope="module")
+def pipeline_rows(spark, sample_dir):
+    return sorted(corpus_pipeline.run(spark, str(sample_dir)).collect())
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -83,7 +89,7 @@ def test_stated_licenses_and_leaked_items_are_found(spark, sample_dir, texts, le
 
 
 def test_the_pipeline_keeps_clean_documents_once_though_tasks_die(
-    spark, sample_dir, texts, leaked, monkeypatch
+    spark, sample_dir, texts, leaked, pipeline_rows, monkeypatch
 ):
     def die_once_halfway(batches):
         for batch in batches:
@@ -97,7 +103,7 @@ def test_the_pipeline_keeps_clean_documents_once_though_tasks_die(
             spark, docs.mapInArrow(die_once_halfway, docs.schema), folder
         )
 
-    rows = sorted(corpus_pipeline.run(spark, str(sample_dir)).collect())
+    rows = pipeline_rows
     kept = {row.doc_id for row in rows}
     assert all(row.decoded_sha256 == sha256(texts[row.doc_id]) for row in rows)
     assert len(rows) == len({"".join(texts[n].split()) for n in kept}) > 0.75 * len(texts)
@@ -107,3 +113,19 @@ def test_the_pipeline_keeps_clean_documents_once_though_tasks_die(
     failing = [(name, on_failing_tasks(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", failing)
     assert sorted(corpus_pipeline.run(spark, str(sample_dir)).collect()) == rows
+
+
+def test_the_pipeline_gives_the_same_rows_if_only_key_filters_fit_a_broadcast(
+    spark, sample_dir, pipeline_rows, monkeypatch
+):
+    filter_sizes = []
+
+    def recorded_sift(rows, table, on, n_words):
+        filter_sizes.append(n_words)
+        return key_filter.sift(rows, table, on, n_words)
+
+    monkeypatch.setattr(staging, "sift", recorded_sift)
+    with overridden(spark, {staging.BROADCAST_SETTING: "640"}):
+        assert sorted(corpus_pipeline.run(spark, str(sample_dir)).collect()) == pipeline_rows
+    assert len(filter_sizes) >= len(corpus_pipeline.STAGES)
+    assert 16 * max(filter_sizes) <= 640

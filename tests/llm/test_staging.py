@@ -1,7 +1,13 @@
 """Staged tables, and the size checks in front of every broadcast."""
 
+import io
+import re
+from collections import Counter
+from contextlib import redirect_stdout
+
 import pytest
 
+from entrymill.llm.key_filter import filter_words, sift
 from entrymill.llm.staging import (
     BROADCAST_SETTING,
     attach,
@@ -10,23 +16,67 @@ from entrymill.llm.staging import (
     staging_area,
 )
 from entrymill.session import overridden
-from tests.helpers import frame, plan_of
+from tests.helpers import frame
+
+
+def broadcast_part(joined):
+    """What a join sends to every executor: its `table`, a `filter` of the keys, or nothing."""
+    sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", formatted_plan(joined))
+    return {"filter" if first_column == "word_number" else "table" for first_column in sent}
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [("640", True), ("319", False)])
-def test_a_table_is_broadcast_only_within_the_limit(spark, shared_dir, limit, is_broadcast):
+def formatted_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@pytest.mark.parametrize(
+    ("limit", "sent"), [("640", {"table"}), ("319", {"filter"}), ("15", set())]
+)
+def test_a_table_is_broadcast_only_within_the_limit(spark, shared_dir, limit, sent):
     settings = {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
     rows = spark.range(300).selectExpr("id AS n", "if(id % 3 = 0, 0, id) AS id")
     with overridden(spark, settings), staging_area(spark) as stage:
         table = stage(spark.range(10).selectExpr("id", "id * 2 AS twice"))
         expected = sorted(rows.join(table.rows, "id", "left").collect())
-        joins = join_staged(rows, table, ["id"], "left", "n"), attach(rows, table, "id", "left")
-        for joined in joins:
-            assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
+        salted = join_staged(rows, table, ["id"], "left", "n", rereadable=True)
+        read_once = join_staged(rows, table, ["id"], "left", "n")
+        attached = attach(rows, table, "id", "left")
+        assert broadcast_part(salted) == broadcast_part(attached) == sent
+        assert broadcast_part(read_once) == sent - {"filter"}
+        for joined in (salted, read_once, attached):
             assert sorted(joined.collect()) == expected
     assert not list(shared_dir.glob("scratch-*"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("key", ["nullif(id, 7)", "named_struct('a', nullif(id, 7), 'b', 'x')"])
+def test_a_crowded_filter_changes_no_join(spark, how, key):
+    rows = spark.range(2000).selectExpr("id % 1000 AS id")
+    rows = rows.selectExpr(f"{key} AS key", "'own' AS word_bits", "id AS `a.b`")
+    with overridden(spark, {BROADCAST_SETTING: "160"}), staging_area(spark) as stage:
+        narrower = spark.range(0, 1000, 7).selectExpr("int(id) AS id")
+        table = stage(narrower.selectExpr(f"{key} AS key", "id AS extra"))
+        joined = join_staged(rows, table, ["key"], how, rereadable=True)
+        assert "filter" in broadcast_part(joined)
+        assert Counter(joined.collect()) == Counter(rows.join(table.rows, "key", how).collect())
+
+
+@pytest.mark.parametrize(("max_bytes", "max_share"), [(10**9, 0.01), (5100, 0.2)])
+def test_a_filter_passes_all_its_keys_and_few_others(spark, max_bytes, max_share):
+    n_words = filter_words(5000, max_bytes)
+    assert n_words * 16 <= max_bytes
+    candidates, others = sift(spark.range(105_000), spark.range(5000), ["id"], n_words)
+    assert candidates.where("id < 5000").count() == 5000
+    assert candidates.count() == 105_000 - others.count() < 5000 + max_share * 100_000
+
+
+@pytest.mark.parametrize(("n_keys", "max_bytes"), [(5000, 4900), (0, 0), (0, -1)])
+def test_no_filter_is_built_without_room_for_a_useful_one(n_keys, max_bytes):
+    assert filter_words(n_keys, max_bytes) is None
+
+
 @pytest.mark.parametrize(("limit", "expected"), [(0, []), (3, [90]), (4, [7, 7, 7, 90])])
 def test_the_most_frequent_rows_never_exceed_their_limit(spark, limit, expected):
     counts = frame(spark, "count bigint", [(n,) for n in (7, 1, 90, 7, 1, 7)])
