@@ -30,13 +30,20 @@ from entrymill.llm.prefixes import (
     LEVEL_SHIFT,
     Prefix,
     ShingleSet,
+    count_partners,
     frequency_levels,
     have_candidates,
     link_sets,
     shingle_sets,
 )
 from entrymill.llm.staging import Stage, Staged, join_staged, most_frequent, staging_area
-from entrymill.llm.tiles import SEAT, map_tiles, seats_across_blocks, seats_with_pivot
+from entrymill.llm.tiles import (
+    SEAT,
+    map_tiles,
+    seats_across_blocks,
+    seats_with_every_block,
+    seats_with_pivot,
+)
 from entrymill.llm.words import by_text, spaced_words
 from entrymill.operators.skew import lookup
 from entrymill.storage import checkpointed
@@ -51,7 +58,11 @@ Shingler = Callable[[pa.Array], list[ShingleSet]]
 
 
 def find_near_copies(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_size: int = 512
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_size: int = 512,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the documents that are connected by a Jaccard similarity of at least `threshold`.
 
@@ -60,6 +71,10 @@ def find_near_copies(
     `n_shingles`, `component_id` (the group's smallest id), `component_size`, `kept` (true for one
     row of each group, which has that id) and `row_key`.
 
+    `count_links` adds `n_links`, the exact number of other rows that each is similar to. No pairs
+    are stored and identical sets are compared once, but every other link is verified, so the time
+    grows with the square of the different texts in a group.
+
     Null, empty and blank texts have no shingles and link to nothing; long ones are compared whole.
     Repeated rows link like any copies, and null ids count as the largest. Other columns are
     ignored, and no rows give no rows. `block_size` bounds the documents that a task holds at once
@@ -76,17 +91,25 @@ def find_near_copies(
         suspects = stage(_suspects(join_staged(nodes, twins, ["node"], "anti"), stage)).rows
         members = _circles(suspects, block_size, stage)
 
-        def link(seats: DataFrame) -> DataFrame:
+        def candidates(seats: DataFrame) -> DataFrame:
             passed = stage(_screened(seats, suspects, ratio)).rows
-            with_texts = passed.join(_texts_of_nodes(passed, suspects, texts, stage), "node")
-            return stage(_verified(with_texts, shingler, ratio)).rows
+            return passed.join(_texts_of_nodes(passed, suspects, texts, stage), "node")
+
+        def link(seats: DataFrame) -> DataFrame:
+            return stage(_verified(candidates(seats), shingler, ratio)).rows
 
         links = link(seats_with_pivot(members))
         crowded = members.where("n_blocks > 1")
         if not crowded.isEmpty():
             links = links.unionAll(link(seats_across_blocks(crowded, links, block_size, stage)))
         roots = connected_components(links.drop("circle").unionAll(twins.rows), stage)
-        return checkpointed(_described(nodes, roots, stage))
+        described = _described(nodes, roots, stage)
+        if count_links:
+            copies = stage(twins.rows.groupBy("root").agg(F.count("*").alias("n_twins")))
+            seats = candidates(seats_with_every_block(members))
+            counted = _link_counts(seats, suspects, copies, shingler, ratio)
+            described = _with_link_counts(described, twins, stage(counted))
+        return checkpointed(described.drop("node"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -224,6 +247,36 @@ def _verified(seats: DataFrame, shingler: Shingler, threshold: Fraction) -> Data
     return map_tiles(seats, "text", lambda piece: shingler(piece["text"]), links, columns)
 
 
+def _link_counts(
+    seats: DataFrame, suspects: DataFrame, copies: Staged, shingler: Shingler, threshold: Fraction
+) -> DataFrame:
+    """The `n_links` of each `root` of identical sets. A pair counts in its first common circle."""
+
+    def prepare(piece: pa.RecordBatch) -> Iterator[tuple]:
+        circles = by_text(piece["circles"].values.to_numpy(), piece["circles"].offsets.to_numpy())
+        return zip(shingler(piece["text"]), piece["n_twins"].fill_null(0).to_pylist(), circles)
+
+    def count(own_seats: np.ndarray, members: Sequence[tuple]) -> np.ndarray:
+        (circle, *_), _, _, nodes, sides = own_seats.T
+        sets, n_twins, circles = zip(*members)
+        meetings = [own[own <= circle] for own in circles]
+        counts = count_partners(sets, sides, np.array(n_twins) + 1, meetings, threshold)
+        return np.stack([nodes, counts], axis=1)[counts > 0]
+
+    roots = suspects.select("node", F.col("node").alias("root"), "circles")
+    described = seats.join(join_staged(roots, copies, ["root"], "left").drop("root"), "node")
+    partial = map_tiles(described, "text", prepare, count, ("root", "n_links"))
+    among_twins = copies.rows.withColumnRenamed("n_twins", "n_links")
+    return partial.unionByName(among_twins).groupBy("root").agg(F.sum("n_links").alias("n_links"))
+
+
+def _with_link_counts(rows: DataFrame, twins: Staged, counts: Staged) -> DataFrame:
+    rooted = join_staged(rows, twins, ["node"], "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    counted = join_staged(rooted, counts, ["root"], "left", spread_by="node")
+    return counted.select(*rows.columns, F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def _described(nodes: DataFrame, roots: Staged, stage: Stage) -> DataFrame:
     rooted = join_staged(nodes, roots, ["node"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
@@ -237,4 +290,5 @@ def _described(nodes: DataFrame, roots: Staged, stage: Stage) -> DataFrame:
         F.coalesce("n", F.lit(1)).alias("component_size"),
         (first["node"] == F.col("node")).alias("kept"),
         ROW_KEY,
+        "node",
     )

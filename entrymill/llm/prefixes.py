@@ -109,23 +109,39 @@ def link_sets(sets: Sequence[ShingleSet], sides: np.ndarray, threshold: Fraction
     The search only ever tests sets that it has not reached yet, so a group of near copies costs
     about one test per member.
     """
-    prefixes = [Prefix(len(keys), n, int(keys[n - 1]), keys[:n]) for keys, n, _, _ in sets]
-    prefix_filter, whole = _PrefixFilter(prefixes, threshold), _Overlaps([s.keys for s in sets])
-    roots = np.full(len(sets), -1)
+    join, roots = _SetJoin(sets, threshold), np.full(len(sets), -1)
     for root in range(len(sets)):
         frontier = [root] if roots[root] < 0 else []
         roots[frontier] = root
         while frontier:
             x = frontier.pop()
-            others = prefix_filter.candidates(x, (roots < 0) & (sides != sides[x]))
-            if len(others):
-                totals = whole.sizes[others] + whole.sizes[x]
-                reached = others[_similar(whole.with_some(x, others), totals, threshold)]
-                roots[reached] = root
-                frontier += reached.tolist()
+            reached = join.partners(x, (roots < 0) & (sides != sides[x]))
+            roots[reached] = root
+            frontier += reached.tolist()
     return roots
 
 
+def count_partners(
+    sets: Sequence[ShingleSet],
+    sides: np.ndarray,
+    copies: np.ndarray,
+    meetings: Sequence[np.ndarray],
+    threshold: Fraction,
+) -> np.ndarray:
+    """For each set, the total `copies` of the similar sets on other `sides`.
+
+    `meetings` names this comparison and the earlier ones that each set took part in. A pair that
+    has met before was counted there.
+    """
+    join, met = _SetJoin(sets, threshold), _Overlaps(meetings)
+    counts = np.zeros(len(sets), np.int64)
+    for x in range(len(sets)):
+        partners = join.partners(x, (sides > sides[x]) & (met.with_all(x) == 1))
+        counts[x] += copies[partners].sum()
+        counts[partners] += copies[x]
+    return counts
+
+
 def _similar(overlaps: np.ndarray, total_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return overlaps * threshold.denominator >= (total_sizes - overlaps) * threshold.numerator
 
@@ -172,3 +188,18 @@ class _PrefixFilter:
             unseen = np.where(self._lasts < self._lasts[x], self._beyond, self._beyond[x])
             rivals &= _similar(self._matches.with_all(x) + unseen, totals, self._threshold)
         return np.flatnonzero(rivals)
+
+
+class _SetJoin:
+    def __init__(self, sets: Sequence[ShingleSet], threshold: Fraction):
+        prefixes = [Prefix(len(keys), n, int(keys[n - 1]), keys[:n]) for keys, n, _, _ in sets]
+        self._filter, self._threshold = _PrefixFilter(prefixes, threshold), threshold
+        self._whole = _Overlaps([one.keys for one in sets])
+
+    def partners(self, x: int, rivals: np.ndarray) -> np.ndarray:
+        """The rivals that are similar to set x. Only those that pass the filter are verified."""
+        others = self._filter.candidates(x, rivals)
+        if not len(others):
+            return others
+        totals = self._whole.sizes[others] + self._whole.sizes[x]
+        return others[_similar(self._whole.with_some(x, others), totals, self._threshold)]

@@ -47,14 +47,13 @@ def seats_across_blocks(
     n_open, n_settled = F.col("n_open"), F.col("n_settled")
     own = F.when(F.col("open"), _block_of(n_open)).otherwise(n_open + _block_of(n_settled))
     n_others = F.when(F.col("open"), n_open + n_settled).otherwise(n_open)
-    seats = (
-        join_staged(judged, stage(sizes.where(n_open > 0)), ["circle"], spread_by="node")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
-    )
-    side = F.when(F.col("own") == F.col("other"), F.col("node")).otherwise(F.col("own"))
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    return seats.select("circle", low.alias("low"), high.alias("high"), "node", side.alias("side"))
+    unsettled = join_staged(judged, stage(sizes.where(n_open > 0)), ["circle"], spread_by="node")
+    return _seats_facing(unsettled, own, n_others)
+
+
+def seats_with_every_block(members: DataFrame) -> DataFrame:
+    """Tiles in which any two members of a circle are on different sides exactly once."""
+    return _seats_facing(members, _block_of(F.col("n_blocks")), F.col("n_blocks"))
 
 
 def map_tiles(
@@ -83,5 +82,14 @@ def map_tiles(
     return ordered.mapInArrow(run, ", ".join(f"{name} BIGINT" for name in columns))
 
 
+def _seats_facing(members: DataFrame, own_block: Column, n_blocks: Column) -> DataFrame:
+    """A seat for each member opposite each of the first `n_blocks` of its circle."""
+    seats = members.withColumn("own", own_block)
+    seats = seats.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    side = F.when(F.col("own") == F.col("other"), F.col("node")).otherwise(F.col("own"))
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    return seats.select("circle", low.alias("low"), high.alias("high"), "node", side.alias("side"))
+
+
 def _block_of(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), n_blocks)

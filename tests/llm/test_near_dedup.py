@@ -1,8 +1,9 @@
 """The Jaccard join against comparing all pairs, and its parts against their guarantees."""
 
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ def smallest_reachable(n_nodes, links):
     return roots
 
 
-def brute_force(texts, n, threshold):
+def sets_and_links(texts, n, threshold):
     split = [(text or "").encode().lower().split() for text in texts]
     sets = [{tuple(w[i : i + n]) for i in range(max(len(w) - n + 1, bool(w)))} for w in split]
     links = [
@@ -37,6 +38,11 @@ def brute_force(texts, n, threshold):
         for (i, one), (j, other) in combinations(enumerate(sets), 2)
         if one and len(one & other) >= Fraction(str(threshold)) * len(one | other)
     ]
+    return sets, links
+
+
+def brute_force(texts, n, threshold):
+    sets, links = sets_and_links(texts, n, threshold)
     roots = smallest_reachable(len(texts), links)
     return [(i, len(sets[i]), root, roots.count(root), i == root) for i, root in enumerate(roots)]
 
@@ -62,6 +68,30 @@ def test_groups_equal_those_of_all_pairs(spark, any_join_plan, n, threshold, blo
     assert [row[:5] for row in rows] == brute_force(texts, n, threshold)
 
 
+def test_each_link_is_counted_once_for_both_its_ends(spark, any_join_plan):
+    texts = mixed_corpus() + mixed_corpus()[::7] + [prose("hot", 100)] * 30
+    found = find_near_copies(documents(spark, texts), 4, 0.7, block_size=24, count_links=True)
+    rows, ends = in_id_order(found), Counter(chain(*sets_and_links(texts, 4, 0.7)[1]))
+    assert [row.n_links for row in rows] == [ends[number] for number in range(len(texts))]
+    assert [row[:5] for row in rows] == brute_force(texts, 4, 0.7)
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        ([], []),
+        (
+            [(1, None), (2, ""), (3, prose(3)), (3, prose(3)), (None, prose(3, 59)), (4, prose(4))],
+            [(1, 0), (2, 0), (3, 2), (3, 2), (None, 2), (4, 0)],
+        ),
+    ],
+)
+def test_links_are_counted_for_odd_rows_and_for_none(spark, rows, expected):
+    found = find_near_copies(frame(spark, "doc_id bigint, text string", rows), count_links=True)
+    assert found.dtypes[-1] == ("n_links", "bigint")
+    assert Counter(found.select("doc_id", "n_links").collect()) == Counter(expected)
+
+
 def test_the_threshold_itself_links_also_without_any_frequencies(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "MAX_RANKED_SHINGLES", 0)
     texts = [" ".join(words(seed, n)) for seed, n in [(1, 20), (1, 17), (2, 19), (2, 16)]]
