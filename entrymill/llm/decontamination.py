@@ -1,49 +1,49 @@
 """Finding copies of benchmark items in training documents, also edited and reworded ones.
 
-Short word n-grams ("seeds") join documents to items, and only the passages around rare seeds are
+Short word n-grams ("seeds") join documents to items, and only the passages around seeds are
 aligned. The corpus is tokenized once, and no text moves except that of the candidates. The
 benchmark may have any size: the scan only needs a Bloom filter of its seeds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrymill.llm.alignment import MATCH, smith_waterman
+from entrymill.llm.alignment import GAP, MATCH, MISMATCH, smith_waterman
 from entrymill.llm.batches import lists, map_rows
 from entrymill.llm.corpus import ROW_KEY, keep_documents, or_empty, texts_of
 from entrymill.llm.staging import Stage, Staged, attach, join_staged, staging_area
-from entrymill.llm.words import Words, by_text, plain_words
+from entrymill.llm.words import Words, plain_words
 from entrymill.operators.skew import lookup
 from entrymill.storage import checkpointed
 
 _MATCHES = "matches ARRAY<STRUCT<item_id: BIGINT, score: DOUBLE, start: INT, end: INT>>"
 
+# How many items and alignments a task remembers. One that it has forgotten is computed again.
+_REMEMBERED = 4096
+
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """What counts as a rare seed and as a leak.
+    """What counts as a seed and as a leak.
 
     An alignment earns 2 points per equal word and loses 1 per changed, missing or added word. It is
     a leak if it has `min_score` of the points of a perfect copy, or those of `excerpt_words` words.
 
-    A seed is common if more than `common_share` of the documents (and more than 10 texts) hold it
-    and it is also over twice as frequent as three quarters of its item's seeds. So stock phrases
-    are ignored, but an item does not escape by leaking very often. The Bloom filter has
+    How many documents share a passage has no bearing on that. The Bloom filter has
     2^`filter_bits` words of 64 bits, each good for about five seeds; a full one only costs time.
     """
 
     seed_words: int = 3
     min_score: float = 0.5
     excerpt_words: int = 13
-    common_share: float = 0.001
     filter_bits: int = 19
 
 
@@ -56,7 +56,7 @@ def find_leaks(
     to 1, and the `start` and `end` of the best passage in code points; the highest score comes
     first, then the smallest id. Case and punctuation are ignored.
 
-    A document needs two rare seeds of an item, or its only one, so texts with fewer words than a
+    A document needs two seeds of an item, or its only one, so texts with fewer words than a
     seed, such as null and empty ones, match nothing; long ones are searched whole. Each document
     row, also a repeated one or one without an id, gives one row. A repeated item counts once, and
     one without an id is reported without. Other columns are ignored, and either table may be empty.
@@ -64,16 +64,11 @@ def find_leaks(
     texts = texts_of(docs)
     with staging_area(docs.sparkSession) as stage:
         items = _seeded_items(benchmark, settings, stage)
-        seeds = (
-            items.select("item", F.posexplode("seeds").alias("offset", "seed"))
-            .groupBy("item", "seed")
-            .agg(F.min("offset").alias("offset"))
-        )
         hits = stage(_scan(texts, _bloom_filter(items, settings.filter_bits), settings))
-        candidates = _candidates(hits, _rare_seeds(seeds, hits, settings, stage), items, stage)
+        candidates = _candidates(hits, stage(_seeds(items)), items, stage)
         aligned = map_rows(
             attach(texts.drop("doc_id"), candidates, ROW_KEY),
-            partial(_align, settings=settings),
+            partial(_align, settings=settings, caches=[]),
             _MATCHES,
             consumed=("text", "candidates"),
         )
@@ -143,28 +138,24 @@ def _scan(texts: DataFrame, bloom: np.ndarray, settings: LeakSettings) -> DataFr
     return map_rows(texts, passing, "seeds ARRAY<BIGINT>, positions ARRAY<BIGINT>")
 
 
-def _rare_seeds(seeds: DataFrame, hits: Staged, settings: LeakSettings, stage: Stage) -> Staged:
-    """The seeds to join on, counted over documents and items, with the hits their item `needs`."""
-    uses = hits.rows.select(F.explode(F.array_distinct("seeds")).alias("seed"))
-    counts = stage(uses.unionAll(seeds.select("seed")).groupBy("seed").count())
-    item = Window.partitionBy("item")
-    counted = join_staged(seeds, counts, ["seed"], spread_by="item").withColumns(
-        {
-            "usual": F.percentile("count", 0.75).over(item),
-            "needs": F.least(F.count("*").over(item), F.lit(2)),
-        }
+def _seeds(items: DataFrame) -> DataFrame:
+    """Each item's seeds, with their first `offset` and the hits that the item `needs`."""
+    needs = F.least(F.size(F.array_distinct("seeds")), F.lit(2))
+    return (
+        items.withColumn("needs", needs)
+        .select("item", "needs", F.posexplode("seeds").alias("offset", "seed"))
+        .groupBy("item", "needs", "seed")
+        .agg(F.min("offset").alias("offset"))
     )
-    limit = F.greatest(2 * F.col("usual"), F.lit(max(10, settings.common_share * hits.count)))
-    return stage(counted.where(F.col("count") <= limit).select("seed", "item", "offset", "needs"))
 
 
-def _candidates(hits: Staged, rare: Staged, items: DataFrame, stage: Stage) -> Staged:
+def _candidates(hits: Staged, seeds: Staged, items: DataFrame, stage: Stage) -> Staged:
     """For each document, the items to align and the words at which their copies would begin."""
     found = hits.rows.select(
         ROW_KEY, F.inline(F.arrays_zip("seeds", "positions")).alias("seed", "position")
     )
     pairs = stage(
-        join_staged(found, rare, ["seed"], spread_by=ROW_KEY)
+        join_staged(found, seeds, ["seed"], spread_by=ROW_KEY)
         .groupBy(ROW_KEY, "item", "needs")
         .agg(
             F.count("*").alias("n_hits"),
@@ -177,25 +168,47 @@ def _candidates(hits: Staged, rare: Staged, items: DataFrame, stage: Stage) -> S
     return stage(described.groupBy(ROW_KEY).agg(listed))
 
 
-def _align(piece: pa.RecordBatch, settings: LeakSettings) -> list:
+def _align(piece: pa.RecordBatch, settings: LeakSettings, caches: list[Callable]) -> list:
+    if not caches:
+        caches += [lru_cache(_REMEMBERED)(compute) for compute in (_item_words, _alignment)]
     words = plain_words(piece["text"])
     matches = []
     for number, candidates in enumerate(piece["candidates"].to_pylist()):
-        found = _leaks_in_text(words, number, candidates, settings)
+        found = _leaks_in_text(words, number, candidates, settings, *caches)
         matches.append(sorted(found, key=lambda m: (-m[1], m[0] is None, m[0] or 0, m[2:])))
     return [matches]
 
 
+def _item_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of an item's words, in their own order and ascending."""
+    hashes = plain_words([text]).hashes
+    return hashes, np.sort(hashes)
+
+
+def _alignment(item: bytes, passage: bytes) -> tuple[int, int, int]:
+    return smith_waterman(np.frombuffer(item, np.uint64), np.frombuffer(passage, np.uint64))
+
+
 def _leaks_in_text(
-    words: Words, number: int, candidates: list[dict], settings: LeakSettings
+    words: Words,
+    number: int,
+    candidates: list[dict],
+    settings: LeakSettings,
+    item_words: Callable,
+    alignment: Callable,
 ) -> Iterator[tuple]:
     first = words.offsets[number]
     text = words.hashes[first : words.offsets[number + 1]]
-    items = plain_words([candidate["item_text"] for candidate in candidates])
-    for candidate, item in zip(candidates, by_text(items.hashes, items.offsets)):
+    for candidate in candidates:
+        item, ascending = item_words(candidate["item_text"])
+        needed = int(MATCH * min(settings.min_score * len(item), settings.excerpt_words))
         best, span = 0, (0, 0)
         for low, high in _passages(candidate["origins"], len(item)):
-            points, start, end = smith_waterman(item, text[low:high])
+            places = low + _within_reach(ascending, text[low:high], needed)
+            if not len(places):
+                continue
+            low, high = places[0], places[-1] + 1
+            points, start, end = alignment(item.tobytes(), text[low:high].tobytes())
             if points > best:
                 best, span = points, (first + low + start, first + low + end - 1)
         score = best / (MATCH * len(item))
@@ -203,6 +216,18 @@ def _leaks_in_text(
             yield candidate["item_id"], score, *words.char_span(*span)
 
 
+def _within_reach(ascending: np.ndarray, passage: np.ndarray, needed: int) -> np.ndarray:
+    """The words of a passage that an alignment of `needed` points could match in an item.
+
+    No stretch earns more than if each of its words that the item has anywhere were a match.
+    """
+    is_shared = ascending.take(ascending.searchsorted(passage), mode="clip") == passage
+    points = np.where(is_shared, MATCH, max(MISMATCH, GAP))
+    totals = points.cumsum()
+    most = np.maximum.accumulate(totals[::-1])[::-1] - np.minimum.accumulate(totals - points)
+    return np.flatnonzero(is_shared & (most >= needed))
+
+
 def _passages(origins: list[int], length: int) -> list[list[int]]:
     """The ranges of words in which copies from these origins lie, if at most doubled in length."""
     ranges: list[list[int]] = []

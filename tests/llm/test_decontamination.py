@@ -50,12 +50,21 @@ def test_leaks_equal_those_of_aligning_all_pairs(spark, any_join_plan, filter_bi
     assert [match.item_id for match in rows[-2].matches] == [1, 3, 0]
 
 
-def test_stock_phrases_do_not_count_but_an_item_that_leaks_everywhere_does(spark):
-    stock = prose("instructions", 15)
+@pytest.mark.parametrize(("n_words", "expected"), [(12, []), (15, [7])])
+def test_a_widely_shared_passage_is_judged_by_its_length_alone(spark, n_words, expected):
+    stock = prose("instructions", n_words)
     items = benchmark(spark, [(7, f"{stock} {ITEMS[2]}"), (8, ITEMS[1])])
     texts = [f"{prose(n)} {ITEMS[1] if n % 3 == 0 else stock}" for n in range(90)]
     rows = in_id_order(find_leaks(documents(spark, texts), items))
-    assert [row.contaminated for row in rows] == [n % 3 == 0 for n in range(90)]
+    found = [[match.item_id for match in row.matches] for row in rows]
+    assert found == [[8] if n % 3 == 0 else expected for n in range(90)]
+
+
+def test_copies_of_a_leaking_document_do_not_hide_its_excerpt(spark):
+    text = " ".join([prose(1), *ITEMS[2].split()[30:43], prose(2)])
+    leaks = find_leaks(documents(spark, [text] * 40), benchmark(spark, enumerate(ITEMS)))
+    found = [{match.item_id: match.score for match in row.matches} for row in leaks.collect()]
+    assert found == [brute_force_scores(text)] * 40 == [{2: 13 / 80}] * 40
 
 
 @pytest.mark.parametrize(
