@@ -88,8 +88,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame
 
     The score combines the weights of all clauses per `PASSAGE_WORDS` words, so doubtful matches do
     not add up to an offence in a long text. A passage that reaches `DECISIVE_WEIGHT` counts in
-    full, so padding hides nothing. Only the text matters; texts without a match, such as null and
-    empty ones, score 0. Each row, also a repeated one or one without an id, gives one row.
+    full however it is padded; a weaker one is diluted. Only the text matters; texts without a
+    match, such as null and empty ones, score 0. Each row, also a repeated one or one without an id,
+    gives one row.
     """
     entries = {
         word: (tag, BUILT_IN_CONFIDENCE)
