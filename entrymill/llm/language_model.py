@@ -1,74 +1,108 @@
 """Training a maximum-entropy language model on a corpus, and scoring documents with it.
 
-The weights have a fixed size and are broadcast. The token counts grow with the corpus and stay a
-table: only its most frequent rows are broadcast, and the remaining tokens are joined to it.
+The weights have a fixed size and are broadcast. The vocabulary grows with the corpus and stays a
+table: only its most frequent rows are broadcast, and the remaining tokens are joined to it with
+their histories, in training and in scoring.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrymill.llm.batches import lists, map_rows, pieces, tallies
 from entrymill.llm.corpus import ROW_KEY, texts_of
 from entrymill.llm.maxent import (
+    BUCKET_BITS,
     ENDINGS,
     OWN_SLOTS,
     SLOTS,
     WEIGHTS_SHAPE,
     Network,
     Optimizer,
+    histories,
+    rival_odds,
     tokenize,
 )
 from entrymill.llm.staging import Staged, most_frequent, retained, staging_area
 from entrymill.operators.skew import lookup
+from entrymill.session import task_count
 from entrymill.storage import checkpointed
 
 SMOOTHING = 0.5
 
 _GRADIENT_BLOCKS = 64
 _GRADIENTS_PER_SUM = 128
+_BYTES_PER_SUM = 2**23
+_TOKENS_PER_GRADIENT = 2**21
 _GRADIENT_SCHEMA = "source INT, block INT, counts BINARY"
+_TAIL = "tail ARRAY<STRUCT<token: BIGINT, last: BIGINT, second_last: BIGINT>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `token` and `count` of the whole training vocabulary, and the softmax's parameters."""
+    """The `token`, `count` and `rivals` of the whole vocabulary, and the softmax's parameters.
+
+    `unknown_rivals` are those of the event that stands for all unknown words with each ending.
+    """
 
     vocabulary: Staged
     n_tokens: int
     own_tokens: np.ndarray
     slot_counts: np.ndarray
     weights: np.ndarray
+    unknown_rivals: pa.ListArray
 
 
-def train_language_model(docs: DataFrame, steps: int = 4) -> LanguageModel:
+def train_language_model(docs: DataFrame, steps: int = 4, head_size: int = 2**19) -> LanguageModel:
     """Count the tokens of all documents, then fit the weights in one pass of `steps` updates.
 
     Tokens are the words between white space, with A to Z in lower case, and one end per text. Each
     update sums the gradient of its own share of the documents over all tasks. A repeated row is
     learned from twice, an empty text teaches its end, and without documents the weights stay zero.
+    `head_size` bounds the broadcast part of the vocabulary and does not change the result.
     """
-    texts = texts_of(docs)
+    texts = texts_of(docs).select(F.pmod(F.xxhash64("doc_id"), F.lit(steps)).alias("step"), "text")
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "token BIGINT, count BIGINT")
-    vocabulary = retained(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    n_tokens, own_tokens, slot_counts = _fill_slots(vocabulary.rows)
-
-    optimizer = Optimizer()
-    # Each task then turns as much text into one gradient as a task of a full scan reads.
-    n_tasks = math.ceil(max(texts.rdd.getNumPartitions(), 1) / steps)
-    for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
-        parameters = own_tokens, slot_counts, optimizer.weights
-        optimizer.step(*_gradient(share.select("text").coalesce(n_tasks), n_tasks, parameters))
-    return LanguageModel(vocabulary, n_tokens, own_tokens, slot_counts, optimizer.weights)
+    with staging_area(docs.sparkSession) as stage:
+        counts = stage(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
+        n_tokens, own_tokens, slot_counts = _fill_slots(counts.rows)
+        events = retained(_with_rivals(counts.rows, own_tokens)).rows
+        vocabulary = Staged(events.where(F.col("count") > 0), counts.count)
+        unknown = events.where(F.col("count") == 0).toArrow().sort_by("token")
+
+        head = _broadcast_head(vocabulary, head_size)
+        listed = map_rows(texts, lambda piece: _split(*tokenize(piece["text"]), head)[2:], _TAIL)
+        numbered = listed.withColumn("row", F.monotonically_increasing_id())
+        rare = stage(numbered.select("step", "row", F.inline("tail")))
+        tail = stage(lookup(rare.rows, vocabulary.rows, ["token"], "row", "inner").drop("row"))
+
+        optimizer = Optimizer()
+        # No task gets more text than in a full scan. Idle cores get some if it is worth a gradient.
+        n_cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_worthwhile = min(n_cores, n_tokens // (steps * _TOKENS_PER_GRADIENT))
+        n_tasks = max(math.ceil(texts.rdd.getNumPartitions() / steps), n_worthwhile, 1)
+        n_tail_tasks = max(math.ceil(n_tasks * tail.count / max(n_tokens, 1)), 1)
+        for step in range(steps):
+            is_due = F.col("step") == step
+            shares = [
+                (texts.where(is_due).coalesce(n_tasks), partial(_add_texts, head=head)),
+                (tail.rows.where(is_due).coalesce(n_tail_tasks), _add_tail),
+            ]
+            parameters = own_tokens, slot_counts, optimizer.weights
+            optimizer.step(*_gradient(shares, n_tasks, parameters))
+        head.destroy()
+    rivals = unknown["rivals"].combine_chunks()
+    return LanguageModel(vocabulary, n_tokens, own_tokens, slot_counts, optimizer.weights, rivals)
 
 
 def score_language(docs: DataFrame, model: LanguageModel, head_size: int = 2**19) -> DataFrame:
@@ -81,50 +115,66 @@ def score_language(docs: DataFrame, model: LanguageModel, head_size: int = 2**19
     other columns are ignored. `head_size` bounds the broadcast part of the vocabulary and does not
     change the result.
     """
-    head = most_frequent(model.vocabulary.rows, head_size).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (
-            pd.Index(head["token"].to_numpy()),
-            np.log10(head["count"].to_numpy() + SMOOTHING),
-            (model.own_tokens, model.slot_counts, model.weights),
-        )
-    )
+    head = _broadcast_head(model.vocabulary, head_size)
+    parameters = model.own_tokens, model.slot_counts, model.weights
+    shared = docs.sparkSession.sparkContext.broadcast(parameters)
     networks: list[Network] = []
 
-    def score_head(piece: pa.RecordBatch) -> list:
-        head_tokens, log_counts, parameters = shared.value
+    def network() -> Network:
         if not networks:
-            networks.append(Network(*parameters))
+            networks.append(Network(*shared.value))
+        return networks[0]
+
+    def score_head(piece: pa.RecordBatch) -> list:
         tokens, offsets = tokenize(piece["text"])
-        ranks = head_tokens.get_indexer(tokens)
+        ranks, history, tail = _split(tokens, offsets, head)
+        _, log_counts, _ = head.value
         known = np.zeros(len(tokens))
         known[ranks >= 0] = log_counts[ranks[ranks >= 0]]
-        tail = np.flatnonzero(ranks < 0)
+        gains = network().log10_gains(tokens, offsets)
+        gains[ranks >= 0] += network().log10_word_gains(*_head_words(tokens, ranks, history, head))
         return [
             np.diff(offsets),
             np.add.reduceat(known, offsets[:-1]),
-            np.add.reduceat(networks[0].log10_gains(tokens, offsets), offsets[:-1]),
-            lists(tokens[tail], np.searchsorted(tail, offsets)),
+            np.add.reduceat(gains, offsets[:-1]),
+            tail,
         ]
 
-    columns = "n_tokens BIGINT, head_sum DOUBLE, gain DOUBLE, tail ARRAY<BIGINT>"
+    columns = f"n_tokens BIGINT, head_sum DOUBLE, gain DOUBLE, {_TAIL}"
     with staging_area(docs.sparkSession) as stage:
         scored = stage(
             map_rows(texts_of(docs), score_head, columns).withColumns(
                 {"row": F.monotonically_increasing_id(), "n_tail": F.size("tail")}
             )
         ).rows
-        return checkpointed(_with_tails(scored, model))
+        return checkpointed(_with_tails(scored, model, network))
+
 
+def _with_tails(
+    scored: DataFrame, model: LanguageModel, network: Callable[[], Network]
+) -> DataFrame:
+    """Score the tokens that the broadcast lacked, and normalise the sums of log counts."""
+    unknown_rivals = model.unknown_rivals
 
-def _with_tails(scored: DataFrame, model: LanguageModel) -> DataFrame:
-    """Look up the tokens that the broadcast lacked, and normalise the sums of log counts."""
-    tokens = scored.select("row", F.explode("tail").alias("token"))
+    def score_tail(piece: pa.RecordBatch) -> list:
+        tokens, history, rivals = _tail_words(piece)
+        is_known, endings = rivals.is_valid().to_numpy(False), tokens & (ENDINGS - 1)
+        places = np.where(is_known, ENDINGS + np.arange(len(tokens)), endings)
+        rivals = pa.concat_arrays([unknown_rivals.cast(rivals.type), rivals]).take(places)
+        tokens = np.where(is_known, tokens, ENDINGS + endings)
+        return [network().log10_word_gains(tokens, history, rivals)]
+
+    tokens = lookup(scored.select("row", F.inline("tail")), model.vocabulary.rows, ["token"], "row")
     tails = (
-        lookup(tokens, model.vocabulary.rows, ["token"], spread_by="row", how="inner")
+        map_rows(tokens, score_tail, "gain DOUBLE", ("rivals", "token", "last", "second_last"))
         .groupBy("row")
-        .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("sum"))
+        .agg(
+            F.count("count").alias("n_found"),
+            F.sum(F.log10(F.col("count") + SMOOTHING)).alias("sum"),
+            F.sum("gain").alias("tail_gain"),
+        )
     )
+    gain = F.col("gain") + F.coalesce("tail_gain", F.lit(0.0))
     n_tokens = F.col("n_tokens")
     n_unknown = F.col("n_tail") - F.coalesce("n_found", F.lit(0))
     total = F.col("head_sum") + F.coalesce("sum", F.lit(0.0)) + n_unknown * math.log10(SMOOTHING)
@@ -134,11 +184,49 @@ def _with_tails(scored: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (n_tokens - n_unknown).alias("n_known"),
         (total - n_tokens * math.log10(unigram_mass)).alias("base_score"),
-        (total - n_tokens * math.log10(model.slot_counts.sum()) + F.col("gain")).alias("score"),
+        (total - n_tokens * math.log10(model.slot_counts.sum()) + gain).alias("score"),
         ROW_KEY,
     )
 
 
+def _broadcast_head(vocabulary: Staged, size: int) -> Broadcast:
+    """The most frequent tokens as an index, with the log10 of their counts and their rivals."""
+    head = most_frequent(vocabulary.rows, size).toArrow()
+    shared = vocabulary.rows.sparkSession.sparkContext.broadcast(
+        (
+            pd.Index(head["token"].to_numpy()),
+            np.log10(head["count"].to_numpy() + SMOOTHING),
+            head["rivals"].combine_chunks(),
+        )
+    )
+    # Arrow would keep the table's memory, which the weights need next.
+    del head
+    pa.default_memory_pool().release_unused()
+    return shared
+
+
+def _split(tokens: np.ndarray, offsets: np.ndarray, head: Broadcast) -> tuple:
+    """Each token's rank in the head or -1, its history, and each text's tail of other tokens."""
+    ranks, history = head.value[0].get_indexer(tokens), histories(tokens, offsets)
+    tail = np.flatnonzero(ranks < 0)
+    rest = pa.StructArray.from_arrays(
+        [tokens[tail], *history.take(tail, axis=1)], ["token", "last", "second_last"]
+    )
+    return ranks, history, lists(rest, np.searchsorted(tail, offsets))
+
+
+def _head_words(
+    tokens: np.ndarray, ranks: np.ndarray, history: np.ndarray, head: Broadcast
+) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    found = np.flatnonzero(ranks >= 0)
+    return tokens[found], history.take(found, axis=1), head.value[2].take(ranks[found])
+
+
+def _tail_words(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    history = np.stack([rows["last"].to_numpy(), rows["second_last"].to_numpy()])
+    return rows["token"].to_numpy(), history, rows["rivals"]
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tokens, counts in tallies(tokenize(piece["text"])[0] for piece in pieces(batches)):
         yield pa.record_batch({"token": tokens, "count": counts})
@@ -161,32 +249,88 @@ def _fill_slots(vocabulary: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     return sum(n_tokens for _, n_tokens, _ in endings), own_tokens, slot_counts
 
 
-def _gradient(texts: DataFrame, n_tasks: int, parameters: tuple) -> np.ndarray:
-    """The observed and expected counts of all weights, added up over the tasks in a tree."""
-    shared = texts.sparkSession.sparkContext.broadcast(parameters)
+def _with_rivals(counts: DataFrame, own_tokens: np.ndarray) -> DataFrame:
+    """The counts with each token's `rivals`, of which one with its own slot has none.
+
+    The unknown words with one ending are added as the token `ENDINGS` + ending, with a count of 0.
+    """
+    spark, mask = counts.sparkSession, 2**BUCKET_BITS - 1
+    is_own = F.col("token").isin(own_tokens.tolist())
+    unknown = spark.range(ENDINGS, 2 * ENDINGS, numPartitions=1).select("id", F.lit(0))
+    sharing, bucket = counts.where(~is_own).unionAll(unknown), F.col("token").bitwiseAND(mask)
+    sums = sharing.groupBy(bucket).agg(F.sum(F.col("count") + SMOOTHING)).toArrow()
+    shared = spark.sparkContext.broadcast(np.bincount(sums[0], sums[1], mask + 1))
+
+    def described(rows: pa.RecordBatch) -> pa.RecordBatch:
+        tokens, masses = rows["token"].to_numpy(), rows["count"].to_numpy() + SMOOTHING
+        return rows.append_column("rivals", rival_odds(tokens, masses, shared.value))
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A batch's last bucket may go on in the next one.
+        held = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches()[0]
+            buckets = rows["token"].to_numpy() & mask
+            n_whole = np.searchsorted(buckets, buckets[-1])
+            yield described(rows[:n_whole])
+            held = [rows[n_whole:]]
+        yield from map(described, held)
+
+    ordered = sharing.repartition(task_count(spark), bucket).sortWithinPartitions(bucket)
+    contested = ordered.mapInArrow(of_task, "token BIGINT, count BIGINT, rivals ARRAY<FLOAT>")
+    return contested.unionAll(counts.where(is_own).withColumn("rivals", F.array()))
+
+
+def _add_texts(
+    network: Network, batch: pa.RecordBatch, counts: np.ndarray, head: Broadcast
+) -> None:
+    for piece in pieces([batch]):
+        tokens, offsets = tokenize(piece["text"])
+        ranks, history, _ = _split(tokens, offsets, head)
+        network.add_counts(tokens, offsets, counts)
+        network.add_word_counts(*_head_words(tokens, ranks, history, head), counts)
+
+
+def _add_tail(network: Network, batch: pa.RecordBatch, counts: np.ndarray) -> None:
+    network.add_word_counts(*_tail_words(batch), counts)
+
+
+def _gradient(
+    shares: list[tuple[DataFrame, Callable]], n_tasks: int, parameters: tuple
+) -> np.ndarray:
+    """The observed and expected counts of all weights, added up over the tasks in a tree.
+
+    Each share is some rows, and the function that adds the counts of a batch of them.
+    """
+    shared = shares[0][0].sparkSession.sparkContext.broadcast(parameters)
+
+    def of_task(batches: Iterator[pa.RecordBatch], add: Callable) -> Iterator[pa.RecordBatch]:
         network, total = Network(*shared.value), _no_counts()
         # Summing in two levels keeps single tokens from being rounded away in a large task.
+        counts, n_bytes = _no_counts(), 0
         for batch in batches:
-            counts = _no_counts()
-            for piece in pieces([batch]):
-                network.add_counts(*tokenize(piece["text"]), counts)
-            total += counts
+            add(network, batch, counts)
+            n_bytes += batch.nbytes
+            if n_bytes >= _BYTES_PER_SUM:
+                total += counts
+                counts[:], n_bytes = 0, 0
+        total += counts
         for number, block in enumerate(total.reshape(_GRADIENT_BLOCKS, -1)):
             if block.any():
                 yield from _block_row(0, number, block).to_batches()
 
-    blocks = texts.mapInArrow(of_task, _GRADIENT_SCHEMA)
-    blocks = blocks.withColumn("source", F.spark_partition_id())
+    parts = [rows.mapInArrow(partial(of_task, add=add), _GRADIENT_SCHEMA) for rows, add in shares]
+    blocks = reduce(DataFrame.unionAll, parts).withColumn("source", F.spark_partition_id())
     while n_tasks > 1:
         n_tasks = math.ceil(n_tasks / _GRADIENTS_PER_SUM)
         groups = blocks.withColumn("source", F.col("source") % n_tasks).groupBy("source", "block")
         blocks = groups.applyInArrow(_add_blocks, _GRADIENT_SCHEMA)
 
     total = _no_counts()
-    for _, number, counts in blocks.collect():
-        total.reshape(_GRADIENT_BLOCKS, -1)[number] += np.frombuffer(counts, np.float32)
+    # Staging frees the tasks' gradients, which would otherwise pile up from step to step.
+    with staging_area(blocks.sparkSession) as stage:
+        for _, number, counts in stage(blocks).rows.toLocalIterator():
+            total.reshape(_GRADIENT_BLOCKS, -1)[number] += np.frombuffer(counts, np.float32)
     shared.destroy()
     return total
 

@@ -1,11 +1,12 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax.
 
 A token is predicted in three steps, P(class | history) P(slot | class, history) P(token | slot).
-The most frequent tokens have a slot to themselves. All others share slots by their ending, in
-proportion to their counts, so the model covers a vocabulary of any size. The first two steps are
-softmaxes whose logits are the log of the unigram prior plus one hashed row of weights per feature
-(Goodman, "Classes for fast maximum entropy training", 2001; Mikolov et al., "Strategies for
-training large scale neural network language models", 2011).
+The most frequent tokens have a slot to themselves, and all others share slots by their ending. The
+first two steps are softmaxes whose logits are the log of the unigram prior plus one hashed row of
+weights per feature (Goodman, "Classes for fast maximum entropy training", 2001; Mikolov et al.,
+"Strategies for training large scale neural network language models", 2011). The third step picks
+the bits of the token's id one by one, each from its prior and one hashed weight per feature, until
+no other word of the vocabulary is left. So every word counts, both as history and as outcome.
 """
 
 from __future__ import annotations
@@ -16,17 +17,26 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from entrymill.llm.words import GOLDEN, spaced_words, windows
+from entrymill.llm.batches import lists, offsets_of
+from entrymill.llm.words import GOLDEN, mix, spaced_words, windows
 
 WIDTH = 32
 SLOTS = WIDTH * WIDTH
-ENDINGS = 256
+ENDING_BITS = 8
+ENDINGS = 2**ENDING_BITS
 OWN_SLOTS = SLOTS - ENDINGS
 ROW_BITS = 14
 
+# Tokens whose ids end in the same so many bits are a bucket, the unit in which priors are computed.
+BUCKET_BITS = 18
+
 # How far back the tokens of each feature lie: bigram, trigram and skip-bigram.
 FEATURES = ((1,), (1, 2), (2,))
-WEIGHTS_SHAPE = (len(FEATURES) << ROW_BITS, WIDTH)
+# The softmaxes also get each feature for the tokens' slots, which still tell after a rare word.
+_N_FEATURES = 2 * len(FEATURES)
+
+# The first half of the rows feeds the softmaxes, and the second the choices of bits.
+WEIGHTS_SHAPE = (2 * _N_FEATURES << ROW_BITS, WIDTH)
 
 END_OF_TEXT = 0
 
@@ -47,8 +57,47 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return with_ends, words.offsets + np.arange(len(words.offsets))
 
 
+def histories(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The tokens one and two places before each token; `END_OF_TEXT` stands before a text."""
+    history = np.full((2, len(tokens)), END_OF_TEXT)
+    for earlier, later in zip(history, (tokens, history[0])):
+        earlier[1:] = later[:-1]
+        earlier[offsets[:-1]] = END_OF_TEXT
+    return history
+
+
+def rival_odds(tokens: np.ndarray, masses: np.ndarray, bucket_masses: np.ndarray) -> pa.ListArray:
+    """The prior odds against each bit of each token after its ending, until it stands alone.
+
+    `tokens` must hold whole buckets, and `bucket_masses` are those of the whole vocabulary.
+    """
+    places, levels = np.arange(len(tokens)), []
+    depths = np.zeros(len(tokens), np.int64)
+    for bit in range(ENDING_BITS, 64):
+        ids = tokens[places].view(np.uint64)
+        sides = ((ids >> bit) & 1).view(np.int64)
+        nodes = (ids & (2**bit - 1)).view(np.int64)
+        if bit < BUCKET_BITS:
+            totals, is_open = bucket_masses.reshape(-1, 2, 2**bit).sum(axis=0), slice(None)
+        else:
+            _, nodes, sizes = np.unique(nodes, return_inverse=True, return_counts=True)
+            totals = np.zeros((2, len(sizes)))
+            np.add.at(totals, (sides, nodes), masses[places])
+            is_open = sizes[nodes] > 1
+        odds = totals[1 - sides, nodes] / totals[sides, nodes]
+        levels.append((places[odds > 0], odds[odds > 0]))
+        depths[places[odds > 0]] = len(levels)
+        places = places[is_open]
+
+    offsets = offsets_of(depths)
+    values = np.zeros(offsets[-1], np.float32)
+    for depth, (contested, odds) in enumerate(levels):
+        values[offsets[contested] + depth] = odds
+    return lists(values, offsets)
+
+
 class Network:
-    """The two softmaxes at given weights.
+    """The two softmaxes and the choices of bits at given weights.
 
     `own_tokens` fill the first slots, and `slot_counts` is each slot's smoothed number of tokens.
     """
@@ -58,14 +107,16 @@ class Network:
         self._slot_prior = (slot_counts / slot_counts.sum()).astype(np.float32)
         self._member_prior = self._slot_prior.reshape(WIDTH, WIDTH)
         self._class_prior = self._member_prior.sum(axis=1)
+        softmax_weights, bit_weights = np.split(weights, 2)
         # Multiplying factors spares the exponential of every logit of every token.
-        self._factors = np.exp(weights)
+        self._factors = np.exp(softmax_weights)
+        self._bit_weights = bit_weights.reshape(len(FEATURES), -1)
 
     def log10_gains(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """By how much the history raises each token's log10 probability above its prior."""
+        """By how much the history raises the log10 probability of each token's slot."""
         slots = self._slots(tokens)
         ratios = 1 / self._slot_prior[slots].astype(np.float64)
-        for batch, _, choices, odds, totals in self._decisions(slots, offsets):
+        for batch, _, choices, odds, totals in self._decisions(tokens, slots, offsets):
             ratios[batch] *= odds[np.arange(len(choices)), choices] / totals
         return np.log10(ratios)
 
@@ -77,20 +128,69 @@ class Network:
         # Adding two neighbouring weights as one complex number halves the scattered writes.
         observed, expected = counts[0].reshape(-1), counts[1].view(np.complex64).reshape(-1)
         pairs = np.arange(WIDTH // 2)
-        for _, rows, choices, odds, totals in self._decisions(self._slots(tokens), offsets):
+        slots = self._slots(tokens)
+        for _, rows, choices, odds, totals in self._decisions(tokens, slots, offsets):
             odds /= totals[:, None]
             for row in rows:
                 np.add.at(observed, row * WIDTH + choices, np.float32(1))
                 cells = (row * len(pairs))[:, None] + pairs
                 np.add.at(expected, cells.reshape(-1), odds.view(np.complex64).reshape(-1))
 
+    def log10_word_gains(
+        self, tokens: np.ndarray, history: np.ndarray, rivals: pa.ListArray
+    ) -> np.ndarray:
+        """By how much the history raises each token's log10 probability within its slot.
+
+        `rivals` are the tokens' `rival_odds`.
+        """
+        gains = np.zeros(len(tokens))
+        for batch, depths, _, _, prior, odds in self._bit_choices(tokens, history, rivals):
+            owners = np.repeat(np.arange(len(depths)), depths)
+            gains[batch] = np.bincount(owners, np.log10((1 + prior) / (1 + odds)), len(depths))
+        return gains
+
+    def add_word_counts(
+        self, tokens: np.ndarray, history: np.ndarray, rivals: pa.ListArray, counts: np.ndarray
+    ) -> None:
+        """Add the probability that each bit lacked: to the observed for a 1, else to the expected.
+
+        Their difference is again the gradient, and their mean estimates the curvature.
+        """
+        flat, size = counts.reshape(-1), self._bit_weights.shape[1]
+        for _, _, cells, sides, _, odds in self._bit_choices(tokens, history, rivals):
+            lacked, half = odds / (1 + odds), (1 - sides) * counts[0].size
+            for feature, cell in enumerate(cells, len(FEATURES)):
+                np.add.at(flat[feature * size :], cell + half, lacked)
+
     def _slots(self, tokens: np.ndarray) -> np.ndarray:
         own = self._own_tokens.get_indexer(tokens)
         return np.where(own >= 0, own, OWN_SLOTS + (tokens & (ENDINGS - 1)))
 
-    def _decisions(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+    def _bit_choices(
+        self, tokens: np.ndarray, history: np.ndarray, rivals: pa.ListArray
+    ) -> Iterator[tuple]:
+        """For each batch: the bits per token, their weights, values, and prior and final odds."""
+        shift = 65 - self._bit_weights.shape[1].bit_length()
+        contexts = (_contexts(history) >> shift).view(np.int64)
+        for start in range(0, len(tokens), _BATCH_TOKENS):
+            batch = slice(start, start + _BATCH_TOKENS)
+            depths = np.diff(rivals[batch].offsets.to_numpy())
+            prior = rivals[batch].flatten().to_numpy()
+            ids = np.repeat(tokens[batch].view(np.uint64), depths)
+            bits = np.uint64(ENDINGS) << _places(depths).view(np.uint64)
+            sides = (ids & bits) > 0
+            nodes = ((((ids & (bits - 1)) | bits) * GOLDEN) >> shift).view(np.int64)
+            cells = [np.repeat(context[batch], depths) ^ nodes for context in contexts]
+            logits = sum(weights.take(cell) for weights, cell in zip(self._bit_weights, cells))
+            signs = 1 - 2 * sides.astype(np.float32)
+            yield batch, depths, cells, sides, prior, prior * np.exp(logits * signs)
+
+    def _decisions(
+        self, tokens: np.ndarray, slots: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple]:
         """For each batch and softmax: the rows of weights, the outcomes, their odds and totals."""
-        contexts = _contexts(slots, offsets)
+        # Slots count from 1 here, which keeps the first apart from the start of a text.
+        contexts = np.vstack([_contexts(histories(ids, offsets)) for ids in (tokens, slots + 1)])
         ones = np.ones(WIDTH, np.float32)
         for start in range(0, len(slots), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
@@ -116,24 +216,32 @@ class Optimizer:
 
     def step(self, observed: np.ndarray, expected: np.ndarray) -> None:
         """Take a diagonal Newton step, damped because all features of a token move at once."""
-        curvature = (observed + expected) / 2
-        change = (observed - expected) / (self._precision + (len(FEATURES) - 1) * curvature)
-        self.weights = self.weights + change
-        self._precision += curvature
+        # Going by a feature's share of the rows keeps the intermediate arrays small.
+        for share in range(2 * _N_FEATURES):
+            rows = slice(share << ROW_BITS, (share + 1) << ROW_BITS)
+            n_others = (_N_FEATURES if share < _N_FEATURES else len(FEATURES)) - 1
+            curvature = (observed[rows] + expected[rows]) / 2
+            damping = self._precision[rows] + n_others * curvature
+            self.weights[rows] += (observed[rows] - expected[rows]) / damping
+            self._precision[rows] += curvature
+
+
+def _contexts(history: np.ndarray) -> np.ndarray:
+    """For each feature and token, a hash of the earlier ids."""
+    contexts = np.full((len(FEATURES), history.shape[1]), GOLDEN)
+    for context, feature in zip(contexts, FEATURES):
+        for distance in feature:
+            context[:] = mix(context + history[distance - 1].view(np.uint64))
+    return contexts
 
 
-def _contexts(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each feature and token, the earlier slots as one number; `SLOTS` stands before a text."""
-    position = np.arange(len(slots)) - np.repeat(offsets[:-1], np.diff(offsets))
-    distances = {distance for feature in FEATURES for distance in feature}
-    earlier = {d: np.where(position >= d, np.roll(slots, d), SLOTS) for d in distances}
-    return np.stack(
-        [sum(earlier[d] * (SLOTS + 1) ** i for i, d in enumerate(feature)) for feature in FEATURES]
-    )
+def _places(sizes: np.ndarray) -> np.ndarray:
+    """The position of each element of some consecutive lists within its own."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def _weight_rows(contexts: np.ndarray, node: np.ndarray | int) -> np.ndarray:
     """Hash each context, with the softmax that it feeds, into its feature's share of the rows."""
-    keys = (contexts * (WIDTH + 1) + node).view(np.uint64)
+    keys = (contexts.view(np.int64) + node).view(np.uint64)
     hashed = ((keys * GOLDEN) >> (64 - ROW_BITS)).view(np.int64)
-    return hashed + (np.arange(len(FEATURES)) << ROW_BITS)[:, None]
+    return hashed + (np.arange(_N_FEATURES) << ROW_BITS)[:, None]

@@ -9,6 +9,8 @@ import pytest
 
 from entrymill.llm import language_model, maxent
 from entrymill.llm.language_model import score_language, train_language_model
+from entrymill.session import overridden
+from tests.helpers import frame
 from tests.llm.corpora import documents, in_id_order, prose, words
 
 
@@ -58,6 +60,45 @@ def test_word_order_is_learned_however_the_gradient_is_summed(spark, monkeypatch
     assert np.allclose(spread.weights, alone.weights, atol=1e-3)
 
 
+def test_rare_words_with_one_ending_are_told_apart_whatever_is_broadcast(spark):
+    frequent = " ".join(f"word{n}" for n in range(maxent.OWN_SLOTS))
+    docs = documents(spark, [frequent] * 50 + ["walking talking", "singing dancing"] * 40)
+    tests = documents(spark, ["walking talking", "walking dancing", "singing talking", "a sling"])
+    scores = []
+    for head_size in (2**19, 0):
+        model = train_language_model(docs, steps=2, head_size=head_size)
+        scores.append([row.score for row in in_id_order(score_language(tests, model, head_size))])
+    seen, other_outcome, other_history, _ = scores[0]
+    assert seen > max(other_outcome, other_history) + 0.2
+    assert scores[1] == pytest.approx(scores[0], abs=1e-4)
+
+
+def test_word_gains_keep_a_slot_whole_and_match_their_gradient(spark, parameters):
+    pick = np.random.default_rng(7)
+    # All have one ending and lie in few buckets, which span several batches.
+    ids = pick.integers(-(2**40), 2**40, 500) << 20 | pick.integers(0, 5, 500) << 8 | 9
+    counts = frame(spark, "token bigint, count bigint", zip(ids.tolist(), range(1, 501)))
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        vocabulary = language_model._with_rivals(counts, own_tokens=ids[:3])
+        events = vocabulary.where("token & 255 = 9 AND size(rivals) > 0").toArrow()
+    assert sorted(events["count"].to_pylist()) == [0, *range(4, 501)]
+    masses = events["count"].to_numpy() + 0.5
+    history = np.full((2, len(masses)), 77)
+    slot = events["token"].to_numpy(), history, events["rivals"].combine_chunks()
+    priors = [1 / np.prod(np.add(odds, 1)) for odds in events["rivals"].to_pylist()]
+    assert priors == pytest.approx(masses / masses.sum(), rel=1e-5)
+    network = maxent.Network(*parameters)
+    assert 10 ** network.log10_word_gains(*slot) @ priors == pytest.approx(1, abs=1e-5)
+
+    *slots, weights = parameters
+    totals = np.zeros((2, *weights.shape), np.float32)
+    network.add_word_counts(*slot, totals)
+    step = pick.normal(0, 0.01, weights.shape).astype(np.float32)
+    up, down = (maxent.Network(*slots, weights + s).log10_word_gains(*slot) for s in (step, -step))
+    rise = (up - down).sum() * math.log(10) / 2
+    assert ((totals[0] - totals[1]) * step).sum() == pytest.approx(rise, rel=0.01)
+
+
 @pytest.fixture
 def parameters():
     pick = np.random.default_rng(5)
