@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from entrymill.functions.columns import let, with_computed
 from entrymill.llm.corpus import ROW_KEY, texts_of
-from entrymill.llm.spans import Rule, find_spans, in_order, rewrite, with_excerpts, with_reach
+from entrymill.llm.spans import Rule, find_spans, in_order, rewrite, with_reach
 from entrymill.llm.staging import Stage, Staged, attach, join_staged, retained, staging_area
 from entrymill.storage import checkpointed
 
@@ -75,16 +75,15 @@ def masked_ending(term: Column) -> Column:
 class Policy:
     """What to protect and how strictly.
 
-    A term co-occurs with an entity if it lies within `window` characters of a mention. It discloses
-    the entity if it reveals at least `max_disclosure` of its information, and was seen beside it in
-    `min_support` differently worded contexts, so that neither chance nor copies count as evidence.
+    A term co-occurs with an entity if it stands anywhere else in a document that mentions it. It
+    discloses the entity if it reveals at least `max_disclosure` of its information, and was seen
+    with it in `min_support` different texts. Exact copies add no support, but edited ones do.
     `broader` generalises a lower-case term; its results must not be terms themselves.
     """
 
     rules: Sequence[Rule] = PERSONAL_DATA
     max_disclosure: float = 0.95
     min_support: int = 3
-    window: int = 60
     broader: Callable[[Column], Column] = masked_ending
 
 
@@ -102,7 +101,7 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         risky = _disclosing_terms(texts, policy, stage)
         terms = texts.select(ROW_KEY, F.explode(_distinct_terms(F.col("text"))).alias("term"))
         edits = retained(
-            join_staged(terms, risky, ["term"], "inner", ROW_KEY, row_bytes=8 * policy.window)
+            join_staged(terms, risky, ["term"], "inner", ROW_KEY, _row_bytes(risky))
             .groupBy(ROW_KEY)
             .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("edits"))
         )
@@ -135,41 +134,45 @@ def _entity_spans(policy: Policy) -> Column:
 
 
 def _mentions(policy: Policy) -> Column:
-    """A hash of each `entity` mentioned in the text, with the whole terms `nearby`."""
-
-    def whole_terms(part: Column) -> Column:
-        return let(_pieces(part), lambda p: F.slice(p, 2, F.greatest(F.size(p) - 2, F.lit(0))))
-
-    def mention(span: Column, excerpt: Callable[[Column, Column], Column]) -> Column:
-        # Each excerpt has one character more than the window, to show whether a term is cut.
-        before = excerpt(F.greatest(span["start"] - policy.window, F.lit(0)), span["start"] + 1)
-        after = excerpt(span["end"] + 1, span["end"] + policy.window + 2)
-        return F.struct(
+    """The spans that blank out the text's entities, each with a hash of its `entity`."""
+    return F.transform(
+        _entity_spans(policy),
+        lambda span: F.struct(
             F.xxhash64(span["kind"], F.lower(span["value"])).alias("entity"),
-            F.concat(whole_terms(before), whole_terms(after)).alias("nearby"),
-        )
+            F.struct(
+                span["start"].alias("start"),
+                span["end"].alias("end"),
+                F.lit(" ").alias("replacement"),
+            ).alias("span"),
+        ),
+    )
 
-    def described(spans: Column) -> Column:
-        padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
-        listed = with_excerpts(padded, lambda cut: F.transform(spans, lambda s: mention(s, cut)))
-        return F.when(F.size(spans) > 0, listed)
 
-    return let(_entity_spans(policy), described)
+def _row_bytes(table: Staged) -> int:
+    """The mean size of a table's rows, whose terms may have any length."""
+    (mean,) = table.rows.agg(F.avg(F.octet_length(F.concat_ws("", *table.rows.columns)))).first()
+    return 64 + int(mean or 0)
 
 
 def _disclosing_terms(texts: DataFrame, policy: Policy, stage: Stage) -> Staged:
     """Measure terms and their broader forms alike, then pick a replacement for each risky term."""
-    corpus = stage(
-        texts.select(F.monotonically_increasing_id().alias("doc"), _mentions(policy).alias("found"))
+    doc = F.monotonically_increasing_id().alias("doc")
+    corpus = stage(texts.select(doc, ROW_KEY, _mentions(policy).alias("found")))
+    mentions = corpus.rows.select("doc", ROW_KEY, F.inline("found"))
+    entity_counts = stage(_recurring_entities(mentions, policy))
+    holders = stage(
+        join_staged(mentions, entity_counts, ["entity"], "semi", "doc")
+        .groupBy(ROW_KEY, "entity")
+        .agg(F.sort_array(F.collect_set("span")).alias("spans"))
+        .groupBy(ROW_KEY)
+        .agg(F.collect_list(F.struct("entity", "spans")).alias("entities"))
     )
-    mentions = corpus.rows.select("doc", F.inline("found"))
-    pairs = stage(_supported_pairs(mentions, policy)).rows
-    entity_counts = stage(mentions.groupBy("entity").agg(F.count_distinct("doc").alias("n_entity")))
+    pairs = stage(_supported_pairs(attach(texts, holders, ROW_KEY), policy)).rows
 
-    form_bytes = 4 * policy.window
     forms = _with_broader_forms(_distinct_terms(F.col("text")), policy)
     occurrences = texts.select(ROW_KEY, F.explode(forms).alias("form"))
     candidates = stage(pairs.select("form").distinct())
+    form_bytes = _row_bytes(candidates)
     form_counts = stage(
         join_staged(occurrences, candidates, ["form"], "semi", ROW_KEY, form_bytes)
         .groupBy("form")
@@ -195,19 +198,36 @@ def _disclosing_terms(texts: DataFrame, policy: Policy, stage: Stage) -> Staged:
     return stage(judged.select("term", "disclosure", replacement.alias("replacement")))
 
 
-def _supported_pairs(mentions: DataFrame, policy: Policy) -> DataFrame:
+def _recurring_entities(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each `entity` that enough different texts mention, and its number of documents.
+
+    Entities of the very same documents are disclosed alike, but for their own terms. So two of them
+    stand for all, and a list of addresses is not paired with itself.
+    """
+    counts = (
+        mentions.select("entity", "doc", f"{ROW_KEY}.content")
+        .distinct()
+        .groupBy("entity")
+        .agg(
+            F.count("*").alias("n_entity"),
+            F.count_distinct("content").alias("n_texts"),
+            F.bit_xor(F.xxhash64("doc")).alias("documents"),
+        )
+        .where(F.col("n_texts") >= policy.min_support)
+    )
+    two = F.array_distinct(F.array(F.min("entity"), F.max("entity"))).alias("two")
+    alike = counts.groupBy("documents", "n_entity").agg(two)
+    return alike.select(F.explode("two").alias("entity"), "n_entity")
+
+
+def _supported_pairs(holders: DataFrame, policy: Policy) -> DataFrame:
     """Each `entity` and `form` with enough support, and in how many documents they meet."""
+    forms = _with_broader_forms(_distinct_terms(rewrite(F.col("text"), F.col("spans"))), policy)
     return (
-        mentions.select(
-            "doc",
-            "entity",
-            F.xxhash64("nearby").alias("context"),
-            F.explode(_with_broader_forms(F.col("nearby"), policy)).alias("form"),
-        )
-        .groupBy("entity", "form", "doc")
-        .agg(F.min("context").alias("context"))
+        holders.select(f"{ROW_KEY}.content", "text", F.inline("entities"))
+        .select("content", "entity", F.explode(forms).alias("form"))
         .groupBy("entity", "form")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("context").alias("support"))
+        .agg(F.count("*").alias("n_both"), F.count_distinct("content").alias("support"))
         .where(F.col("support") >= policy.min_support)
     )
 

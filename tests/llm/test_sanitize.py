@@ -87,3 +87,16 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, any_jo
     assert list(map(tuple, rows[8].spans)) == [("term", 5, 11, "qui*")]
     assert [row.sanitized for row in rows[9:209]] == texts[9:209]
     assert [row.sanitized for row in rows[-2:]] == ["Copied Wren [EMAIL]", "Once Xaver [EMAIL]"]
+
+
+@pytest.mark.parametrize(
+    "block",
+    ["Quimby {filler} kim@example.org", "{filler} Quimby kim@example.org {filler}"],
+    ids=["far from the address", "in a long signature"],
+)
+def test_a_name_is_measured_wherever_it_stands(spark, block):
+    filler = "with kind regards " * 6
+    texts = [f"{prose(n, 3)} {block.format(filler=filler)}" for n in range(5)]
+    texts += [f"{prose(n, 3)} {filler}" for n in range(100, 160)]
+    found = disclosing_terms(documents(spark, texts)).collect()
+    assert {row.term: row.disclosure for row in found} == {"quimby": pytest.approx(1.0)}
