@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrymill.llm.batches import lists, map_rows, pieces, tallies
@@ -33,18 +35,23 @@ from entrymill.llm.maxent import (
     rival_odds,
     tokenize,
 )
-from entrymill.llm.staging import Staged, most_frequent, retained, staging_area
+from entrymill.llm.staging import Stage, Staged, most_frequent, staging_area
 from entrymill.operators.skew import lookup
-from entrymill.session import task_count
+from entrymill.session import overridden, task_count
 from entrymill.storage import checkpointed
 
 SMOOTHING = 0.5
 
-_GRADIENT_BLOCKS = 64
+_FLOAT_BYTES = 4
+_HEAD_PARTS = 8
+# A block holds the observed and then the expected counts of some consecutive weights.
+_GRADIENT_BLOCKS = 256
+_BLOCK_SIZE = 2 * math.prod(WEIGHTS_SHAPE) // _GRADIENT_BLOCKS
 _GRADIENTS_PER_SUM = 128
 _BYTES_PER_SUM = 2**23
+_LARGE_COUNT = 2**10
 _TOKENS_PER_GRADIENT = 2**21
-_GRADIENT_SCHEMA = "source INT, block INT, counts BINARY"
+_GRADIENT_SCHEMA = "source INT, block INT, present BINARY, counts BINARY"
 _TAIL = "tail ARRAY<STRUCT<token: BIGINT, last: BIGINT, second_last: BIGINT>>"
 
 
@@ -73,10 +80,10 @@ def train_language_model(docs: DataFrame, steps: int = 4, head_size: int = 2**19
     """
     texts = texts_of(docs).select(F.pmod(F.xxhash64("doc_id"), F.lit(steps)).alias("step"), "text")
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "token BIGINT, count BIGINT")
-    with staging_area(docs.sparkSession) as stage:
+    with _staging_area(docs.sparkSession) as stage:
         counts = stage(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
         n_tokens, own_tokens, slot_counts = _fill_slots(counts.rows)
-        events = retained(_with_rivals(counts.rows, own_tokens)).rows
+        events = checkpointed(_with_rivals(counts.rows, own_tokens))
         vocabulary = Staged(events.where(F.col("count") > 0), counts.count)
         unknown = events.where(F.col("count") == 0).toArrow().sort_by("token")
 
@@ -84,7 +91,10 @@ def train_language_model(docs: DataFrame, steps: int = 4, head_size: int = 2**19
         listed = map_rows(texts, lambda piece: _split(*tokenize(piece["text"]), head)[2:], _TAIL)
         numbered = listed.withColumn("row", F.monotonically_increasing_id())
         rare = stage(numbered.select("step", "row", F.inline("tail")))
-        tail = stage(lookup(rare.rows, vocabulary.rows, ["token"], "row", "inner").drop("row"))
+        joined = lookup(rare.rows, vocabulary.rows, ["token"], "row", "inner").drop("row", "count")
+        tail = stage(
+            map_rows(joined, lambda piece: [_packed(piece["rivals"])], "rivals BINARY", ["rivals"])
+        )
 
         optimizer = Optimizer()
         # No task gets more text than in a full scan. Idle cores get some if it is worth a gradient.
@@ -99,7 +109,8 @@ def train_language_model(docs: DataFrame, steps: int = 4, head_size: int = 2**19
                 (tail.rows.where(is_due).coalesce(n_tail_tasks), _add_tail),
             ]
             parameters = own_tokens, slot_counts, optimizer.weights
-            optimizer.step(*_gradient(shares, n_tasks, parameters))
+            for number, block in _gradient(shares, n_tasks, parameters):
+                optimizer.step(number * block.shape[1], *block)
         head.destroy()
     rivals = unknown["rivals"].combine_chunks()
     return LanguageModel(vocabulary, n_tokens, own_tokens, slot_counts, optimizer.weights, rivals)
@@ -141,13 +152,16 @@ def score_language(docs: DataFrame, model: LanguageModel, head_size: int = 2**19
         ]
 
     columns = f"n_tokens BIGINT, head_sum DOUBLE, gain DOUBLE, {_TAIL}"
-    with staging_area(docs.sparkSession) as stage:
+    with _staging_area(docs.sparkSession) as stage:
         scored = stage(
             map_rows(texts_of(docs), score_head, columns).withColumns(
                 {"row": F.monotonically_increasing_id(), "n_tail": F.size("tail")}
             )
         ).rows
-        return checkpointed(_with_tails(scored, model, network))
+        head.destroy()
+        scores = checkpointed(_with_tails(scored, model, network))
+    shared.destroy()
+    return scores
 
 
 def _with_tails(
@@ -157,7 +171,7 @@ def _with_tails(
     unknown_rivals = model.unknown_rivals
 
     def score_tail(piece: pa.RecordBatch) -> list:
-        tokens, history, rivals = _tail_words(piece)
+        (tokens, history), rivals = _tail_words(piece), piece["rivals"]
         is_known, endings = rivals.is_valid().to_numpy(False), tokens & (ENDINGS - 1)
         places = np.where(is_known, ENDINGS + np.arange(len(tokens)), endings)
         rivals = pa.concat_arrays([unknown_rivals.cast(rivals.type), rivals]).take(places)
@@ -189,20 +203,36 @@ def _with_tails(
     )
 
 
+@contextmanager
+def _staging_area(spark: SparkSession) -> Iterator[Stage]:
+    """A staging area for hashes and counts, on which Parquet's dictionaries only waste time."""
+    with overridden(spark, {"parquet.enable.dictionary": "false"}), staging_area(spark) as stage:
+        yield stage
+
+
 def _broadcast_head(vocabulary: Staged, size: int) -> Broadcast:
     """The most frequent tokens as an index, with the log10 of their counts and their rivals."""
-    head = most_frequent(vocabulary.rows, size).toArrow()
-    shared = vocabulary.rows.sparkSession.sparkContext.broadcast(
-        (
-            pd.Index(head["token"].to_numpy()),
-            np.log10(head["count"].to_numpy() + SMOOTHING),
-            head["rivals"].combine_chunks(),
-        )
-    )
-    # Arrow would keep the table's memory, which the weights need next.
-    del head
-    pa.default_memory_pool().release_unused()
-    return shared
+
+    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            rivals = rows["rivals"]
+            values = rows["token"], rows["count"], rivals.value_lengths(), rivals.flatten()
+            yield pa.record_batch([[column.to_numpy().tobytes()] for column in values], names)
+
+    # Fetching part by part keeps a second copy of the head out of memory.
+    names = ["tokens", "counts", "depths", "odds"]
+    head = most_frequent(vocabulary.rows, size).repartition(_HEAD_PARTS)
+    parts = head.mapInArrow(as_bytes, ", ".join(f"{name} BINARY" for name in names))
+    columns = [bytearray() for _ in names]
+    for part in parts.toLocalIterator():
+        for column, values in zip(columns, part):
+            column += values
+    types = np.int64, np.int64, np.int32, np.float32
+    tokens, counts, depths, odds = map(np.frombuffer, columns, types)
+    # Picking views does not copy their lists.
+    rivals = pa.ListViewArray.from_arrays(np.cumsum(depths, dtype=np.int32) - depths, depths, odds)
+    context = vocabulary.rows.sparkSession.sparkContext
+    return context.broadcast((pd.Index(tokens), np.log10(counts + SMOOTHING), rivals))
 
 
 def _split(tokens: np.ndarray, offsets: np.ndarray, head: Broadcast) -> tuple:
@@ -217,14 +247,27 @@ def _split(tokens: np.ndarray, offsets: np.ndarray, head: Broadcast) -> tuple:
 
 def _head_words(
     tokens: np.ndarray, ranks: np.ndarray, history: np.ndarray, head: Broadcast
-) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+) -> tuple[np.ndarray, np.ndarray, pa.ListViewArray]:
     found = np.flatnonzero(ranks >= 0)
     return tokens[found], history.take(found, axis=1), head.value[2].take(ranks[found])
 
 
-def _tail_words(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+def _tail_words(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     history = np.stack([rows["last"].to_numpy(), rows["second_last"].to_numpy()])
-    return rows["token"].to_numpy(), history, rows["rivals"]
+    return rows["token"].to_numpy(), history
+
+
+def _packed(rivals: pa.ListArray) -> pa.BinaryArray:
+    """Each list of floats as bytes, which Spark stores at once instead of value by value."""
+    parts = rivals.offsets.to_numpy() * _FLOAT_BYTES, rivals.values.to_numpy()
+    return pa.Array.from_buffers(pa.binary(), len(rivals), [None, *map(pa.py_buffer, parts)])
+
+
+def _unpacked(rivals: pa.BinaryArray) -> pa.ListArray:
+    wide = rivals.cast(pa.large_binary())
+    _, bounds, data = wide.buffers()
+    offsets = np.frombuffer(bounds, np.int64)[wide.offset :][: len(wide) + 1] // _FLOAT_BYTES
+    return lists(np.frombuffer(data or b"", np.float32, offsets[-1]), offsets)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,59 +335,87 @@ def _add_texts(
 
 
 def _add_tail(network: Network, batch: pa.RecordBatch, counts: np.ndarray) -> None:
-    network.add_word_counts(*_tail_words(batch), counts)
+    network.add_word_counts(*_tail_words(batch), _unpacked(batch["rivals"]), counts)
 
 
 def _gradient(
     shares: list[tuple[DataFrame, Callable]], n_tasks: int, parameters: tuple
-) -> np.ndarray:
-    """The observed and expected counts of all weights, added up over the tasks in a tree.
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each block's number and its observed and expected counts, added up over the tasks in a tree.
 
     Each share is some rows, and the function that adds the counts of a batch of them.
     """
     shared = shares[0][0].sparkSession.sparkContext.broadcast(parameters)
 
     def of_task(batches: Iterator[pa.RecordBatch], add: Callable) -> Iterator[pa.RecordBatch]:
-        network, total = Network(*shared.value), _no_counts()
-        # Summing in two levels keeps single tokens from being rounded away in a large task.
-        counts, n_bytes = _no_counts(), 0
-        for batch in batches:
-            add(network, batch, counts)
-            n_bytes += batch.nbytes
-            if n_bytes >= _BYTES_PER_SUM:
-                total += counts
-                counts[:], n_bytes = 0, 0
-        total += counts
-        for number, block in enumerate(total.reshape(_GRADIENT_BLOCKS, -1)):
-            if block.any():
-                yield from _block_row(0, number, block).to_batches()
+        return _task_gradient(batches, partial(add, Network(*shared.value)))
 
     parts = [rows.mapInArrow(partial(of_task, add=add), _GRADIENT_SCHEMA) for rows, add in shares]
     blocks = reduce(DataFrame.unionAll, parts).withColumn("source", F.spark_partition_id())
+    # Even a single task may send a block several times.
+    n_tasks = max(n_tasks, 2)
     while n_tasks > 1:
         n_tasks = math.ceil(n_tasks / _GRADIENTS_PER_SUM)
-        groups = blocks.withColumn("source", F.col("source") % n_tasks).groupBy("source", "block")
-        blocks = groups.applyInArrow(_add_blocks, _GRADIENT_SCHEMA)
+        blocks = (
+            blocks.withColumn("source", F.col("source") % n_tasks)
+            .repartition("source", "block")
+            .sortWithinPartitions("source", "block")
+            .mapInArrow(_add_blocks, _GRADIENT_SCHEMA)
+        )
 
-    total = _no_counts()
     # Staging frees the tasks' gradients, which would otherwise pile up from step to step.
     with staging_area(blocks.sparkSession) as stage:
-        for _, number, counts in stage(blocks).rows.toLocalIterator():
-            total.reshape(_GRADIENT_BLOCKS, -1)[number] += np.frombuffer(counts, np.float32)
+        for _, number, present, counts in stage(blocks).rows.toLocalIterator():
+            total = np.zeros(_BLOCK_SIZE, np.float32)
+            _add_block(total, present, counts)
+            yield number, total.reshape(2, -1)
     shared.destroy()
-    return total
-
-
-def _no_counts() -> np.ndarray:
-    return np.zeros((2, *WEIGHTS_SHAPE), np.float32)
-
-
-def _add_blocks(group: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(counts.as_buffer(), np.float32) for counts in group["counts"])
-    return _block_row(group["source"][0].as_py(), group["block"][0].as_py(), total)
 
 
-def _block_row(source: int, block: int, counts: np.ndarray) -> pa.Table:
-    return pa.table(
-        {"source": np.int32([source]), "block": np.int32([block]), "counts": [counts.tobytes()]}
+def _task_gradient(batches: Iterator[pa.RecordBatch], add: Callable) -> Iterator[pa.RecordBatch]:
+    """Blocks that sum to the counts which `add` finds in all batches."""
+    counts, n_bytes = np.zeros((2, *WEIGHTS_SHAPE), np.float32), 0
+    for batch in batches:
+        add(batch, counts)
+        n_bytes += batch.nbytes
+        if n_bytes >= _BYTES_PER_SUM:
+            # Sending large counts early keeps single tokens from being rounded away in a long task.
+            yield from _drain(counts, _LARGE_COUNT)
+            n_bytes = 0
+    yield from _drain(counts, 0)
+
+
+def _drain(counts: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Move the counts above a limit into blocks."""
+    for number, block in enumerate(counts.reshape(2, _GRADIENT_BLOCKS, -1).swapaxes(0, 1)):
+        present = block > limit
+        if present.any():
+            yield _block_row(0, number, present.ravel(), block.ravel())
+            block *= ~present
+
+
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up each run of rows with one source and block, holding no more than a batch of them."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (source, number), group in groupby(rows, lambda row: row[:2]):
+        total = np.zeros(_BLOCK_SIZE, np.float32)
+        for _, _, present, counts in group:
+            _add_block(total, present, counts)
+        yield _block_row(source, number, total > 0, total)
+
+
+def _add_block(total: np.ndarray, present: bytes, counts: bytes) -> None:
+    places = np.flatnonzero(np.unpackbits(np.frombuffer(present, np.uint8)).view(bool))
+    np.add.at(total, places, np.frombuffer(counts, np.float32))
+
+
+def _block_row(source: int, block: int, present: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """A bitmap and the counts that it marks, so that a task with little text sends little."""
+    return pa.record_batch(
+        {
+            "source": np.int32([source]),
+            "block": np.int32([block]),
+            "present": [np.packbits(present).tobytes()],
+            "counts": [counts.compress(present).tobytes()],
+        }
     )

@@ -12,6 +12,7 @@ no other word of the vocabulary is left. So every word counts, both as history a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ import pyarrow as pa
 
 from entrymill.llm.batches import lists, offsets_of
 from entrymill.llm.words import GOLDEN, mix, spaced_words, windows
+from entrymill.session import in_groups
 
 WIDTH = 32
 SLOTS = WIDTH * WIDTH
@@ -35,14 +37,30 @@ FEATURES = ((1,), (1, 2), (2,))
 # The softmaxes also get each feature for the tokens' slots, which still tell after a rare word.
 _N_FEATURES = 2 * len(FEATURES)
 
-# The first half of the rows feeds the softmaxes, and the second the choices of bits.
-WEIGHTS_SHAPE = (2 * _N_FEATURES << ROW_BITS, WIDTH)
+# The first half of the tables feeds the softmaxes, and the second the choices of bits. A table is
+# stored by pairs of columns, each of which stays in the cache while its gradient is added up.
+WEIGHTS_SHAPE = (2 * _N_FEATURES, WIDTH // 2, 2**ROW_BITS, 2)
 
 END_OF_TEXT = 0
 
 _BATCH_TOKENS = 2048
+_HASH_TOKENS = 8192
+# So many tokens use one table of weights after the other, which keeps it in the cache.
+_RUN_TOKENS = 12 * _HASH_TOKENS
 _PRIOR_PRECISION = 10.0
 
+Rivals = pa.ListArray | pa.ListViewArray
+
+
+class _Bits(NamedTuple):
+    """The tokens with bits to pick, their first bits, and each bit's weights, value and odds."""
+
+    owners: np.ndarray
+    starts: np.ndarray
+    cells: list[np.ndarray]
+    sides: np.ndarray
+    prior: np.ndarray
+
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of each text's words and of its end, and the offsets of the texts among them.
@@ -109,15 +127,16 @@ class Network:
         self._class_prior = self._member_prior.sum(axis=1)
         softmax_weights, bit_weights = np.split(weights, 2)
         # Multiplying factors spares the exponential of every logit of every token.
-        self._factors = np.exp(softmax_weights)
+        self._factors = _by_rows(softmax_weights)
+        np.exp(self._factors, out=self._factors)
         self._bit_weights = bit_weights.reshape(len(FEATURES), -1)
 
     def log10_gains(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """By how much the history raises the log10 probability of each token's slot."""
-        slots = self._slots(tokens)
+        slots, contexts = self._slots_in_context(tokens, offsets)
         ratios = 1 / self._slot_prior[slots].astype(np.float64)
-        for batch, _, choices, odds, totals in self._decisions(tokens, slots, offsets):
-            ratios[batch] *= odds[np.arange(len(choices)), choices] / totals
+        for batch, _, choices, odds, totals in self._decisions(slots, contexts):
+            ratios[batch] *= odds.take(np.arange(0, odds.size, WIDTH) + choices) / totals
         return np.log10(ratios)
 
     def add_counts(self, tokens: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> None:
@@ -126,84 +145,95 @@ class Network:
         Their difference is the gradient of the log likelihood.
         """
         # Adding two neighbouring weights as one complex number halves the scattered writes.
-        observed, expected = counts[0].reshape(-1), counts[1].view(np.complex64).reshape(-1)
-        pairs = np.arange(WIDTH // 2)
-        slots = self._slots(tokens)
-        for _, rows, choices, odds, totals in self._decisions(tokens, slots, offsets):
-            odds /= totals[:, None]
-            for row in rows:
-                np.add.at(observed, row * WIDTH + choices, np.float32(1))
-                cells = (row * len(pairs))[:, None] + pairs
-                np.add.at(expected, cells.reshape(-1), odds.view(np.complex64).reshape(-1))
+        observed, expected = counts[0], counts[1].view(np.complex64)[..., 0]
+        slots, contexts = self._slots_in_context(tokens, offsets)
+        for run in _slices(len(tokens), _RUN_TOKENS):
+            rows, choices, pairs = self._predictions(slots[run], contexts[:, run])
+            in_first_row = (choices >> 1 << (ROW_BITS + 1)) + (choices & 1)
+            for feature, row in enumerate(rows):
+                np.add.at(observed[feature].reshape(-1), in_first_row + 2 * row, np.float32(1))
+                for sums, probabilities in zip(expected[feature], pairs):
+                    np.add.at(sums, row, probabilities)
 
     def log10_word_gains(
-        self, tokens: np.ndarray, history: np.ndarray, rivals: pa.ListArray
+        self, tokens: np.ndarray, history: np.ndarray, rivals: Rivals
     ) -> np.ndarray:
         """By how much the history raises each token's log10 probability within its slot.
 
         `rivals` are the tokens' `rival_odds`.
         """
         gains = np.zeros(len(tokens))
-        for batch, depths, _, _, prior, odds in self._bit_choices(tokens, history, rivals):
-            owners = np.repeat(np.arange(len(depths)), depths)
-            gains[batch] = np.bincount(owners, np.log10((1 + prior) / (1 + odds)), len(depths))
+        for run in self._bit_choices(tokens, history, rivals):
+            for bits, odds in run:
+                of_bits = np.log10((1 + bits.prior) / (1 + odds))
+                gains[bits.owners] = np.add.reduceat(of_bits, bits.starts, dtype=np.float64)
         return gains
 
     def add_word_counts(
-        self, tokens: np.ndarray, history: np.ndarray, rivals: pa.ListArray, counts: np.ndarray
+        self, tokens: np.ndarray, history: np.ndarray, rivals: Rivals, counts: np.ndarray
     ) -> None:
         """Add the probability that each bit lacked: to the observed for a 1, else to the expected.
 
         Their difference is again the gradient, and their mean estimates the curvature.
         """
         flat, size = counts.reshape(-1), self._bit_weights.shape[1]
-        for _, _, cells, sides, _, odds in self._bit_choices(tokens, history, rivals):
-            lacked, half = odds / (1 + odds), (1 - sides) * counts[0].size
-            for feature, cell in enumerate(cells, len(FEATURES)):
-                np.add.at(flat[feature * size :], cell + half, lacked)
-
-    def _slots(self, tokens: np.ndarray) -> np.ndarray:
+        for run in self._bit_choices(tokens, history, rivals):
+            for _, odds in run:
+                odds /= 1 + odds
+            for feature in range(len(FEATURES)):
+                sums = flat[(len(FEATURES) + feature) * size :]
+                for bits, lacked in run:
+                    cells = bits.cells[feature] + ~bits.sides * np.int32(counts[0].size)
+                    np.add.at(sums, cells.astype(np.intp), lacked)
+
+    def _slots_in_context(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple:
+        """Each token's slot, and its context for each feature of the softmaxes."""
         own = self._own_tokens.get_indexer(tokens)
-        return np.where(own >= 0, own, OWN_SLOTS + (tokens & (ENDINGS - 1)))
+        slots = np.where(own >= 0, own, OWN_SLOTS + (tokens & (ENDINGS - 1)))
+        # Slots count from 1 here, which keeps the first apart from the start of a text.
+        return slots, np.vstack([_contexts(histories(ids, offsets)) for ids in (tokens, slots + 1)])
 
     def _bit_choices(
-        self, tokens: np.ndarray, history: np.ndarray, rivals: pa.ListArray
-    ) -> Iterator[tuple]:
-        """For each batch: the bits per token, their weights, values, and prior and final odds."""
-        shift = 65 - self._bit_weights.shape[1].bit_length()
-        contexts = (_contexts(history) >> shift).view(np.int64)
-        for start in range(0, len(tokens), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            depths = np.diff(rivals[batch].offsets.to_numpy())
-            prior = rivals[batch].flatten().to_numpy()
-            ids = np.repeat(tokens[batch].view(np.uint64), depths)
-            bits = np.uint64(ENDINGS) << _places(depths).view(np.uint64)
-            sides = (ids & bits) > 0
-            nodes = ((((ids & (bits - 1)) | bits) * GOLDEN) >> shift).view(np.int64)
-            cells = [np.repeat(context[batch], depths) ^ nodes for context in contexts]
-            logits = sum(weights.take(cell) for weights, cell in zip(self._bit_weights, cells))
-            signs = 1 - 2 * sides.astype(np.float32)
-            yield batch, depths, cells, sides, prior, prior * np.exp(logits * signs)
-
-    def _decisions(
-        self, tokens: np.ndarray, slots: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple]:
+        self, tokens: np.ndarray, history: np.ndarray, rivals: Rivals
+    ) -> Iterator[list[tuple[_Bits, np.ndarray]]]:
+        """For each run of tokens: its batches of bits, and the final odds against each bit."""
+        batches = _bits(tokens, history, rivals, self._bit_weights.shape[1])
+        for group in in_groups(batches, _RUN_TOKENS // _HASH_TOKENS):
+            run = [(bits, np.zeros_like(bits.prior)) for bits in group]
+            for feature, weights in enumerate(self._bit_weights):
+                for bits, logits in run:
+                    logits += weights.take(bits.cells[feature])
+            for bits, logits in run:
+                logits *= 1 - 2 * bits.sides.astype(np.float32)
+                np.multiply(bits.prior, np.exp(logits), out=logits)
+            yield run
+
+    def _predictions(self, slots: np.ndarray, contexts: np.ndarray) -> tuple:
+        """For all decisions: the rows of weights, the outcomes, and each pair of probabilities."""
+        size, end = 2 * len(slots), 0
+        all_rows, all_choices = np.empty((_N_FEATURES, size), np.int64), np.empty(size, np.int64)
+        pairs = np.empty((WIDTH // 2, size), np.complex64)
+        for _, rows, choices, odds, totals in self._decisions(slots, contexts):
+            start, end = end, end + len(choices)
+            odds /= totals[:, None]
+            all_rows[:, start:end], all_choices[start:end] = rows, choices
+            pairs[:, start:end] = odds.view(np.complex64).T
+        return all_rows, all_choices, pairs
+
+    def _decisions(self, slots: np.ndarray, contexts: np.ndarray) -> Iterator[tuple]:
         """For each batch and softmax: the rows of weights, the outcomes, their odds and totals."""
-        # Slots count from 1 here, which keeps the first apart from the start of a text.
-        contexts = np.vstack([_contexts(histories(ids, offsets)) for ids in (tokens, slots + 1)])
         ones = np.ones(WIDTH, np.float32)
-        for start in range(0, len(slots), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
+        for batch in _slices(len(slots), _BATCH_TOKENS):
             classes, members = np.divmod(slots[batch], WIDTH)
             for node, prior, choices in (
                 (WIDTH, self._class_prior, classes),
                 (classes, self._member_prior.take(classes, axis=0), members),
             ):
                 rows = _weight_rows(contexts[:, batch], node)
-                odds = self._factors.take(rows[0], axis=0)
+                odds = self._factors[0].take(rows[0], axis=0)
                 odds *= prior
-                for row in rows[1:]:
-                    odds *= self._factors.take(row, axis=0)
+                for factors, row in zip(self._factors[1:], rows[1:]):
+                    odds *= factors.take(row, axis=0)
                 yield batch, rows, choices, odds, odds @ ones
 
 
@@ -214,34 +244,71 @@ class Optimizer:
         self.weights = np.zeros(WEIGHTS_SHAPE, np.float32)
         self._precision = np.full(WEIGHTS_SHAPE, _PRIOR_PRECISION, np.float32)
 
-    def step(self, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Take a diagonal Newton step, damped because all features of a token move at once."""
-        # Going by a feature's share of the rows keeps the intermediate arrays small.
-        for share in range(2 * _N_FEATURES):
-            rows = slice(share << ROW_BITS, (share + 1) << ROW_BITS)
-            n_others = (_N_FEATURES if share < _N_FEATURES else len(FEATURES)) - 1
-            curvature = (observed[rows] + expected[rows]) / 2
-            damping = self._precision[rows] + n_others * curvature
-            self.weights[rows] += (observed[rows] - expected[rows]) / damping
-            self._precision[rows] += curvature
+    def step(self, start: int, observed: np.ndarray, expected: np.ndarray) -> None:
+        """Take a diagonal Newton step, damped because all features of a token move at once.
+
+        The counts are those of consecutive weights from `start` on, all in one half of the tables.
+        """
+        cells = slice(start, start + len(observed))
+        weights, precision = self.weights.reshape(-1)[cells], self._precision.reshape(-1)[cells]
+        n_others = (_N_FEATURES if start < self.weights.size // 2 else len(FEATURES)) - 1
+        curvature = (observed + expected) / 2
+        weights += (observed - expected) / (precision + n_others * curvature)
+        precision += curvature
 
 
 def _contexts(history: np.ndarray) -> np.ndarray:
     """For each feature and token, a hash of the earlier ids."""
-    contexts = np.full((len(FEATURES), history.shape[1]), GOLDEN)
-    for context, feature in zip(contexts, FEATURES):
-        for distance in feature:
-            context[:] = mix(context + history[distance - 1].view(np.uint64))
+    contexts = np.empty((len(FEATURES), history.shape[1]), np.uint64)
+    for batch in _slices(history.shape[1], _HASH_TOKENS):
+        # A feature that extends an earlier one goes on from its hash.
+        hashes = {(): GOLDEN}
+        for context, feature in zip(contexts, FEATURES):
+            ids = history[feature[-1] - 1, batch].view(np.uint64)
+            context[batch] = hashes[feature] = mix(hashes[feature[:-1]] + ids)
     return contexts
 
 
-def _places(sizes: np.ndarray) -> np.ndarray:
-    """The position of each element of some consecutive lists within its own."""
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+def _bits(tokens: np.ndarray, history: np.ndarray, rivals: Rivals, n_cells: int) -> Iterator[_Bits]:
+    """The bits of each batch of tokens, hashed to one of `n_cells` weights for each feature."""
+    shift = 65 - n_cells.bit_length()
+    priors, firsts = rivals.values.to_numpy(), rivals.offsets.to_numpy().astype(np.int64)
+    all_depths = rivals.value_lengths().to_numpy().astype(np.int64)
+    for batch in _slices(len(tokens), _HASH_TOKENS):
+        owners = batch.start + np.flatnonzero(all_depths[batch] > 0)
+        depths = all_depths[owners]
+        starts = np.cumsum(depths) - depths
+        places = np.arange(depths.sum())
+        places -= np.repeat(starts, depths)
+        prior = priors.take(np.repeat(firsts[owners], depths) + places)
+        bits = np.left_shift(ENDINGS, places, out=places).view(np.uint64)
+        nodes = np.repeat(tokens[owners].view(np.uint64), depths)
+        sides = (nodes & bits) > 0
+        nodes &= bits - 1
+        nodes |= bits
+        nodes *= GOLDEN
+        nodes >>= shift
+        nodes = nodes.astype(np.int32)
+        contexts = (_contexts(history.take(owners, axis=1)) >> shift).astype(np.int32)
+        cells = [np.repeat(context, depths) ^ nodes for context in contexts]
+        yield _Bits(owners, starts, cells, sides, prior)
+
+
+def _slices(length: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
+def _by_rows(tables: np.ndarray) -> np.ndarray:
+    """A copy of tables of weights that is stored by rows, each in whole cache lines."""
+    row_bytes = WIDTH * tables.itemsize
+    memory = np.empty(tables.nbytes + row_bytes, np.uint8)
+    aligned = memory[-memory.ctypes.data % row_bytes :][: tables.nbytes]
+    pairs = tables.view(np.complex64)[..., 0].swapaxes(1, 2)
+    aligned.view(np.complex64).reshape(pairs.shape)[:] = pairs
+    return aligned.view(np.float32).reshape(len(tables), -1, WIDTH)
 
 
 def _weight_rows(contexts: np.ndarray, node: np.ndarray | int) -> np.ndarray:
-    """Hash each context, with the softmax that it feeds, into its feature's share of the rows."""
+    """Hash each context, with the softmax that it feeds, to a row of its feature's table."""
     keys = (contexts.view(np.int64) + node).view(np.uint64)
-    hashed = ((keys * GOLDEN) >> (64 - ROW_BITS)).view(np.int64)
-    return hashed + (np.arange(_N_FEATURES) << ROW_BITS)[:, None]
+    return ((keys * GOLDEN) >> (64 - ROW_BITS)).view(np.int64)

@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from entrymill.llm import language_model, maxent
@@ -127,3 +129,77 @@ def test_the_gradient_is_that_of_the_likelihood(parameters):
 
     slope = (log_likelihood(0.01) - log_likelihood(-0.01)) / 0.02
     assert ((counts[0] - counts[1]) * direction).sum() == pytest.approx(slope, rel=0.01)
+
+
+def with_peak_bytes(rows):
+    tracemalloc.start()
+    try:
+        return list(rows), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def summed(blocks):
+    parts = np.zeros((language_model._GRADIENT_BLOCKS, language_model._BLOCK_SIZE), np.float32)
+    for row in pa.Table.from_batches(blocks).to_pylist():
+        language_model._add_block(parts[row["block"]], row["present"], row["counts"])
+    return parts.reshape(len(parts), 2, -1).swapaxes(0, 1).reshape(2, *maxent.WEIGHTS_SHAPE)
+
+
+def test_a_task_with_little_text_holds_one_gradient_and_sends_little_of_it(parameters):
+    network, batch = maxent.Network(*parameters), pa.record_batch({"text": [prose(1, 500)]})
+
+    def add(texts, counts):
+        network.add_counts(*maxent.tokenize(texts["text"]), counts)
+
+    whole = np.zeros((2, *maxent.WEIGHTS_SHAPE), np.float32)
+    add(batch, whole)
+    blocks, peak = with_peak_bytes(language_model._task_gradient([batch], add))
+    assert np.array_equal(summed(blocks), whole)
+    assert sum(block.nbytes for block in blocks) < whole.nbytes / 20
+    assert peak < 1.2 * whole.nbytes
+
+
+def test_summing_many_gradients_holds_only_a_few_of_them():
+    counts = np.arange(language_model._BLOCK_SIZE, dtype=np.float32) % 5
+    keys = [(0, 3), (0, 4), (1, 4)]
+    rows = (language_model._block_row(*key, counts > 0, counts) for key in keys for _ in range(128))
+    blocks, peak = with_peak_bytes(language_model._add_blocks(rows))
+    assert blocks == [language_model._block_row(*key, counts > 0, 128 * counts) for key in keys]
+    assert peak < 16 * counts.nbytes
+
+
+def test_a_long_task_does_not_round_single_tokens_away(monkeypatch):
+    def add(batch, counts):
+        counts.flat[:2] += np.float32([batch["n"][0].as_py(), 1])
+
+    monkeypatch.setattr(language_model, "_BYTES_PER_SUM", 1)
+    batches = [pa.record_batch({"n": [n]}) for n in (2**24, 1, 1, 1, 1)]
+    total = summed(list(language_model._task_gradient(batches, add)))
+    assert total.flat[:3].tolist() == [2**24 + 4, 5, 0]
+
+
+def test_a_text_of_several_runs_counts_as_its_parts(parameters):
+    pick, network, size = np.random.default_rng(8), maxent.Network(*parameters), 120_000
+    ids, offsets = pick.integers(-(2**63), 2**63, size), np.array([0, 50_000, size])
+    history, ends = maxent.histories(ids, offsets), np.cumsum([0, *pick.integers(0, 4, size)])
+    rivals = pa.ListArray.from_arrays(ends.astype(np.int32), pick.random(ends[-1], np.float32))
+
+    def gains(part, bounds, counts):
+        of_words = ids[part], history[:, part], rivals[part]
+        network.add_counts(ids[part], bounds, counts)
+        network.add_word_counts(*of_words, counts)
+        return network.log10_gains(ids[part], bounds) + network.log10_word_gains(*of_words)
+
+    together, apart = np.zeros((2, 2, *maxent.WEIGHTS_SHAPE), np.float32)
+    parts = [gains(slice(a, b), np.array([0, b - a]), apart) for a, b in zip(offsets, offsets[1:])]
+    assert np.allclose(gains(slice(None), offsets, together), np.concatenate(parts), atol=1e-5)
+    assert np.allclose(together, apart, atol=1e-5)
+
+
+@pytest.mark.parametrize("odds", [[[0.5], [], [1.0, 2.0], [4.0]], [[], [], [], []]])
+def test_packed_rivals_come_back_from_any_slice(odds):
+    packed = language_model._packed(pa.array(odds, pa.list_(pa.float32()))[1:])
+    for column in (packed, packed.cast(pa.large_binary())):
+        assert language_model._unpacked(column).to_pylist() == odds[1:]
+        assert language_model._unpacked(column[1:2]).to_pylist() == odds[2:3]
